@@ -1,0 +1,53 @@
+"""A folder of Parquet exports, one ``NAME.parquet`` per table, read with declared schemas."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
+
+from paytally.schemas import LINE, LOADED_AT, MESSAGE, MESSAGE_KEY, RATE, TRANSACTION, stored
+
+
+@dataclass(frozen=True)
+class Export:
+    """A snapshot of staging, of the bucket and of the topic."""
+
+    spark: SparkSession
+    folder: str
+
+    def _read(self, name: str, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+
+    def _on_all_cores(self, rows: DataFrame, *unique_key: str) -> DataFrame:
+        # Parsing costs far more than reading, so a scan with too few splits is worth a shuffle.
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, *unique_key) if rows.rdd.getNumPartitions() < cores else rows
+
+    def transactions(self) -> DataFrame:
+        """One row per delivered status change of a payment, with the time it was loaded."""
+        return self._read("staged_transactions", stored(*TRANSACTION, LOADED_AT))
+
+    def rates(self) -> DataFrame:
+        """One row per currency pair and rate time."""
+        return self._read("staged_currencies", stored(*RATE))
+
+    def bucket_objects(self) -> DataFrame:
+        """The bucket's listing."""
+        return self._read("bucket_objects", "file_name string, last_modified timestamp_ntz")
+
+    def bucket_lines(self) -> DataFrame:
+        """The lines of the bucket's files."""
+        lines = self._read("bucket_lines", stored(StructField("line_id", LongType()), *LINE))
+        return self._on_all_cores(lines, "line_id")
+
+    def loaded_files(self) -> DataFrame:
+        """The files that earlier runs have fetched."""
+        return self._read("loaded_files", stored(LINE["file_name"], LOADED_AT))
+
+    def messages(self) -> DataFrame:
+        """The records of the topic."""
+        return self._on_all_cores(self._read("topic_messages", MESSAGE), *MESSAGE_KEY)
+
+    def mart_requests(self) -> DataFrame:
+        """The day ranges for which a mart update was asked, as typed."""
+        return self._read("mart_requests", "request_id long, sdate string, edate string")
