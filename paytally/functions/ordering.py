@@ -1,12 +1,17 @@
-"""Sort keys for aggregates such as ``min_by``, which compare structs and take no sort order."""
+"""Sort keys for aggregates such as ``min``, which compare structs and take no sort order."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Column names and expressions, all ascending, the most significant first.
+Order = Sequence[Column | str]
+
 
-def nulls_last(column: str) -> Column:
-    """A key under which small values come first and null comes last."""
-    return F.struct(F.col(column).isNull(), column)
+def nulls_last(*columns: str) -> Order:
+    """Keys under which, column by column, small values come first and null comes last."""
+    return [key for column in columns for key in (F.col(column).isNull(), column)]
 
 
 def latest_first(time: str) -> Column:

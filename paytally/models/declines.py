@@ -35,7 +35,7 @@ def _outcomes(transactions: DataFrame, train_before: date) -> DataFrame:
     rows = decided.dropna(subset=TRANSACTION_KEY).select(
         *TRANSACTION_KEY, *_DETAILS, (F.col("status") == DECLINED).alias("declined")
     )
-    order = ["transaction_dt", *map(nulls_last, _DETAILS)]
+    order = ["transaction_dt", *nulls_last(*_DETAILS)]
     payments = first_per_key(rows, ["operation_id"], order, declined=F.bool_or("declined"))
     return payments.withColumns(
         {

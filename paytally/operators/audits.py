@@ -1,11 +1,13 @@
 """What happens to staged rows on their way to the mart: dropped, multiplied or too late."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.conditions import first_that_holds
 from paytally.functions.money import control_total
-from paytally.functions.times import midnight
+from paytally.functions.times import interval, midnight, whole_millis
 from paytally.operators.days import DAY, with_day
 from paytally.operators.dollars import CURRENCY_DAY, completed, from_real_sender, usable_rates
 from paytally.schemas import DONE, TOTAL
@@ -115,3 +117,26 @@ def late_drift(dollars: DataFrame) -> DataFrame:
         F.sum("row_count").alias("final_count"),
         F.sum("dollars").cast(TOTAL).alias("final_total"),
     )
+
+
+def load_delays(transactions: DataFrame) -> DataFrame:
+    """Per day, how long its rows took to reach staging, which shows how long to keep it open.
+
+    A row loaded ``before_its_time`` comes from a wrong clock.
+    """
+    delay = F.col("loaded_at") - F.col("transaction_dt")
+    limits = {
+        "before_its_time": delay < interval(timedelta(0)),
+        "within_two_hours": delay <= interval(timedelta(hours=2)),
+        "within_a_day": delay <= interval(timedelta(days=1)),
+        "later": F.lit(True),
+    }
+    return (
+        with_day(transactions.dropna(subset=["transaction_dt"]), "transaction_dt")
+        .withColumn("band", first_that_holds(**limits))
+        .groupBy(F.col(DAY).alias("tx_date"))
+        .agg(
+            *[F.count_if(F.col("band") == name).alias(name) for name in limits],
+            whole_millis(F.max(delay)).alias("longest_delay_ms"),
+        )
+    )

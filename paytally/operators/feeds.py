@@ -9,9 +9,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paytally.functions.ordering import nulls_last
 from paytally.functions.times import day_of
 from paytally.operators.rows import first_per_key
-from paytally.operators.staging import VERSION, version_order
+from paytally.operators.staging import VERSION
 from paytally.schemas import MESSAGE_KEY, TRANSACTION, TRANSACTION_KEY
 
 FILES = "files"
@@ -41,7 +42,7 @@ def _both(files: DataFrame, topic: DataFrame) -> DataFrame:
 
 def best_of_feeds(files: DataFrame, topic: DataFrame) -> DataFrame:
     """One transaction per key, with the file or message it came from. Files win over the topic."""
-    order = [feed_of_origin() != FILES, *version_order(), "file_name", *MESSAGE_KEY]
+    order = [feed_of_origin() != FILES, *nulls_last(*VERSION), "file_name", *MESSAGE_KEY]
     return first_per_key(_both(files, topic), TRANSACTION_KEY, order)
 
 

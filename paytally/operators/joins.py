@@ -139,7 +139,6 @@ def repeated_join(
     salting = _Salting(rows, keys)
     placed = salting.rows.repartition(shuffle_partitions(rows.sparkSession), *salting.join_keys)
     with cached(placed.sortWithinPartitions(*salting.join_keys)) as prepared:
-        prepared.count()
         yield lambda lookup: salting.join(prepared, lookup, "inner")
 
 

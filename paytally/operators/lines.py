@@ -17,7 +17,7 @@ from pyspark.sql.types import DecimalType, LongType, StructField, StructType, Ti
 from paytally.functions import parsing
 from paytally.functions.conditions import any_of, exceeds_length, first_that_holds
 from paytally.functions.file_names import load_seq, route
-from paytally.functions.ordering import nulls_last
+from paytally.functions.ordering import Order, nulls_last
 from paytally.operators.rows import with_computed
 from paytally.schemas import CURRENCIES, PAIR, RATE, TRANSACTION, TRANSACTIONS, fields
 
@@ -43,6 +43,7 @@ def check_lines(lines: DataFrame, table: str) -> DataFrame:
     """Parse the lines of the files that feed a staging table; works on streams too.
 
     Takes ``file_name`` and ``line_text``. Adds ``route``, the layout's fields and ``reason``.
+    Only refused lines keep their text.
     """
     layout = LAYOUTS[table]
     texts = {name: F.nullif(F.get("cells", at), F.lit("")) for at, name in enumerate(layout.names)}
@@ -58,9 +59,11 @@ def check_lines(lines: DataFrame, table: str) -> DataFrame:
         too_long=exceeds_length(layout),
     )
     results = {name: F.col(name) for name in layout.names} | {"reason": reason}
-    return with_computed(parsed, lines.columns, results).withColumn("route", F.lit(table))
+    refused_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    checked = with_computed(parsed, lines.columns, results)
+    return checked.withColumns({"line_text": refused_text, "route": F.lit(table)})
 
 
-def rate_line_order() -> list[Column]:
+def rate_line_order() -> Order:
     """Which line wins a rate key: the file loaded first, and within it the smallest rate."""
-    return [load_seq(), F.col("file_name"), nulls_last("currency_code_div")]
+    return [load_seq(), "file_name", *nulls_last("currency_code_div")]

@@ -159,6 +159,17 @@ def valid_rates(checked: DataFrame) -> DataFrame:
     return checked.where(is_valid(RATE_MESSAGE)).select(*DELIVERY_ORDER, *RATE.names)
 
 
+def rate_deliveries(messages: DataFrame) -> DataFrame:
+    """The ``valid_rates`` of unchecked messages, for a job that needs nothing else.
+
+    A rate message spells its type out or uses an escape for a letter of it, so the payments,
+    which are most of the topic, can be passed over unparsed.
+    """
+    text = F.col("msg_value").cast("string")
+    may_be_rate = any_of(text.contains(sign) for sign in (RATE_MESSAGE, r"\u004", r"\u005"))
+    return valid_rates(check_messages(messages.where(may_be_rate)))
+
+
 def lenient_transactions(checked: DataFrame) -> DataFrame:
     """Every transaction message, with null for each field that cannot be read."""
     is_transaction = F.col("object_type") == TRANSACTION_MESSAGE
@@ -178,3 +189,23 @@ def envelopes(messages: DataFrame) -> DataFrame:
         parse_time(F.col("envelope.sent_dttm"), MESSAGE_TIME).alias("sent_dttm"),
         F.col("envelope.payload").isNotNull().alias("has_payload"),
     )
+
+
+def with_upper_case_type(value: Column) -> Column:
+    """A repair for messages whose producer wrote ``object_type`` in the wrong case."""
+    text = F.try_validate_utf8(value.cast("string"))
+    for kind in PAYLOADS:
+        text = F.regexp_replace(text, rf'("object_type"\s*:\s*)"(?i:{kind})"', f'$1"{kind}"')
+    return text.cast("binary")
+
+
+def partition_traffic(checked: DataFrame) -> DataFrame:
+    """Per topic partition, the offsets that checked messages span and what became of them."""
+    return checked.groupBy("msg_partition").agg(
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.count("*").alias("messages_read"),
+        F.count_if(is_valid(TRANSACTION_MESSAGE)).alias("transactions_landed"),
+        F.count_if(is_valid(RATE_MESSAGE)).alias("currencies_landed"),
+        F.count("reason").alias("quarantined"),
+    )

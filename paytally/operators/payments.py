@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.functions.ordering import latest_first, nulls_last
+from paytally.functions.ordering import Order, latest_first, nulls_last
 from paytally.functions.times import interval, whole_millis
 from paytally.operators.dollars import completed
 from paytally.operators.joins import has_hot_key
@@ -19,6 +19,10 @@ from paytally.storage.shared import checkpointed
 CHARGE = ["account_number_from", "account_number_to", "currency_code", "amount"]
 
 
+def _newest_first() -> Order:
+    return [*map(latest_first, ["transaction_dt", "loaded_at"]), *nulls_last("status", "amount")]
+
+
 def status_entries(transactions: DataFrame) -> DataFrame:
     """Each row with a complete key, as a candidate for its payment's current status."""
     first_dt = F.col("transaction_dt").alias("first_dt")
@@ -32,13 +36,15 @@ def current_status(entries: DataFrame) -> DataFrame:
 
     The result is itself a set of entries, so it can be merged with later ones in any order.
     """
-    order = [
-        latest_first("transaction_dt"),
-        latest_first("loaded_at"),
-        nulls_last("status"),
-        nulls_last("amount"),
-    ]
-    return first_per_key(entries, ["operation_id"], order, first_dt=F.min("first_dt"))
+    return first_per_key(entries, ["operation_id"], _newest_first(), first_dt=F.min("first_dt"))
+
+
+def settled_payments(transactions: DataFrame) -> DataFrame:
+    """The newest row of each payment whose last word is 'done': no repeats and no reversals."""
+    rows = transactions.dropna(subset=TRANSACTION_KEY)
+    entries = rows.select(*TRANSACTION_KEY, "loaded_at", "status", *CHARGE)
+    parties = nulls_last("account_number_from", "account_number_to", "currency_code")
+    return completed(first_per_key(entries, ["operation_id"], [*_newest_first(), *parties]))
 
 
 def operation_progress(transactions: DataFrame) -> DataFrame:

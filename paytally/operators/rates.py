@@ -1,14 +1,15 @@
-"""Views of the rate table: closing rates, a gapless calendar and chains that lead to the dollar."""
+"""Views of the rate table: a gapless calendar, doubtful rates and chains to the dollar."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paytally.functions.conditions import first_that_holds
 from paytally.functions.ordering import latest_first
 from paytally.operators.audits import turnover
 from paytally.operators.days import DAY, with_day
-from paytally.operators.dollars import CURRENCY_DAY
+from paytally.operators.dollars import CURRENCY_DAY, usable_rates
 from paytally.operators.rows import first_per_key
 from paytally.schemas import DELIVERY_ORDER, DOLLAR, PAIR
 from paytally.storage.shared import checkpointed
@@ -55,6 +56,50 @@ def filled_calendar(rates: DataFrame) -> DataFrame:
     )
 
 
+def _typical_rates(rates: DataFrame, days: int) -> DataFrame:
+    around = Window.partitionBy(*PAIR).orderBy(F.unix_date(DAY)).rangeBetween(-days, days)
+    nearby = F.sort_array(F.collect_list("closing_div").over(around))
+    lower_median = F.get("nearby", F.shiftright(F.size("nearby") - 1, 1))
+    return (
+        rates.select(*PAIR, DAY)
+        .distinct()
+        .join(closing_rates(rates), [*PAIR, DAY], "left")
+        .withColumn("nearby", nearby)
+        .select(*PAIR, DAY, lower_median.alias("typical_div"))
+    )
+
+
+def doubtful_rates(
+    transactions: DataFrame, rates: DataFrame, factor: int = 2, days: int = 3
+) -> DataFrame:
+    """The dollar rates that would falsify the mart, with the completed turnover they convert.
+
+    The ``fault`` is 'no_value', 'not_positive' or 'outlier'. An outlier is more than ``factor``
+    away from ``typical_div``, the pair's median closing rate within ``days`` days either way.
+    """
+    rate, typical = F.col("currency_code_div"), F.col("typical_div")
+    fault = first_that_holds(
+        no_value=rate.isNull(),
+        not_positive=rate <= 0,
+        outlier=(rate > typical * factor) | (rate * factor < typical),
+    )
+    divisors = usable_rates(rates).where(F.col("currency_code") != DOLLAR)
+    return (
+        divisors.join(_typical_rates(divisors, days), [*PAIR, DAY], "left")
+        .where(fault.isNotNull())
+        .join(turnover(transactions), CURRENCY_DAY, "left")
+        .select(
+            "date_update",
+            "currency_code",
+            rate,
+            typical,
+            fault.alias("fault"),
+            F.coalesce("row_count", F.lit(0)).alias("completed_rows"),
+            "amount_sum",
+        )
+    )
+
+
 def _one_link_further(links: DataFrame, chains: DataFrame) -> DataFrame:
     onward = chains.select(DAY, F.col("currency_code").alias("next_code"), "hops", "cross_div")
     longer = links.join(onward, [DAY, "next_code"]).select(

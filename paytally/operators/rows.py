@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paytally.functions.ordering import Order
+
 
 class DuplicateKeyError(ValueError):
     """A table holds several rows for a key that must be unique."""
@@ -42,18 +44,21 @@ def refused(checked: DataFrame) -> DataFrame:
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **figures: Column
+    rows: DataFrame, keys: Sequence[str], order: Order, **figures: Column
 ) -> DataFrame:
     """The first row of each key in the given order, with optional aggregates over all its rows.
 
     An aggregate rather than a window: every task reduces its own rows before the shuffle, so a
-    key may hold any share of the input. A figure replaces a column of the same name.
+    key may hold any share of the input. The remaining columns break ties, so a retried task
+    chooses as it did before. A figure replaces a column of the same name.
     """
     others = [name for name in rows.columns if name not in keys and name not in figures]
-    first = F.min_by(F.struct(*others), F.struct(*order)).alias("first")
+    in_order = {key for key in order if isinstance(key, str)}
+    first = F.min(F.struct(*order, *[name for name in others if name not in in_order]))
     aggregates = [figure.alias(name) for name, figure in figures.items()]
-    reduced = rows.groupBy(*keys).agg(first, *aggregates).select(*keys, "first.*", *figures)
-    return reduced.select(*dict.fromkeys([*rows.columns, *figures]))
+    reduced = rows.groupBy(*keys).agg(first.alias("first"), *aggregates)
+    columns = dict.fromkeys([*rows.columns, *figures])
+    return reduced.select(*[f"first.{name}" if name in others else name for name in columns])
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:

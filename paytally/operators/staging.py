@@ -12,7 +12,7 @@ from paytally.functions.money import control_total
 from paytally.functions.ordering import latest_first, nulls_last
 from paytally.functions.times import cut_to_millis, day_of
 from paytally.operators.rows import first_per_key, local_rows
-from paytally.schemas import CURRENCIES, TRANSACTION, TRANSACTION_KEY, TRANSACTIONS
+from paytally.schemas import CURRENCIES, MESSAGE_KEY, TRANSACTION, TRANSACTION_KEY, TRANSACTIONS
 
 # The fields that tell versions of one transaction key apart, in the order in which they break ties.
 VERSION = [
@@ -26,11 +26,6 @@ VERSION = [
 ]
 
 
-def version_order() -> list[Column]:
-    """An order over the versions of a key that does not depend on how they arrived."""
-    return [nulls_last(name) for name in VERSION]
-
-
 def check_declared(rows: DataFrame, declared: StructType) -> DataFrame:
     """Cut the declared times to milliseconds and add ``reason``: missing_key, too_long or null."""
     times = [field.name for field in declared if field.dataType == TimestampNTZType()]
@@ -62,14 +57,12 @@ def key_duplicates(transactions: DataFrame) -> DataFrame:
 
 def latest_deliveries(transactions: DataFrame) -> DataFrame:
     """The last loaded row of each complete transaction key, with the key's number of ``copies``."""
-    order = [latest_first("loaded_at"), *version_order()]
+    order = [latest_first("loaded_at"), *nulls_last(*VERSION)]
     keyed = transactions.dropna(subset=TRANSACTION_KEY)
     return first_per_key(keyed, TRANSACTION_KEY, order, copies=F.count("*"))
 
 
-def staged_figures(transactions: DataFrame, rates: DataFrame) -> DataFrame:
-    """The rows of both staging tables with ``table_name``, ``event_time`` and ``figure``."""
-
+def _both_tables(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     def labelled(rows: DataFrame, name: str, time: str, figure: str) -> DataFrame:
         renamed = rows.withColumnsRenamed({time: "event_time", figure: "figure"})
         return renamed.withColumn("table_name", F.lit(name))
@@ -79,10 +72,17 @@ def staged_figures(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def landed_messages(transactions: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rows of both staging tables by message; ``figure`` is the amount or the rate."""
+    return _both_tables(transactions, rates).select(
+        *MESSAGE_KEY, "table_name", "operation_id", "currency_code", "figure", "event_time"
+    )
+
+
 def control_totals(transactions: DataFrame, rates: DataFrame, *also_by: str) -> DataFrame:
     """Per staging table and day, the rows, the sum of their amounts or rates, and their span."""
     return (
-        staged_figures(transactions, rates)
+        _both_tables(transactions, rates)
         .groupBy("table_name", day_of("event_time").alias("row_date"), *also_by)
         .agg(
             F.count("*").alias("row_count"),
@@ -93,6 +93,20 @@ def control_totals(transactions: DataFrame, rates: DataFrame, *also_by: str) ->
     )
 
 
+def payment_totals(transactions: DataFrame, *also_by: str, **figures: Column) -> DataFrame:
+    """Per day, the transactions, any further figures, and the sum of amounts in all currencies."""
+    return transactions.groupBy(*also_by, day_of("transaction_dt").alias("tx_date")).agg(
+        F.count("*").alias("row_count"),
+        *[figure.alias(name) for name, figure in figures.items()],
+        control_total("amount").alias("amount_sum"),
+    )
+
+
+def operations_by_day(transactions: DataFrame) -> DataFrame:
+    """The ``payment_totals`` with the distinct operations, which a doubled load leaves the same."""
+    return payment_totals(transactions, operation_count=F.count_distinct("operation_id"))
+
+
 def _cells(table_name: str, rows: DataFrame) -> DataFrame:
     as_text = rows.select(*[F.col(name).cast("string") for name in rows.columns])
     cells = as_text.unpivot([], rows.columns, "column_name", "value")

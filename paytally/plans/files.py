@@ -1,7 +1,6 @@
 """The file feed: load each new bucket file into staging exactly once, then update the mart."""
 
-from collections.abc import Collection, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Collection, Mapping
 from functools import partial
 from itertools import islice
 
@@ -12,18 +11,21 @@ from paytally.functions.file_names import ROUTES
 from paytally.functions.times import day_of
 from paytally.operators.days import DayRange
 from paytally.operators.files import LOAD_ORDER, classify_files
-from paytally.operators.lines import check_lines, rate_line_order
+from paytally.operators.lines import LAYOUTS, check_lines, rate_line_order
 from paytally.operators.rows import accepted, local_rows, refused
 from paytally.plans.mart import update_mart
 from paytally.plans.rates import KeyedRates
-from paytally.schemas import CURRENCIES, TRANSACTIONS
+from paytally.schemas import CURRENCIES, LINE, RATE, REASON, TRANSACTION, TRANSACTIONS, stored
 from paytally.sources.bucket import Bucket
 from paytally.storage.parallel import in_parallel
 from paytally.storage.shared import cached
 from paytally.storage.tables import new_batch
 from paytally.storage.warehouse import FILE_REPORT, Warehouse
 
-_VERDICT = "file_name string, line_text string, route string, reason string, row_day date"
+# What the quarantine and the report need to know of a checked line, whatever its route.
+_VERDICT = stored(
+    *LINE, FILE_REPORT["route"], REASON, TRANSACTION["transaction_dt"], RATE["date_update"]
+)
 
 
 def run_hourly(bucket: Bucket, warehouse: Warehouse, days: DayRange) -> DataFrame:
@@ -69,37 +71,41 @@ def mark_as_loaded(files: DataFrame, warehouse: Warehouse) -> None:
 
 
 def _load_batch(bucket: Bucket, warehouse: Warehouse, files: Mapping[str, str], batch: str) -> None:
-    targets = {
-        TRANSACTIONS: (warehouse.transactions, "transaction_dt"),
-        CURRENCIES: (KeyedRates(warehouse, rate_line_order()), "date_update"),
+    sinks = {
+        TRANSACTIONS: warehouse.transactions,
+        CURRENCIES: KeyedRates(warehouse, rate_line_order()),
     }
-    verdicts = local_rows(warehouse.spark, [], _VERDICT)
-    writes = []
-    with ExitStack() as caches:
-        for route, (table, time) in targets.items():
-            names = [name for name in files if files[name] == route]
-            if names:
-                checked = caches.enter_context(cached(_check_files(bucket, names, route)))
-                writes.append(partial(table.append, accepted(checked), batch))
-                dated = checked.withColumn("row_day", day_of(time))
-                verdicts = verdicts.unionByName(dated.select(*verdicts.columns))
-        writes.append(partial(warehouse.rejected_lines.append, refused(verdicts), batch))
-        in_parallel(warehouse.spark, *writes)
-        warehouse.loaded_files.append(_report(files, verdicts), batch)
-
-
-def _check_files(bucket: Bucket, names: Sequence[str], route: str) -> DataFrame:
-    checked = check_lines(bucket.read_lines(names), route)
-    return checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
-
-
-def _report(files: Mapping[str, str], verdicts: DataFrame) -> DataFrame:
-    accepted_day = F.when(F.col("reason").isNull(), F.col("row_day"))
-    counts = verdicts.groupBy("file_name").agg(
+    with cached(_check_files(bucket, files)) as checked:
+
+        def store(route: str) -> None:
+            rows = accepted(checked).where(F.col("route") == route)
+            sinks[route].append(rows.select("file_name", *LAYOUTS[route].names), batch)
+
+        in_parallel(
+            warehouse.spark,
+            *[partial(store, route) for route in sinks if route in files.values()],
+            lambda: warehouse.rejected_lines.append(refused(checked), batch),
+        )
+        warehouse.loaded_files.append(_report(files, checked), batch)
+
+
+def _check_files(bucket: Bucket, files: Mapping[str, str]) -> DataFrame:
+    checked = local_rows(bucket.spark, [], _VERDICT)
+    for route in LAYOUTS:
+        if names := [name for name in files if files[name] == route]:
+            of_route = check_lines(bucket.read_lines(names), route)
+            checked = checked.unionByName(of_route, allowMissingColumns=True)
+    return checked
+
+
+def _report(files: Mapping[str, str], checked: DataFrame) -> DataFrame:
+    day = F.coalesce(day_of("transaction_dt"), day_of("date_update"))
+    accepted_day = F.when(F.col("reason").isNull(), day)
+    counts = checked.groupBy("file_name").agg(
         F.count(accepted_day).alias("lines_accepted"),
         F.count("reason").alias("lines_rejected"),
         F.min(accepted_day).alias("first_day"),
         F.max(accepted_day).alias("last_day"),
     )
-    listed = local_rows(verdicts.sparkSession, files.items(), "file_name string, route string")
+    listed = local_rows(checked.sparkSession, files.items(), "file_name string, route string")
     return listed.join(counts, "file_name", "left").fillna(0, ["lines_accepted", "lines_rejected"])

@@ -1,12 +1,12 @@
 """Rates into staging under their enforced key: a stored rate is never replaced."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.conditions import first_that_holds, lacks_required
+from paytally.functions.ordering import Order
 from paytally.operators.days import days_in
 from paytally.operators.lines import check_lines, rate_line_order
 from paytally.operators.rows import accepted, first_per_key, refused, require_unique
@@ -26,7 +26,7 @@ class KeyedRates:
     """
 
     warehouse: Warehouse
-    order: Sequence[Column | str]
+    order: Order
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store the rates with a new key, unless a batch of this name is already stored."""

@@ -8,14 +8,14 @@ from paytally.functions.conditions import first_that_holds, lacks_required
 from paytally.functions.times import day_of
 from paytally.operators.days import days_in
 from paytally.operators.feeds import best_of_feeds, feed_of_origin, with_lowered_id
-from paytally.operators.joins import not_among
+from paytally.operators.joins import join_lookup, not_among
 from paytally.operators.lines import check_lines
 from paytally.operators.messages import check_messages, valid_transactions
 from paytally.operators.rows import accepted, refused
 from paytally.operators.staging import check_declared, latest_deliveries
 from paytally.schemas import (
     CURRENCIES,
-    LOADED_AT,
+    DELIVERED,
     RATE,
     REASON,
     TRANSACTION,
@@ -28,7 +28,6 @@ from paytally.storage.shared import cached
 from paytally.storage.tables import Table, VersionedTable, new_batch
 from paytally.storage.warehouse import Warehouse
 
-_DELIVERY = stored(*TRANSACTION, LOADED_AT)
 _COPIES = StructField("copies", LongType())
 
 
@@ -91,11 +90,9 @@ def merge_feeds(lines: DataFrame, messages: DataFrame, warehouse: Warehouse) ->
     Only the key columns of the days that the feeds touch are read from staging.
     """
     batch, table = new_batch("feeds"), warehouse.transactions
-    with (
-        cached(check_lines(lines, TRANSACTIONS)) as files,
-        cached(check_messages(messages)) as topic,
-        cached(best_of_feeds(accepted(files), valid_transactions(topic))) as candidates,
-    ):
+    files, topic = check_lines(lines, TRANSACTIONS), check_messages(messages)
+    candidates = best_of_feeds(accepted(files), valid_transactions(topic))
+    with cached(files, eager=False), cached(topic, eager=False), cached(candidates, eager=False):
         present = with_lowered_id(table.read(days_in(candidates, "transaction_dt")))
         in_parallel(
             warehouse.spark,
@@ -110,7 +107,7 @@ def clean_transactions(warehouse: Warehouse) -> VersionedTable:
     """Staging with one row per transaction key."""
     return warehouse.versioned_table(
         f"clean/{TRANSACTIONS}",
-        stored(*_DELIVERY, _COPIES),
+        stored(*DELIVERED, _COPIES),
         day_of="transaction_dt",
         sort_by=TRANSACTION_KEY,
     )
@@ -118,18 +115,23 @@ def clean_transactions(warehouse: Warehouse) -> VersionedTable:
 
 def removed_transactions(warehouse: Warehouse) -> VersionedTable:
     """What the last deduplication left out: each distinct row with its number of ``copies``."""
-    return warehouse.versioned_table("clean/removed", stored(*_DELIVERY, _COPIES, REASON))
+    return warehouse.versioned_table("clean/removed", stored(*DELIVERED, _COPIES, REASON))
 
 
 def deduplicate(transactions: DataFrame, warehouse: Warehouse) -> None:
     """Write the latest delivery of each key as the clean table, and all other rows beside it."""
-    deliveries = transactions.select(*_DELIVERY.names)
+    deliveries = transactions.select(*DELIVERED.names)
     reason = first_that_holds(missing_key=lacks_required(TRANSACTION), repeated_key=F.lit(True))
     with cached(latest_deliveries(deliveries)) as kept:
+        winners = kept.where(F.col("copies") > 1)
+        rivals = join_lookup(
+            deliveries, winners.select(*TRANSACTION_KEY), TRANSACTION_KEY, "left_semi"
+        )
         removed = (
-            deliveries.withColumn("copies", F.lit(1))
-            .unionByName(kept.withColumn("copies", F.lit(-1)))
-            .groupBy(*_DELIVERY.names)
+            rivals.unionByName(deliveries.where(lacks_required(TRANSACTION)))
+            .withColumn("copies", F.lit(1))
+            .unionByName(winners.withColumn("copies", F.lit(-1)))
+            .groupBy(*DELIVERED.names)
             .agg(F.sum("copies").alias("copies"))
             .where(F.col("copies") > 0)
         )

@@ -1,7 +1,7 @@
-"""Ready-made reports and trial runs over a folder of Parquet exports.
+"""Ready-made reports, and trial runs of the jobs, over the tables in a folder.
 
 Every public function takes ``(spark, folder)`` and returns a DataFrame. Those that store tables
-do so in a scratch warehouse in the cluster's shared folder.
+do so in a scratch warehouse in the cluster's shared folder, and leave their input as it is.
 
 Beside a query stands, where SQL can state it, the same result in DuckDB's dialect. That text is
 never run by Spark: it is an independent statement of the rules, and the tests compare the two.

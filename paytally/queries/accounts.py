@@ -6,14 +6,14 @@ from paytally.operators import accounts, network, sketches
 from paytally.operators.dollars import dollar_rows
 from paytally.plans.summaries import store_receiver_summaries, summary_table
 from paytally.queries.dollars import COMPLETED_SQL, DOLLAR_ROWS_SQL
-from paytally.sources.export import Export
+from paytally.sources.inputs import Inputs
 from paytally.storage.warehouse import Warehouse
 
 
 def account_daily_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Daily dollars in and out of each account, with its running net position."""
-    export = Export(spark, folder)
-    return accounts.daily_flows(dollar_rows(export.transactions(), export.rates()))
+    inputs = Inputs(spark, folder)
+    return accounts.daily_flows(dollar_rows(inputs.transactions(), inputs.rates()))
 
 
 ACCOUNT_DAILY_FLOW_SQL = f"""
@@ -35,8 +35,8 @@ ACCOUNT_DAILY_FLOW_SQL = f"""
 
 def top_receivers_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The ten accounts that received the most dollars on each day."""
-    export = Export(spark, folder)
-    return accounts.top_receivers(dollar_rows(export.transactions(), export.rates()))
+    inputs = Inputs(spark, folder)
+    return accounts.top_receivers(dollar_rows(inputs.transactions(), inputs.rates()))
 
 
 TOP_RECEIVERS_DAILY_SQL = f"""
@@ -57,7 +57,7 @@ TOP_RECEIVERS_DAILY_SQL = f"""
 
 def account_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly cohorts of senders, and how many of each stay active in later weeks."""
-    return accounts.cohort_retention(Export(spark, folder).transactions())
+    return accounts.cohort_retention(Inputs(spark, folder).transactions())
 
 
 ACCOUNT_COHORT_RETENTION_SQL = f"""
@@ -76,7 +76,7 @@ ACCOUNT_COHORT_RETENTION_SQL = f"""
 
 def heavy_receivers(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts that receive at least 1% of all completed payments."""
-    return sketches.dominant_receivers(Export(spark, folder).transactions())
+    return sketches.dominant_receivers(Inputs(spark, folder).transactions())
 
 
 HEAVY_RECEIVERS_SQL = f"""
@@ -89,20 +89,20 @@ HEAVY_RECEIVERS_SQL = f"""
 def account_summary_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated receivers per day, week, month and in all, from stored daily summaries alone."""
     warehouse = Warehouse.scratch(spark)
-    store_receiver_summaries(Export(spark, folder).transactions(), warehouse)
+    store_receiver_summaries(Inputs(spark, folder).transactions(), warehouse)
     return sketches.receivers_by_period(summary_table(warehouse).read())
 
 
 def account_components(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts grouped into networks by their payments, which exposes closed circles."""
-    return network.components(Export(spark, folder).transactions())
+    return network.components(Inputs(spark, folder).transactions())
 
 
 def account_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts scored by how central they are in the flow of completed payments."""
-    return network.page_rank(Export(spark, folder).transactions())
+    return network.page_rank(Inputs(spark, folder).transactions())
 
 
 def trace_test_account_money(spark: SparkSession, folder: str) -> DataFrame:
     """The real accounts that test money could have reached; the mart drops only its first hop."""
-    return network.trace_money(Export(spark, folder).transactions())
+    return network.trace_money(Inputs(spark, folder).transactions())

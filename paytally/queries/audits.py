@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from paytally.operators import audits
 from paytally.operators.dollars import dollar_rows
 from paytally.queries.dollars import COMPLETED_SQL, DOLLAR_RATES_SQL, DOLLAR_ROWS_SQL
-from paytally.sources.export import Export
+from paytally.sources.inputs import Inputs
 
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged row accounted for: filtered, without a rate, converted or multiplied."""
-    export = Export(spark, folder)
-    return audits.reconcile_with_mart(export.transactions(), export.rates())
+    inputs = Inputs(spark, folder)
+    return audits.reconcile_with_mart(inputs.transactions(), inputs.rates())
 
 
 _RATE_COUNT_SQL = f"""
@@ -40,8 +40,8 @@ MART_RECONCILIATION_SQL = f"""
 
 def transactions_without_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The completed turnover that misses the mart for lack of a rate, by day and currency."""
-    export = Export(spark, folder)
-    return audits.turnover_without_rate(export.transactions(), export.rates())
+    inputs = Inputs(spark, folder)
+    return audits.turnover_without_rate(inputs.transactions(), inputs.rates())
 
 
 TRANSACTIONS_WITHOUT_RATE_SQL = f"""
@@ -60,8 +60,8 @@ TRANSACTIONS_WITHOUT_RATE_SQL = f"""
 
 def rate_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Days and currencies with several usable rates, and the surplus rows they add to the mart."""
-    export = Export(spark, folder)
-    return audits.rate_fanout(export.transactions(), export.rates())
+    inputs = Inputs(spark, folder)
+    return audits.rate_fanout(inputs.transactions(), inputs.rates())
 
 
 RATE_FANOUT_REPORT_SQL = f"""
@@ -83,8 +83,8 @@ RATE_FANOUT_REPORT_SQL = f"""
 
 def mart_late_drift(spark: SparkSession, folder: str) -> DataFrame:
     """What an insert-only mart misses by freezing each day at its first load, or at midnight."""
-    export = Export(spark, folder)
-    return audits.late_drift(dollar_rows(export.transactions(), export.rates()))
+    inputs = Inputs(spark, folder)
+    return audits.late_drift(dollar_rows(inputs.transactions(), inputs.rates()))
 
 
 MART_LATE_DRIFT_SQL = f"""
@@ -98,3 +98,21 @@ MART_LATE_DRIFT_SQL = f"""
     FROM (SELECT *, min(loaded_at) OVER (PARTITION BY day) AS frozen_at FROM ({DOLLAR_ROWS_SQL}))
     GROUP BY day, frozen_at
 """
+
+
+def staging_load_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each day's rows reached staging: the basis for choosing a grace period."""
+    return audits.load_delays(Inputs(spark, folder).transactions())
+
+
+STAGING_LOAD_DELAYS_SQL = """
+    SELECT transaction_dt::DATE AS tx_date, count(*) FILTER (hours < 0) AS before_its_time,
+        count(*) FILTER (hours BETWEEN 0 AND 2) AS within_two_hours,
+        count(*) FILTER (hours > 2 AND hours <= 24) AS within_a_day,
+        count(*) FILTER (hours > 24) AS later, max(micros) // 1000 AS longest_delay_ms
+    FROM (
+        SELECT *, epoch_us(loaded_at) - epoch_us(transaction_dt) AS micros, micros / 3.6e9 AS hours
+        FROM staged_transactions WHERE transaction_dt IS NOT NULL
+    )
+    GROUP BY 1
+"""

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytally.operators import dollars
 from paytally.schemas import RATE, TRANSACTION, TRANSACTION_KEY
-from paytally.sources.export import Export
+from paytally.sources.inputs import Inputs
 
 
 def completed_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The staged rows that count as turnover: done, and not sent by the test account."""
-    return dollars.completed(Export(spark, folder).transactions()).select(*TRANSACTION.names)
+    return dollars.completed(Inputs(spark, folder).transactions()).select(*TRANSACTION.names)
 
 
 COMPLETED_SQL = """
@@ -24,7 +24,7 @@ COMPLETED_TRANSACTIONS_SQL = f"SELECT {TRANSACTION_FIELDS} FROM ({COMPLETED_SQL}
 
 def dollar_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The staged rates that admit payments to the mart."""
-    return dollars.usable_rates(Export(spark, folder).rates()).select(*RATE.names)
+    return dollars.usable_rates(Inputs(spark, folder).rates()).select(*RATE.names)
 
 
 DOLLAR_RATES_SQL = """
@@ -35,8 +35,8 @@ DOLLAR_RATES_SQL = """
 
 def transactions_dollars(spark: SparkSession, folder: str) -> DataFrame:
     """Completed payments with the rates of their day, in dollars; also a view of this name."""
-    export = Export(spark, folder)
-    return dollars.create_dollar_view(export.transactions(), export.rates())
+    inputs = Inputs(spark, folder)
+    return dollars.create_dollar_view(inputs.transactions(), inputs.rates())
 
 
 # DuckDB divides decimals as doubles, so the quotient is rounded in integer arithmetic.
@@ -67,10 +67,10 @@ TRANSACTIONS_DOLLARS_SQL = f"""
 
 def transactions_with_day_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction valued in each currency quoted on its day; none is lost."""
-    export = Export(spark, folder)
+    inputs = Inputs(spark, folder)
     payment = [*TRANSACTION_KEY, "status", "currency_code", "amount"]
     rate = ["date_update", "currency_code_with", "currency_code_div"]
-    paired = dollars.with_day_rates(export.transactions(), export.rates())
+    paired = dollars.with_day_rates(inputs.transactions(), inputs.rates())
     return paired.select(*payment, *rate, "amount_converted")
 
 
@@ -85,15 +85,14 @@ TRANSACTIONS_WITH_DAY_RATES_SQL = f"""
 
 def dollars_asof_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Each completed payment once, at the latest rate known at its time, however old."""
-    export = Export(spark, folder)
+    inputs = Inputs(spark, folder)
     payment = [*TRANSACTION_KEY, "currency_code", "amount"]
-    valued = dollars.dollars_as_of(export.transactions(), export.rates())
+    valued = dollars.dollars_as_of(inputs.transactions(), inputs.rates())
     return valued.select(*payment, "rate_time", "currency_code_div", "amount_dollars")
 
 
-DOLLARS_ASOF_RATE_SQL = f"""
-    SELECT operation_id, transaction_dt, currency_code, amount, rate_time, currency_code_div,
-        {DOLLARS_SQL} AS amount_dollars
+DOLLARS_AS_OF_SQL = f"""
+    SELECT *, {DOLLARS_SQL} AS amount_dollars
     FROM ({COMPLETED_SQL})
     ASOF LEFT JOIN (
         SELECT currency_code AS quoted, date_update AS rate_time, currency_code_div
@@ -101,3 +100,9 @@ DOLLARS_ASOF_RATE_SQL = f"""
         WHERE currency_code_with = '420' AND currency_code <> '420' AND currency_code_div > 0
     ) ON quoted = currency_code AND transaction_dt >= rate_time
 """
+
+DOLLARS_ASOF_RATE_SQL = f"""
+    SELECT operation_id, transaction_dt, currency_code, amount, rate_time, currency_code_div,
+        amount_dollars
+    FROM ({DOLLARS_AS_OF_SQL})
+"""

@@ -6,14 +6,14 @@ from paytally.operators.files import load_plan
 from paytally.operators.lines import LAYOUTS, check_lines
 from paytally.operators.rows import refused
 from paytally.queries.dollars import TRANSACTION_FIELDS
-from paytally.sources.export import Export
+from paytally.sources.inputs import Inputs
 from paytally.storage.warehouse import Warehouse
 
 
 def file_load_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Which bucket files are new, where each would go and in what order."""
-    export = Export(spark, folder)
-    return load_plan(export.bucket_objects(), export.loaded_files())
+    inputs = Inputs(spark, folder)
+    return load_plan(inputs.bucket_objects(), inputs.loaded_files())
 
 
 ROUTE_SQL = """
@@ -40,7 +40,7 @@ FILE_LOAD_PLAN_SQL = f"""
 
 def csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table of all lines that a load refuses, with their file and the reason."""
-    lines, table = Export(spark, folder).bucket_lines(), Warehouse.scratch(spark).rejected_lines
+    lines, table = Inputs(spark, folder).bucket_lines(), Warehouse.scratch(spark).rejected_lines
     for route in LAYOUTS:
         table.append(refused(check_lines(lines, route)), route)
     return table.read().select("line_id", "file_name", "route", "reason", "line_text")

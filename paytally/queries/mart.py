@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from paytally.functions.times import is_before
 from paytally.operators import mart, sketches
-from paytally.operators.days import DayRange
-from paytally.operators.dollars import dollar_rows
+from paytally.operators.days import DayRange, with_day
+from paytally.operators.dollars import dollar_rows, dollars_as_of
+from paytally.operators.payments import settled_payments
 from paytally.plans.mart import mart_for_days, refresh_mart, update_mart_from
 from paytally.queries.defaults import FIRST_RUN, MART_DAYS
-from paytally.queries.dollars import DOLLAR_ROWS_SQL
+from paytally.queries.dollars import DOLLAR_ROWS_SQL, DOLLARS_AS_OF_SQL
 from paytally.schemas import MART
-from paytally.sources.export import Export
+from paytally.sources.inputs import Inputs
 from paytally.storage.parallel import in_parallel
 from paytally.storage.warehouse import Warehouse
 
 
 def _dollars(spark: SparkSession, folder: str) -> DataFrame:
-    export = Export(spark, folder)
-    return dollar_rows(export.transactions(), export.rates())
+    inputs = Inputs(spark, folder)
+    return dollar_rows(inputs.transactions(), inputs.rates())
 
 
 def mart_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +47,8 @@ MART_DAILY_SQL = f"""
 
 def mart_one_day(spark: SparkSession, folder: str, day: date = MART_DAYS.first) -> DataFrame:
     """The mart row of a single day, computed without touching a stored mart."""
-    export = Export(spark, folder)
-    return mart_for_days(export.transactions(), export.rates(), {day})
+    inputs = Inputs(spark, folder)
+    return mart_for_days(inputs.transactions(), inputs.rates(), {day})
 
 
 MART_ONE_DAY_SQL = f"SELECT * FROM ({MART_DAILY_SQL}) WHERE date_update = '{MART_DAYS.first}'"
@@ -57,10 +58,10 @@ def mart_merge_insert_only(
     spark: SparkSession, folder: str, days: DayRange = MART_DAYS, first_run: datetime = FIRST_RUN
 ) -> DataFrame:
     """The stored mart after two insert-only updates; days of the first keep their early figures."""
-    export, table = Export(spark, folder), Warehouse.scratch(spark).mart
-    transactions = export.transactions()
+    inputs, table = Inputs(spark, folder), Warehouse.scratch(spark).mart
+    transactions = inputs.transactions()
     for loaded in (transactions.where(is_before("loaded_at", first_run)), transactions):
-        update_mart_from(loaded, export.rates(), table, days)
+        update_mart_from(loaded, inputs.rates(), table, days)
     return table.read().select(*MART.names)
 
 
@@ -82,13 +83,13 @@ def mart_replace_late_days(
     spark: SparkSession, folder: str, first_run: datetime = FIRST_RUN
 ) -> DataFrame:
     """The stored mart after two refreshes, with the run that last wrote each day."""
-    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
-    dated = export.transactions().dropna(subset=["transaction_dt"])
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    dated = inputs.transactions().dropna(subset=["transaction_dt"])
     is_early = is_before("loaded_at", first_run)
 
     in_parallel(
         spark,
-        lambda: warehouse.currencies.append(export.rates(), "early"),
+        lambda: warehouse.currencies.append(inputs.rates(), "early"),
         lambda: warehouse.transactions.append(dated.where(is_early), "early"),
     )
     refresh_mart(warehouse)
@@ -177,6 +178,31 @@ MART_ROLLING_WEEK_SQL = f"""
 """
 
 
+def mart_settled_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily mart with each payment counted once, unless reversed, at the last known rate.
+
+    ``mart_daily`` counts redelivered and reversed payments, counts a payment once per rate, and
+    drops it on a day without one. The difference between the two shows what that amounts to.
+    """
+    inputs = Inputs(spark, folder)
+    valued = dollars_as_of(settled_payments(inputs.transactions()), inputs.rates())
+    return mart.daily_mart(with_day(valued, "transaction_dt"))
+
+
+MART_SETTLED_PAYMENTS_SQL = f"""
+    WITH newest AS (
+        SELECT * FROM staged_transactions
+        WHERE operation_id IS NOT NULL AND transaction_dt IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY operation_id ORDER BY transaction_dt DESC, loaded_at DESC, status, amount,
+                account_number_from, account_number_to, currency_code
+        ) = 1
+    )
+    SELECT transaction_dt::DATE AS date_update, '420' AS currency_from, {FIGURES_SQL}
+    FROM (WITH staged_transactions AS (FROM newest) {DOLLARS_AS_OF_SQL}) GROUP BY 1
+"""
+
+
 def mart_daily_approx(spark: SparkSession, folder: str) -> DataFrame:
     """A cheaper daily mart for very large days: exact totals, estimated accounts."""
     return sketches.estimated_daily_mart(_dollars(spark, folder))

@@ -12,25 +12,25 @@ from paytally.operators.dollars import dollar_rows
 from paytally.queries.defaults import FORECAST_START, SCORING_START
 from paytally.queries.dollars import COMPLETED_SQL
 from paytally.schemas import TRANSACTION_KEY
-from paytally.sources.export import Export
+from paytally.sources.inputs import Inputs
 
 
 def daily_volume_forecast(
     spark: SparkSession, folder: str, start: date = FORECAST_START
 ) -> DataFrame:
     """Two weeks of forecast daily payments per currency, beside what happened."""
-    return forecast_volume(Export(spark, folder).transactions(), start)
+    return forecast_volume(Inputs(spark, folder).transactions(), start)
 
 
 def decline_risk_model(spark: SparkSession, folder: str, start: date = SCORING_START) -> DataFrame:
     """The chance of a decline for every decided payment, learned from those before ``start``."""
-    return decline_risks(Export(spark, folder).transactions(), start)
+    return decline_risks(Inputs(spark, folder).transactions(), start)
 
 
 def account_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Senders in four segments, by how often, how widely and how much they pay."""
-    export = Export(spark, folder)
-    return segment_senders(dollar_rows(export.transactions(), export.rates()))
+    inputs = Inputs(spark, folder)
+    return segment_senders(dollar_rows(inputs.transactions(), inputs.rates()))
 
 
 def unusual_payment_scores(
@@ -38,7 +38,7 @@ def unusual_payment_scores(
 ) -> DataFrame:
     """Payments from ``start`` on that are far outside the usual size of their currency and type."""
     details = ["account_number_from", "currency_code", "transaction_type", "amount"]
-    flagged = unusual_payments(Export(spark, folder).transactions(), start)
+    flagged = unusual_payments(Inputs(spark, folder).transactions(), start)
     return flagged.select(*TRANSACTION_KEY, *details, "score")
 
 

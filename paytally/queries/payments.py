@@ -10,7 +10,7 @@ from paytally.operators.dollars import dollar_rows
 from paytally.plans.statuses import STATUS, status_table, upsert_statuses
 from paytally.queries.defaults import FIRST_RUN
 from paytally.queries.dollars import COMPLETED_SQL
-from paytally.sources.export import Export
+from paytally.sources.inputs import Inputs
 from paytally.storage.warehouse import Warehouse
 
 
@@ -18,7 +18,7 @@ def operation_status_upsert(
     spark: SparkSession, folder: str, first_run: datetime = FIRST_RUN
 ) -> DataFrame:
     """The stored current status of each payment, after upserting staging in two batches."""
-    transactions, warehouse = Export(spark, folder).transactions(), Warehouse.scratch(spark)
+    transactions, warehouse = Inputs(spark, folder).transactions(), Warehouse.scratch(spark)
     is_early = is_before("loaded_at", first_run)
     for in_batch in (is_early, ~is_early):
         upsert_statuses(transactions.where(in_batch), warehouse)
@@ -38,7 +38,7 @@ OPERATION_STATUS_UPSERT_SQL = """
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How payments move between statuses, and how long each move takes."""
-    return payments.move_durations(Export(spark, folder).transactions())
+    return payments.move_durations(Inputs(spark, folder).transactions())
 
 
 STATUS_TRANSITIONS_SQL = """
@@ -57,7 +57,7 @@ STATUS_TRANSITIONS_SQL = """
 
 def repeated_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Likely double charges: the same payment completed under another id within a minute."""
-    return payments.double_charges(Export(spark, folder).transactions())
+    return payments.double_charges(Inputs(spark, folder).transactions())
 
 
 _CHARGE = ", ".join(payments.CHARGE)
@@ -77,5 +77,5 @@ REPEATED_PAYMENTS_SQL = f"""
 
 def dollar_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and extreme payment sizes in dollars, per month and currency."""
-    export = Export(spark, folder)
-    return sketches.payment_size_quantiles(dollar_rows(export.transactions(), export.rates()))
+    inputs = Inputs(spark, folder)
+    return sketches.payment_size_quantiles(dollar_rows(inputs.transactions(), inputs.rates()))

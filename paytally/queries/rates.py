@@ -6,15 +6,15 @@ from paytally.operators import rates
 from paytally.plans.rates import merge_rate_lines
 from paytally.queries.dollars import COMPLETED_SQL
 from paytally.queries.files import FILE_RATES_SQL
-from paytally.sources.export import Export
+from paytally.sources.inputs import Inputs
 from paytally.storage.warehouse import Warehouse
 
 
 def rates_merge_new_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The rate table after merging the rate files into it, with what became of each key."""
-    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
-    warehouse.currencies.append(export.rates(), "initial")
-    return merge_rate_lines(export.bucket_lines(), warehouse)
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    warehouse.currencies.append(inputs.rates(), "initial")
+    return merge_rate_lines(inputs.bucket_lines(), warehouse)
 
 
 RATES_MERGE_NEW_KEYS_SQL = f"""
@@ -32,7 +32,7 @@ RATES_MERGE_NEW_KEYS_SQL = f"""
 
 def rate_calendar_filled(spark: SparkSession, folder: str) -> DataFrame:
     """One closing rate per pair and day, carried over gaps, with its daily change."""
-    return rates.filled_calendar(Export(spark, folder).rates())
+    return rates.filled_calendar(Inputs(spark, folder).rates())
 
 
 _CLOSING_RATES_SQL = """
@@ -58,10 +58,40 @@ RATE_CALENDAR_FILLED_SQL = f"""
 """
 
 
+def suspect_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dollar rates that are empty, zero or look mistyped, and the turnover that they convert."""
+    inputs = Inputs(spark, folder)
+    return rates.doubtful_rates(inputs.transactions(), inputs.rates())
+
+
+SUSPECT_RATES_SQL = f"""
+    WITH divisors AS (
+        SELECT *, date_update::DATE AS day, (
+            SELECT list_sort(list(closing_div))[(count(*) + 1) // 2] FROM ({_CLOSING_RATES_SQL}) c
+            WHERE c.currency_code = r.currency_code AND c.currency_code_with = '420'
+                AND abs(c.day - r.date_update::DATE) <= 3
+        ) AS typical_div
+        FROM staged_currencies r WHERE currency_code_with = '420' AND currency_code <> '420'
+    )
+    SELECT date_update, currency_code, currency_code_div, typical_div,
+        CASE WHEN currency_code_div IS NULL THEN 'no_value'
+            WHEN currency_code_div <= 0 THEN 'not_positive'
+            WHEN currency_code_div NOT BETWEEN typical_div * 0.5 AND typical_div * 2
+                THEN 'outlier' END AS fault,
+        coalesce(row_count, 0) AS completed_rows, amount_sum
+    FROM divisors
+    LEFT JOIN (
+        SELECT day, currency_code, count(*) AS row_count, sum(amount) AS amount_sum
+        FROM ({COMPLETED_SQL}) GROUP BY ALL
+    ) USING (day, currency_code)
+    WHERE fault IS NOT NULL
+"""
+
+
 def cross_rates_to_dollars(spark: SparkSession, folder: str) -> DataFrame:
     """A dollar rate through other currencies where none is quoted, and the turnover at it."""
-    export = Export(spark, folder)
-    return rates.turnover_at_cross_rates(export.transactions(), export.rates())
+    inputs = Inputs(spark, folder)
+    return rates.turnover_at_cross_rates(inputs.transactions(), inputs.rates())
 
 
 CROSS_RATES_TO_DOLLARS_SQL = f"""

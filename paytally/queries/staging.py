@@ -11,15 +11,15 @@ from paytally.plans import staging as jobs
 from paytally.queries.dollars import TRANSACTION_FIELDS
 from paytally.queries.files import FILE_TRANSACTIONS_SQL
 from paytally.queries.topic import MESSAGE_TRANSACTIONS_SQL
-from paytally.schemas import RATE, TRANSACTION, TRANSACTIONS
-from paytally.sources.export import Export
+from paytally.schemas import DELIVERED, RATE, TRANSACTIONS
+from paytally.sources.inputs import Inputs
 from paytally.storage.warehouse import Warehouse
 
 
 def staging_tables_write(spark: SparkSession, folder: str) -> DataFrame:
     """Stored and refused rows per table and day, after creating a warehouse and filling it."""
-    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
-    jobs.fill_staging(export.transactions(), export.rates(), warehouse)
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    jobs.fill_staging(inputs.transactions(), inputs.rates(), warehouse)
     return jobs.staging_inventory(warehouse)
 
 
@@ -46,7 +46,7 @@ STAGING_TABLES_WRITE_SQL = """
 
 def transaction_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which staging has transactions, numbered in order."""
-    return calendar.numbered_days(Export(spark, folder).transactions())
+    return calendar.numbered_days(Inputs(spark, folder).transactions())
 
 
 _STAGED_DAYS_SQL = """
@@ -62,8 +62,8 @@ TRANSACTION_DATES_SQL = f"""
 
 def mart_request_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days that a mart update would process for each requested range."""
-    export = Export(spark, folder)
-    return calendar.requested_days(export.mart_requests(), export.transactions())
+    inputs = Inputs(spark, folder)
+    return calendar.requested_days(inputs.mart_requests(), inputs.transactions())
 
 
 MART_REQUEST_DAYS_SQL = rf"""
@@ -78,7 +78,7 @@ MART_REQUEST_DAYS_SQL = rf"""
 
 def transaction_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the unenforced transaction key: plain repeats and conflicting versions."""
-    return staging.key_duplicates(Export(spark, folder).transactions())
+    return staging.key_duplicates(Inputs(spark, folder).transactions())
 
 
 _VERSION = ", ".join(staging.VERSION)
@@ -95,7 +95,7 @@ TRANSACTION_KEY_DUPLICATES_SQL = f"""
 def staging_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rewritten so that its key holds, with the latest delivery of each row."""
     warehouse = Warehouse.scratch(spark)
-    jobs.deduplicate(Export(spark, folder).transactions(), warehouse)
+    jobs.deduplicate(Inputs(spark, folder).transactions(), warehouse)
     clean = jobs.clean_transactions(warehouse)
     return clean.read().select(*clean.schema.names)
 
@@ -110,8 +110,11 @@ STAGING_DEDUPLICATE_SQL = f"""
 
 def staging_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values, skew and text length of every staged column."""
-    export = Export(spark, folder)
-    tables = {"staged_transactions": export.transactions(), "staged_currencies": export.rates()}
+    inputs = Inputs(spark, folder)
+    tables = {
+        "staged_transactions": inputs.transactions().select(*DELIVERED.names),
+        "staged_currencies": inputs.rates().select(*RATE.names),
+    }
     return staging.column_profiles(tables)
 
 
@@ -125,7 +128,7 @@ STAGING_PROFILE_SQL = " UNION ALL ".join(
     FROM (SELECT {column} AS v, count(*) AS n FROM {table} GROUP BY 1)
     """
     for table, columns in [
-        ("staged_transactions", [*TRANSACTION.names, "loaded_at"]),
+        ("staged_transactions", DELIVERED.names),
         ("staged_currencies", RATE.names),
     ]
     for column in columns
@@ -134,10 +137,10 @@ STAGING_PROFILE_SQL = " UNION ALL ".join(
 
 def feeds_merge_into_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the file feed and the topic add to staging, each with its feed."""
-    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
-    dated = export.transactions().dropna(subset=["transaction_dt"])
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    dated = inputs.transactions().dropna(subset=["transaction_dt"])
     warehouse.transactions.append(dated, "initial")
-    return jobs.merge_feeds(export.bucket_lines(), export.messages(), warehouse)
+    return jobs.merge_feeds(inputs.bucket_lines(), inputs.messages(), warehouse)
 
 
 _LOWERED_ID = "translate(operation_id, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -163,9 +166,9 @@ FEEDS_MERGE_INTO_STAGING_SQL = f"""
 
 def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Day by day, whether the file feed and the topic delivered the same transactions."""
-    export = Export(spark, folder)
-    files = accepted(check_lines(export.bucket_lines(), TRANSACTIONS))
-    return compare_feeds(files, valid_transactions(check_messages(export.messages())))
+    inputs = Inputs(spark, folder)
+    files = accepted(check_lines(inputs.bucket_lines(), TRANSACTIONS))
+    return compare_feeds(files, valid_transactions(check_messages(inputs.messages())))
 
 
 FEED_RECONCILIATION_SQL = f"""

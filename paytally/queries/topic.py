@@ -9,24 +9,30 @@ from paytally.functions.times import is_before
 from paytally.operators import messages
 from paytally.operators.days import DayRange
 from paytally.operators.rows import refused
-from paytally.operators.staging import control_totals
-from paytally.plans.topic import Targets, land_new_messages, land_topic, run_topic_to_mart
+from paytally.operators.staging import control_totals, landed_messages
+from paytally.plans.topic import (
+    Targets,
+    land_new_messages,
+    land_topic,
+    replay_quarantine,
+    run_topic_to_mart,
+)
 from paytally.queries.defaults import FIRST_RUN, MART_DAYS
 from paytally.queries.dollars import TRANSACTION_FIELDS
 from paytally.queries.mart import MART_OF_RANGE_SQL
 from paytally.schemas import MART, MESSAGE_KEY
-from paytally.sources.export import Export
-from paytally.sources.topic import ArchivedTopic, highest_offsets, up_to
+from paytally.sources.inputs import Inputs
+from paytally.sources.topic import TopicSnapshot, highest_offsets, up_to
 from paytally.storage.warehouse import Warehouse
 
 
 def _checked(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.check_messages(Export(spark, folder).messages())
+    return messages.check_messages(Inputs(spark, folder).messages())
 
 
 def message_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """The envelope of every readable message: what the topic carries and when it was sent."""
-    return messages.envelopes(Export(spark, folder).messages())
+    return messages.envelopes(Inputs(spark, folder).messages())
 
 
 # Each reads the JSON text or the payload field that is formatted into it.
@@ -104,7 +110,7 @@ MESSAGE_TRANSACTIONS_LENIENT_SQL = f"""
 
 def message_currencies(spark: SparkSession, folder: str) -> DataFrame:
     """The valid rate messages as typed staging rows."""
-    return messages.valid_rates(_checked(spark, folder)).drop("msg_time")
+    return messages.rate_deliveries(Inputs(spark, folder).messages()).drop("msg_time")
 
 
 RATE_DELIVERIES_SQL = f"""
@@ -133,7 +139,7 @@ MESSAGE_QUARANTINE_SQL = f"""
 def topic_batch_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals of both staging tables, by day and currency, after landing the whole topic."""
     warehouse = Warehouse.scratch(spark)
-    land_topic(ArchivedTopic(Export(spark, folder).messages()), Targets.unconstrained(warehouse))
+    land_topic(TopicSnapshot(Inputs(spark, folder).messages()), Targets.unconstrained(warehouse))
     staged = warehouse.transactions.read(), warehouse.currencies.read()
     return control_totals(*staged, "currency_code")
 
@@ -154,16 +160,34 @@ TOPIC_BATCH_LANDING_SQL = f"""
 """
 
 
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """What staging gains when quarantined messages are replayed with their type in upper case."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.rejected_messages.append(refused(_checked(spark, folder)), "all")
+    replay_quarantine(messages.with_upper_case_type, Targets.unconstrained(warehouse), warehouse)
+    return landed_messages(warehouse.transactions.read(), warehouse.currencies.read())
+
+
+QUARANTINE_REPLAY_SQL = f"""
+    WITH repaired AS (
+        SELECT msg_partition, msg_offset, msg_time,
+            encode(json_merge_patch(e, json_object('object_type', upper(kind)))) AS msg_value
+        FROM (SELECT *, e->>'object_type' AS kind FROM ({_ENVELOPED_SQL})) WHERE kind <> upper(kind)
+    )
+    SELECT * FROM (WITH topic_messages AS (FROM repaired) {LANDED_MESSAGES_SQL})
+"""
+
+
 def topic_incremental_landing(
     spark: SparkSession, folder: str, first_run: datetime = FIRST_RUN
 ) -> DataFrame:
     """What two runs read from each partition, the second continuing from stored offsets."""
-    everything, warehouse = Export(spark, folder).messages(), Warehouse.scratch(spark)
+    everything, warehouse = Inputs(spark, folder).messages(), Warehouse.scratch(spark)
     early = up_to(everything, highest_offsets(everything.where(is_before("msg_time", first_run))))
 
     def run(number: int, on_topic: DataFrame) -> DataFrame:
         targets = Targets.unconstrained(warehouse)
-        report = land_new_messages(ArchivedTopic(on_topic), targets, warehouse)
+        report = land_new_messages(TopicSnapshot(on_topic), targets, warehouse)
         return report.select(F.lit(number).alias("run_no"), "*")
 
     return run(1, early).unionByName(run(2, everything))
@@ -187,7 +211,7 @@ TOPIC_INCREMENTAL_LANDING_SQL = f"""
 def topic_to_mart(spark: SparkSession, folder: str, days: DayRange = MART_DAYS) -> DataFrame:
     """The stored mart after carrying the topic through staging, with the rate key enforced."""
     warehouse = Warehouse.scratch(spark)
-    run_topic_to_mart(ArchivedTopic(Export(spark, folder).messages()), warehouse, days)
+    run_topic_to_mart(TopicSnapshot(Inputs(spark, folder).messages()), warehouse, days)
     return warehouse.mart.read().select(*MART.names)
 
 

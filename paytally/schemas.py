@@ -88,6 +88,9 @@ DELIVERY_ORDER = ["msg_time", *MESSAGE_KEY]
 LOADED_AT = StructField("loaded_at", TimestampNTZType())
 REASON = StructField("reason", StringType())
 
+# A transaction with the time of the load that brought it.
+DELIVERED = StructType([*TRANSACTION, LOADED_AT])
+
 
 def fields(schema: StructType, *names: str) -> list[StructField]:
     """The named fields of a schema, in the order given."""

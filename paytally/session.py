@@ -12,12 +12,18 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark clear the checkpoints of finished iterations.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the call site of every column expression makes building a plan several times slower.
+    # Writing day folders costs by their number, not by their size, so keep small tasks apart.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # A few months of day folders are listed sooner than a job for that could start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Noting the call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(name: str = "paytally", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "paytally", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. The master and resources are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return builder.getOrCreate()

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from paytally.operators.rows import local_rows
 from paytally.schemas import LINE
-from paytally.storage.folders import Folder, literal_path
+from paytally.storage.folders import WATCH_EVERY_FILE, Folder, literal_path
 
 _TEXT = "line_text string"
 
 
 def s3_options(
-    endpoint: str, access_key: str | None = None, secret_key: str | None = None
+    endpoint: str | None = None, access_key: str | None = None, secret_key: str | None = None
 ) -> dict[str, str]:
-    """Options for an S3-compatible store. Without keys, the cluster's own identity is used."""
-    options = {"fs.s3a.endpoint": endpoint, "fs.s3a.path.style.access": "true"}
+    """Options for an S3-compatible store. What is left out is taken from the cluster."""
+    options = {"fs.s3a.endpoint": endpoint, "fs.s3a.path.style.access": "true"} if endpoint else {}
     if bool(access_key) != bool(secret_key):
         raise ValueError("give both the access key and the secret key, or neither")
     if access_key:
@@ -83,10 +83,6 @@ class Bucket:
 
     def watch_lines(self, files_per_batch: int = 10_000) -> DataFrame:
         """A stream of the lines of all files that are there or arrive, each file read once."""
-        reader = self.spark.readStream.schema(_TEXT).options(
-            **self._read_options(),
-            maxFilesPerTrigger=files_per_batch,
-            # By default Spark skips a file that is dated a week before the newest one it has seen.
-            maxFileAge="36500d",
-        )
+        options = self._read_options() | WATCH_EVERY_FILE | {"maxFilesPerTrigger": files_per_batch}
+        reader = self.spark.readStream.schema(_TEXT).options(**options)
         return self._named(reader.text(self._path()))

@@ -1,20 +1,31 @@
-"""A folder of Parquet exports, one ``NAME.parquet`` per table, read with declared schemas."""
+"""The tables under a folder that reports read, each with its declared schema."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from paytally.schemas import LINE, LOADED_AT, MESSAGE, MESSAGE_KEY, RATE, TRANSACTION, stored
+from paytally.operators.days import DAY
+from paytally.schemas import DELIVERED, LINE, LOADED_AT, MESSAGE, MESSAGE_KEY, RATE, stored
+from paytally.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
-class Export:
-    """A snapshot of staging, of the bucket and of the topic."""
+class Inputs:
+    """A folder with one ``NAME.parquet`` per table: snapshots of staging, bucket and topic.
+
+    If the folder is a warehouse, transactions and rates come from its staging tables.
+    """
 
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def _warehouse(self) -> Warehouse | None:
+        warehouse = Warehouse(self.spark, self.folder)
+        return warehouse if warehouse.exists() else None
+
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
@@ -25,10 +36,14 @@ class Export:
 
     def transactions(self) -> DataFrame:
         """One row per delivered status change of a payment, with the time it was loaded."""
-        return self._read("staged_transactions", stored(*TRANSACTION, LOADED_AT))
+        if self._warehouse:
+            return self._warehouse.transactions.read().select(*DELIVERED.names, DAY)
+        return self._read("staged_transactions", stored(*DELIVERED))
 
     def rates(self) -> DataFrame:
         """One row per currency pair and rate time."""
+        if self._warehouse:
+            return self._warehouse.currencies.read().select(*RATE.names, DAY)
         return self._read("staged_currencies", stored(*RATE))
 
     def bucket_objects(self) -> DataFrame:

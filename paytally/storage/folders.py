@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Options of a file stream. By default it skips a file dated a week before the newest it has seen.
+WATCH_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark and Hadoop do not take it for a glob pattern."""

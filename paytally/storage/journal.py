@@ -30,10 +30,14 @@ class Journal:
         self._folder.write_text(f"{batch}.json", json.dumps(work))
         return batch
 
+    def _work(self, batch: str) -> Any:
+        return json.loads(self._folder.read_text(f"{batch}.json"))
+
     def entries(self, skip: Container[str] = ()) -> dict[str, Any]:
         """What each batch covers, oldest first."""
-        return {
-            batch: json.loads(self._folder.read_text(f"{batch}.json"))
-            for batch in self._batches()
-            if batch not in skip
-        }
+        return {batch: self._work(batch) for batch in self._batches() if batch not in skip}
+
+    def latest(self) -> Any:
+        """What the newest batch covers; None before the first."""
+        batches = self._batches()
+        return self._work(batches[-1]) if batches else None

@@ -55,10 +55,16 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several uses in a block. The lineage stays, so lost parts are recomputed."""
+def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Keep rows for several uses in a block. The lineage stays, so lost parts are recomputed.
+
+    Writes that start side by side would each compute the rows, so these are computed first.
+    ``eager`` can be turned off where the block begins by reading them all.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -7,6 +7,7 @@ Structured Streaming, this needs a file system that renames a folder atomically.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -22,7 +23,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 from paytally.operators.days import DAY, days_in, with_day
 from paytally.operators.joins import join_null_safe
 from paytally.operators.rows import local_rows
-from paytally.storage.folders import Folder, literal_path
+from paytally.storage.folders import WATCH_EVERY_FILE, Folder, literal_path
 from paytally.storage.shared import cached
 
 _DECLARATION = "_declaration.json"
@@ -67,6 +68,7 @@ class _ParquetTable:
     sort_by: Sequence[str] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     small: bool = False
+    _listed: dict[str, list[Part]] = field(default_factory=dict, init=False, repr=False)
 
     _WRITE: ClassVar[StructField]
 
@@ -86,14 +88,22 @@ class _ParquetTable:
         elif json.loads(self._folder.read_text(_DECLARATION)) != declaration:
             raise ValueError(f"{self.path} was created with other columns or another layout")
 
-    def parts(self) -> list[Part]:
-        """Every stored part, by the name of its write. This lists folders and reads no data."""
-        pattern = f"{self._WRITE.name}=*" + (f"/{DAY}=*" if self.day_of else "")
-        parts = []
-        for folder in self._folder.names(pattern):
-            write, *day = (level.partition("=")[2] for level in folder.split("/"))
-            parts.append(Part(folder, write, date.fromisoformat(*day) if day else None))
-        return parts
+    def parts(self, writes: Container[str] | None = None) -> list[Part]:
+        """The parts of the named writes or of all, by name. This reads no data.
+
+        A finished write never changes, so a job that keeps running lists each one only once.
+        """
+        wanted = [write for write in self._writes() if writes is None or write in writes]
+        for write in set(wanted) - self._listed.keys():
+            self._listed[write] = self._list(write)
+        return [part for write in wanted for part in self._listed[write]]
+
+    def _list(self, write: str) -> list[Part]:
+        folder = f"{self._WRITE.name}={write}"
+        if not self.day_of:
+            return [Part(folder, write, None)]
+        names = self._folder.names(f"{folder}/{DAY}=*")
+        return [Part(name, write, date.fromisoformat(name.rpartition("=")[2])) for name in names]
 
     def days(self) -> set[date]:
         """The days that have been written."""
@@ -147,6 +157,8 @@ class Table(_ParquetTable):
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store the rows, unless a batch of this name is already stored."""
+        if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
+            raise ValueError(f"not a plain batch name: {batch!r}")
         if not self._folder.holds(f"batch={batch}"):
             with self._drafted(rows) as draft:
                 self._folder.rename(draft, f"batch={batch}")
@@ -158,9 +170,14 @@ class Table(_ParquetTable):
     def read(
         self, days: Container[date] | None = None, batches: Container[str] | None = None
     ) -> DataFrame:
-        """The stored rows with their ``batch`` and ``day``; other folders are not even listed."""
-        parts = [part for part in self.parts() if batches is None or part.write in batches]
-        return self._read(parts, days)
+        """The stored rows with their ``batch`` and ``day``; no other files are even listed."""
+        return self._read(self.parts(batches), days)
+
+    def stream(self) -> DataFrame:
+        """The stored rows and all later ones as a stream. A micro-batch holds whole batches."""
+        self.create()
+        reader = self.spark.readStream.schema(self.schema).options(**WATCH_EVERY_FILE)
+        return reader.parquet(literal_path(self._folder.path))
 
 
 class VersionedTable(_ParquetTable):
@@ -189,7 +206,7 @@ class VersionedTable(_ParquetTable):
 
         A change for which ``keep`` does not hold removes its key instead.
         """
-        with cached(changes):
+        with cached(changes, eager=False):
             kept = changes if keep is None else changes.where(keep)
             changed_keys = changes.select(*keys)
             days = days_in(kept, self.day_of)

@@ -18,6 +18,7 @@ from paytally.schemas import (
     fields,
     stored,
 )
+from paytally.storage.folders import Folder
 from paytally.storage.journal import Journal
 from paytally.storage.shared import new_folder
 from paytally.storage.tables import Table, VersionedTable
@@ -55,7 +56,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
 
         self.transactions = self.table(
             f"staging/{TRANSACTIONS}",
@@ -96,6 +97,7 @@ class Warehouse:
             defaults=dict.fromkeys(FILE_REPORT.names[1:], "NULL") | {LOADED_AT.name: _UTC_NOW},
         )
         self.topic_offsets = self.table("loads/topic", PARTITION_REPORT)
+        self.repaired_messages = self.table("loads/repaired", MESSAGE)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -114,6 +116,10 @@ class Warehouse:
         """The record of the batches that a job has taken on."""
         return Journal(self.spark, f"{self.path}/journal", job)
 
+    def exists(self) -> bool:
+        """Whether a staging table has been created or written."""
+        return Folder(self.spark, self.path).holds("staging")
+
     def create(self) -> "Warehouse":
         """Create both staging tables and the mart, or check those that exist."""
         for table in (self.transactions, self.currencies, self.mart):

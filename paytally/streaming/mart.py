@@ -14,7 +14,7 @@ from paytally.functions.times import interval, midnight
 from paytally.operators.days import DAY
 from paytally.operators.dollars import completed, dollar_rows
 from paytally.operators.mart import account_totals, daily_mart_of_totals
-from paytally.schemas import CONVERTED, LOADED_AT, TRANSACTION, stored
+from paytally.schemas import CONVERTED, DELIVERED, stored
 from paytally.storage.parallel import in_parallel
 from paytally.storage.tables import Table
 from paytally.storage.warehouse import Warehouse
@@ -42,7 +42,7 @@ def keep_mart_current(
 
     def store(rows: DataFrame, batch: str) -> None:
         totals.append(_daily_totals(dollar_rows(rows, read_rates())), batch)
-        touched = {part.day for part in totals.parts() if part.write == batch}
+        touched = {part.day for part in totals.parts({batch})}
         warehouse.mart.replace(daily_mart_of_totals(totals.read(touched)))
 
     runner.run(completed(transactions), store)
@@ -50,7 +50,7 @@ def keep_mart_current(
 
 def late_rows(warehouse: Warehouse) -> Table:
     """The dollar rows that came too late for ``close_days``."""
-    schema = stored(*TRANSACTION, LOADED_AT, StructField("amount_dollars", CONVERTED))
+    schema = stored(*DELIVERED, StructField("amount_dollars", CONVERTED))
     return warehouse.table("quarantine/late", schema)
 
 

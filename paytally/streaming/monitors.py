@@ -1,4 +1,4 @@
-"""Live tables: traffic per hour, the current rate of each pair and the payments still open."""
+"""Live tables: traffic per hour, the current rate of each pair and where each payment stands."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +7,10 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 from paytally.functions.money import control_total
 from paytally.functions.times import hour_start
 from paytally.operators.dollars import from_real_sender
-from paytally.operators.messages import check_messages, valid_rates, valid_transactions
+from paytally.operators.messages import check_messages, rate_deliveries, valid_transactions
 from paytally.operators.payments import operation_progress
 from paytally.operators.rates import latest_rates
+from paytally.plans.statuses import upsert_statuses
 from paytally.schemas import DELIVERY_ORDER, MESSAGE, RATE, TOTAL, fields, stored
 from paytally.storage.tables import VersionedTable
 from paytally.storage.warehouse import Warehouse
@@ -69,7 +70,12 @@ def track_current_rates(messages: DataFrame, warehouse: Warehouse, runner: Strea
         known = table.read().select(*deliveries.columns)
         table.replace(latest_rates(deliveries.unionByName(known)))
 
-    runner.run(valid_rates(check_messages(messages)), store)
+    runner.run(rate_deliveries(messages), store)
+
+
+def track_statuses(transactions: DataFrame, warehouse: Warehouse, runner: StreamRunner) -> None:
+    """Upsert every batch into the table with the current status of each payment."""
+    runner.run(transactions, lambda rows, _: upsert_statuses(rows, warehouse))
 
 
 def open_payments(warehouse: Warehouse) -> VersionedTable:

@@ -11,8 +11,13 @@ from paytally.storage.shared import cached
 # Takes the rows of a micro-batch and a name that stays the same when the batch is replayed.
 BatchHandler = Callable[[DataFrame, str], None]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB, off the heap, and a batch uploads only its own changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -38,16 +43,17 @@ class StreamRunner:
     def run_updates(self, aggregate: DataFrame, handle: BatchHandler) -> None:
         """Start a streaming aggregate and wait for it. A batch holds the groups that changed.
 
-        Unless the session chooses a state store, state is kept in RocksDB and not on the heap.
+        The state settings apply to this query alone, and only where the session has none.
         """
         settings = aggregate.sparkSession.conf
-        chosen = settings.get(_STATE_STORE, None)
-        settings.set(_STATE_STORE, chosen or _ROCKSDB)
+        unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
         try:
+            for key in unset:
+                settings.set(key, _STATE_SETTINGS[key])
             query = self._start(aggregate, handle, "update")
         finally:
-            if chosen is None:
-                settings.unset(_STATE_STORE)
+            for key in unset:
+                settings.unset(key)
         query.awaitTermination()
 
     def _start(self, stream: DataFrame, handle: BatchHandler, mode: str) -> StreamingQuery:
@@ -56,7 +62,7 @@ class StreamRunner:
         def each_batch(rows: DataFrame, number: int) -> None:
             # The query's id lasts as long as its checkpoint, and so do the batch numbers.
             query_id = context.getLocalProperty("sql.streaming.queryId")
-            with cached(rows):
+            with cached(rows, eager=False):
                 # Counting commits the state of every partition, even if the handler skips a write.
                 if rows.count():
                     handle(rows, f"stream-{query_id}-{number:09d}")
