@@ -68,7 +68,6 @@ class _ParquetTable:
     sort_by: Sequence[str] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     small: bool = False
-    _listed: dict[str, list[Part]] = field(default_factory=dict, init=False, repr=False)
 
     _WRITE: ClassVar[StructField]
 
@@ -76,6 +75,10 @@ class _ParquetTable:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @cached_property
+    def _listed(self) -> dict[str, list[Part]]:
+        return {}
+
     def create(self) -> None:
         """Create the table empty; if it exists, check that it was declared the same way."""
         declaration = {
