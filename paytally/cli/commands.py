@@ -91,6 +91,25 @@ def preview_mart(job: Context) -> None:
     job.emit(mart.mart_of_staging(job.existing_warehouse, job.days))
 
 
+@_command(options.warehouse, options.days, options.output)
+def verify_mart(job: Context) -> None:
+    """Show which stored days are current, stale or missing, judged by staging as it is now."""
+    job.emit(mart.verify_mart(job.existing_warehouse, job.days))
+
+
+@_command(options.warehouse, options.days, options.published_mart)
+def publish_mart(job: Context) -> None:
+    """Insert the stored days that a database table lacks, and print their number."""
+    rows = job.existing_warehouse.mart.read(job.days)
+    print(mart.publish_mart(rows, job.database, job.options.mart_table, job.options.revise))
+
+
+@_command(options.warehouse, options.bucket, options.topic, options.output)
+def fill_gaps(job: Context) -> None:
+    """Insert the transactions that the bucket or the topic has and staging lacks."""
+    job.emit(staging.merge_feeds(job.bucket.read_lines(), job.topic.read(), job.warehouse))
+
+
 @_command(options.warehouse)
 def deduplicate(job: Context) -> None:
     """Write the clean table, which has the latest delivery of each transaction key."""

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.operators.days import DayRange
+from paytally.plans.mart import PUBLISHED_MART
 from paytally.plans.topic import Targets
 from paytally.queries.catalog import QUERIES
 from paytally.schemas import CURRENCIES, TRANSACTIONS
@@ -81,16 +82,36 @@ def topic(parser: ArgumentParser) -> None:
     source.add_argument("--archive", help="a Parquet folder of messages, in place of a broker")
     group.add_argument("--topic", default="payments", help="default: %(default)s")
     group.add_argument("--partitions", type=int, default=0, help="how many the topic has")
+    group.add_argument(
+        "--source-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option of Spark's Kafka source, such as maxOffsetsPerTrigger",
+    )
 
 
-def database(parser: ArgumentParser) -> None:
-    """The tables of a relational database."""
+def _connection(parser: ArgumentParser):
     group = parser.add_argument_group(
         "database", "Connection: PAYTALLY_JDBC_URL, PAYTALLY_JDBC_USER and PAYTALLY_JDBC_PASSWORD."
     )
+    group.add_argument("--connections", type=int, default=8, help="default: %(default)s per table")
+    return group
+
+
+def database(parser: ArgumentParser) -> None:
+    """The staging tables of a relational database."""
+    group = _connection(parser)
     group.add_argument("--transactions-table", default=TRANSACTIONS, help="default: %(default)s")
     group.add_argument("--currencies-table", default=CURRENCIES, help="default: %(default)s")
-    group.add_argument("--connections", type=int, default=8, help="default: %(default)s per table")
+
+
+def published_mart(parser: ArgumentParser) -> None:
+    """The mart's table in a relational database."""
+    group = _connection(parser)
+    group.add_argument("--mart-table", default=PUBLISHED_MART, help="default: %(default)s")
+    group.add_argument("--revise", action="store_true", help="replace the days that it holds")
 
 
 def targets(parser: ArgumentParser) -> None:
@@ -172,7 +193,8 @@ class Context:
         if options.archive:
             return TopicArchive(self.spark, options.archive)
         login = scram_options(user, _required("BROKER_PASSWORD")) if user else {}
-        return BrokerTopic(self.spark, options.servers, options.topic, options.partitions, login)
+        source = login | dict(options.source_option)
+        return BrokerTopic(self.spark, options.servers, options.topic, options.partitions, source)
 
     @property
     def database(self) -> Database:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paytally.functions.times import epoch
+
 # Column names and expressions, all ascending, the most significant first.
 Order = Sequence[Column | str]
 
@@ -16,4 +18,4 @@ def nulls_last(*columns: str) -> Order:
 
 def latest_first(time: str) -> Column:
     """A key under which later times come first."""
-    return F.lit("1970-01-01").cast("timestamp_ntz") - F.col(time)
+    return epoch() - F.col(time)

@@ -10,6 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def epoch() -> Column:
+    """The zone-less time from which others are measured."""
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def day_of(time: str) -> Column:
     """The calendar day as written."""
     return F.col(time).cast("date")
@@ -37,8 +42,10 @@ def hour_start(time: str) -> Column:
 
 def cut_to_millis(time: str) -> Column:
     """The time cut to whole milliseconds."""
-    excess = F.date_part(F.lit("second"), time) % F.lit("0.001").cast("decimal(3,3)")
-    return F.col(time) - F.make_dt_interval(secs=excess)
+    # A zone moves a time by whole seconds, so the excess is the same in all of them.
+    excess = F.pmod(F.unix_micros(F.col(time).cast("timestamp")), 1000)
+    cut = F.col(time) - F.expr("INTERVAL 1 MICROSECOND") * excess
+    return F.when(excess == 0, F.col(time)).otherwise(cut)
 
 
 def is_before(time: str, moment: datetime) -> Column:

@@ -10,7 +10,8 @@ from paytally.functions.money import control_total
 from paytally.functions.times import interval, midnight, whole_millis
 from paytally.operators.days import DAY, with_day
 from paytally.operators.dollars import CURRENCY_DAY, completed, from_real_sender, usable_rates
-from paytally.schemas import DONE, TOTAL
+from paytally.operators.mart import FIGURES
+from paytally.schemas import DONE, MART_KEY, TOTAL
 
 
 def turnover(transactions: DataFrame) -> DataFrame:
@@ -119,6 +120,30 @@ def late_drift(dollars: DataFrame) -> DataFrame:
     )
 
 
+def compare_marts(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Per day of either mart, its ``state`` with the count and the total in each.
+
+    A stored day is 'current' or 'stale', or 'unfounded' if staging gives no row for it any more.
+    A day that is not stored is 'missing'.
+    """
+    old, new = F.col("old"), F.col("new")
+    state = first_that_holds(
+        missing=old.isNull(), unfounded=new.isNull(), stale=old != new, current=F.lit(True)
+    )
+    return (
+        stored.select(*MART_KEY, F.struct(*FIGURES).alias("old"))
+        .join(current.select(*MART_KEY, F.struct(*FIGURES).alias("new")), MART_KEY, "full")
+        .select(
+            *MART_KEY,
+            state.alias("state"),
+            old["cnt_transactions"].alias("stored_count"),
+            new["cnt_transactions"].alias("current_count"),
+            old["amount_total"].alias("stored_total"),
+            new["amount_total"].alias("current_total"),
+        )
+    )
+
+
 def load_delays(transactions: DataFrame) -> DataFrame:
     """Per day, how long its rows took to reach staging, which shows how long to keep it open.
 

@@ -1,5 +1,6 @@
 """The calendar day by which tables are partitioned and payments meet their rates."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -45,6 +46,9 @@ class DayRange:
     def __contains__(self, day: date) -> bool:
         return self.first <= day <= self.last
 
+    def __iter__(self) -> Iterator[date]:
+        return map(date.fromordinal, range(self.first.toordinal(), self.last.toordinal() + 1))
+
     def covers_day(self) -> Column:
         """Whether a row's ``day`` lies in the range."""
         return F.col(DAY).between(self.first, self.last)

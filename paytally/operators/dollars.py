@@ -50,8 +50,12 @@ def dollar_rows(transactions: DataFrame, rates: DataFrame, *rate_extras: str) ->
 def create_dollar_view(
     transactions: DataFrame, rates: DataFrame, name: str = DOLLAR_VIEW
 ) -> DataFrame:
-    """Create or replace a session view of the dollar rows, and return it."""
-    columns = dict.fromkeys([*TRANSACTION.names, *RATE.names, "amount_dollars"])
+    """Create or replace a session view of the dollar rows, and return it.
+
+    Over stored tables the view keeps their ``day``, on which a filter prunes both of them.
+    """
+    day = [DAY] if DAY in transactions.columns else []
+    columns = dict.fromkeys([*TRANSACTION.names, *RATE.names, "amount_dollars", *day])
     dollar_rows(transactions, rates).select(*columns).createOrReplaceTempView(name)
     return transactions.sparkSession.table(name)
 

@@ -116,8 +116,8 @@ def page_rank(transactions: DataFrame, iterations: int = 20, damping: float = 0.
         for _ in range(iterations):
             shares = scores.where(~pays_nobody).select(F.col(_ACCOUNT).alias("sender"), share)
             received = along_links(shares).select(F.col("receiver").alias(_ACCOUNT), "share")
-            (stranded,) = scores.where(pays_nobody).select(F.sum("score")).first()
-            inflow = F.coalesce(F.sum("share"), F.lit(0.0)) + (stranded or 0.0) / total
+            stranded = scores.where(pays_nobody).select(F.sum("score")).scalar()
+            inflow = F.zeroifnull(F.sum("share")) + F.zeroifnull(stranded) / total
             score = ((1 - damping) / total + damping * inflow).alias("score")
             scores = checkpointed(
                 accounts.unionByName(received, allowMissingColumns=True)

@@ -52,17 +52,13 @@ def load_new_files(
     for batch, files in journal.entries(skip=before).items():
         _load_batch(bucket, warehouse, files, batch)
 
-    waiting = (
-        classify_files(bucket.listing(), record.read())
-        .where(F.col("is_new") & F.col("route").isin(*routes))
-        .orderBy(*LOAD_ORDER)
-        .select("file_name", "route")
-        .collect()
-    )
-    turns = iter(waiting)
+    # Spark plans a scan from a list of names, so these are fetched; no line ever is.
+    listed = classify_files(bucket.listing(), record.read())
+    new = listed.where(F.col("is_new") & F.col("route").isin(*routes)).select(*LOAD_ORDER, "route")
+    turns = ((file.file_name, file.route) for file in sorted(new.collect()))
     while files := dict(islice(turns, files_per_batch)):
         _load_batch(bucket, warehouse, files, journal.add(files))
-    return record.read(batches=record.batches() - before).select(*FILE_REPORT.names)
+    return record.read_batches(record.batches() - before).select(*FILE_REPORT.names)
 
 
 def mark_as_loaded(files: DataFrame, warehouse: Warehouse) -> None:

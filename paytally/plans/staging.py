@@ -1,5 +1,7 @@
 """Jobs on the staging tables themselves: fill them, close their gaps and make their key hold."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -16,6 +18,8 @@ from paytally.operators.staging import check_declared, latest_deliveries
 from paytally.schemas import (
     CURRENCIES,
     DELIVERED,
+    LINE,
+    MESSAGE_KEY,
     RATE,
     REASON,
     TRANSACTION,
@@ -84,10 +88,16 @@ def staging_inventory(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _set_aside_once(checked: DataFrame, aside: Table, key: Sequence[str], batch: str) -> None:
+    known = aside.read().select(*key).distinct()
+    aside.append(join_lookup(refused(checked), known, key, "left_anti"), batch)
+
+
 def merge_feeds(lines: DataFrame, messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Insert the transaction keys that staging lacks from both feeds, and return the new rows.
 
-    Only the key columns of the days that the feeds touch are read from staging.
+    Only the key columns of the days that the feeds touch are read from staging. Merging the same
+    feeds again adds nothing, neither there nor to the quarantine.
     """
     batch, table = new_batch("feeds"), warehouse.transactions
     files, topic = check_lines(lines, TRANSACTIONS), check_messages(messages)
@@ -97,10 +107,10 @@ def merge_feeds(lines: DataFrame, messages: DataFrame, warehouse: Warehouse) ->
         in_parallel(
             warehouse.spark,
             lambda: table.append(not_among(candidates, present, TRANSACTION_KEY), batch),
-            lambda: warehouse.rejected_lines.append(refused(files), batch),
-            lambda: warehouse.rejected_messages.append(refused(topic), batch),
+            lambda: _set_aside_once(files, warehouse.rejected_lines, LINE.names, batch),
+            lambda: _set_aside_once(topic, warehouse.rejected_messages, MESSAGE_KEY, batch),
         )
-    return table.read(batches={batch}).select(*TRANSACTION.names, feed_of_origin().alias("feed"))
+    return table.read_batches([batch]).select(*TRANSACTION.names, feed_of_origin().alias("feed"))
 
 
 def clean_transactions(warehouse: Warehouse) -> VersionedTable:
@@ -120,23 +130,19 @@ def removed_transactions(warehouse: Warehouse) -> VersionedTable:
 
 def deduplicate(transactions: DataFrame, warehouse: Warehouse) -> None:
     """Write the latest delivery of each key as the clean table, and all other rows beside it."""
-    deliveries = transactions.select(*DELIVERED.names)
+    deliveries, clean = transactions.select(*DELIVERED.names), clean_transactions(warehouse)
+    clean.replace(latest_deliveries(deliveries), clean.days())
+
+    # Only keys with several copies lost a row: all their rows but one like the winner.
+    winners = clean.read().where(F.col("copies") > 1).select(*DELIVERED.names)
+    rivals = join_lookup(deliveries, winners.select(*TRANSACTION_KEY), TRANSACTION_KEY, "left_semi")
+    removed = (
+        rivals.unionByName(deliveries.where(lacks_required(TRANSACTION)))
+        .withColumn("copies", F.lit(1))
+        .unionByName(winners.withColumn("copies", F.lit(-1)))
+        .groupBy(*DELIVERED.names)
+        .agg(F.sum("copies").alias("copies"))
+        .where(F.col("copies") > 0)
+    )
     reason = first_that_holds(missing_key=lacks_required(TRANSACTION), repeated_key=F.lit(True))
-    with cached(latest_deliveries(deliveries)) as kept:
-        winners = kept.where(F.col("copies") > 1)
-        rivals = join_lookup(
-            deliveries, winners.select(*TRANSACTION_KEY), TRANSACTION_KEY, "left_semi"
-        )
-        removed = (
-            rivals.unionByName(deliveries.where(lacks_required(TRANSACTION)))
-            .withColumn("copies", F.lit(1))
-            .unionByName(winners.withColumn("copies", F.lit(-1)))
-            .groupBy(*DELIVERED.names)
-            .agg(F.sum("copies").alias("copies"))
-            .where(F.col("copies") > 0)
-        )
-        in_parallel(
-            warehouse.spark,
-            lambda: clean_transactions(warehouse).replace(kept),
-            lambda: removed_transactions(warehouse).replace(removed.withColumn("reason", reason)),
-        )
+    removed_transactions(warehouse).replace(removed.withColumn("reason", reason))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, TimestampNTZType
 
+from paytally.operators.days import days_in
 from paytally.operators.payments import current_status, status_entries
 from paytally.schemas import LOADED_AT, TRANSACTION, fields, stored
+from paytally.storage.shared import cached
 from paytally.storage.tables import VersionedTable
 from paytally.storage.warehouse import Warehouse
 
@@ -23,7 +25,12 @@ def status_table(warehouse: Warehouse) -> VersionedTable:
 
 
 def upsert_statuses(transactions: DataFrame, warehouse: Warehouse) -> None:
-    """Merge a batch of transactions into the table. Applying a batch again changes no row."""
-    table, entries = status_table(warehouse), status_entries(transactions)
-    known = table.matching(entries.select("operation_id").distinct()).select(*STATUS.names)
-    table.upsert(current_status(known.unionByName(entries)), ["operation_id"])
+    """Merge a batch of transactions into the table. Applying a batch again changes no row.
+
+    One scan of the stored ids finds the days that the batch touches; only those are rewritten.
+    """
+    table = status_table(warehouse)
+    with cached(current_status(status_entries(transactions)), eager=False) as entries:
+        days = days_in(entries, "first_dt") | table.days_holding(entries.select("operation_id"))
+        known = table.read(days).select(*STATUS.names)
+        table.replace(current_status(known.unionByName(entries)), days)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paytally.functions.times import is_before
 from paytally.operators import mart, sketches
+from paytally.operators.audits import compare_marts
 from paytally.operators.days import DayRange, with_day
 from paytally.operators.dollars import dollar_rows, dollars_as_of
 from paytally.operators.payments import settled_payments
@@ -70,15 +71,40 @@ MART_OF_RANGE_SQL = f"""
     WHERE date_update BETWEEN '{MART_DAYS.first}' AND '{MART_DAYS.last}'
 """
 
+_FIRST_RUN_SQL = f"""
+    WITH early AS (SELECT * FROM staged_transactions WHERE loaded_at < '{FIRST_RUN}')
+    SELECT * FROM (WITH staged_transactions AS (FROM early) {MART_OF_RANGE_SQL})
+"""
+
 MART_MERGE_INSERT_ONLY_SQL = f"""
-    WITH early AS (SELECT * FROM staged_transactions WHERE loaded_at < '{FIRST_RUN}'),
-    first_run AS (WITH staged_transactions AS (FROM early) {MART_OF_RANGE_SQL})
+    WITH first_run AS ({_FIRST_RUN_SQL})
     SELECT * FROM first_run
     UNION ALL
     SELECT * FROM ({MART_OF_RANGE_SQL}) ANTI JOIN first_run USING (date_update)
 """
 
 
+def mart_verification(
+    spark: SparkSession, folder: str, days: DayRange = MART_DAYS, first_run: datetime = FIRST_RUN
+) -> DataFrame:
+    """Which days of a mart that was stored at ``first_run`` are current, stale or missing now."""
+    inputs, table = Inputs(spark, folder), Warehouse.scratch(spark).mart
+    transactions, rates = inputs.transactions(), inputs.rates()
+    update_mart_from(transactions.where(is_before("loaded_at", first_run)), rates, table, days)
+    return compare_marts(table.read(), mart_for_days(transactions, rates, days))
+
+
+MART_VERIFICATION_SQL = f"""
+    SELECT date_update,
+        CASE WHEN s.cnt_transactions IS NULL THEN 'missing'
+            WHEN c.cnt_transactions IS NULL THEN 'unfounded'
+            WHEN s IS DISTINCT FROM c THEN 'stale' ELSE 'current' END AS state,
+        s.cnt_transactions AS stored_count, c.cnt_transactions AS current_count,
+        s.amount_total AS stored_total, c.amount_total AS current_total
+    FROM ({_FIRST_RUN_SQL}) s FULL JOIN ({MART_OF_RANGE_SQL}) c USING (date_update)
+"""
+
+
 def mart_replace_late_days(
     spark: SparkSession, folder: str, first_run: datetime = FIRST_RUN
 ) -> DataFrame:

@@ -71,6 +71,7 @@ MART = (
     .add("avg_transactions_per_account", AMOUNT)
     .add("cnt_accounts_make_transactions", LongType())
 )
+MART_KEY = ["date_update"]
 
 LINE = StructType().add("file_name", StringType()).add("line_text", StringType())
 

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     # A few months of day folders are listed sooner than a job for that could start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # One run generates more classes than Spark keeps, so every batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Noting the call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

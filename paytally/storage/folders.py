@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 # Options of a file stream. By default it skips a file dated a week before the newest it has seen.
 WATCH_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+_RENAMES_AT_ONCE = 8
+
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark and Hadoop do not take it for a glob pattern."""
@@ -20,18 +23,21 @@ class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
-        hadoop = spark._jvm.org.apache.hadoop
+        self._jvm = spark._jvm
         settings = spark._jsc.hadoopConfiguration()
         if options:
-            settings = hadoop.conf.Configuration(settings)
+            settings = self._hadoop("conf.Configuration")(settings)
             for key, value in options.items():
                 settings.set(key, value)
-        self._to_path = hadoop.fs.Path
+        self._to_path = self._hadoop("fs.Path")
         self._files = self._to_path(path).getFileSystem(settings)
         qualified = self._files.makeQualified(self._to_path(path))
         self.path: str = qualified.toString().rstrip("/")
         self.url: str = qualified.toUri().toString()
 
+    def _hadoop(self, class_name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.{class_name}")
+
     def _at(self, name: str):
         return self._to_path(self.path_of(name))
 
@@ -53,12 +59,24 @@ class Folder:
         self._files.mkdirs(self._at(name))
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not taken."""
-        if self.holds(new_name):
+        """Give an entry a name that is not taken, making the folders above it."""
+        target = self._at(new_name)
+        if self._files.exists(target):
             raise FileExistsError(self.path_of(new_name))
-        if not self._files.rename(self._at(name), self._at(new_name)):
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._at(name), target):
             raise OSError(f"could not rename {self.path_of(name)} to {new_name}")
 
+    def rename_unless_taken(self, new_names: Mapping[str, str]) -> None:
+        """Rename many entries side by side, passing over those whose new name exists."""
+
+        def rename(name: str) -> None:
+            if not self.holds(new_names[name]):
+                self.rename(name, new_names[name])
+
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(rename, new_names))
+
     @contextmanager
     def draft(self) -> Iterator[str]:
         """A new name to write under. Whatever is still there afterwards is removed."""

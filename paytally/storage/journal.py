@@ -1,12 +1,7 @@
-"""A numbered record of the work that a job has taken on.
-
-A job that writes several tables notes what a batch covers before it writes the first. After a
-failure it finds the note and repeats the same batch under the same name, so the tables that
-already hold it skip it and the others catch up.
-"""
+"""What a job remembers between its runs."""
 
 import json
-from collections.abc import Container
+from collections.abc import Container, Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,7 +10,12 @@ from paytally.storage.folders import Folder
 
 
 class Journal:
-    """One small JSON file per batch of a job. One run of the job at a time may write."""
+    """A numbered record of the work that a job has taken on, one small JSON file per batch.
+
+    A job that writes several tables notes what a batch covers before it writes the first. After a
+    failure it finds the note and repeats the same batch under the same name, so the tables that
+    already hold it skip it and the others catch up. One run of the job at a time may write.
+    """
 
     def __init__(self, spark: SparkSession, path: str, job: str):
         self._folder = Folder(spark, f"{path}/{job}")
@@ -41,3 +41,19 @@ class Journal:
         """What the newest batch covers; None before the first."""
         batches = self._batches()
         return self._work(batches[-1]) if batches else None
+
+
+class Checklist:
+    """The names that a job has dealt with, kept as empty folders so that one listing finds all."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def open_among(self, names: Iterable[str]) -> set[str]:
+        """The names that have not been ticked off."""
+        return set(names).difference(self._folder.names("*"))
+
+    def tick(self, names: Iterable[str]) -> None:
+        """Tick names off for good."""
+        for name in names:
+            self._folder.make(name)

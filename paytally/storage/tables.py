@@ -1,9 +1,9 @@
-"""Parquet tables whose writes appear whole or not at all.
+"""Parquet tables whose writes are safe to repeat.
 
-Spark writes into a hidden draft folder, which is then renamed to ``batch=<name>`` or
-``version=<number>``, with ``day=<date>`` partitions below. Stored files are never changed or
-removed, so a failed job cannot damage a table and readers need no locks. Like the checkpoints of
-Structured Streaming, this needs a file system that renames a folder atomically.
+Spark writes into a hidden draft folder, from which the finished partitions are renamed into
+place. Stored files are never changed or removed, so a failed job cannot damage a table and
+readers need no locks. Like the checkpoints of Structured Streaming, this needs a file system that
+renames a folder atomically.
 """
 
 import json
@@ -14,19 +14,22 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
-from typing import ClassVar, NamedTuple, Protocol
+from posixpath import basename, join
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from paytally.operators.days import DAY, days_in, with_day
-from paytally.operators.joins import join_null_safe
+from paytally.operators.joins import among, join_null_safe
 from paytally.operators.rows import local_rows
 from paytally.storage.folders import WATCH_EVERY_FILE, Folder, literal_path
 from paytally.storage.shared import cached
 
 _DECLARATION = "_declaration.json"
+_RECEIPTS = "_batches"
+_CONTENTS = "_contents.json"
 
 
 class Sink(Protocol):
@@ -41,24 +44,24 @@ def new_batch(job: str) -> str:
     return f"{job}-{uuid.uuid4().hex}"
 
 
-class Part(NamedTuple):
-    """A folder of data files: what one write stored for one day."""
+def _day(partition: str) -> date:
+    return date.fromisoformat(partition.removeprefix(f"{DAY}="))
 
-    folder: str
-    write: str
-    day: date | None
+
+def _on_days(partitions: Iterable[str], days: Container[date] | None) -> list[str]:
+    return [name for name in partitions if days is None or _day(name) in days]
 
 
 @dataclass(frozen=True)
 class _ParquetTable:
-    """What all tables have in common.
+    """What all tables have in common. A table without days has one partition, named ''.
 
     Attributes:
         schema: the stored columns.
         day_of: the time column whose calendar day partitions the table; it must not be null.
         sort_by: the order of the rows in a file.
         defaults: SQL expressions for the columns that a writer may leave out.
-        small: whether a day's rows always fit one file, as with rates.
+        small: whether what a write has for one partition always fits one file, as with the mart.
     """
 
     spark: SparkSession
@@ -69,16 +72,13 @@ class _ParquetTable:
     defaults: Mapping[str, str] = field(default_factory=dict)
     small: bool = False
 
+    # The column that tells which write stored a row.
     _WRITE: ClassVar[StructField]
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    @cached_property
-    def _listed(self) -> dict[str, list[Part]]:
-        return {}
-
     def create(self) -> None:
         """Create the table empty; if it exists, check that it was declared the same way."""
         declaration = {
@@ -91,34 +91,14 @@ class _ParquetTable:
         elif json.loads(self._folder.read_text(_DECLARATION)) != declaration:
             raise ValueError(f"{self.path} was created with other columns or another layout")
 
-    def parts(self, writes: Container[str] | None = None) -> list[Part]:
-        """The parts of the named writes or of all, by name. This reads no data.
-
-        A finished write never changes, so a job that keeps running lists each one only once.
-        """
-        wanted = [write for write in self._writes() if writes is None or write in writes]
-        for write in set(wanted) - self._listed.keys():
-            self._listed[write] = self._list(write)
-        return [part for write in wanted for part in self._listed[write]]
-
-    def _list(self, write: str) -> list[Part]:
-        folder = f"{self._WRITE.name}={write}"
+    def _partitions(self, folder: str = "") -> list[str]:
         if not self.day_of:
-            return [Part(folder, write, None)]
-        names = self._folder.names(f"{folder}/{DAY}=*")
-        return [Part(name, write, date.fromisoformat(name.rpartition("=")[2])) for name in names]
-
-    def days(self) -> set[date]:
-        """The days that have been written."""
-        return {part.day for part in self.parts()}
-
-    def _writes(self) -> list[str]:
-        return [name.partition("=")[2] for name in self._folder.names(f"{self._WRITE.name}=*")]
+            return [""]
+        return [basename(name) for name in self._folder.names(join(folder, f"{DAY}=*"))]
 
-    def _read(self, parts: Iterable[Part], days: Container[date] | None) -> DataFrame:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         day = [StructField(DAY, DateType())] if self.day_of else []
-        schema = StructType([*self.schema, self._WRITE, *day])
-        folders = [part.folder for part in parts if days is None or part.day in days]
+        schema = StructType([*self.schema, *day, self._WRITE])
         if not folders:
             return local_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
@@ -126,9 +106,10 @@ class _ParquetTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
-        left_out = {name: F.expr(sql) for name, sql in self.defaults.items() if name not in given}
-        return rows.withColumns(left_out).select(
-            *[F.col(column.name).cast(column.dataType) for column in self.schema]
+        left_out = {name: sql for name, sql in self.defaults.items() if name not in given}
+        types = {column.name: column.dataType.simpleString() for column in self.schema}
+        return rows.selectExpr(
+            *[f"CAST({left_out.get(name, name)} AS {types[name]}) AS {name}" for name in types]
         )
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
@@ -147,37 +128,75 @@ class _ParquetTable:
         if self.day_of:
             writer = self._by_day(rows).write.partitionBy(DAY)
         else:
-            writer = rows.hint("rebalance").write
+            writer = (rows.coalesce(1) if self.small else rows.hint("rebalance")).write
         with self._folder.draft() as draft:
             writer.parquet(self._folder.path_of(draft))
             yield draft
 
 
 class Table(_ParquetTable):
-    """A table that grows by named batches. Any Parquet reader can read its folder."""
+    """A table that grows by named batches, kept as ``day=<date>/batch=<name>``.
+
+    Any Parquet reader can read its folder. A read of some days lists only their folders, however
+    long the history is.
+    """
 
     _WRITE = StructField("batch", StringType())
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Store the rows, unless a batch of this name is already stored."""
-        if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
+        """Store the rows, unless a batch of this name is already stored.
+
+        Each day of the batch appears whole, and a receipt then marks the batch as stored. After
+        a failure, another attempt with the same rows adds just the days that are missing.
+        """
+        if not re.fullmatch(r"\w[\w.-]*", batch, re.ASCII):
             raise ValueError(f"not a plain batch name: {batch!r}")
-        if not self._folder.holds(f"batch={batch}"):
-            with self._drafted(rows) as draft:
-                self._folder.rename(draft, f"batch={batch}")
+        receipt = join(_RECEIPTS, batch)
+        if self._folder.holds(receipt):
+            return
+        with self._drafted(rows) as draft:
+            partitions = self._partitions(draft)
+            self._folder.rename_unless_taken(
+                {join(draft, name): join(name, f"batch={batch}") for name in partitions}
+            )
+        self._folder.write_text(receipt, json.dumps(partitions))
+
+    def _written_by(self, batch: str) -> list[str]:
+        return json.loads(self._folder.read_text(join(_RECEIPTS, batch)))
 
     def batches(self) -> set[str]:
         """The names of the stored batches, empty ones included."""
-        return set(self._writes())
+        return {basename(name) for name in self._folder.names(f"{_RECEIPTS}/*")}
+
+    def days(self) -> set[date]:
+        """The days that have rows. This reads no data."""
+        return {_day(name) for name in self._partitions()}
 
-    def read(
-        self, days: Container[date] | None = None, batches: Container[str] | None = None
-    ) -> DataFrame:
-        """The stored rows with their ``batch`` and ``day``; no other files are even listed."""
-        return self._read(self.parts(batches), days)
+    def days_of_batches(self, batches: Iterable[str]) -> set[date]:
+        """The days on which some stored batches have rows. This reads no data."""
+        return {_day(name) for batch in batches for name in self._written_by(batch)}
+
+    def read(self, days: Container[date] | None = None) -> DataFrame:
+        """The rows of some days or of all, with their ``day`` and ``batch``."""
+        if not self.day_of:
+            return self._read(self._folder.names("batch=*"))
+        return self._read(_on_days(self._partitions(), days))
+
+    def read_batches(self, batches: Iterable[str]) -> DataFrame:
+        """The rows of some stored batches."""
+        return self._read(
+            [join(name, f"batch={batch}") for batch in batches for name in self._written_by(batch)]
+        )
+
+    def read_without(self, batch: str, days: Container[date]) -> DataFrame:
+        """The rows of some days, without any that a failed attempt at a batch has stored.
+
+        A batch that depends on what is stored reads this, so that every attempt has the same rows.
+        """
+        return self.read(days).where(F.col("batch") != batch)
 
     def stream(self) -> DataFrame:
-        """The stored rows and all later ones as a stream. A micro-batch holds whole batches."""
+        """The stored rows and all later ones as a stream."""
         self.create()
         reader = self.spark.readStream.schema(self.schema).options(**WATCH_EVERY_FILE)
         return reader.parquet(literal_path(self._folder.path))
@@ -186,23 +205,46 @@ class Table(_ParquetTable):
 class VersionedTable(_ParquetTable):
     """A table in which a write replaces days, or everything if it is not partitioned.
 
-    Readers see the newest version of each day. One job at a time may write.
+    A write appears whole as ``version=<number>/day=<date>``, with a note of the version that now
+    holds each day. Of two jobs that write at the same time, the second fails.
     """
 
     _WRITE = StructField("version", IntegerType())
 
+    def _versions(self) -> list[str]:
+        return self._folder.names("version=*")
+
+    def _latest(self) -> tuple[int, dict[str, str]]:
+        if not (versions := self._versions()):
+            return 0, {}
+        contents = json.loads(self._folder.read_text(join(versions[-1], _CONTENTS)))
+        return int(versions[-1].removeprefix("version=")), contents
+
     def version(self) -> int:
         """The number of the latest write; 0 before the first."""
-        return max(map(int, self._writes()), default=0)
+        number, _ = self._latest()
+        return number
+
+    def days(self) -> set[date]:
+        """The days that have rows. This reads no data."""
+        _, contents = self._latest()
+        return {_day(name) for name in contents}
+
+    def read(self, days: Container[date] | None = None) -> DataFrame:
+        """The current rows of some days or of all, with their ``day`` and ``version``."""
+        _, contents = self._latest()
+        return self._read([join(contents[name], name) for name in _on_days(contents, days)])
 
-    def replace(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
+    def replace(self, rows: DataFrame, days: Container[date] = ()) -> None:
         """Replace the days that occur in the rows, and empty any others among ``days``."""
-        version = self.version() + 1
+        number, before = self._latest()
+        version = f"version={number + 1:09d}"
+        kept = {name: before[name] for name in before if name and _day(name) not in days}
         with self._drafted(rows) as draft:
-            for day in days:
-                self._folder.make(f"{draft}/{DAY}={day}")
-            if not self.day_of or self._folder.names(f"{draft}/{DAY}=*"):
-                self._folder.rename(draft, f"version={version:09d}")
+            after = kept | dict.fromkeys(self._partitions(draft), version)
+            if after != before:
+                self._folder.write_text(join(draft, _CONTENTS), json.dumps(after, sort_keys=True))
+                self._folder.rename(draft, version)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Replace or insert one row per key, rewriting only the days that gain or lose a row.
@@ -212,24 +254,26 @@ class VersionedTable(_ParquetTable):
         with cached(changes, eager=False):
             kept = changes if keep is None else changes.where(keep)
             changed_keys = changes.select(*keys)
-            days = days_in(kept, self.day_of)
-            if self.version() and (keep is not None or self.day_of not in keys):
-                days |= days_in(self.matching(changed_keys), self.day_of)
+            if self.day_of in keys:
+                days = days_in(changed_keys, self.day_of)
+            else:
+                days = days_in(kept, self.day_of) | self.days_holding(changed_keys)
             untouched = join_null_safe(self.read(days), changed_keys, keys, "left_anti")
             self.replace(untouched.unionByName(kept, allowMissingColumns=True), days)
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that have one of the given distinct keys."""
-        return join_null_safe(self.read(), keys, keys.columns, "left_semi")
-
-    def _current(self) -> list[Part]:
-        return list({part.day: part for part in self.parts()}.values())
-
-    def read(self, days: Container[date] | None = None) -> DataFrame:
-        """The current rows with their ``version`` and ``day``."""
-        return self._read(self._current(), days)
+    def days_holding(self, keys: DataFrame) -> set[date]:
+        """The days that have a row with one of the given keys. Only key columns are read."""
+        return days_in(among(self.read(), keys), self.day_of) if self.version() else set()
 
     def superseded(self) -> list[str]:
-        """The paths that new readers no longer need, for a retention policy to expire."""
-        parts, current = self.parts(), set(self._current())
-        return [self._folder.path_of(part.folder) for part in parts if part not in current]
+        """The folders that new readers no longer need, for a retention policy to expire."""
+        earlier = self._versions()[:-1]
+        _, contents = self._latest()
+        in_use, folders = set(contents.values()), []
+        for version in earlier:
+            if version in in_use:
+                written = self._partitions(version)
+                folders += [join(version, day) for day in written if contents.get(day) != version]
+            else:
+                folders.append(version)
+        return [self._folder.path_of(name) for name in folders]

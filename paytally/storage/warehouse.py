@@ -19,7 +19,7 @@ from paytally.schemas import (
     stored,
 )
 from paytally.storage.folders import Folder
-from paytally.storage.journal import Journal
+from paytally.storage.journal import Checklist, Journal
 from paytally.storage.shared import new_folder
 from paytally.storage.tables import Table, VersionedTable
 
@@ -96,7 +96,7 @@ class Warehouse:
             stored(*FILE_REPORT, LOADED_AT),
             defaults=dict.fromkeys(FILE_REPORT.names[1:], "NULL") | {LOADED_AT.name: _UTC_NOW},
         )
-        self.topic_offsets = self.table("loads/topic", PARTITION_REPORT)
+        self.topic_offsets = self.table("loads/topic", PARTITION_REPORT, small=True)
         self.repaired_messages = self.table("loads/repaired", MESSAGE)
 
     @classmethod
@@ -116,6 +116,10 @@ class Warehouse:
         """The record of the batches that a job has taken on."""
         return Journal(self.spark, f"{self.path}/journal", job)
 
+    def checklist(self, job: str) -> Checklist:
+        """The record of the stored batches that a job has dealt with."""
+        return Checklist(self.spark, f"{self.path}/journal/{job}")
+
     def exists(self) -> bool:
         """Whether a staging table has been created or written."""
         return Folder(self.spark, self.path).holds("staging")

@@ -93,10 +93,9 @@ class TopicRateJoin:
             lambda: self._merge_rates(usable_rates(valid_rates(checked)), batch),
         )
         rates, is_new_rate = self._rates.read(), F.col(_RATE_BATCH.name) == batch
-        waiting = self._payments.read(
-            days_in(rates.where(is_new_rate), "date_update"), self._payments.batches() - {batch}
-        )
-        payments = self._payments.read(batches={batch}).unionByName(waiting)
+        newly_rated = days_in(rates.where(is_new_rate), "date_update")
+        waiting = self._payments.read_without(batch, newly_rated)
+        payments = self._payments.read_batches([batch]).unionByName(waiting)
         pairs = dollar_rows(payments, rates, _RATE_BATCH.name)
         self._converted.append(pairs.where((F.col("batch") == batch) | is_new_rate), batch)
 

@@ -42,7 +42,7 @@ def keep_mart_current(
 
     def store(rows: DataFrame, batch: str) -> None:
         totals.append(_daily_totals(dollar_rows(rows, read_rates())), batch)
-        touched = {part.day for part in totals.parts({batch})}
+        touched = totals.days_of_batches([batch])
         warehouse.mart.replace(daily_mart_of_totals(totals.read(touched)))
 
     runner.run(completed(transactions), store)

@@ -3,9 +3,13 @@ from pathlib import Path
 
 import pytest
 
+from paytally.schemas import DELIVERED, MESSAGE
 from paytally.session import build_session
+from paytally.sources.bucket import Bucket
 from paytally.sources.database import Database
 from paytally.storage.warehouse import Warehouse
+from paytally.streaming.runner import StreamRunner
+from tests.support.feeds import Arrivals
 from tests.support.odd_tables import write_empty_tables, write_odd_tables
 from tests.support.records import Frames
 
@@ -52,6 +56,29 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def bucket(spark, tmp_path):
+    folder = tmp_path / "the [bucket]"
+    folder.mkdir()
+    return Bucket(spark, str(folder))
+
+
+@pytest.fixture
+def messages(spark, tmp_path):
+    return Arrivals(spark, tmp_path / "messages", MESSAGE)
+
+
+@pytest.fixture
+def loads(spark, tmp_path):
+    return Arrivals(spark, tmp_path / "loads", DELIVERED)
+
+
+@pytest.fixture
+def runner(tmp_path):
+    """Each use handles what has arrived and stops, so the next use is a restart."""
+    return StreamRunner(str(tmp_path / "checkpoint"))
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     """An embedded database inside the Spark JVM."""

@@ -65,6 +65,13 @@ def test_not_among_takes_null_as_equal_to_null(make, skewed, configure, threshol
     assert values(joins.not_among(offered, skewed, ["key"])) == [500]
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "64b", "-1"])
+def test_among_is_exact_with_a_roomy_a_full_or_no_filter(spark, skewed, configure, threshold):
+    configure(THRESHOLD, threshold)
+    found = joins.among(skewed, spark.range(-700, 6_000, 7))
+    assert values(found, "id") == list(range(0, 3_000, 7))
+
+
 def test_first_per_key_reduces_before_the_shuffle_and_breaks_all_ties(make):
     rows = make.rows("key long, rank long, label string", (1, 2, "a"), (1, 1, "c"), (1, 1, "b"))
     first = first_per_key(rows, ["key"], ["rank"], copies=F.count("*"))

@@ -4,6 +4,9 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
+
+from paytally.storage.folders import Folder
 
 
 @contextmanager
@@ -19,3 +22,29 @@ def failing_write(table, method="append"):
     with patch.object(type(table), method, fail_or_write):
         with pytest.raises(Exception, match="this write was made to fail"):
             yield
+
+
+@contextmanager
+def failing_between_days(day):
+    """Let a write store its other days but not this one, and expect that to end the block."""
+    rename = Folder.rename
+
+    def fail_or_rename(self, name, new_name):
+        if new_name.startswith(f"day={day}/"):
+            raise OSError("this rename was made to fail")
+        rename(self, name, new_name)
+
+    with patch.object(Folder, "rename", fail_or_rename):
+        with pytest.raises(Exception, match="this rename was made to fail"):
+            yield
+
+
+def failing_once_per_task(rows):
+    """The same rows, from tasks that are lost at the end of their first attempt."""
+
+    def fail_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this task was made to fail")
+
+    return rows.mapInArrow(fail_at_the_end, rows.schema)

@@ -154,7 +154,7 @@ def _rows(seed):
 
 def _write(folder, rows):
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(rows.get(name, ()), schema), folder / f"{name}.parquet")
+        pq.write_table(records.arrow_table(rows.get(name, ()), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
