@@ -44,7 +44,14 @@ _TIME = r"""if(
 )"""
 _TEXT = "if(length(p->>'{0}') <= {1}, p->>'{0}', NULL) AS {0}"
 _INTEGER = "if(json_type(p->'{0}') LIKE '%BIGINT', TRY_CAST(p->>'{0}' AS BIGINT), NULL) AS {0}"
-_DECIMAL = "if(json_type(p->'{0}') <> 'VARCHAR', TRY_CAST(p->>'{0}' AS DECIMAL({1}, 2)), NULL)"
+# DuckDB reads a JSON fraction as a double, so its digits are taken from the text.
+_DECIMAL = r"""TRY_CAST(
+    CASE json_type(p->'{0}')
+        WHEN 'VARCHAR' THEN NULL
+        WHEN 'DOUBLE' THEN regexp_extract(as_written, '"{0}"\s*:\s*([-+.\deE]+)', 1)
+        ELSE p->>'{0}' END
+    AS DECIMAL({1}, 2)
+)"""
 
 _ENVELOPED_SQL = f"""
     SELECT *, {_OBJECT.format("text")} AS e
@@ -82,7 +89,11 @@ CHECKED_MESSAGES_SQL = f"""
             ) IS NULL THEN 'missing_key'
             WHEN if(kind = 'CURRENCY', {_UNREADABLE["CURRENCY"]}, {_UNREADABLE["TRANSACTION"]})
                 THEN 'bad_field' END AS reason
-    FROM (SELECT *, {_OBJECT.format("(e->>'payload')")} AS p FROM ({_ENVELOPED_SQL}))
+    FROM (
+        SELECT *, {_OBJECT.format("(e->>'payload')")} AS p,
+            if(json_type(e->'payload') = 'VARCHAR', e->>'payload', text) AS as_written
+        FROM ({_ENVELOPED_SQL})
+    )
 """
 
 
@@ -171,7 +182,7 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
 QUARANTINE_REPLAY_SQL = f"""
     WITH repaired AS (
         SELECT msg_partition, msg_offset, msg_time,
-            encode(json_merge_patch(e, json_object('object_type', upper(kind)))) AS msg_value
+            encode(replace(text, to_json(kind), upper(to_json(kind)))) AS msg_value
         FROM (SELECT *, e->>'object_type' AS kind FROM ({_ENVELOPED_SQL})) WHERE kind <> upper(kind)
     )
     SELECT * FROM (WITH topic_messages AS (FROM repaired) {LANDED_MESSAGES_SQL})

@@ -23,6 +23,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, which must not move any time.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "3g",
+        # Thousands of tiny jobs end before the JVM's slower, optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
     }

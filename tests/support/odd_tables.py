@@ -53,14 +53,14 @@ ODD_VALUES = [None, b"", b"null", b"[]", b"\xff{}", b"{}", b'{"object_type":"CUR
 
 
 class _Draw:
-    def __init__(self, seed):
-        self.random = random.Random(seed)
+    def __init__(self, seed, wrong_days):
+        self.random, self._wrong_days = random.Random(seed), wrong_days
 
     def one(self, usual, odd=(None,), share=0.08):
         return self.random.choice(odd if self.random.random() < share else usual)
 
-    def time(self, wrong_days=WRONG_DAYS):
-        return f"{self.one(DAYS, wrong_days)} {self.random.choice(CLOCKS)}"
+    def time(self, wrong_days=None):
+        return f"{self.one(DAYS, wrong_days or self._wrong_days)} {self.random.choice(CLOCKS)}"
 
     def arrival(self):
         hours = self.random.choice([0, 1, 12, 24, 48, 49])
@@ -119,8 +119,7 @@ class _Draw:
         return self.one([value], [*ODD_VALUES, value[:-1], value + b"}"], 0.05)
 
 
-def _rows(seed):
-    draw = _Draw(seed)
+def _rows(draw):
     payments = [draw.payment() for _ in range(900)]
     corrected = [row | {"amount": "7.00", "loaded_at": draw.arrival()} for row in payments[:40]]
     rates = {tuple(row.values())[:3]: row for row in (draw.rate() for _ in range(130))}
@@ -158,8 +157,8 @@ def _write(folder, rows):
     return str(folder)
 
 
-def write_odd_tables(folder, seed=0):
-    return _write(folder, _rows(seed))
+def write_odd_tables(folder, seed=0, wrong_days=WRONG_DAYS):
+    return _write(folder, _rows(_Draw(seed, wrong_days)))
 
 
 def write_empty_tables(folder):
