@@ -1,8 +1,10 @@
 """Strict readers for JSON documents and the numbers in them."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DecimalType, StringType, StructType
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -10,6 +12,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# A field name that no sender can know.
+_MARK = f"m{secrets.token_hex(6)}"
+
 
 def parse_fields(text: Column, schema: StructType) -> Column:
     """The declared fields of a text that is already known to be a JSON object."""
@@ -20,17 +25,19 @@ def parse_document(text: Column, schema: StructType) -> Column:
     """Parse a text that should be exactly one JSON object; ``sole_object`` unpacks the result.
 
     ``from_json`` stops after the first value and so overlooks whatever follows it. Read as the
-    first element of a list that ends in a null, the text has to be well-formed to its very end.
+    first of two elements of a list, the text has to be well-formed to its very end.
     """
-    wrapper = StructType().add("items", ArrayType(schema)).add("unreadable", StringType())
-    return parse_fields(F.concat(F.lit('{"items":['), text, F.lit(",null]}")), wrapper)
+    element = StructType([*schema]).add(_MARK, BooleanType())
+    wrapper = StructType().add(_MARK, ArrayType(element)).add("unreadable", StringType())
+    before, after = F.lit(f'{{"{_MARK}":['), F.lit(f',{{"{_MARK}":true}}]}}')
+    return parse_fields(F.concat(before, text, after), wrapper)
 
 
 def sole_object(document: Column) -> Column:
     """The object that ``parse_document`` read; null if the text was anything else."""
-    items = document["items"]
-    is_whole = document["unreadable"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-    return F.when(is_whole, F.get(items, 0))
+    elements = document[_MARK]
+    is_whole = document["unreadable"].isNull() & F.get(elements, 1)[_MARK]
+    return F.when(is_whole, F.get(elements, 0).dropFields(_MARK))
 
 
 def is_given(value: Column) -> Column:
@@ -40,7 +47,7 @@ def is_given(value: Column) -> Column:
 
 def json_integer(value: Column) -> Column:
     """A variant written as an integer within 64 bits; null for 7.0, "7" and all else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast("long"))
 
 
 def json_decimal(value: Column, decimal: DecimalType, reread: Column) -> Column:
@@ -54,7 +61,7 @@ def json_decimal(value: Column, decimal: DecimalType, reread: Column) -> Column:
     size = F.abs(value.try_cast("double"))
     worth_rereading = size.between(10.0 ** -(decimal.scale + 1), 10.0**decimal.precision)
     return (
-        F.when(kind.startswith("DECIMAL") | (kind == "BIGINT"), value.try_cast(decimal))
+        F.when(kind.startswith("DECIMAL") | (kind == "BIGINT"), F.to_json(value).try_cast(decimal))
         .when(kind != "DOUBLE", None)
         .when(worth_rereading, reread)
         .when(size < 1, F.lit(0).cast(decimal))

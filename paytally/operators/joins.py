@@ -20,6 +20,9 @@ from paytally.storage.shared import cached, checkpointed
 # A key with more rows than this is hot, and is split into shares of about this size.
 ROWS_PER_SHARE = 200_000
 
+# Salts reach their tasks by hash, so some meet in one. Several small ones per share even that out.
+_SALTS_PER_SHARE = 4
+
 # Bounds the broadcast list of hot keys. Any key beyond it holds under 1/100,000 of the rows and
 # is joined unsalted.
 _MAX_HOT_KEYS = 100_000
@@ -89,7 +92,7 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 
 class _Salting:
-    """Deals the rows of each hot key into shares, and repeats lookup rows for every share."""
+    """Deals the rows of each hot key over some salts, and repeats lookup rows for every salt."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
@@ -98,18 +101,22 @@ class _Salting:
         self.join_keys = self._keys if self._hot is None else [*keys, "salt"]
         # A hash, not a random number: a retried task must deal its rows as it did before.
         # Identical rows therefore stay together, and adaptive execution splits those.
-        self.rows = self._salted(rows, F.pmod(F.xxhash64(*rows.columns), "shares"))
+        self.rows = self._salted(rows, F.pmod(F.xxhash64(*rows.columns), "salts"))
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self._hot is None:
             return rows
-        with_shares = join_null_safe(rows, F.broadcast(self._hot), self._keys, "left")
-        return with_shares.fillna({"shares": 1}).withColumn("salt", salt).drop("shares")
+        return (
+            join_null_safe(rows, F.broadcast(self._hot), self._keys, "left")
+            .withColumn("salts", F.coalesce(F.col("shares") * _SALTS_PER_SHARE, F.lit(1)))
+            .withColumn("salt", salt)
+            .drop("shares", "salts")
+        )
 
     def join(
         self, salted_rows: DataFrame, lookup: DataFrame, how: str, also: Sequence[Column] = ()
     ) -> DataFrame:
-        repeated = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        repeated = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
         return _join(salted_rows, repeated, self.join_keys, how, also).drop("salt")
 
 

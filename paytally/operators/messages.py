@@ -63,23 +63,24 @@ _RAW_PAYLOAD = StructType(
 )
 
 
+def _text() -> Column:
+    return F.col("msg_value").cast("string")
+
+
 def _with_envelope(messages: DataFrame) -> DataFrame:
-    text = F.col("msg_value").cast("string")
-    return (
-        messages.withColumn("text", F.try_validate_utf8(text))
-        .withColumn("document", json_values.parse_document(F.col("text"), ENVELOPE))
-        .withColumn("envelope", json_values.sole_object(F.col("document")))
-    )
+    document = json_values.parse_document(F.try_validate_utf8(_text()), ENVELOPE)
+    parsed = messages.withColumn("document", document)
+    return parsed.withColumn("envelope", json_values.sole_object(F.col("document")))
 
 
 def _nested_payload(schema: StructType) -> Column:
-    return json_values.parse_fields(F.col("text"), StructType().add("payload", schema))["payload"]
+    return json_values.parse_fields(_text(), StructType().add("payload", schema))["payload"]
 
 
 def _with_raw_payload(enveloped: DataFrame) -> DataFrame:
     # The envelope's text of a nested payload has its numbers rounded to doubles, so a nested
     # payload is read from the message itself.
-    may_be_nested = F.col("text").rlike(r'"payload"\s*:\s*\{')
+    may_be_nested = _text().rlike(r'"payload"\s*:\s*\{')
     quoted = json_values.parse_document(F.col("envelope.payload"), _RAW_PAYLOAD)
     return (
         enveloped.withColumn("nested", F.when(may_be_nested, _nested_payload(_RAW_PAYLOAD)))
@@ -165,8 +166,7 @@ def rate_deliveries(messages: DataFrame) -> DataFrame:
     A rate message spells its type out or uses an escape for a letter of it, so the payments,
     which are most of the topic, can be passed over unparsed.
     """
-    text = F.col("msg_value").cast("string")
-    may_be_rate = any_of(text.contains(sign) for sign in (RATE_MESSAGE, r"\u004", r"\u005"))
+    may_be_rate = any_of(_text().contains(sign) for sign in (RATE_MESSAGE, r"\u004", r"\u005"))
     return valid_rates(check_messages(messages.where(may_be_rate)))
 
 

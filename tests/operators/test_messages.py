@@ -89,6 +89,7 @@ REFUSED = {
         GOOD + b" x",
         GOOD + b"," + GOOD,
         GOOD + b",null]}",
+        GOOD + b',{}],"more":[1',
         b"[" + GOOD + b"]",
         GOOD.replace(b"varelia", b"\xff"),
         b"{'object_type':'TRANSACTION'}",

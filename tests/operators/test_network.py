@@ -29,7 +29,7 @@ def transfers(request, configure, monkeypatch):
         monkeypatch.setattr(joins, "ROWS_PER_SHARE", 10)
     draw = random.Random(2).randrange
     rows = [transfer(draw(-2, 40), draw(-2, 40), draw(5)) for _ in range(60)]
-    rows += [transfer(-1, 5), transfer(-1, 100, 2)]
+    rows += [transfer(-1, 5), transfer(-1, 100, 2), transfer(-1, 204)]
     rows += [transfer(100, leaf, leaf % 5) for leaf in range(101, 140)]
     rows += [transfer(*link) for link in pairwise(range(230, 200, -1))]
     rows += [transfer(2**63 - 1, -(2**63)), transfer(-(2**63), 2**63 - 1), transfer(300, 300)]
