@@ -58,15 +58,17 @@ class Bucket:
         return self.spark.read.schema(_TEXT).options(**self._read_options())
 
     def _named(self, text: DataFrame) -> DataFrame:
-        # The path is percent-encoded, but a plus sign in it stands for itself.
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        name = F.substr(path, F.lit(len(self._root.path) + 2))
+        # This runs for every line, so it cuts bytes and decodes only the names that need it.
+        url = F.col("_metadata.file_path").cast("binary")
+        encoded = F.substr(url, F.lit(len(self._root.url.encode()) + 2)).cast("string")
+        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        name = F.when(encoded.contains("%"), decoded).otherwise(encoded)
         return text.select(name.alias("file_name"), "line_text")
 
     def file_names(self) -> list[str]:
         """The names of all files, empty ones included. The connector pages through the listing."""
         urls = self._reader().text(self._path()).inputFiles()
-        depth = urlsplit(self._root.url).path.rstrip("/").count("/") + 1
+        depth = urlsplit(self._root.url).path.count("/") + 1
         return sorted(unquote(urlsplit(url).path.split("/", depth)[-1]) for url in urls)
 
     def listing(self) -> DataFrame:

@@ -31,9 +31,9 @@ class Folder:
                 settings.set(key, value)
         self._to_path = self._hadoop("fs.Path")
         self._files = self._to_path(path).getFileSystem(settings)
-        qualified = self._files.makeQualified(self._to_path(path))
-        self.path: str = qualified.toString().rstrip("/")
-        self.url: str = qualified.toUri().toString()
+        qualified = self._files.makeQualified(self._to_path(path)).toString()
+        self.path: str = qualified.rstrip("/")
+        self.url: str = self._to_path(qualified).toUri().toString().rstrip("/")
 
     def _hadoop(self, class_name: str):
         return getattr(self._jvm, f"org.apache.hadoop.{class_name}")

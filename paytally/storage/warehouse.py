@@ -95,6 +95,7 @@ class Warehouse:
             "loads/files",
             stored(*FILE_REPORT, LOADED_AT),
             defaults=dict.fromkeys(FILE_REPORT.names[1:], "NULL") | {LOADED_AT.name: _UTC_NOW},
+            small=True,
         )
         self.topic_offsets = self.table("loads/topic", PARTITION_REPORT, small=True)
         self.repaired_messages = self.table("loads/repaired", MESSAGE)

@@ -7,7 +7,7 @@ from paytally.sources.bucket import s3_options
 from tests.support.feeds import upload
 from tests.support.results import values
 
-NAMES = ["2022/10/batch 1.csv", "a+b%20.csv", "a,b#.csv", "b[1]{2}*?.csv", "day=1/c.csv"]
+NAMES = ["2022/10/batch 1.csv", "a+b", "a+b%20.csv", "a,b#.csv", "b[1]{2}*?.csv", "day=1/c.csv"]
 
 
 def test_files_keep_their_names_and_empty_ones_are_listed(bucket):
