@@ -55,11 +55,9 @@ PAYLOADS = {TRANSACTION_MESSAGE: TRANSACTION, RATE_MESSAGE: RATE_PAYLOAD}
 # One pass reads the fields of both kinds of payload. Numbers are read as variants, which remember
 # their JSON type; any other value that is not a string arrives as its JSON text.
 _FIELDS = {field.name: field for payload in PAYLOADS.values() for field in payload}
+_NUMBERS = {name for name, field in _FIELDS.items() if isinstance(field.dataType, NumericType)}
 _RAW_PAYLOAD = StructType(
-    [
-        StructField(name, VariantType() if isinstance(field.dataType, NumericType) else StringType())
-        for name, field in _FIELDS.items()
-    ]
+    [StructField(name, VariantType() if name in _NUMBERS else StringType()) for name in _FIELDS]
 )
 
 
@@ -109,7 +107,7 @@ def _typed(field: StructField) -> Column:
 
 def _is_given(field: StructField) -> Column:
     raw = F.col(f"raw.{field.name}")
-    return json_values.is_given(raw) if isinstance(field.dataType, NumericType) else raw.isNotNull()
+    return json_values.is_given(raw) if field.name in _NUMBERS else raw.isNotNull()
 
 
 def _payload_fault(payload: StructType) -> Column:

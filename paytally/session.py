@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # One run generates more classes than Spark keeps, so every batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds jars of its own, so streams can share the session's compiled classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Noting the call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

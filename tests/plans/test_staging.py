@@ -9,9 +9,9 @@ from tests.support.results import values
 
 def test_filling_staging_cuts_times_refuses_misfits_and_happens_once(make, warehouse):
     precise = payment(transaction_dt="2022-10-01 12:00:00.123999")
-    transactions = make.transactions(precise, payment(transaction_dt=None), payment(status="x" * 33))
+    rows = make.transactions(precise, payment(transaction_dt=None), payment(status="x" * 33))
     for _ in range(2):
-        staging.fill_staging(transactions, make.rates(rate(), rate("EURO")), warehouse)
+        staging.fill_staging(rows, make.rates(rate(), rate("EURO")), warehouse)
     cut, midnight = "2022-10-01 12:00:00.123000", "2022-10-01 00:00:00"
     assert values(staging.staging_inventory(warehouse)) == [
         ("currencies", "2022-10-01", 1, 1, midnight, midnight),
