@@ -28,6 +28,7 @@ from paytally.storage.folders import WATCH_EVERY_FILE, Folder, literal_path
 from paytally.storage.shared import cached
 
 _DECLARATION = "_declaration.json"
+_ATTEMPTS = "_attempts"
 _RECEIPTS = "_batches"
 _CONTENTS = "_contents.json"
 
@@ -146,20 +147,25 @@ class Table(_ParquetTable):
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store the rows, unless a batch of this name is already stored.
 
-        Each day of the batch appears whole, and a receipt then marks the batch as stored. After
-        a failure, another attempt with the same rows adds just the days that are missing.
+        The attempt notes its days, each of which then appears whole. Last, the note becomes the
+        receipt that marks the batch as stored. After a failure, another attempt with the same
+        rows adds just the days that are missing.
         """
         if not re.fullmatch(r"\w[\w.-]*", batch, re.ASCII):
             raise ValueError(f"not a plain batch name: {batch!r}")
-        receipt = join(_RECEIPTS, batch)
-        if self._folder.holds(receipt):
+        if self._has_receipt(batch):
             return
+        attempt = join(_ATTEMPTS, f"{batch}.{uuid.uuid4().hex}")
         with self._drafted(rows) as draft:
             partitions = self._partitions(draft)
+            self._folder.write_text(attempt, json.dumps(partitions))
             self._folder.rename_unless_taken(
                 {join(draft, name): join(name, f"batch={batch}") for name in partitions}
             )
-        self._folder.write_text(receipt, json.dumps(partitions))
+        self._folder.rename(attempt, join(_RECEIPTS, batch))
+
+    def _has_receipt(self, batch: str) -> bool:
+        return self._folder.holds(join(_RECEIPTS, batch))
 
     def _written_by(self, batch: str) -> list[str]:
         return json.loads(self._folder.read_text(join(_RECEIPTS, batch)))
@@ -176,10 +182,19 @@ class Table(_ParquetTable):
         """The days on which some stored batches have rows. This reads no data."""
         return {_day(name) for batch in batches for name in self._written_by(batch)}
 
+    def unfinished_days(self) -> set[date]:
+        """The days on which a batch without a receipt may already have rows."""
+        return {
+            _day(name)
+            for attempt in self._folder.names(f"{_ATTEMPTS}/*")
+            if not self._has_receipt(basename(attempt).rpartition(".")[0])
+            for name in json.loads(self._folder.read_text(attempt))
+        }
+
     def read(self, days: Container[date] | None = None) -> DataFrame:
         """The rows of some days or of all, with their ``day`` and ``batch``."""
         if not self.day_of:
-            return self._read(self._folder.names("batch=*"))
+            return self._read([f"batch={batch}" for batch in sorted(self.batches())])
         return self._read(_on_days(self._partitions(), days))
 
     def read_batches(self, batches: Iterable[str]) -> DataFrame:

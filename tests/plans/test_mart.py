@@ -6,7 +6,7 @@ from paytally.operators.days import DayRange
 from paytally.plans import mart
 from paytally.plans.views import create_views
 from paytally.schemas import MART
-from tests.support.failures import failing_write
+from tests.support.failures import failing_between_days, failing_write
 from tests.support.records import payment, rate
 from tests.support.results import plan_of, values
 
@@ -50,6 +50,18 @@ def test_a_refresh_rewrites_just_the_days_of_late_rows_and_late_rates(make, stag
     assert stored_days(staged) == [("2022-10-01", 2, 2), ("2022-10-02", 1, 1), ("2022-10-03", 1, 2)]
 
 
+def test_a_refresh_sees_the_rows_of_a_batch_that_was_not_finished(make, staged):
+    mart.refresh_mart(staged)
+    late = make.transactions(payment(), payment(transaction_dt=str(SECOND)))
+    with failing_between_days(SECOND):
+        staged.transactions.append(late, "late")
+    mart.refresh_mart(staged)
+    assert stored_days(staged) == [("2022-10-01", 2, 2), ("2022-10-02", 1, 2)]
+
+    staged.transactions.append(late, "late")
+    assert [mart.refresh_mart(staged) for _ in range(2)] == [[FIRST, SECOND], []]
+
+
 def test_a_published_mart_equals_the_stored_one(staged, database):
     mart.update_mart(staged, OCTOBER)
     assert [mart.publish_mart(staged.mart.read(), database) for _ in range(2)] == [2, 0]

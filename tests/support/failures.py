@@ -25,12 +25,11 @@ def failing_write(table, method="append"):
 
 
 @contextmanager
-def failing_between_days(day):
-    """Let a write store its other days but not this one, and expect that to end the block."""
+def _failing_rename(prefix):
     rename = Folder.rename
 
     def fail_or_rename(self, name, new_name):
-        if new_name.startswith(f"day={day}/"):
+        if new_name.startswith(prefix):
             raise OSError("this rename was made to fail")
         rename(self, name, new_name)
 
@@ -39,6 +38,16 @@ def failing_between_days(day):
             yield
 
 
+def failing_between_days(day):
+    """Let a write store its other days but not this one, and expect that to end the block."""
+    return _failing_rename(f"day={day}/")
+
+
+def failing_before_receipt():
+    """Let a write store its rows but not mark them as stored, and expect that to end the block."""
+    return _failing_rename("_batches/")
+
+
 def failing_once_per_task(rows):
     """The same rows, from tasks that are lost at the end of their first attempt."""
 
