@@ -61,6 +61,20 @@ def first_per_key(
     return reduced.select(*[f"first.{name}" if name in others else name for name in columns])
 
 
+def remaining_copies(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each distinct row with the number of ``copies`` left after taking some rows away.
+
+    ``exceptAll`` would spell the copies out again, all those of one row in one task.
+    """
+    return (
+        rows.withColumn("copies", F.lit(1))
+        .unionByName(taken.withColumn("copies", F.lit(-1)))
+        .groupBy(*rows.columns)
+        .agg(F.sum("copies").alias("copies"))
+        .where(F.col("copies") > 0)
+    )
+
+
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise ``DuplicateKeyError`` if any key occurs twice."""
     repeat = rows.groupBy(*keys).count().where(F.col("count") > 1).first()

@@ -9,7 +9,13 @@ from paytally.functions.conditions import first_that_holds, lacks_required
 from paytally.functions.ordering import Order
 from paytally.operators.days import days_in
 from paytally.operators.lines import check_lines, rate_line_order
-from paytally.operators.rows import accepted, first_per_key, refused, require_unique
+from paytally.operators.rows import (
+    accepted,
+    first_per_key,
+    refused,
+    remaining_copies,
+    require_unique,
+)
 from paytally.schemas import CURRENCIES, RATE, RATE_KEY
 from paytally.storage.parallel import in_parallel
 from paytally.storage.shared import cached
@@ -22,7 +28,7 @@ class KeyedRates:
     """A sink in front of the rate table that stores each key once.
 
     Of several incoming rates for a new key, the first by ``order`` wins. All that are not stored
-    go to ``refused_rates``, as missing_key or repeated_key.
+    go to ``refused_rates``, as missing_key or repeated_key and with their number of copies.
     """
 
     warehouse: Warehouse
@@ -35,7 +41,7 @@ class KeyedRates:
         offered = first_per_key(rows.dropna(subset=RATE_KEY), RATE_KEY, self.order)
         reason = first_that_holds(missing_key=lacks_required(RATE), repeated_key=F.lit(True))
         with cached(offered.join(stored, RATE_KEY, "left_anti").select(*rows.columns)) as new:
-            others = rows.exceptAll(new).withColumn("reason", reason)
+            others = remaining_copies(rows, new).withColumn("reason", reason)
             in_parallel(
                 self.warehouse.spark,
                 lambda: table.append(new, batch),

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from paytally.functions.conditions import first_that_holds, lacks_required
 from paytally.functions.times import day_of
@@ -13,9 +13,10 @@ from paytally.operators.feeds import best_of_feeds, feed_of_origin, with_lowered
 from paytally.operators.joins import join_lookup, not_among
 from paytally.operators.lines import check_lines
 from paytally.operators.messages import check_messages, valid_transactions
-from paytally.operators.rows import accepted, refused
+from paytally.operators.rows import accepted, refused, remaining_copies
 from paytally.operators.staging import check_declared, latest_deliveries
 from paytally.schemas import (
+    COPIES,
     CURRENCIES,
     DELIVERED,
     LINE,
@@ -32,8 +33,6 @@ from paytally.storage.shared import cached
 from paytally.storage.tables import Table, VersionedTable, new_batch
 from paytally.storage.warehouse import Warehouse
 
-_COPIES = StructField("copies", LongType())
-
 
 def _stage(rows: DataFrame, declared: StructType, table: Table, aside: Table, batch: str) -> None:
     checked = check_declared(rows, declared)
@@ -117,7 +116,7 @@ def clean_transactions(warehouse: Warehouse) -> VersionedTable:
     """Staging with one row per transaction key."""
     return warehouse.versioned_table(
         f"clean/{TRANSACTIONS}",
-        stored(*DELIVERED, _COPIES),
+        stored(*DELIVERED, COPIES),
         day_of="transaction_dt",
         sort_by=TRANSACTION_KEY,
     )
@@ -125,7 +124,7 @@ def clean_transactions(warehouse: Warehouse) -> VersionedTable:
 
 def removed_transactions(warehouse: Warehouse) -> VersionedTable:
     """What the last deduplication left out: each distinct row with its number of ``copies``."""
-    return warehouse.versioned_table("clean/removed", stored(*DELIVERED, _COPIES, REASON))
+    return warehouse.versioned_table("clean/removed", stored(*DELIVERED, COPIES, REASON))
 
 
 def deduplicate(transactions: DataFrame, warehouse: Warehouse) -> None:
@@ -136,13 +135,7 @@ def deduplicate(transactions: DataFrame, warehouse: Warehouse) -> None:
     # Only keys with several copies lost a row: all their rows but one like the winner.
     winners = clean.read().where(F.col("copies") > 1).select(*DELIVERED.names)
     rivals = join_lookup(deliveries, winners.select(*TRANSACTION_KEY), TRANSACTION_KEY, "left_semi")
-    removed = (
-        rivals.unionByName(deliveries.where(lacks_required(TRANSACTION)))
-        .withColumn("copies", F.lit(1))
-        .unionByName(winners.withColumn("copies", F.lit(-1)))
-        .groupBy(*DELIVERED.names)
-        .agg(F.sum("copies").alias("copies"))
-        .where(F.col("copies") > 0)
-    )
+    keyless = deliveries.where(lacks_required(TRANSACTION))
+    removed = remaining_copies(rivals.unionByName(keyless), winners)
     reason = first_that_holds(missing_key=lacks_required(TRANSACTION), repeated_key=F.lit(True))
     removed_transactions(warehouse).replace(removed.withColumn("reason", reason))

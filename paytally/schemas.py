@@ -88,6 +88,7 @@ DELIVERY_ORDER = ["msg_time", *MESSAGE_KEY]
 
 LOADED_AT = StructField("loaded_at", TimestampNTZType())
 REASON = StructField("reason", StringType())
+COPIES = StructField("copies", LongType())
 
 # A transaction with the time of the load that brought it.
 DELIVERED = StructType([*TRANSACTION, LOADED_AT])

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from paytally.schemas import (
+    COPIES,
     CURRENCIES,
     LINE,
     LOADED_AT,
@@ -88,7 +89,9 @@ class Warehouse:
             defaults=_ORIGIN_DEFAULTS,
         )
         self.refused_rates = self.table(
-            f"quarantine/{CURRENCIES}", stored(*RATE, *_ORIGIN, REASON), defaults=_ORIGIN_DEFAULTS
+            f"quarantine/{CURRENCIES}",
+            stored(*RATE, *_ORIGIN, REASON, COPIES),
+            defaults=_ORIGIN_DEFAULTS | {COPIES.name: "1"},
         )
 
         self.loaded_files = self.table(

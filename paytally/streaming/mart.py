@@ -37,7 +37,10 @@ def _daily_totals(dollars: DataFrame) -> DataFrame:
 def keep_mart_current(
     transactions: DataFrame, read_rates: RateReader, warehouse: Warehouse, runner: StreamRunner
 ) -> None:
-    """After each batch, replace the mart's rows for the days that the batch touched."""
+    """After each batch, replace the mart's rows for the days that the batch touched.
+
+    A payment meets the rates stored when it arrives. Where rates come late, use ``refresh_mart``.
+    """
     totals = warehouse.table("streams/mart_totals", _TOTALS, day_of="tx_date")
 
     def store(rows: DataFrame, batch: str) -> None:

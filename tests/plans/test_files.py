@@ -46,11 +46,14 @@ def test_an_empty_bucket_and_adopted_files_bring_nothing(make, bucket, warehouse
 
 def test_a_backlog_is_loaded_by_number_so_the_first_rate_stays(bucket, warehouse):
     upload(bucket, "currencies_10.csv", rate_line(div="1.00"))
-    upload(bucket, "currencies_9.csv", rate_line(div="9.00"))
+    upload(bucket, "currencies_9.csv", *[rate_line(div="9.00")] * 4)
     load_new_files(bucket, warehouse, files_per_batch=1)
     assert values(warehouse.currencies.read(), "currency_code_div") == ["9.00"]
-    refused = values(warehouse.refused_rates.read(), "file_name", "reason")
-    assert refused == [("currencies_10.csv", "repeated_key")]
+    refused = values(warehouse.refused_rates.read(), "file_name", "reason", "copies")
+    assert refused == [
+        ("currencies_10.csv", "repeated_key", 1),
+        ("currencies_9.csv", "repeated_key", 3),
+    ]
 
 
 @pytest.mark.parametrize("broken", ["transactions", "refused_rates", "loaded_files"])
