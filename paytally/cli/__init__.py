@@ -5,6 +5,7 @@ A command that fails ends with its error and a non-zero status, and can simply b
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from paytally.cli.commands import COMMANDS
@@ -26,6 +27,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command. Its result goes to standard output and its progress to standard error."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("paytally").setLevel(logging.INFO)
     options.run(Context(build_session(f"paytally {options.command}"), options))

@@ -7,6 +7,7 @@ renames a folder atomically.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
@@ -27,6 +28,8 @@ from paytally.operators.rows import local_rows
 from paytally.storage.folders import WATCH_EVERY_FILE, Folder, literal_path
 from paytally.storage.shared import cached
 
+_log = logging.getLogger(__name__)
+
 _DECLARATION = "_declaration.json"
 _ATTEMPTS = "_attempts"
 _RECEIPTS = "_batches"
@@ -154,6 +157,7 @@ class Table(_ParquetTable):
         if not re.fullmatch(r"\w[\w.-]*", batch, re.ASCII):
             raise ValueError(f"not a plain batch name: {batch!r}")
         if self._has_receipt(batch):
+            _log.info("%s already holds batch %s", self.path, batch)
             return
         attempt = join(_ATTEMPTS, f"{batch}.{uuid.uuid4().hex}")
         with self._drafted(rows) as draft:
@@ -163,6 +167,7 @@ class Table(_ParquetTable):
                 {join(draft, name): join(name, f"batch={batch}") for name in partitions}
             )
         self._folder.rename(attempt, join(_RECEIPTS, batch))
+        _log.info("%s stored batch %s", self.path, batch)
 
     def _has_receipt(self, batch: str) -> bool:
         return self._folder.holds(join(_RECEIPTS, batch))
@@ -260,6 +265,7 @@ class VersionedTable(_ParquetTable):
             if after != before:
                 self._folder.write_text(join(draft, _CONTENTS), json.dumps(after, sort_keys=True))
                 self._folder.rename(draft, version)
+                _log.info("%s stored version %d", self.path, number + 1)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Replace or insert one row per key, rewriting only the days that gain or lose a row.
