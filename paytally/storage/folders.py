@@ -86,20 +86,28 @@ class Folder:
         finally:
             self._files.delete(self._at(name), True)
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         """The contents of a small file."""
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, contents: bytes) -> None:
         """Write a small new file that appears whole or not at all."""
         with self.draft() as draft:
             stream = self._files.create(self._at(draft), False)
             try:
-                stream.write(text.encode())
+                stream.write(contents)
             finally:
                 stream.close()
             self.rename(draft, name)
+
+    def read_text(self, name: str) -> str:
+        """The contents of a small UTF-8 file."""
+        return self.read_bytes(name).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Like ``write_bytes``, in UTF-8."""
+        self.write_bytes(name, text.encode())
