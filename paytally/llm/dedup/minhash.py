@@ -59,7 +59,9 @@ class MinHash:
         odd = [xxhash.xxh64_intdigest(b"", seed) | 1 for seed in range(self.coordinates)]
         return np.array(odd, np.uint64)[:, None]
 
-    def sketch(self, texts: Sequence[bytes]) -> Iterator[tuple[int, bytes | None, np.ndarray | None]]:
+    def sketch(
+        self, texts: Sequence[bytes]
+    ) -> Iterator[tuple[int, bytes | None, np.ndarray | None]]:
         """For each text: the size of its set, a digest of the set, and its signature.
 
         A signature is given as tokens, each naming a coordinate and its value.

@@ -30,6 +30,8 @@ from paytally.storage.shared import checkpointed
 # The shingles and signature tokens that a task compares at once.
 TILE_SIZE = 500_000
 
+_SKETCH = "n_shingles long, digest binary, signature array<long>"
+
 
 def near_duplicate_groups(
     documents: DataFrame, minhash: MinHash = MinHash(), tile_size: int = TILE_SIZE
@@ -65,7 +67,7 @@ def _grouped(documents: DataFrame, minhash: MinHash, tile_size: int) -> DataFram
     """Each row's ``document`` key and ``n_shingles``, with the ``root`` key of its group."""
     spark = documents.sparkSession
     texts = documents.select(document_key().alias("document"), utf8().alias("text"))
-    sketch = text_udf(spark, minhash.sketch, "n_shingles long, digest binary, signature array<long>")
+    sketch = text_udf(spark, minhash.sketch, _SKETCH)
     with scratch(spark) as save:
         sketched = texts.select("document", sketch("text").alias("sketch"))
         sketches = save(sketched.select("document", "sketch.*"))
@@ -124,7 +126,7 @@ class _Search:
         return F.ceil(F.try_divide(size, F.lit(self._tile_size)))
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
-        """Each ``set`` with its ``size`` and the prefix ``tokens`` that it has on each ``route``."""
+        """Each ``set`` with its ``size`` and its prefix ``tokens`` on each ``route``."""
         size = (F.col("n_shingles") + self._minhash.coordinates).alias("size")
         postings = sets.select("set", size, F.explode("signature").alias("token"))
         lists = postings.groupBy("token").agg(F.count("*").alias("n"), F.min("set").alias("route"))
@@ -159,7 +161,9 @@ class _Search:
             F.lit(True).alias("probes"),
         )
 
-    def _across_blocks(self, members: DataFrame, contents: DataFrame, found: DataFrame) -> DataFrame:
+    def _across_blocks(
+        self, members: DataFrame, contents: DataFrame, found: DataFrame
+    ) -> DataFrame:
         """Tiles in which every set outside a route's largest group meets each of its blocks.
 
         A link that is still missing joins two groups, so one of its ends is such an outsider.

@@ -45,6 +45,9 @@ from paytally.storage.shared import checkpointed
 # With each further cut, a window has so many times fewer anchors to choose from.
 _NARROWING = 8
 
+_SHARD = """merge long, transform binary,
+    pieces array<struct<piece: binary, size: int, copies: long>>"""
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -138,7 +141,8 @@ def _candidates(texts: DataFrame, repeats: Repeats, save: Save) -> DataFrame:
     A fingerprint's route is named after one chunk of text that has it. The fingerprints of a copied
     passage mostly agree on that chunk, so the passage stays in one piece.
     """
-    schema = f"document {type_of(texts, 'document')}, fingerprint long, start int, stop int, uses int"
+    key = type_of(texts, "document")
+    schema = f"document {key}, fingerprint long, start int, stop int, uses int"
     runs = save(map_batches(texts, partial(_fingerprint, repeats), schema))
     chunk = F.xxhash64("document", F.floor(F.col("start") / CHUNK))
     totals = runs.groupBy("fingerprint").agg(F.sum("uses").alias("n"), F.min(chunk).alias("route"))
@@ -250,7 +254,7 @@ def _merge_shards(pieces: DataFrame, routes: DataFrame, repeats: Repeats) -> Dat
         dealt.repartition(tasks, "merge", "shard"),
         ["merge", "shard"],
         _transform_shard,
-        "merge long, transform binary, pieces array<struct<piece: binary, size: int, copies: long>>",
+        _SHARD,
     )
     merge = partial(_merge_transforms, repeats.window)
     schema = "piece binary, start long, stop long"

@@ -109,7 +109,8 @@ class _WindowSet:
         # Another seed is tried should two different windows ever share a hash.
         for seed in count():
             hashes = _window_hashes(words.codes, width, seed)[starts]
-            self._hashes, firsts, windows = np.unique(hashes, return_index=True, return_inverse=True)
+            distinct = np.unique(hashes, return_index=True, return_inverse=True)
+            self._hashes, firsts, windows = distinct
             self._seed, self._starts = seed, starts[firsts]
             if self._verified(words.codes, starts, windows).all():
                 break
@@ -122,7 +123,8 @@ class _WindowSet:
 
     def _verified(self, codes: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
         own = self._starts[windows]
-        return np.all([codes[starts + i] == self._codes[own + i] for i in range(self.width)], axis=0)
+        agree = [codes[starts + at] == self._codes[own + at] for at in range(self.width)]
+        return np.all(agree, axis=0)
 
     def find(self, codes: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """For each word, the number of the window that begins there, or -1."""

@@ -193,7 +193,10 @@ def _sample(labelled: DataFrame, training: Training) -> list[tuple[str, str]]:
 
 
 def _stretches(
-    model: LanguageModel, examples: Sequence[tuple[int, str]], most: int, random: np.random.Generator
+    model: LanguageModel,
+    examples: Sequence[tuple[int, str]],
+    most: int,
+    random: np.random.Generator,
 ) -> Iterator[tuple[float, int, np.ndarray]]:
     """Random stretches of the examples, from one word up to a paragraph.
 

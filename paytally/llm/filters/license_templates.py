@@ -29,9 +29,15 @@ _NAMES = {
 }
 
 # The sentences in which a notice cites a name.
-_CITATIONS = ["{}", "Licensed under the {}", "Released under the {}", "This work is licensed under {}"]
+_CITATIONS = [
+    "{}",
+    "Licensed under the {}",
+    "Released under the {}",
+    "This work is licensed under {}",
+]
 
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
+_BSD_CONDITIONS = """
+Redistribution and use in source and binary forms, with or without modification,
 are permitted provided that the following conditions are met: Redistributions of source code must
 retain the above copyright notice, this list of conditions and the following disclaimer.
 Redistributions in binary form must reproduce the above copyright notice, this list of conditions

@@ -136,7 +136,9 @@ def _passages(notices: DataFrame) -> DataFrame:
     return notices.select("notice_id", grains).select("notice_id", "grain", passages)
 
 
-def _match(notices: DataFrame, templates: DataFrame, idf: DataFrame, min_cosine: float) -> DataFrame:
+def _match(
+    notices: DataFrame, templates: DataFrame, idf: DataFrame, min_cosine: float
+) -> DataFrame:
     """The best ``license`` of each notice. Grouping by its id first keeps all this in one stage."""
     keys = ["notice_id", "grain", "passage"]
     vectors = _unit_vectors(_term_frequencies(_passages(notices), keys), idf, keys)

@@ -89,7 +89,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     null or repeated ids too. An empty table gives no rows, and other columns are ignored.
     """
     measured = checkpointed(_measured(documents, F.col("doc_id")))
-    return _judged(measured, rules).select("doc_id", *_COUNTS[:-1], "base_failed", "kept", "outlying")
+    verdict = "base_failed", "kept", "outlying"
+    return _judged(measured, rules).select("doc_id", *_COUNTS, *verdict).drop("n_lines")
 
 
 def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -111,7 +112,8 @@ def _count(texts: Sequence[bytes]) -> Iterator[tuple[int, ...]]:
         lines = [line for line in text.split(b"\n") if line.strip()]
         continuations = len(text) - len(text.translate(None, _CONTINUATION_BYTES))
         symbols = len(text) - len(text.translate(None, _SYMBOLS))
-        yield n_words, size - continuations, symbols, len(lines) - len(set(lines)), n_repeated, len(lines)
+        repeated_lines = len(lines) - len(set(lines))
+        yield n_words, size - continuations, symbols, repeated_lines, n_repeated, len(lines)
 
 
 def _measured(documents: DataFrame, carried: Column) -> DataFrame:
@@ -134,9 +136,11 @@ def _fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
     with scratch(measured.sparkSession) as save:
         own = save(sketches.sketch(values, ["group", "signal"], "value"))
         pooled = sketches.merge(own.withColumn("pool", pools), ["pool", "signal"])
-        bulks = sketches.quantiles(pooled, ["pool", "signal"], dict(zip(("low", "high"), rules.bulk)))
+        shares = dict(zip(("low", "high"), rules.bulk))
+        bulks = sketches.quantiles(pooled, ["pool", "signal"], shares)
         usable = save(bulks.where((F.col("count") >= rules.min_documents) | (F.size("pool") == 0)))
-        offers = join_lookup(own.select("group").distinct().withColumn("pool", pools), usable, ["pool"])
+        groups = own.select("group").distinct()
+        offers = join_lookup(groups.withColumn("pool", pools), usable, ["pool"])
         fences = [fence for signal in rules.signals for fence in _closest_fences(signal, rules)]
         return checkpointed(offers.groupBy("group").agg(*fences))
 

@@ -62,7 +62,8 @@ def encode(
         in_head = _in_head(table, head_words)
         head = checkpointed(table.where(in_head).select("word", "ids"))
         # A word that is frequent but too long for the head is split by adaptive execution.
-        tail = words.join(F.broadcast(head), "word", "left_anti").join(table.where(~in_head), "word")
+        rare = words.join(F.broadcast(head), "word", "left_anti")
+        tail = rare.join(table.where(~in_head), "word")
         fillings = checkpointed(_by_document(save(tail.select("document", "position", "ids"))))
 
     with_gaps = map_batches(
@@ -186,7 +187,9 @@ def _fill_gaps(packed: pa.Array, sizes: pa.ListArray, ids: pa.ListArray) -> Iter
         yield np.insert(np.delete(known, gaps), places, filling)
 
 
-def _join_pieces(definition: Broadcast[str], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _join_pieces(
+    definition: Broadcast[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     decoder = encoder_of(definition.value).tokenizer.decoder
     for documents, bounds, values in _regrouped(batches):
         if values.null_count:

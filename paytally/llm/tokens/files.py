@@ -22,15 +22,7 @@ from pyspark.sql import functions as F
 
 from paytally.llm.support.files import empty_folder, opened, published
 from paytally.llm.support.tables import scratch
-from paytally.llm.support.tasks import (
-    Columns,
-    each_list,
-    map_batches,
-    offsets_of,
-    slices,
-    type_of,
-    utf8,
-)
+from paytally.llm.support.tasks import Columns, map_batches, offsets_of, slices, type_of, utf8
 from paytally.llm.tokens.rans import FrequencyTable, decode_block, encode_block
 from paytally.llm.tokens.tokenizer import broadcast_tokenizer, encoder_of
 from paytally.operators.joins import shuffle_partitions

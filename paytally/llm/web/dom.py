@@ -11,7 +11,9 @@ from paytally.llm.web import markup
 # In a labelled page, this attribute is "1" on main content and "0" on what is not. It is inherited.
 LABEL_ATTRIBUTE = "data-main"
 
-Kind = IntEnum("Kind", "TEXT PAGE BOX MAIN ARTICLE PARAGRAPH TITLE HEADING GROUP ITEM CELL", start=0)
+Kind = IntEnum(
+    "Kind", "TEXT PAGE BOX MAIN ARTICLE PARAGRAPH TITLE HEADING GROUP ITEM CELL", start=0
+)
 
 # What the markup says that an element is for. All after CONTENT are clutter.
 Role = IntEnum(
@@ -45,7 +47,7 @@ ROLE_WORDS = {
     Role.CONTENT: "article content entry main post story prose",
     Role.HEADER: "header masthead logo topbar",
     Role.FOOTER: "footer foot copyright colophon legal",
-    Role.MENU: "nav navbar navigation topnav menu menubar breadcrumb crumb pagination pager toolbar",
+    Role.MENU: "nav navbar navigation topnav menu menubar breadcrumb crumb pagination toolbar",
     Role.SIDEBAR: "sidebar aside side widget related recommended popular trending complementary",
     Role.FORM: "form search login signup newsletter subscribe",
     Role.NOTICE: "notice cookie consent gdpr alert popup modal dialog overlay paywall disclaimer",

@@ -61,7 +61,8 @@ class Forest:
         depths, above = (parents >= 0).astype(np.int64), self.parents
         while depths[above].any():
             depths, above = depths + depths[above], above[above]
-        self.levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
+        level_starts = offsets_of(np.bincount(depths))[1:-1]
+        self.levels = np.split(np.argsort(depths, kind="stable"), level_starts)
 
         self._ends = self._nodes + self._below(np.ones_like(parents))
         self._total_chars = self._below(self._chars)
@@ -169,7 +170,7 @@ class Forest:
         has_text = running >= np.minimum(running[densest], _BYLINE_CHARS)
         story = self._best(((headline_place == Place.ABOVE) & has_text) * (self._nodes + 1))
 
-        # Of the elements that call themselves content, an article with the headline is believed most.
+        # Of all that calls itself content, an article with the headline is believed most.
         trust = np.where(kinds == Kind.ARTICLE, 100, 1) * np.where(has_headline, 1_000, 1)
         article = self._best((is_content & ~is_heading) * trust * np.log1p(chars) * discount)
 

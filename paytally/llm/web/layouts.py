@@ -27,7 +27,8 @@ class _Composer:
     def page(self) -> str:
         """The whole page."""
         site, headline = self._words(1, 3), self._words(2, 12)
-        top = self._some(0.6, lambda: self._site_header(site), self._menu, self._notice, self._advert)
+        header = partial(self._site_header, site)
+        top = self._some(0.6, header, self._menu, self._notice, self._advert)
         article = self._article(headline) if self._chance(0.95) else ""
         column = article + self._some(0.35, self._comments, self._sidebar, self._form, self._advert)
         columns = [self._column(column), self._some(0.6, self._sidebar)]
@@ -36,7 +37,8 @@ class _Composer:
             middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
         else:
             middle = self._wrapped("".join(columns))
-        body = self._wrapped(top + middle + self._some(0.9, self._footer) + self._some(0.2, self._notice))
+        bottom = self._some(0.9, self._footer) + self._some(0.2, self._notice)
+        body = self._wrapped(top + middle + bottom)
         title = self._random.choice([headline, f"{headline} | {site}", site])
         return f"<html><head><title>{title}</title></head><body>{body}</body></html>"
 
@@ -68,7 +70,8 @@ class _Composer:
         return self._random.choice(["{}", "<p>{}</p>"]).format(self._words(4, most))
 
     def _named(self, role: Role, inner: str, mark: str = "", tag: str = "div") -> str:
-        return f'<{tag} class="{self._random.choice(ROLE_WORDS[role].split())}"{mark}>{inner}</{tag}>'
+        name = self._random.choice(ROLE_WORDS[role].split())
+        return f'<{tag} class="{name}"{mark}>{inner}</{tag}>'
 
     def _box(self, role: Role, inner: str, told: bool = False) -> str:
         """Clutter. ``told`` makes the markup say so, where nothing else would set it apart."""
@@ -119,8 +122,10 @@ class _Composer:
             tag = "article" if self._style == "semantic" else "div"
             return f"<{tag}><h3>{self._link(8)}</h3>{self._blurb(30)}</{tag}>"
 
-        parts = [lambda: self._links(8), lambda: self._blurb(80), lambda: self._several(teaser, 1, 4)]
-        return self._box(Role.SIDEBAR, f"<h3>{self._words(1, 3)}</h3>{self._some(0.6, *parts)}", told)
+        teasers = partial(self._several, teaser, 1, 4)
+        heading = f"<h3>{self._words(1, 3)}</h3>"
+        parts = self._some(0.6, partial(self._links, 8), partial(self._blurb, 80), teasers)
+        return self._box(Role.SIDEBAR, heading + parts, told)
 
     def _comments(self, told: bool = False) -> str:
         tag = self._random.choice(["div", "div", "li", "article"])
@@ -140,7 +145,7 @@ class _Composer:
         def row() -> str:
             return f"<tr>{self._several(lambda: f'<td>{self._words(1, 6)}</td>', 2, 4)}</tr>"
 
-        inserts = [self._advert, self._advert, self._notice, self._form, self._sharing, self._sidebar]
+        inserts = [self._advert] * 2 + [self._notice, self._form, self._sharing, self._sidebar]
         blocks = [
             lambda: f"<h2>{self._words(1, 8)}</h2>",
             lambda: f"<p>{self._words(1, 2)}</p>",
@@ -162,15 +167,17 @@ class _Composer:
         if self._chance(0.1):
             body = self._several(lambda: f"<div>{self._words(2, 200)}</div>", 1, 12)
         else:
-            body = f"<p>{self._words(3, 200)}</p>{self._some(0.9, lambda: self._several(self._block, 1, 20))}"
+            body = f"<p>{self._words(3, 200)}</p>"
+            body += self._some(0.9, partial(self._several, self._block, 1, 20))
         if self._chance(0.3):
             body = self._named(Role.CONTENT, body) if self._chance(0.5) else f"<div>{body}</div>"
-        body += "".join(end(told=True) for end in (self._footer, self._comments) if self._chance(0.15))
+        body += self._some(0.15, lambda: self._footer(told=True), lambda: self._comments(told=True))
 
         if self._style == "anonymous":
             return f"<div{_MAIN}>{heading}{body}</div>"
         if self._chance(0.25):
-            heading = f"<header>{heading}</header>" if self._chance(0.7) else f"<div>{heading}</div>"
+            tag = "header" if self._chance(0.7) else "div"
+            heading = f"<{tag}>{heading}</{tag}>"
         elif self._chance(0.1):
             return heading + self._named(Role.CONTENT, body, _MAIN)
         if self._style == "named":

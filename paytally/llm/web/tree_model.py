@@ -16,7 +16,7 @@ from paytally.llm.web.features import FEATURE_COUNT, Forest
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Per feature three weights: under a parent in state 0, under one in state 1, and a leaf's own."""
+    """Three weights per feature: under a parent in state 0, in state 1, and a leaf's own."""
 
     weights: np.ndarray
 

@@ -28,7 +28,9 @@ from paytally.storage.folders import literal_path
 SPLIT_BYTES = 4 << 20
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NO_URL = "about:invalid"
 
 _RECORDS = """file string, offset long, record_type string, record_id string, url string,
@@ -117,7 +119,9 @@ def _page_record(page: dict, date: str) -> bytes:
     return compress_record(fields, http_head)
 
 
-def _write_archive(folder_url: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _write_archive(
+    folder_url: str, date: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     parts = (batch[rows] for batch in batches for rows in slices(batch["payload"]))
     pages = chain.from_iterable(part.to_pylist() for part in parts)
     if (first := next(pages, None)) is None:

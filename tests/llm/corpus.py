@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 # Names that the operators use for columns of their own.
-CLASHING = "document spans hits ids kept score group root digest salt count payload Word a.b".split()
+CLASHING = "document spans hits ids kept score group root digest salt payload Word a.b".split()
 
 
 def prose(seed, words):

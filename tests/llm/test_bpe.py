@@ -38,7 +38,8 @@ def test_decoding_uses_the_decoder_and_passes_over_unknown_ids(spark, tokenizer,
     with_decoder.save(path := str(tmp_path / "tokenizer.json"))
     rows = [(1, None), (2, []), (3, [10**6, None]), (3, [-1, *ids_of(tokenizer, "Unusually so")])]
     decoded = bpe.decode(local_rows(spark, rows, "doc_id long, ids array<int>"), path)
-    assert set(counted(decoded, "doc_id", "text")) == {(1, ""), (2, ""), (3, ""), (3, "unusually so")}
+    texts = [(row.doc_id, row.text) for row in decoded.collect()]
+    assert texts == [(1, ""), (2, ""), (3, ""), (3, "unusually so")]
 
 
 def test_a_tokenizer_that_encodes_spaces_is_refused(tables):

@@ -34,14 +34,19 @@ PAGES = {
     ),
     "anonymous boxes": (
         f'<div class="c1">{LINKS}</div><div class="c2">{NOISE}</div><div class="c3">{BODY}</div>'
-        f'<div class="c4"><div><p>{NOISE}</p></div><div><p>{NOISE}</p></div></div><div>© 2020</div>',
+        f'<div class="c4"><div><p>{NOISE}</p></div><div><p>{NOISE}</p></div></div>'
+        "<div>© 2020</div>",
         TEXT,
     ),
     "layout table": (f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{NOISE}</table>", TEXT),
     "no container": (f"<nav>{LINKS}</nav>{BODY}<footer>{NOISE}</footer>", TEXT),
-    "no heading": (f"<div>{LINKS}</div><div>{ONE}<br><br>{TWO}</div><div>© 2020</div>", f"{ONE} {TWO}"),
+    "no heading": (
+        f"<div>{LINKS}</div><div>{ONE}<br><br>{TWO}</div><div>© 2020</div>",
+        f"{ONE} {TWO}",
+    ),
     "boxes for paragraphs": (
-        f"<div>{LINKS}</div><div><div>{ONE}</div><div>{TWO}</div><div>{ONE}</div></div><div>©</div>",
+        f"<div>{LINKS}</div><div><div>{ONE}</div><div>{TWO}</div><div>{ONE}</div></div>"
+        "<div>©</div>",
         f"{ONE} {TWO} {ONE}",
     ),
     "clutter inside": (
@@ -51,17 +56,20 @@ PAGES = {
         TEXT,
     ),
     "misleading wrapper": (
-        f'<form><div class="has-sidebar"><article>{BODY}</article><aside>{NOISE}</aside></div></form>',
+        f'<form><div class="has-sidebar"><article>{BODY}</article><aside>{NOISE}</aside></div>'
+        "</form>",
         TEXT,
     ),
-    "drowned in comments": (f"<article><p>Brief.</p></article><div>{COMMENT * 500}</div>", "Brief."),
+    "many comments": (f"<article><p>Brief.</p></article><div>{COMMENT * 500}</div>", "Brief."),
     "rich article": (
-        f"<nav>{LINKS}</nav><article>{BODY}<h2>More</h2><ul><li>a<li>b</ul><blockquote>c</blockquote>"
-        "<table><tr><td>d<td>e</table><pre> f\n g</pre><p>see <a href=/>this long link</a></article>",
+        f"<nav>{LINKS}</nav><article>{BODY}<h2>More</h2><ul><li>a<li>b</ul>"
+        "<blockquote>c</blockquote><table><tr><td>d<td>e</table><pre> f\n g</pre>"
+        "<p>see <a href=/>this long link</a></article>",
         f"{TEXT} More a b c d e f g see this long link",
     ),
     "markup": (
-        '<title>T</title><style>p{}</style><article><p>un<b>bro</b>ken &amp;lt; &#233;&eacute;<br>\n x'
+        "<title>T</title><style>p{}</style>"
+        "<article><p>un<b>bro</b>ken &amp;lt; &#233;&eacute;<br>\n x"
         '<script>var a="</p>";</script><!-- <p>no --><span hidden>no</span><p>1 < 2',
         "unbroken &lt; éé x 1 < 2",
     ),
@@ -108,7 +116,8 @@ def test_odd_rows_have_defined_results(tables, model):
 
 @pytest.fixture
 def small():
-    forest = Forest([parse('<nav>a</nav><div data-main="1">bb<p>c</p><p data-main="0">d</p></div>')])
+    page = '<nav>a</nav><div data-main="1">bb<p>c</p><p data-main="0">d</p></div>'
+    forest = Forest([parse(page)])
     return forest, TreeModel(np.random.default_rng(0).normal(0, 0.4, (FEATURE_COUNT, 3)))
 
 

@@ -64,7 +64,7 @@ def test_fences_follow_language_and_source(tables):
 
 def test_merged_sketches_give_quantiles_within_their_accuracy(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 900), np.zeros(100))
-    rows = local_rows(spark, [(at % 7, value) for at, value in enumerate(values)], "part int, x double")
+    rows = local_rows(spark, [(at % 7, x) for at, x in enumerate(values)], "part int, x double")
     merged = sketches.merge(sketches.sketch(rows, ["part"], "x"), [])
     assert counted(merged) == counted(sketches.sketch(rows, [], "x"))
     count, *found = sketches.quantiles(merged, [], {"a": 0.05, "b": 0.5, "c": 0.99}).first()
