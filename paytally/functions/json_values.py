@@ -1,4 +1,8 @@
-"""Strict readers for JSON documents and the numbers in them."""
+"""Strict readers for JSON documents and the numbers in them.
+
+Spark's parser passes some numbers through a double, which changes how they were written. The rare
+document in which that may matter is read again with ``mark_numbers``, which keeps every digit.
+"""
 
 import secrets
 
@@ -15,6 +19,12 @@ _STANDARD_JSON = {
 # A field name that no sender can know.
 _MARK = f"m{secrets.token_hex(6)}"
 
+# All that comes before the next number outside a string, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,\]}])"
+)
+
 
 def parse_fields(text: Column, schema: StructType) -> Column:
     """The declared fields of a text that is already known to be a JSON object."""
@@ -47,22 +57,45 @@ def is_given(value: Column) -> Column:
 
 def json_integer(value: Column) -> Column:
     """A variant written as an integer within 64 bits; null for 7.0, "7" and all else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast("long"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
 
 
-def json_decimal(value: Column, decimal: DecimalType, reread: Column) -> Column:
-    """A variant written as a number, rounded as written; null if it is none or does not fit.
+def json_decimal(value: Column, decimal: DecimalType) -> Column:
+    """A variant that holds a number exactly, rounded as written; null for all else.
 
-    A variant holds a number with an exponent or more than 38 digits as a double. For those rare
-    values ``reread`` must read the digits again. It is not consulted for extreme exponents, which
-    take unbounded time to expand.
+    A variant holds a number with an exponent or more than 38 digits only as a double.
     """
-    kind = F.schema_of_variant(value)
-    size = F.abs(value.try_cast("double"))
-    worth_rereading = size.between(10.0 ** -(decimal.scale + 1), 10.0**decimal.precision)
-    return (
-        F.when(kind.startswith("DECIMAL") | (kind == "BIGINT"), F.to_json(value).try_cast(decimal))
-        .when(kind != "DOUBLE", None)
-        .when(worth_rereading, reread)
-        .when(size < 1, F.lit(0).cast(decimal))
-    )
+    is_exact = F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL")
+    return F.when(is_exact, F.to_json(value).try_cast(decimal))
+
+
+def may_be_respelled(text: Column) -> Column:
+    """Whether a value read as text may hold a number that the parser wrote in its own way."""
+    return text.contains(".") | (text == "0") | F.left(text, F.lit(1)).isin("[", "{", '"')
+
+
+def mark_numbers(text: Column) -> Column:
+    """JSON text with each number turned into a string that no sender could have written."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+
+def as_written(marked: Column) -> Column:
+    """A value read as text after ``mark_numbers``: a string's contents, or else its JSON text."""
+    return F.regexp_replace(marked, f'"?{_MARK}"?', "")
+
+
+def _number(marked: Column) -> Column:
+    return F.when(marked.startswith(_MARK), as_written(marked))
+
+
+def marked_integer(marked: Column) -> Column:
+    """Like ``json_integer``, for a value read as text after ``mark_numbers``."""
+    return _number(marked).try_cast("long")
+
+
+def marked_decimal(marked: Column, decimal: DecimalType) -> Column:
+    """Any number read after ``mark_numbers``, rounded as written; null if it does not fit."""
+    # Extreme exponents take unbounded time to expand, so they are judged by their size alone.
+    size = F.abs(_number(marked).try_cast("double"))
+    negligible = F.when(size < 10.0 ** -(decimal.scale + 1), F.lit(0).cast(decimal))
+    return negligible.when(size < 10.0**decimal.precision, _number(marked).try_cast(decimal))

@@ -55,80 +55,102 @@ PAYLOADS = {TRANSACTION_MESSAGE: TRANSACTION, RATE_MESSAGE: RATE_PAYLOAD}
 # One pass reads the fields of both kinds of payload. Numbers are read as variants, which remember
 # their JSON type; any other value that is not a string arrives as its JSON text.
 _FIELDS = {field.name: field for payload in PAYLOADS.values() for field in payload}
-_NUMBERS = {name for name, field in _FIELDS.items() if isinstance(field.dataType, NumericType)}
+_NUMBERS = [name for name, field in _FIELDS.items() if isinstance(field.dataType, NumericType)]
+_TEXTS = [name for name, field in _FIELDS.items() if max_length(field)]
 _RAW_PAYLOAD = StructType(
     [StructField(name, VariantType() if name in _NUMBERS else StringType()) for name in _FIELDS]
 )
+_NESTING_ENVELOPE = StructType().add("object_type", StringType()).add("payload", _RAW_PAYLOAD)
+_MARKED_PAYLOAD = StructType([StructField(name, StringType()) for name in _FIELDS])
 
 
 def _text() -> Column:
     return F.col("msg_value").cast("string")
 
 
-def _with_envelope(messages: DataFrame) -> DataFrame:
-    document = json_values.parse_document(F.try_validate_utf8(_text()), ENVELOPE)
-    parsed = messages.withColumn("document", document)
-    return parsed.withColumn("envelope", json_values.sole_object(F.col("document")))
+def _with_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
+    # In two steps, since unpacking mentions the parsed document several times.
+    parsed = rows.withColumn(name, json_values.parse_document(text, schema))
+    return parsed.withColumn(name, json_values.sole_object(F.col(name)))
 
 
-def _nested_payload(schema: StructType) -> Column:
-    return json_values.parse_fields(_text(), StructType().add("payload", schema))["payload"]
+def _marked_envelope() -> Column:
+    return json_values.parse_fields(json_values.mark_numbers(_text()), ENVELOPE)
 
 
-def _with_raw_payload(enveloped: DataFrame) -> DataFrame:
-    # The envelope's text of a nested payload has its numbers rounded to doubles, so a nested
-    # payload is read from the message itself.
-    may_be_nested = _text().rlike(r'"payload"\s*:\s*\{')
-    quoted = json_values.parse_document(F.col("envelope.payload"), _RAW_PAYLOAD)
-    return (
-        enveloped.withColumn("nested", F.when(may_be_nested, _nested_payload(_RAW_PAYLOAD)))
-        .withColumn("quoted", F.when(F.col("nested").isNull(), quoted))
-        .withColumn("raw", F.coalesce("nested", json_values.sole_object(F.col("quoted"))))
-    )
+def _read_quickly(messages: DataFrame) -> DataFrame:
+    """Adds the ``raw`` payload and its typed numbers. A nested message is parsed just once."""
+    text, is_quoted = F.try_validate_utf8(_text()), F.col("is_quoted")
+    forms = _text().rlike(r'"payload"\s*:\s*"') & ~_text().rlike(r'"payload"\s*:\s*\{')
+    rows = messages.withColumn("is_quoted", forms)
+    rows = _with_object(rows, "nesting", F.when(~is_quoted, text), _NESTING_ENVELOPE)
+    rows = _with_object(rows, "envelope", F.when(F.col("nesting").isNull(), text), ENVELOPE)
+    rows = _with_object(rows, "quoted", F.when(is_quoted, F.col("envelope.payload")), _RAW_PAYLOAD)
+    rows = rows.withColumn("raw", F.coalesce("nesting.payload", "quoted"))
+    return rows.withColumns({name: _quick_number(_FIELDS[name]) for name in _NUMBERS})
+
+
+def _quick_number(field: StructField) -> Column:
+    raw = F.col(f"raw.{field.name}")
+    if isinstance(field.dataType, DecimalType):
+        return json_values.json_decimal(raw, field.dataType)
+    return json_values.json_integer(raw)
+
 
+def _has_envelope() -> Column:
+    return F.col("nesting").isNotNull() | F.col("envelope").isNotNull()
 
-def _reread(field: StructField) -> Column:
-    schema = StructType([field])
-    quoted = json_values.parse_fields(F.col("envelope.payload"), schema)
-    return F.coalesce(_nested_payload(schema)[field.name], quoted[field.name])
+
+def _reread_doubtful(rows: DataFrame) -> DataFrame:
+    """Adds the ``marked`` payload, with numbers as written, where the raw one may be off."""
+    doubts = [
+        F.col("raw").isNull(),
+        *[F.col(name).isNull() & json_values.is_given(F.col(f"raw.{name}")) for name in _NUMBERS],
+        *[json_values.may_be_respelled(F.col(f"raw.{name}")) for name in _TEXTS],
+    ]
+    payload = json_values.mark_numbers(_marked_envelope()["payload"])
+    doubtful = F.when(_has_envelope() & any_of(doubts), payload)
+    return _with_object(rows, "marked", doubtful, _MARKED_PAYLOAD)
 
 
 def _typed(field: StructField) -> Column:
-    raw = F.col(f"raw.{field.name}")
+    marked = F.col(f"marked.{field.name}")
     match field.dataType:
         case LongType():
-            return json_values.json_integer(raw)
+            return F.coalesce(field.name, json_values.marked_integer(marked))
         case DecimalType():
-            return json_values.json_decimal(raw, field.dataType, _reread(field))
-        case TimestampNTZType():
-            return parse_time(raw, MESSAGE_TIME)
-    return F.when(F.length(raw) <= max_length(field), raw)
+            return F.coalesce(field.name, json_values.marked_decimal(marked, field.dataType))
+    text = F.coalesce(json_values.as_written(marked), F.col(f"raw.{field.name}"))
+    if max_length(field):
+        return F.when(F.length(text) <= max_length(field), text)
+    return parse_time(text, MESSAGE_TIME)
 
 
 def _is_given(field: StructField) -> Column:
     raw = F.col(f"raw.{field.name}")
-    return json_values.is_given(raw) if field.name in _NUMBERS else raw.isNotNull()
+    in_raw = json_values.is_given(raw) if field.name in _NUMBERS else raw.isNotNull()
+    return in_raw | F.col(f"marked.{field.name}").isNotNull()
 
 
 def _payload_fault(payload: StructType) -> Column:
     return first_that_holds(
-        bad_payload=F.col("raw").isNull(),
+        bad_payload=F.col("raw").isNull() & F.col("marked").isNull(),
         missing_key=any_of(~_is_given(field) for field in payload if not field.nullable),
         bad_field=any_of(F.col(field.name).isNull() & _is_given(field) for field in payload),
     )
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
-    """Parse every message once.
+    """Parse and judge every message.
 
     Gives the message columns, ``object_type``, the fields of both staging tables and ``reason``.
     A field that cannot be read is null. Only refused messages keep their key and value bytes.
     """
-    parsed = _with_raw_payload(_with_envelope(messages))
+    parsed = _reread_doubtful(_read_quickly(messages))
     parsed = parsed.withColumns({name: _typed(field) for name, field in _FIELDS.items()})
 
-    object_type = F.col("envelope.object_type")
-    reason = F.when(F.col("envelope").isNull(), "bad_envelope")
+    object_type = F.coalesce("nesting.object_type", "envelope.object_type")
+    reason = F.when(~_has_envelope(), "bad_envelope")
     for kind, payload in PAYLOADS.items():
         reason = reason.when(object_type == kind, _payload_fault(payload))
     judged = parsed.withColumn("reason", reason.otherwise("unknown_type"))
@@ -176,14 +198,18 @@ def lenient_transactions(checked: DataFrame) -> DataFrame:
 
 def envelopes(messages: DataFrame) -> DataFrame:
     """The envelope of every message that has one, of any type. Payloads are not parsed."""
-    decoded = with_computed(
-        _with_envelope(messages), [*MESSAGE_KEY, "msg_time"], {"envelope": F.col("envelope")}
-    )
+    parsed = _with_object(messages, "envelope", F.try_validate_utf8(_text()), ENVELOPE)
+
+    def as_sent(name: str) -> Column:
+        value, reread = F.col("envelope")[name], json_values.as_written(_marked_envelope()[name])
+        return F.when(json_values.may_be_respelled(value), reread).otherwise(value)
+
+    columns = {name: as_sent(name) for name in ("object_id", "object_type")}
+    decoded = with_computed(parsed, DELIVERY_ORDER, columns | {"envelope": F.col("envelope")})
     return decoded.where(F.col("envelope").isNotNull()).select(
         *MESSAGE_KEY,
         "msg_time",
-        "envelope.object_id",
-        "envelope.object_type",
+        *columns,
         parse_time(F.col("envelope.sent_dttm"), MESSAGE_TIME).alias("sent_dttm"),
         F.col("envelope.payload").isNotNull().alias("has_payload"),
     )

@@ -40,6 +40,9 @@ def with_field(make, field, texts, nested):
         ),
         ("currency_code", {"420": "420", "4.5": "4.5", '""': "", '" 4"': " 4", "[1]": "[1]"}),
         ("country", {"true": "true", '{"b":1,"a":2}': '{"b":1,"a":2}', r'"\u00e9\n"': "\u00e9\n"}),
+        ("currency_code", {"1e2": "1e2", "-0": "-0", '"1.0"': "1.0", '"0"': "0"}),
+        ("operation_id", {"12345678901234567890.5": "12345678901234567890.5"}),
+        ("country", {text: text for text in ("1e999", '[1.10,"2.20",{"a\\"3":1E-7}]')}),
         (
             "transaction_dt",
             {
@@ -63,7 +66,8 @@ def test_valid_fields_are_read_as_written(make, field, readings, nested):
         ("operation_id", [f'"{"x" * 37}"'], "bad_field"),
         ("account_number_from", ["7.0", "1e2", '"7"', '""', "true", "[]", str(2**63)], "bad_field"),
         ("amount", ['"7"', "false", "{}", "9999999999999999.995", "1e16", "1e999"], "bad_field"),
-        ("currency_code", ['"4200"', "420.0", "true"], "bad_field"),
+        ("amount", ['{"a":1,"a":2}', "[1]"], "bad_field"),
+        ("currency_code", ['"4200"', "420.0", "4.50", "true"], "bad_field"),
         (
             "transaction_dt",
             ['""', '"2022-10-01"', '"2022-02-29T00:00:00"', '"2022-10-01T00:00:00Z"', "1664582400"],
@@ -145,11 +149,13 @@ def test_envelopes_of_any_type_are_decoded(make):
         b'{"object_id":7,"object_type":" x","sent_dttm":"2022-10-01T01:02:03.4567","payload":"?"}',
         b'{"sent_dttm":"yesterday","payload":null}',
         b'{"object_id":',
+        b'{"object_id":1.10,"object_type":"a.b"}',
     )
     columns = "object_id", "object_type", "sent_dttm", "has_payload"
     assert in_order(messages.envelopes(sent), *columns) == [
         ("7", " x", "2022-10-01 01:02:03.456000", True),
         (None, None, None, False),
+        ("1.10", "a.b", None, False),
     ]
 
 
