@@ -1,8 +1,8 @@
 """A forecast of the daily number of completed payments per currency.
 
-The model is a linear trend times a weekday factor, fitted to the last weeks. A currency with few
-payments borrows the weekday pattern of all currencies and keeps a flat trend. The transactions
-are scanned once, for their daily counts; everything else works on those.
+The model is a linear trend times a weekday factor, fitted to all history with older days weighing
+less. A currency with few payments borrows the weekday pattern of all currencies and keeps a nearly
+flat trend. The transactions are scanned once, for their daily counts; the rest works on those.
 """
 
 from datetime import date, timedelta
@@ -15,74 +15,84 @@ from paytally.operators.days import DAY
 from paytally.operators.dollars import CURRENCY_DAY
 from paytally.storage.shared import checkpointed
 
-HISTORY_DAYS = 56
 BASELINE_DAYS = 28
 
 # The weight of the shared weekday pattern, as a number of payments.
 _SHARED_PATTERN_WEIGHT = 200.0
 
-# A slope needs this much history, and counts half when it is this many standard errors large.
-_MIN_TREND_DAYS = 14
+# A slope counts half when it is this many standard errors large.
 _HALF_TRUST_ERRORS = 2.0
 
 
-def _calendar(counts: DataFrame, start: date, horizon: int) -> DataFrame:
-    # Each known currency with every day of its history and of the horizon, day 0 being the start.
-    began = F.greatest(F.min(DAY), F.lit(start - timedelta(HISTORY_DAYS)))
-    days = F.sequence(began, F.lit(start + timedelta(horizon - 1)))
-    known = counts.where(F.col(DAY) < start).groupBy("currency_code").agg(days.alias("days"))
+def _calendar(counts: DataFrame, start: date, horizon: int, half_life: float) -> DataFrame:
+    """Each known currency with the days of its history and of the horizon, day 0 being the start.
+
+    History has the days with a payment in any currency, and the rest of the week after each. A
+    longer silence is a gap in the records, as after a row with a wrong clock, not a run of zeros.
+    """
+    past = counts.where(F.col(DAY) < start)
+    weeks = past.select(F.explode(F.sequence(DAY, F.date_add(DAY, 6))).alias(DAY))
+    in_business = weeks.where(F.col(DAY) < start).select(F.collect_set(DAY)).scalar()
+    ahead = F.sequence(F.lit(start), F.lit(start + timedelta(horizon - 1)))
+    currencies = past.groupBy("currency_code").agg(F.min(DAY).alias("began"))
+    age = F.datediff("latest", DAY)
     return (
-        known.select("currency_code", F.explode("days").alias(DAY))
+        currencies.withColumn("history", in_business)
+        .withColumn("latest", F.array_max("history"))
+        .withColumn(DAY, F.explode(F.concat("history", ahead)))
+        .where(F.col(DAY) >= F.col("began"))
+        .select(*CURRENCY_DAY, F.when(age >= 0, F.pow(0.5, age / half_life)).alias("weight"))
         .join(counts, CURRENCY_DAY, "left")
-        .fillna({"row_count": 0})
+        .fillna(0)
         .withColumns({"t": F.datediff(DAY, F.lit(start)), "weekday": F.weekday(DAY)})
-        .withColumn("seen", F.when(F.col("t") < 0, F.col("row_count")))
+        .withColumn("seen", F.col("weight") * F.col("row_count"))
     )
 
 
 def _with_weekday_factor(calendar: DataFrame) -> DataFrame:
-    weekday = Window.partitionBy("weekday")
+    currency, weekday = Window.partitionBy("currency_code"), Window.partitionBy("weekday")
     own_weekday = Window.partitionBy("weekday", "currency_code")
-    level = F.avg("seen").over(Window.partitionBy("currency_code"))
-    seen, expected = F.coalesce("seen", F.lit(0)), F.col("expected")
-    shared = (F.sum(seen).over(weekday) + 1) / (F.sum(expected).over(weekday) + 1)
-    factor = (F.sum(seen).over(own_weekday) + _SHARED_PATTERN_WEIGHT * shared) / (
-        F.sum(expected).over(own_weekday) + _SHARED_PATTERN_WEIGHT
+    level = F.sum("seen").over(currency) / F.sum("weight").over(currency)
+    seen, expected = F.sum("seen"), F.sum("expected")
+    shared = (seen.over(weekday) + 1) / (expected.over(weekday) + 1)
+    factor = (seen.over(own_weekday) + _SHARED_PATTERN_WEIGHT * shared) / (
+        expected.over(own_weekday) + _SHARED_PATTERN_WEIGHT
     )
-    flat = F.when(F.col("seen").isNotNull(), level).otherwise(0.0)
-    return calendar.withColumn("expected", flat).withColumn("factor", factor)
+    return calendar.withColumn("expected", F.col("weight") * level).withColumn("factor", factor)
 
 
 def _trends(calendar: DataFrame) -> DataFrame:
-    # Least squares on seen / factor, weighted by the factor, as suits counts. The slope is then
-    # shrunk by how much of it could be counting noise.
-    t, seen, factor = F.col("t"), F.col("seen"), F.col("factor")
-    level = F.sum(seen) / F.sum(factor)
-    centre = F.sum(factor * t) / F.sum(factor)
-    spread = F.sum(factor * t * t) - F.sum(factor * t) * centre
+    # Least squares on count / factor, weighted by age and by the factor, as suits counts. The slope
+    # is then shrunk by how much of it could be counting noise.
+    t, seen, exposure = F.col("t"), F.col("seen"), F.col("weight") * F.col("factor")
+    level = F.sum(seen) / F.sum(exposure)
+    centre = F.sum(exposure * t) / F.sum(exposure)
+    spread = F.sum(exposure * t * t) - F.sum(exposure * t) * centre
     rise = F.sum(seen * t) - F.sum(seen) * centre
     trust = F.try_divide(rise * rise, rise * rise + _HALF_TRUST_ERRORS**2 * level * spread)
-    slope = F.when(F.count("*") >= _MIN_TREND_DAYS, F.try_divide(rise, spread) * trust)
+    recent = F.when(t >= -BASELINE_DAYS, F.col("row_count")).otherwise(0)
     return (
-        calendar.where(seen.isNotNull())
+        calendar.where(t < 0)
         .groupBy("currency_code")
         .agg(
             level.alias("level"),
             centre.alias("centre"),
-            F.coalesce(slope, F.lit(0.0)).alias("slope"),
-            (F.sum(F.when(t >= -BASELINE_DAYS, seen)) / BASELINE_DAYS).alias("baseline_count"),
+            F.zeroifnull(F.try_divide(rise, spread) * trust).alias("slope"),
+            (F.sum(recent) / BASELINE_DAYS).alias("baseline_count"),
         )
     )
 
 
-def forecast_volume(transactions: DataFrame, start: date, horizon: int = 14) -> DataFrame:
-    """Forecast ``horizon`` days from ``start`` on, learning only from earlier days.
+def forecast_volume(
+    transactions: DataFrame, start: date, horizon: int = 14, half_life_days: float = 56
+) -> DataFrame:
+    """Forecast ``horizon`` days from ``start`` on, learning from all earlier days.
 
-    Beside ``forecast_count`` stand the ``actual_count`` and, as ``baseline_count``, the mean of
-    the last four weeks.
+    A day weighs half as much as one ``half_life_days`` later. Beside ``forecast_count`` stand the
+    ``actual_count`` and, as ``baseline_count``, the mean of the last four weeks.
     """
     counts = turnover(transactions).dropna(subset=CURRENCY_DAY).select(*CURRENCY_DAY, "row_count")
-    calendar = _with_weekday_factor(_calendar(checkpointed(counts), start, horizon))
+    calendar = _with_weekday_factor(_calendar(checkpointed(counts), start, horizon, half_life_days))
     trend = F.col("level") + F.col("slope") * (F.col("t") - F.col("centre"))
     return (
         calendar.where(F.col("t") >= 0)

@@ -59,6 +59,16 @@ def test_the_forecast_learns_weekdays_and_never_looks_ahead(make):
     assert blind == pytest.approx([5] * 12 + [50] * 2, rel=0.1)
 
 
+def test_old_rows_move_the_forecast_but_a_wrong_clock_does_not(make):
+    def total_with(*days):
+        daily = [FORECAST_START - timedelta(back) for back in range(1, 121)] * 5
+        rows = make.transactions(*[payment(transaction_dt=str(day)) for day in (*daily, *days)])
+        return sum(values(forecast_volume(rows, FORECAST_START), "forecast_count"))
+
+    assert total_with(date(2000, 10, 1)) == pytest.approx(5 * 14)
+    assert total_with(*[FORECAST_START - timedelta(100)] * 50) != pytest.approx(5 * 14, abs=0.1)
+
+
 def test_decline_risk_ranks_later_payments_well(spark, tables):
     scored = models.decline_risk_model(spark, tables).where("NOT is_training").toPandas()
     declined, done = scored.declined.sum(), (~scored.declined).sum()
