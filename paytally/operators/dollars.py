@@ -8,6 +8,7 @@ from paytally.functions.times import day_of
 from paytally.operators.days import DAY, with_day
 from paytally.operators.joins import join_lookup
 from paytally.schemas import DOLLAR, DOLLAR_COUNTERPART, DONE, RATE, TEST_ACCOUNT, TRANSACTION
+from paytally.storage.shared import checkpointed
 
 # A payment meets the rates of its currency on its calendar day.
 CURRENCY_DAY = ["currency_code", DAY]
@@ -75,29 +76,30 @@ def dollars_as_of(transactions: DataFrame, rates: DataFrame) -> DataFrame:
 
     Adds ``rate_time``, ``currency_code_div`` and ``amount_dollars``; dollars need no rate.
 
-    Every rate is listed under each day on which it is in force. That turns the as-of search into
-    an equi-join with a day's few rates, so the transactions are never sorted.
+    Every rate is listed under its own day, and under each later day with payments that it opens.
+    That turns the as-of search into an equi-join with a day's few rates, so the transactions are
+    never sorted, and gaps in the calendar cost nothing.
     """
     quotes = rates.where(
         (F.col("currency_code_with") == DOLLAR)
         & (F.col("currency_code") != DOLLAR)
         & (F.col("currency_code_div") > 0)
     ).select("currency_code", F.col("date_update").alias("rate_time"), "currency_code_div")
-    last_day = F.lit(quotes.select(F.max(day_of("rate_time"))).first()[0]).cast("date")
+    payments = with_day(completed(transactions), "transaction_dt")
 
-    next_time = F.lead("rate_time").over(Window.partitionBy("currency_code").orderBy("rate_time"))
-    days_in_force = F.sequence(day_of("rate_time"), F.coalesce(day_of("replaced_at"), last_day))
-    spans = quotes.withColumn("replaced_at", next_time).withColumn(
-        "lookup_day", F.explode(days_in_force)
+    currency = Window.partitionBy("currency_code")
+    replaced_at = F.lead("rate_time").over(currency.orderBy("rate_time")).alias("replaced_at")
+    rate = F.struct("rate_time", "currency_code_div", replaced_at).alias("rate")
+    own_days = quotes.select("currency_code", day_of("rate_time").alias(DAY), rate)
+    paid_days = payments.select(*CURRENCY_DAY).dropna().distinct()
+    in_order = currency.orderBy(DAY, F.asc_nulls_first("rate.rate_time"))
+    spans = (
+        own_days.unionByName(paid_days, allowMissingColumns=True)
+        .withColumn("rate", F.last("rate", ignorenulls=True).over(in_order))
+        .select(*CURRENCY_DAY, "rate.*")
     )
 
     time = F.col("transaction_dt")
-    payments = completed(transactions).withColumn(
-        "lookup_day", F.least(day_of("transaction_dt"), last_day)
-    )
     in_force = [F.col("rate_time") <= time, F.coalesce(time < F.col("replaced_at"), F.lit(True))]
-    return (
-        join_lookup(payments, spans, ["currency_code", "lookup_day"], "left", in_force)
-        .withColumn("amount_dollars", dollar_amount())
-        .drop("lookup_day", "replaced_at")
-    )
+    paired = join_lookup(payments, checkpointed(spans), CURRENCY_DAY, "left", in_force)
+    return paired.withColumn("amount_dollars", dollar_amount())

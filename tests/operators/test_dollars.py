@@ -6,6 +6,7 @@ from paytally.operators.dollars import (
     dollars_as_of,
     with_day_rates,
 )
+from paytally.operators.joins import join_lookup
 from tests.support.records import payment, rate
 from tests.support.results import values
 
@@ -82,3 +83,15 @@ def test_as_of_takes_the_last_positive_rate_however_old(make):
 def test_as_of_needs_no_rate_for_dollars(make):
     valued = dollars_as_of(make.transactions(payment(currency_code="420"), payment()), make.rates())
     assert values(valued, "amount_dollars") == [None, "10.00000000"]
+
+
+def test_a_rate_in_the_far_future_adds_one_row_to_the_as_of_lookup(make, monkeypatch):
+    def counting_join(rows, lookup, *arguments):
+        sizes.append(lookup.count())
+        return join_lookup(rows, lookup, *arguments)
+
+    sizes = []
+    monkeypatch.setattr("paytally.operators.dollars.join_lookup", counting_join)
+    rates = make.rates(rate(time="2022-01-01"), rate(div="9.00", time="9999-12-31"))
+    valued = dollars_as_of(make.transactions(payment()), rates)
+    assert values(valued, "amount_dollars") == ["5.00000000"] and sizes == [3]
