@@ -151,15 +151,15 @@ def _rows(draw):
     }
 
 
-def _write(folder, rows):
+def write_tables(folder, rows):
     for name, schema in SCHEMAS.items():
         pq.write_table(records.arrow_table(rows.get(name, ()), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
 def write_odd_tables(folder, seed=0, wrong_days=WRONG_DAYS):
-    return _write(folder, _rows(_Draw(seed, wrong_days)))
+    return write_tables(folder, _rows(_Draw(seed, wrong_days)))
 
 
 def write_empty_tables(folder):
-    return _write(folder, {})
+    return write_tables(folder, {})
