@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from paytally.cli import options
 from paytally.cli.options import Context
 from paytally.operators.messages import with_upper_case_type
-from paytally.plans import extract, files, mart, staging, summaries, topic, views
+from paytally.plans import compaction, extract, files, mart, staging, summaries, topic, views
 from paytally.queries.catalog import QUERIES
 from paytally.streaming import dollars, landing, monitors
 from paytally.streaming import mart as live_mart
@@ -124,14 +124,29 @@ def summarize_receivers(job: Context) -> None:
     summaries.store_receiver_summaries(warehouse.transactions.read(job.days), warehouse)
 
 
-@_command(options.warehouse, options.statement, options.output)
+@_command(options.warehouse, options.statement, options.some_days, options.output)
 def sql(job: Context) -> None:
     """Query the views transactions, currencies, transactions_dollars and mart."""
-    days = job.options.days and options.day_range(*job.options.days)
-    views.create_views(job.existing_warehouse, days)
+    views.create_views(job.existing_warehouse, job.some_days)
     job.emit(job.spark.sql(job.options.statement))
 
 
+@_command(options.warehouse, options.schemas)
+def publish_views(job: Context) -> None:
+    """Give staging, the dollar rows and the mart lasting names in the catalog, and list them."""
+    schemas = job.options.staging_schema, job.options.mart_schema
+    print(*views.publish_warehouse(job.existing_warehouse, *schemas).values(), sep="\n")
+
+
+@_command(options.warehouse, options.some_days, options.file_size)
+def compact(job: Context) -> None:
+    """Merge the small files of staging, and list the folders that are no longer read."""
+    for table in (job.existing_warehouse.transactions, job.existing_warehouse.currencies):
+        compaction.compact(table, job.options.target_mb << 20, job.some_days)
+        for folder in table.superseded():
+            print(folder)
+
+
 @_command(options.query, options.output)
 def report(job: Context) -> None:
     """Run a ready-made report, audit or model."""
@@ -209,4 +224,4 @@ def stream_statuses(job: Context) -> None:
 def stream_open_payments(job: Context) -> None:
     """Keep the list of payments that were started and have not finished."""
     warehouse = job.existing_warehouse
-    monitors.track_open_payments(warehouse.transactions.stream(), warehouse, job.runner)
+    monitors.track_open_payments(warehouse.transactions.watch(), warehouse, job.runner)

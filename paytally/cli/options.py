@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.operators.days import DayRange
+from paytally.plans.compaction import TARGET_FILE_BYTES
 from paytally.plans.mart import PUBLISHED_MART
 from paytally.plans.topic import Targets
 from paytally.queries.catalog import QUERIES
@@ -70,6 +71,7 @@ def bucket(parser: ArgumentParser) -> None:
     group.add_argument("--bucket", required=True, help="a folder, such as s3a://name/prefix")
     group.add_argument("--s3-endpoint", help="the address of an S3-compatible store")
     group.add_argument("--crlf", action="store_true", help="lines end in CR LF, not in LF")
+    group.add_argument("--ignore", default="", help="a pattern of names to skip, such as '*.tmp'")
 
 
 def topic(parser: ArgumentParser) -> None:
@@ -81,7 +83,7 @@ def topic(parser: ArgumentParser) -> None:
     source.add_argument("--servers", help="the brokers, as host:port,host:port")
     source.add_argument("--archive", help="a Parquet folder of messages, in place of a broker")
     group.add_argument("--topic", default="payments", help="default: %(default)s")
-    group.add_argument("--partitions", type=int, default=0, help="how many the topic has")
+    group.add_argument("--partitions", type=int, help="how many the topic has; needed by --servers")
     group.add_argument(
         "--source-option",
         nargs=2,
@@ -136,9 +138,23 @@ def grace(parser: ArgumentParser) -> None:
 def statement(parser: ArgumentParser) -> None:
     """An SQL query."""
     parser.add_argument("statement", help="a query in Spark SQL")
-    parser.add_argument(
-        "--days", type=day, nargs=2, metavar=("FIRST", "LAST"), help="read only these days"
-    )
+
+
+def some_days(parser: ArgumentParser) -> None:
+    """An optional range of days."""
+    parser.add_argument("--days", type=day, nargs=2, metavar=("FIRST", "LAST"), help="default: all")
+
+
+def file_size(parser: ArgumentParser) -> None:
+    """How large compacted files should be."""
+    megabytes = TARGET_FILE_BYTES >> 20
+    parser.add_argument("--target-mb", type=int, default=megabytes, help="default: %(default)s")
+
+
+def schemas(parser: ArgumentParser) -> None:
+    """Where in the catalog views go."""
+    parser.add_argument("--staging-schema", default="staging", help="default: %(default)s")
+    parser.add_argument("--mart-schema", default="marts", help="default: %(default)s")
 
 
 def query(parser: ArgumentParser) -> None:
@@ -178,13 +194,18 @@ class Context:
         """The range of days."""
         return day_range(self.options.first_day, self.options.last_day)
 
+    @property
+    def some_days(self) -> DayRange | None:
+        """The optional range of days; None for all."""
+        return self.options.days and day_range(*self.options.days)
+
     @property
     def bucket(self) -> Bucket:
         """The bucket."""
         keys = _setting("S3_ACCESS_KEY"), _setting("S3_SECRET_KEY")
         settings = s3_options(self.options.s3_endpoint, *keys)
         line_end = "\r\n" if self.options.crlf else "\n"
-        return Bucket(self.spark, self.options.bucket, settings, line_end)
+        return Bucket(self.spark, self.options.bucket, settings, line_end, self.options.ignore)
 
     @property
     def topic(self) -> BrokerTopic | TopicArchive:
@@ -192,6 +213,8 @@ class Context:
         options, user = self.options, _setting("BROKER_USER")
         if options.archive:
             return TopicArchive(self.spark, options.archive)
+        if not options.partitions:
+            raise SystemExit("paytally: --servers needs --partitions")
         login = scram_options(user, _required("BROKER_PASSWORD")) if user else {}
         source = login | dict(options.source_option)
         return BrokerTopic(self.spark, options.servers, options.topic, options.partitions, source)

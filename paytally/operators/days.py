@@ -1,6 +1,6 @@
 """The calendar day by which tables are partitioned and payments meet their rates."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -27,6 +27,20 @@ def days_in(rows: DataFrame, time: str) -> set[date]:
     return {day for (day,) in days.collect()}
 
 
+def is_among(day: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of some days."""
+    # As text, because dates before the Gregorian reform do not reach the JVM intact as objects.
+    if not (dates := [f"DATE '{each}'" for each in sorted(days)]):
+        return F.lit(False)
+    # The range adds nothing to the list, but only it reaches a scan as bounds on a time.
+    return F.expr(f"{day} >= {dates[0]} AND {day} <= {dates[-1]} AND {day} IN ({', '.join(dates)})")
+
+
+def on_days(rows: DataFrame, time: str, days: Iterable[date]) -> DataFrame:
+    """The rows of some days, with their ``day``."""
+    return with_day(rows, time).where(is_among(DAY, days))
+
+
 @dataclass(frozen=True)
 class DayRange:
     """The days from ``first`` to ``last``, both included."""
@@ -43,8 +57,8 @@ class DayRange:
         """A range from dates or ISO text. Without a last day it is the first day alone."""
         return cls(date.fromisoformat(str(first)), date.fromisoformat(str(last or first)))
 
-    def __contains__(self, day: date) -> bool:
-        return self.first <= day <= self.last
+    def __contains__(self, day: date | None) -> bool:
+        return day is not None and self.first <= day <= self.last
 
     def __iter__(self) -> Iterator[date]:
         return map(date.fromordinal, range(self.first.toordinal(), self.last.toordinal() + 1))

@@ -34,3 +34,14 @@ def file_contents(listing: DataFrame, lines: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"), F.sum(F.octet_length("line_text")).alias("text_bytes")
     )
     return listing.withColumn("route", route()).join(sizes, "file_name", "left").fillna(0)
+
+
+def load_history(
+    loaded_files: DataFrame, failed_files: DataFrame, transactions: DataFrame, rates: DataFrame
+) -> DataFrame:
+    """Each loaded file with its first ``failure``, if it had one, and its ``stored_rows``."""
+    failures = failed_files.groupBy("file_name").agg(F.min_by("reason", "batch").alias("failure"))
+    origins = transactions.select("file_name").union(rates.select("file_name"))
+    sizes = origins.groupBy("file_name").agg(F.count("*").alias("stored_rows"))
+    history = loaded_files.join(failures, "file_name", "left").join(sizes, "file_name", "left")
+    return history.fillna({"stored_rows": 0})

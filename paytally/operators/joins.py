@@ -8,7 +8,6 @@ import operator
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,6 @@ _SALTS_PER_SHARE = 4
 _MAX_HOT_KEYS = 100_000
 _SAMPLED_ROWS_PER_SHARE = 50
 _BYTES_PER_VALUE = 16
-_BITS_PER_KEY = 3
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -151,34 +149,16 @@ def repeated_join(
         yield lambda lookup: salting.join(prepared, lookup, "inner")
 
 
-def _likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    # A Bloom filter of as many 64-bit words as may be broadcast, however many keys there are.
-    # A key sets a few bits of one word. Too many keys let more rows pass, but never lose one.
-    words = _broadcast_limit(rows.sparkSession) // (2 * _BYTES_PER_VALUE)
-    if words < 1:
-        return rows
-    key_hash = F.col("key_hash")
-    word = F.pmod(F.shiftright(key_hash, 6 * _BITS_PER_KEY), words)
-    places = [F.pmod(F.shiftright(key_hash, 6 * at), 64).cast("int") for at in range(_BITS_PER_KEY)]
-    each = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    bits = reduce(lambda some, other: some.bitwiseOR(other), each)
-
-    typed_alike = [F.col(field.name).cast(field.dataType) for field in keys.schema]
-    hashed = {"key_hash": F.xxhash64(*typed_alike)}
-    masks = keys.withColumns(hashed).groupBy(word.alias("word")).agg(F.bit_or(bits).alias("mask"))
-    passes = (word == F.col("word")) & (bits.bitwiseAND(F.bitwise_not("mask")) == 0)
-    return rows.withColumns(hashed).join(F.broadcast(masks), passes, "left_semi").drop("key_hash")
-
-
 def among(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that have one of the given keys. Null equals null.
 
-    A filter in the scan of the stored rows keeps nearly all others out of the shuffle.
+    If the keys may be broadcast, the stored rows are filtered in their scan and not shuffled.
     """
-    return join_null_safe(_likely_among(stored, keys), keys, keys.columns, "left_semi")
+    sought = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return join_null_safe(stored, sought, keys.columns, "left_semi")
 
 
 def not_among(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, one per key, whose key the stored rows lack. Filters these as ``among`` does."""
-    candidates = _likely_among(stored.select(*keys), rows.select(*keys))
-    return join_null_safe(rows, candidates.distinct(), keys, "left_anti")
+    present = among(stored.select(*keys), rows.select(*keys))
+    return join_null_safe(rows, present.distinct(), keys, "left_anti")

@@ -69,7 +69,23 @@ def daily_mart(dollars: DataFrame) -> DataFrame:
 def daily_mart_of_totals(totals: DataFrame) -> DataFrame:
     """The daily mart from the ``account_totals`` per day of any number of separate batches."""
     merged = totals.groupBy(DAY, "account").agg(*_sums("dollars", "row_count"))
-    return _rounded(_tally(merged, [DAY]), [DAY]).select(*_mart_columns(F.col(DAY), F.lit(DOLLAR)))
+    return daily_mart_of_sums(_tally(merged, [DAY]))
+
+
+def add_to_sums(sums: DataFrame, totals: DataFrame, new_accounts: DataFrame) -> DataFrame:
+    """Running sums per day, after a batch with these ``account_totals``.
+
+    ``new_accounts`` has the batch's pairs of day and account that no earlier batch had.
+    """
+    more = _tally(totals, [DAY]).withColumn("accounts", F.lit(0))
+    joined = new_accounts.select(DAY, F.lit(1).alias("accounts"))
+    parts = sums.select(*more.columns).union(more).unionByName(joined, allowMissingColumns=True)
+    return parts.groupBy(DAY).agg(*_sums(*more.columns[1:]))
+
+
+def daily_mart_of_sums(sums: DataFrame) -> DataFrame:
+    """The daily mart from the sums that ``add_to_sums`` keeps."""
+    return _rounded(sums, [DAY]).select(*_mart_columns(F.col(DAY), F.lit(DOLLAR)))
 
 
 def mart_by_rate_time(dollars: DataFrame) -> DataFrame:

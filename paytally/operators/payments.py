@@ -66,6 +66,18 @@ def operation_progress(transactions: DataFrame) -> DataFrame:
     )
 
 
+def still_open(progress: DataFrame) -> DataFrame:
+    """The open payments, given any number of ``operation_progress`` rows for each."""
+    stage = F.when(F.bool_or(F.col("stage") == PROCESSING), PROCESSING).otherwise(QUEUED)
+    furthest = progress.groupBy("operation_id").agg(
+        stage.alias("stage"),
+        F.min("first_dt").alias("first_dt"),
+        F.max("last_dt").alias("last_dt"),
+        F.bool_and("is_open").alias("is_open"),
+    )
+    return furthest.where("is_open")
+
+
 def status_moves(transactions: DataFrame) -> DataFrame:
     """Every step from one distinct status entry of a payment to its next, with ``duration_ms``.
 

@@ -1,6 +1,7 @@
 """The quality of staged rows: declared limits, the transaction key and column profiles."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,8 @@ from paytally.functions.conditions import exceeds_length, first_that_holds, lack
 from paytally.functions.money import control_total
 from paytally.functions.ordering import latest_first, nulls_last
 from paytally.functions.times import cut_to_millis, day_of
-from paytally.operators.rows import first_per_key, local_rows
+from paytally.operators.days import days_in
+from paytally.operators.rows import accepted, first_per_key, local_rows
 from paytally.schemas import CURRENCIES, MESSAGE_KEY, TRANSACTION, TRANSACTION_KEY, TRANSACTIONS
 
 # The fields that tell versions of one transaction key apart, in the order in which they break ties.
@@ -72,6 +74,12 @@ def _both_tables(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def days_of_load(checked: DataFrame) -> set[date]:
+    """The days on which checked lines or messages bring a transaction or a rate."""
+    times = F.explode(F.array("transaction_dt", "date_update")).alias("time")
+    return days_in(accepted(checked).select(times), "time")
+
+
 def landed_messages(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """The rows of both staging tables by message; ``figure`` is the amount or the rate."""
     return _both_tables(transactions, rates).select(

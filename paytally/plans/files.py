@@ -1,8 +1,10 @@
 """The file feed: load each new bucket file into staging exactly once, then update the mart."""
 
-from collections.abc import Collection, Mapping
-from functools import partial
-from itertools import islice
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from datetime import date
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +17,46 @@ from paytally.operators.lines import LAYOUTS, check_lines, rate_line_order
 from paytally.operators.rows import accepted, local_rows, refused
 from paytally.plans.mart import update_mart
 from paytally.plans.rates import KeyedRates
-from paytally.schemas import CURRENCIES, LINE, RATE, REASON, TRANSACTION, TRANSACTIONS, stored
-from paytally.sources.bucket import Bucket
-from paytally.storage.parallel import in_parallel
+from paytally.schemas import CURRENCIES, LINE, REASON, TRANSACTIONS, stored
+from paytally.sources.bucket import READ_ERRORS, Bucket
 from paytally.storage.shared import cached
 from paytally.storage.tables import new_batch
 from paytally.storage.warehouse import FILE_REPORT, Warehouse
 
-# What the quarantine and the report need to know of a checked line, whatever its route.
-_VERDICT = stored(
-    *LINE, FILE_REPORT["route"], REASON, TRANSACTION["transaction_dt"], RATE["date_update"]
-)
+# A checked line of either route.
+_FIELDS = {field.name: field for layout in LAYOUTS.values() for field in layout}
+_CHECKED = stored(*LINE, FILE_REPORT["route"], REASON, *_FIELDS.values())
+
+
+class FailedFilesError(OSError):
+    """Some files could not be read. All others were loaded.
+
+    Attributes:
+        reasons: 'missing' or 'unreadable', by file name.
+    """
+
+    def __init__(self, reasons: Mapping[str, str]):
+        super().__init__(f"{len(reasons)} file(s) could not be loaded: {dict(reasons)}")
+        self.reasons = reasons
+
+
+class _File(NamedTuple):
+    name: str
+    route: str
+    objects: Sequence[str]
+
+
+class _Tally(NamedTuple):
+    accepted: int | None = 0
+    rejected: int | None = 0
+    days: Sequence[date] = ()
 
 
 def run_hourly(bucket: Bucket, warehouse: Warehouse, days: DayRange) -> DataFrame:
-    """Load the new files and insert the days that the mart lacks. Returns the file report."""
+    """Load the new files and insert the days that the mart lacks. Returns the file report.
+
+    If a file fails the mart is left alone, since a day stored without it would stay that way.
+    """
     report = load_new_files(bucket, warehouse)
     update_mart(warehouse, days)
     return report
@@ -46,18 +73,24 @@ def load_new_files(
     Files are taken in load order, in batches that are each stored and recorded on their own, so
     a long backlog keeps its progress. A batch that an earlier run left unfinished comes first.
     Files of other ``routes`` stay new.
+
+    A file that is unreadable, or gone since it was listed, stores nothing and stays new. It is
+    noted in ``failed_files``, and ``FailedFilesError`` is raised once the others are loaded.
     """
     journal, record = warehouse.journal("files"), warehouse.loaded_files
-    before = record.batches()
+    before, failed = record.batches(), {}
     for batch, files in journal.entries(skip=before).items():
-        _load_batch(bucket, warehouse, files, batch)
+        failed |= _load_batch(bucket, warehouse, [_File(*file) for file in files], batch)
 
     # Spark plans a scan from a list of names, so these are fetched; no line ever is.
-    listed = classify_files(bucket.listing(), record.read())
+    contents = bucket.contents()
+    listed = classify_files(bucket.listing(contents.keys() - failed.keys()), record.read())
     new = listed.where(F.col("is_new") & F.col("route").isin(*routes)).select(*LOAD_ORDER, "route")
-    turns = ((file.file_name, file.route) for file in sorted(new.collect()))
-    while files := dict(islice(turns, files_per_batch)):
-        _load_batch(bucket, warehouse, files, journal.add(files))
+    turns = [_File(name, route, contents[name]) for _, name, route in sorted(new.collect())]
+    for files in batched(turns, files_per_batch):
+        failed |= _load_batch(bucket, warehouse, files, journal.add(files))
+    if failed:
+        raise FailedFilesError(failed)
     return record.read_batches(record.batches() - before).select(*FILE_REPORT.names)
 
 
@@ -66,42 +99,100 @@ def mark_as_loaded(files: DataFrame, warehouse: Warehouse) -> None:
     warehouse.loaded_files.append(files, new_batch("adopted"))
 
 
-def _load_batch(bucket: Bucket, warehouse: Warehouse, files: Mapping[str, str], batch: str) -> None:
-    sinks = {
-        TRANSACTIONS: warehouse.transactions,
-        CURRENCIES: KeyedRates(warehouse, rate_line_order()),
-    }
-    with cached(_check_files(bucket, files)) as checked:
-
-        def store(route: str) -> None:
-            rows = accepted(checked).where(F.col("route") == route)
-            sinks[route].append(rows.select("file_name", *LAYOUTS[route].names), batch)
-
-        in_parallel(
-            warehouse.spark,
-            *[partial(store, route) for route in sinks if route in files.values()],
-            lambda: warehouse.rejected_lines.append(refused(checked), batch),
-        )
-        warehouse.loaded_files.append(_report(files, checked), batch)
-
-
-def _check_files(bucket: Bucket, files: Mapping[str, str]) -> DataFrame:
-    checked = local_rows(bucket.spark, [], _VERDICT)
+def _load_batch(
+    bucket: Bucket, warehouse: Warehouse, files: Sequence[_File], batch: str
+) -> dict[str, str]:
+    """Store and record the readable files. Returns why each of the others failed."""
+    tables = {TRANSACTIONS: warehouse.transactions, CURRENCIES: warehouse.currencies}
+    already_stored = {route for route, table in tables.items() if table.holds(batch)}
+    routes, failed = {file.route for file in files}, _noted_failures(warehouse, batch)
+    files = [file for file in files if file.name not in failed]
+
+    with _read(bucket, files) as (checked, tallies, unread):
+        # If an earlier attempt stored a file's rows, it counts as loaded, with unknown figures.
+        lost = [file for file in files if file.name in unread and file.route not in already_stored]
+        failed |= _note_failures(warehouse, batch, lost, unread)
+        days = {day for tally in tallies.values() for day in tally.days}
+        _store(checked, routes, days, warehouse, batch)
+
+    tallies |= dict.fromkeys(unread, _Tally(None, None))
+    report = [_reported(file, tallies) for file in files if file.name not in failed]
+    warehouse.loaded_files.append(local_rows(bucket.spark, report, FILE_REPORT), batch)
+    return failed
+
+
+def _noted_failures(warehouse: Warehouse, batch: str) -> dict[str, str]:
+    """The files that earlier attempts left out of a batch. They must stay out of it."""
+    record = warehouse.failed_files
+    notes = [name for name in record.batches() if name.startswith(f"{batch}.")]
+    return dict(record.read_batches(notes).select("file_name", "reason").collect()) if notes else {}
+
+
+def _note_failures(
+    warehouse: Warehouse, batch: str, files: Sequence[_File], reasons: Mapping[str, str]
+) -> dict[str, str]:
+    if files:
+        rows = [(file.name, file.route, reasons[file.name]) for file in files]
+        notes = local_rows(warehouse.spark, rows, "file_name string, route string, reason string")
+        warehouse.failed_files.append(notes, f"{batch}.{new_batch('attempt')}")
+    return {file.name: reasons[file.name] for file in files}
+
+
+@contextmanager
+def _read(
+    bucket: Bucket, files: Sequence[_File]
+) -> Iterator[tuple[DataFrame, dict[str, _Tally], dict[str, str]]]:
+    """The checked lines of the readable files, their tallies, and why other files failed."""
+    unread = {}
+    while True:
+        readable = [file for file in files if file.route in LAYOUTS and file.name not in unread]
+        with ExitStack() as stack:
+            try:
+                checked = stack.enter_context(cached(_check_files(bucket, readable), eager=False))
+                tallies = _tallies(checked)
+            except READ_ERRORS:
+                if not (found := bucket.failures({file.name: file.objects for file in readable})):
+                    raise
+                unread |= found
+            else:
+                yield checked, tallies, unread
+                return
+
+
+def _check_files(bucket: Bucket, files: Sequence[_File]) -> DataFrame:
+    checked = local_rows(bucket.spark, [], _CHECKED)
     for route in LAYOUTS:
-        if names := [name for name in files if files[name] == route]:
-            of_route = check_lines(bucket.read_lines(names), route)
+        if contents := {file.name: file.objects for file in files if file.route == route}:
+            of_route = check_lines(bucket.read_lines(contents), route)
             checked = checked.unionByName(of_route, allowMissingColumns=True)
     return checked
 
 
-def _report(files: Mapping[str, str], checked: DataFrame) -> DataFrame:
+def _tallies(checked: DataFrame) -> dict[str, _Tally]:
+    # One row for each file of the batch is fetched.
     day = F.coalesce(day_of("transaction_dt"), day_of("date_update"))
     accepted_day = F.when(F.col("reason").isNull(), day)
-    counts = checked.groupBy("file_name").agg(
-        F.count(accepted_day).alias("lines_accepted"),
-        F.count("reason").alias("lines_rejected"),
-        F.min(accepted_day).alias("first_day"),
-        F.max(accepted_day).alias("last_day"),
-    )
-    listed = local_rows(checked.sparkSession, files.items(), "file_name string, route string")
-    return listed.join(counts, "file_name", "left").fillna(0, ["lines_accepted", "lines_rejected"])
+    figures = F.count(accepted_day), F.count("reason"), F.collect_set(accepted_day)
+    rows = checked.groupBy("file_name").agg(*figures).collect()
+    return {name: _Tally(*tally) for name, *tally in rows}
+
+
+def _store(
+    checked: DataFrame, routes: set[str], days: set[date], warehouse: Warehouse, batch: str
+) -> None:
+    rows = {
+        route: accepted(checked).where(F.col("route") == route).select("file_name", *layout.names)
+        for route, layout in LAYOUTS.items()
+        if route in routes
+    }
+    others = [lambda: warehouse.rejected_lines.append(refused(checked), batch)]
+    if CURRENCIES in rows:
+        rates = KeyedRates(warehouse, rate_line_order())
+        others.append(lambda: rates.append(rows[CURRENCIES], batch))
+    warehouse.store_load(batch, days, rows.get(TRANSACTIONS), *others)
+
+
+def _reported(file: _File, tallies: Mapping[str, _Tally]) -> tuple:
+    tally = tallies.get(file.name, _Tally())
+    first, last = min(tally.days, default=None), max(tally.days, default=None)
+    return file.name, file.route, tally.accepted, tally.rejected, first, last

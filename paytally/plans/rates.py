@@ -37,7 +37,7 @@ class KeyedRates:
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store the rates with a new key, unless a batch of this name is already stored."""
         table = self.warehouse.currencies
-        stored = table.read_without(batch, days_in(rows, "date_update") if table.days() else ())
+        stored = table.read_without(batch, days_in(rows, "date_update") if table.batches() else ())
         offered = first_per_key(rows.dropna(subset=RATE_KEY), RATE_KEY, self.order)
         reason = first_that_holds(missing_key=lacks_required(RATE), repeated_key=F.lit(True))
         with cached(offered.join(stored, RATE_KEY, "left_anti").select(*rows.columns)) as new:

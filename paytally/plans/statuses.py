@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, TimestampNTZType
 
-from paytally.operators.days import days_in
 from paytally.operators.payments import current_status, status_entries
 from paytally.schemas import LOADED_AT, TRANSACTION, fields, stored
-from paytally.storage.shared import cached
-from paytally.storage.tables import VersionedTable
+from paytally.storage.changes import ChangeTable
+from paytally.storage.tables import new_batch
 from paytally.storage.warehouse import Warehouse
 
 STATUS = stored(
@@ -17,20 +16,15 @@ STATUS = stored(
 )
 
 
-def status_table(warehouse: Warehouse) -> VersionedTable:
-    """One row per payment. Partitioned by the day it began, so old days are rarely rewritten."""
-    return warehouse.versioned_table(
-        "marts/payment_status", STATUS, day_of="first_dt", sort_by=["operation_id"]
-    )
+def status_table(warehouse: Warehouse) -> ChangeTable:
+    """One row per payment."""
+    return ChangeTable(warehouse.table("marts/payment_status", STATUS), current_status)
 
 
 def upsert_statuses(transactions: DataFrame, warehouse: Warehouse) -> None:
     """Merge a batch of transactions into the table. Applying a batch again changes no row.
 
-    One scan of the stored ids finds the days that the batch touches; only those are rewritten.
+    The batch is stored as one entry per payment, without reading what the table holds.
     """
-    table = status_table(warehouse)
-    with cached(current_status(status_entries(transactions)), eager=False) as entries:
-        days = days_in(entries, "first_dt") | table.days_holding(entries.select("operation_id"))
-        known = table.read(days).select(*STATUS.names)
-        table.replace(current_status(known.unionByName(entries)), days)
+    entries = current_status(status_entries(transactions))
+    status_table(warehouse).append(entries, new_batch("statuses"))

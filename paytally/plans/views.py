@@ -1,17 +1,33 @@
-"""Session views over a warehouse, for those who would rather write SQL."""
+"""Views over a warehouse, for those who would rather write SQL."""
 
 from paytally.operators.days import DAY, DayRange
-from paytally.operators.dollars import create_dollar_view
-from paytally.schemas import CURRENCIES, DELIVERED, MART, RATE, TRANSACTIONS
+from paytally.operators.dollars import DOLLAR_VIEW, create_dollar_view
+from paytally.schemas import (
+    CONVERTED,
+    CURRENCIES,
+    DELIVERED,
+    DOLLAR,
+    DOLLAR_COUNTERPART,
+    DONE,
+    MART,
+    RATE,
+    TEST_ACCOUNT,
+    TRANSACTION,
+    TRANSACTIONS,
+)
+from paytally.sources.database import identifier
+from paytally.storage.folders import Folder
 from paytally.storage.warehouse import Warehouse
 
 MART_VIEW = "mart"
+PUBLISHED_MART_VIEW = "global_metrics"
 
 
 def create_views(warehouse: Warehouse, days: DayRange | None = None) -> None:
     """Create or replace ``transactions``, ``currencies``, ``transactions_dollars`` and ``mart``.
 
-    The views show what is stored now. Given ``days``, they read only those days' partitions.
+    These session views show what is stored now.
+    Given ``days``, they read only those days' partitions.
     """
     transactions = warehouse.transactions.read(days).select(*DELIVERED.names, DAY)
     rates = warehouse.currencies.read(days).select(*RATE.names, DAY)
@@ -19,3 +35,49 @@ def create_views(warehouse: Warehouse, days: DayRange | None = None) -> None:
     rates.createOrReplaceTempView(CURRENCIES)
     create_dollar_view(transactions, rates)
     warehouse.mart.read(days).select(*MART.names).createOrReplaceTempView(MART_VIEW)
+
+
+def publish_warehouse(
+    warehouse: Warehouse, staging_schema: str = "staging", mart_schema: str = "marts"
+) -> dict[str, str]:
+    """Give staging, the dollar rows and the mart lasting names in the session's catalog.
+
+    They are plain SQL views on the warehouse's folders that pick the current files each time they
+    run. So any session of that catalog sees later loads and refreshes, without this library and
+    without publishing again. Returns the qualified names by their last part.
+    """
+    spark, folder = warehouse.spark, Folder(warehouse.spark, warehouse.path)
+    names = {name: f"{staging_schema}.{name}" for name in (TRANSACTIONS, CURRENCIES, DOLLAR_VIEW)}
+    names[PUBLISHED_MART_VIEW] = f"{mart_schema}.{PUBLISHED_MART_VIEW}"
+    for schema in map(identifier, (staging_schema, mart_schema)):
+        location = folder.path_of(f"schemas/{schema}").replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
+    queries = {
+        TRANSACTIONS: warehouse.transactions.live_query(),
+        CURRENCIES: warehouse.currencies.live_query(),
+        DOLLAR_VIEW: _dollar_rows_query(names[TRANSACTIONS], names[CURRENCIES]),
+        PUBLISHED_MART_VIEW: warehouse.mart.live_query(),
+    }
+    for name, query in queries.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {names[name]} AS {query}")
+    return names
+
+
+def _dollar_rows_query(transactions: str, rates: str) -> str:
+    """``dollar_rows`` as text, since a catalog cannot keep a DataFrame."""
+    converted = CONVERTED.simpleString()
+    return f"""
+        SELECT {", ".join(f"payment.{name}" for name in TRANSACTION.names)},
+            date_update, currency_code_with, currency_code_div,
+            if(
+                payment.currency_code = '{DOLLAR}',
+                CAST(amount AS {converted}),
+                CAST(try_divide(amount, currency_code_div) AS {converted})
+            ) AS amount_dollars,
+            {DAY}
+        FROM {transactions} payment JOIN {rates} USING (currency_code, {DAY})
+        WHERE status = '{DONE}' AND account_number_from <> {TEST_ACCOUNT} AND (
+            currency_code_with = '{DOLLAR}'
+            OR (currency_code, currency_code_with) = ('{DOLLAR}', '{DOLLAR_COUNTERPART}')
+        )
+    """

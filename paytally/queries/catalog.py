@@ -16,13 +16,16 @@ from paytally.queries import (
     rates,
     staging,
     topic,
+    views,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = dollars, mart, audits, staging, rates, files, topic, views, payments, accounts, models
+
 QUERIES: dict[str, Query] = {
     name: member
-    for module in (dollars, mart, audits, staging, rates, files, topic, payments, accounts, models)
+    for module in _MODULES
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }

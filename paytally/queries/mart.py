@@ -17,6 +17,7 @@ from paytally.queries.dollars import DOLLAR_ROWS_SQL, DOLLARS_AS_OF_SQL
 from paytally.schemas import MART
 from paytally.sources.inputs import Inputs
 from paytally.storage.parallel import in_parallel
+from paytally.storage.shared import checkpointed
 from paytally.storage.warehouse import Warehouse
 
 
@@ -110,17 +111,16 @@ def mart_replace_late_days(
 ) -> DataFrame:
     """The stored mart after two refreshes, with the run that last wrote each day."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    dated = inputs.transactions().dropna(subset=["transaction_dt"])
-    is_early = is_before("loaded_at", first_run)
+    transactions, is_early = inputs.transactions(), is_before("loaded_at", first_run)
 
     in_parallel(
         spark,
         lambda: warehouse.currencies.append(inputs.rates(), "early"),
-        lambda: warehouse.transactions.append(dated.where(is_early), "early"),
+        lambda: warehouse.transactions.append(transactions.where(is_early), "early"),
     )
     refresh_mart(warehouse)
     run = F.when(F.col("version") > warehouse.mart.version(), 2).otherwise(1)
-    warehouse.transactions.append(dated.where(~is_early), "late")
+    warehouse.transactions.append(transactions.where(~is_early), "late")
     refresh_mart(warehouse)
     return warehouse.mart.read().select(*MART.names, run.alias("written_by_run"))
 
@@ -211,7 +211,7 @@ def mart_settled_payments(spark: SparkSession, folder: str) -> DataFrame:
     drops it on a day without one. The difference between the two shows what that amounts to.
     """
     inputs = Inputs(spark, folder)
-    valued = dollars_as_of(settled_payments(inputs.transactions()), inputs.rates())
+    valued = dollars_as_of(checkpointed(settled_payments(inputs.transactions())), inputs.rates())
     return mart.daily_mart(with_day(valued, "transaction_dt"))
 
 

@@ -138,8 +138,7 @@ STAGING_PROFILE_SQL = " UNION ALL ".join(
 def feeds_merge_into_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the file feed and the topic add to staging, each with its feed."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    dated = inputs.transactions().dropna(subset=["transaction_dt"])
-    warehouse.transactions.append(dated, "initial")
+    warehouse.transactions.append(inputs.transactions(), "initial")
     return jobs.merge_feeds(inputs.bucket_lines(), inputs.messages(), warehouse)
 
 

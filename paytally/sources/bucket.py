@@ -1,18 +1,39 @@
 """A bucket of CSV files, read in place by the executors."""
 
-from collections.abc import Mapping, Sequence
+import re
+import uuid
+from codecs import BOM_UTF8
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import cached_property
-from urllib.parse import unquote, urlsplit
+from fnmatch import fnmatchcase
+from functools import cached_property, reduce
+from posixpath import basename, dirname, splitext
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paytally.operators.rows import local_rows
 from paytally.schemas import LINE
-from paytally.storage.folders import WATCH_EVERY_FILE, Folder, literal_path
+from paytally.storage.folders import CALLS_AT_ONCE, WATCH_EVERY_FILE, Folder, literal_path
 
-_TEXT = "line_text string"
+# Why a file cannot be read.
+MISSING = "missing"
+UNREADABLE = "unreadable"
+
+# What opening a file, planning its scan or running that scan can raise.
+READ_ERRORS = (Py4JJavaError, PySparkException)
+
+# Spark's readers pass over these names, or cannot open them.
+_NEEDS_ALIAS = re.compile(r"(^|/)[._]|:|\._COPYING_$")
+
+_WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def s3_options(
@@ -27,64 +48,144 @@ def s3_options(
     return options
 
 
+def _with_byte_order_marks(lines: DataFrame) -> DataFrame:
+    """Give the first line of each file back the mark that Spark's text reader took from it."""
+    numbered = lines.withColumn("number", F.monotonically_increasing_id())
+    first = F.min("number").over(Window.partitionBy("url", "split_start"))
+    begins_file = (F.col("split_start") == 0) & (F.col("number") == first)
+    mark = F.when(begins_file, BOM_UTF8.decode()).otherwise("")
+    return numbered.withColumn("line_text", F.concat(mark, "line_text"))
+
+
 @dataclass(frozen=True)
 class Bucket:
     """The files under a folder of any Hadoop file system, such as ``s3a://name/prefix``.
 
-    A file's name is its path below the folder. As everywhere in Spark, names that begin with a
-    dot or an underscore are unfinished uploads and stay unseen.
+    A file's name is its path below the folder, and may have any characters. A folder with
+    ``part-*`` files and a ``_SUCCESS`` mark, as parallel jobs write them, counts as one file.
 
     Attributes:
         options: file system settings, such as those of ``s3_options``.
         line_end: what ends a line.
+        ignore: a shell pattern for names to leave unseen, such as those of unfinished uploads.
     """
 
     spark: SparkSession
     folder: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     line_end: str = "\n"
+    ignore: str = ""
 
     @cached_property
     def _root(self) -> Folder:
         return Folder(self.spark, self.folder, self.options)
 
-    def _path(self, name: str = "") -> str:
+    def contents(self) -> dict[str, list[str]]:
+        """The name of every file, empty ones included, with the objects that hold its lines."""
+        if not self._root.holds(""):
+            raise FileNotFoundError(f"there is no bucket at {self.folder}")
+        objects = sorted(self._root.files_under())
+        in_parts = {dirname(name) for name in objects if name.endswith("/_SUCCESS")}
+        in_parts &= {dirname(name) for name in objects if basename(name).startswith("part-")}
+        files = defaultdict(list)
+        for name in objects:
+            is_part = basename(name).startswith(("part-", "_SUCCESS"))
+            if not is_part or dirname(name) not in in_parts:
+                files[name].append(name)
+            elif basename(name) != "_SUCCESS":
+                files[dirname(name)].append(name)
+        return {name: files[name] for name in sorted(files) if not fnmatchcase(name, self.ignore)}
+
+    def listing(self, names: Iterable[str] | None = None) -> DataFrame:
+        """The ``file_name`` of every file, or of those that ``contents`` has named before."""
+        rows = [(name,) for name in (self.contents() if names is None else names)]
+        return local_rows(self.spark, rows, "file_name string")
+
+    def arrivals(self) -> DataFrame:
+        """A stream with the ``path`` of each object that Spark finds here, now or later."""
+        schema = "path string, modificationTime timestamp, length long, content binary"
+        reader = self.spark.readStream.format("binaryFile").schema(schema)
+        objects = reader.options(**self.options, **WATCH_EVERY_FILE).load(self._path(""))
+        return objects.select("path")
+
+    def read_lines(self, files: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+        """``file_name`` and ``line_text`` of some of the ``contents`` or of all.
+
+        Lines are read exactly as written, and large objects in splits.
+        """
+        files = self.contents() if files is None else files
+        owners = {part: name for name, parts in files.items() for part in parts}
+        with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+            heads = list(pool.map(lambda part: self._root.head(part, len(BOM_UTF8)), owners))
+        alike = defaultdict(list)
+        for (part, name), head in zip(owners.items(), heads):
+            alike[bool(_NEEDS_ALIAS.search(part)), head == BOM_UTF8, part != name].append(part)
+        scans = [self._scan(parts, *traits) for traits, parts in alike.items()]
+        return reduce(DataFrame.union, scans) if scans else local_rows(self.spark, [], LINE)
+
+    def failures(self, files: Mapping[str, Sequence[str]]) -> dict[str, str]:
+        """Files that cannot be read, each as 'missing' or 'unreadable'. Empty only if all can.
+
+        Most show when they are opened. Only if none does is damage further in sought, by halving.
+        """
+        with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+            reasons = dict(zip(files, pool.map(self._failure_to_open, files.values())))
+        found = {name: reason for name, reason in reasons.items() if reason}
+        return found or dict.fromkeys(self._damaged(list(files.items())), UNREADABLE)
+
+    def _failure_to_open(self, parts: Sequence[str]) -> str | None:
+        for part in parts:
+            try:
+                self._root.head(part, len(BOM_UTF8))
+            except READ_ERRORS:
+                return UNREADABLE if self._root.holds(part) else MISSING
+        return None
+
+    def _damaged(self, files: list[tuple[str, Sequence[str]]]) -> list[str]:
+        try:
+            self.read_lines(dict(files)).count()
+        except READ_ERRORS as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            if not (half := len(files) // 2):
+                return [name for name, _ in files]
+            return self._damaged(files[:half]) + self._damaged(files[half:])
+        return []
+
+    def _path(self, name: str) -> str:
         return literal_path(self._root.path_of(name))
 
-    def _read_options(self) -> dict[str, str]:
-        return {**self.options, "lineSep": self.line_end, "recursiveFileLookup": "true"}
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(_TEXT).options(**self._read_options())
-
-    def _named(self, text: DataFrame) -> DataFrame:
+    def _scan(self, objects: list[str], aliased: bool, marked: bool, are_parts: bool) -> DataFrame:
+        paths, options, name = self._by_alias(objects) if aliased else self._by_name(objects)
+        reader = self.spark.read.schema("line_text string").options(**self.options, **options)
+        lines = reader.text(paths, lineSep=self.line_end, recursiveFileLookup=True).selectExpr(
+            "line_text", "_metadata.file_path AS url", "_metadata.file_block_start AS split_start"
+        )
+        if marked:
+            lines = _with_byte_order_marks(lines)
+        if are_parts:
+            name = F.regexp_replace(name, "/[^/]*$", "")
+        return lines.select(name.alias("file_name"), "line_text")
+
+    def _by_name(self, objects: list[str]) -> tuple[list[str], dict[str, str], Column]:
+        """The paths and options of a scan, and how a line's ``url`` gives its object's name."""
         # This runs for every line, so it cuts bytes and decodes only the names that need it.
-        url = F.col("_metadata.file_path").cast("binary")
+        url = F.col("url").cast("binary")
         encoded = F.substr(url, F.lit(len(self._root.url.encode()) + 2)).cast("string")
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         name = F.when(encoded.contains("%"), decoded).otherwise(encoded)
-        return text.select(name.alias("file_name"), "line_text")
-
-    def file_names(self) -> list[str]:
-        """The names of all files, empty ones included. The connector pages through the listing."""
-        urls = self._reader().text(self._path()).inputFiles()
-        depth = urlsplit(self._root.url).path.count("/") + 1
-        return sorted(unquote(urlsplit(url).path.split("/", depth)[-1]) for url in urls)
-
-    def listing(self) -> DataFrame:
-        """The ``file_name`` of every file."""
-        return local_rows(self.spark, [(name,) for name in self.file_names()], "file_name string")
-
-    def read_lines(self, names: Sequence[str] | None = None) -> DataFrame:
-        """``file_name`` and ``line_text`` of the named files or of all, large ones in splits."""
-        if names is None:
-            return self._named(self._reader().text(self._path()))
-        if not names:
-            return local_rows(self.spark, [], LINE)
-        return self._named(self._reader().text([self._path(name) for name in names]))
-
-    def watch_lines(self, files_per_batch: int = 10_000) -> DataFrame:
-        """A stream of the lines of all files that are there or arrive, each file read once."""
-        options = self._read_options() | WATCH_EVERY_FILE | {"maxFilesPerTrigger": files_per_batch}
-        reader = self.spark.readStream.schema(_TEXT).options(**options)
-        return self._named(reader.text(self._path()))
+        return list(map(self._path, objects)), {}, name
+
+    def _by_alias(self, objects: list[str]) -> tuple[list[str], dict[str, str], Column]:
+        """Like ``_by_name``, through a Hadoop mount table that gives each object a number."""
+        table = f"bucket{uuid.uuid4().hex}"
+        # The extension stays, because it names the compression.
+        extensions = (re.sub(r"[^A-Za-z0-9]", "", splitext(name)[1]) for name in objects)
+        aliases = [f"/{number}.{extension}" for number, extension in enumerate(extensions)]
+        links = {
+            f"fs.viewfs.mounttable.{table}.link.{alias}": self._root.url_of(name)
+            for alias, name in zip(aliases, objects)
+        }
+        number = F.substring_index(F.substring_index("url", "/", -1), ".", 1).cast("int")
+        paths = [f"viewfs://{table}{alias}" for alias in aliases]
+        return paths, links | _WITHOUT_LOCAL_CHECKSUMS, F.lit(objects)[number]

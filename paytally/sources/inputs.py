@@ -1,12 +1,14 @@
 """The tables under a folder that reports read, each with its declared schema."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from paytally.operators.days import DAY
+from paytally.operators.days import DAY, on_days
 from paytally.schemas import DELIVERED, LINE, LOADED_AT, MESSAGE, MESSAGE_KEY, RATE, stored
 from paytally.storage.warehouse import Warehouse
 
@@ -46,6 +48,10 @@ class Inputs:
             return self._warehouse.currencies.read().select(*RATE.names, DAY)
         return self._read("staged_currencies", stored(*RATE))
 
+    def rates_on(self, days: Iterable[date]) -> DataFrame:
+        """The rates of some days."""
+        return on_days(self.rates(), "date_update", days)
+
     def bucket_objects(self) -> DataFrame:
         """The bucket's listing."""
         return self._read("bucket_objects", "file_name string, last_modified timestamp_ntz")

@@ -5,13 +5,14 @@ import uuid
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 # Options of a file stream. By default it skips a file dated a week before the newest it has seen.
 WATCH_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-_RENAMES_AT_ONCE = 8
+CALLS_AT_ONCE = 8
 
 
 def literal_path(path: str) -> str:
@@ -45,14 +46,53 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def url_of(self, name: str) -> str:
+        """The full path of an entry, percent-encoded."""
+        return self._at(name).toUri().toString()
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._files.exists(self._at(name))
 
+    def _texts(self, array) -> list[str]:
+        # One call into the JVM, however long the array is.
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+        return joined.split("\0") if joined else []
+
+    def _names_of(self, entries) -> list[str]:
+        paths = self._texts(self._hadoop("fs.FileUtil").stat2Paths(entries))
+        return [path[len(self.path) + 1 :] for path in paths]
+
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, sorted."""
         found = self._files.globStatus(self._to_path(f"{literal_path(self.path)}/{pattern}"))
-        return sorted(entry.getPath().toString()[len(self.path) + 1 :] for entry in found or ())
+        return [] if found is None else sorted(self._names_of(found))
+
+    def files_under(self, folder: str = "") -> Iterator[str]:
+        """The files at any depth, including those whose names Spark's own listing passes over."""
+        entries = self._files.listStatus(self._at(folder))
+        for name, description in zip(self._names_of(entries), self._texts(entries)):
+            if f"{name}; isDirectory=true" in description:
+                yield from self.files_under(name)
+            else:
+                yield name
+
+    def head(self, name: str, size: int) -> bytes:
+        """The first bytes of a file, decompressed if its extension asks for that."""
+        # The local file system cannot name the checksum file of a name with a colon.
+        files = self._files.getRawFileSystem() if self.url.startswith("file:") else self._files
+        path = self._at(name)
+        codec, stream = self._codecs.getCodec(path), files.open(path)
+        try:
+            if codec is not None:
+                stream = codec.createInputStream(stream)
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    @cached_property
+    def _codecs(self):
+        return self._hadoop("io.compress.CompressionCodecFactory")(self._files.getConf())
 
     def make(self, name: str) -> None:
         """Make a subfolder, unless it exists."""
@@ -67,15 +107,10 @@ class Folder:
         if not self._files.rename(self._at(name), target):
             raise OSError(f"could not rename {self.path_of(name)} to {new_name}")
 
-    def rename_unless_taken(self, new_names: Mapping[str, str]) -> None:
-        """Rename many entries side by side, passing over those whose new name exists."""
-
-        def rename(name: str) -> None:
-            if not self.holds(new_names[name]):
-                self.rename(name, new_names[name])
-
-        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-            list(pool.map(rename, new_names))
+    def rename_all(self, new_names: Mapping[str, str]) -> None:
+        """Rename many entries side by side."""
+        with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+            list(pool.map(self.rename, new_names, new_names.values()))
 
     @contextmanager
     def draft(self) -> Iterator[str]:

@@ -1,7 +1,9 @@
 """What a job remembers between its runs."""
 
 import json
-from collections.abc import Container, Iterable
+from collections.abc import Container, Iterable, Iterator
+from contextlib import contextmanager
+from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -57,3 +59,26 @@ class Checklist:
         """Tick names off for good."""
         for name in names:
             self._folder.make(name)
+
+
+class OpenLoads:
+    """The loads into several tables that have begun and not ended, each with its days."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    @contextmanager
+    def during(self, batch: str, days: Iterable[date]) -> Iterator[None]:
+        """Keep a load open until this block, or a later one for the same batch, succeeds."""
+        opened, closed = f"open/{batch}", f"closed/{batch}"
+        is_replay = self._folder.holds(closed)
+        if not is_replay and not self._folder.holds(opened):
+            self._folder.write_text(opened, json.dumps(sorted(map(str, days))))
+        yield
+        if not is_replay:
+            self._folder.rename(opened, closed)
+
+    def days(self) -> set[date]:
+        """The days of all open loads."""
+        notes = map(self._folder.read_text, self._folder.names("open/*"))
+        return {date.fromisoformat(day) for note in notes for day in json.loads(note)}

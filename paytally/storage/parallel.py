@@ -1,15 +1,34 @@
 """Independent writes side by side, so that small ones do not leave the cluster idle."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Action = Callable[[], object]
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run the actions in the caller's job group, wait for all, and raise the first failure."""
+
+@contextmanager
+def meanwhile(spark: SparkSession, *actions: Action) -> Iterator[Action]:
+    """Run actions beside a block, in the caller's job group.
+
+    The block gets a function that waits for them and raises the first failure, as its end does too.
+    """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        for outcome in [pool.submit(inherit(action)) for action in actions]:
-            outcome.result()
+        outcomes = [pool.submit(inherit(action)) for action in actions]
+
+        def wait() -> None:
+            for outcome in outcomes:
+                outcome.result()
+
+        yield wait
+        wait()
+
+
+def in_parallel(spark: SparkSession, *actions: Action) -> None:
+    """Run the actions in the caller's job group, wait for all, and raise the first failure."""
+    with meanwhile(spark, *actions) as wait:
+        wait()

@@ -1,29 +1,30 @@
 """Parquet tables whose writes are safe to repeat.
 
-Spark writes into a hidden draft folder, from which the finished partitions are renamed into
-place. Stored files are never changed or removed, so a failed job cannot damage a table and
-readers need no locks. Like the checkpoints of Structured Streaming, this needs a file system that
-renames a folder atomically.
+Spark writes into a hidden draft folder, and one last rename makes the whole write count. Stored
+files are never changed or removed, so a failed job cannot damage a table and readers need no
+locks. Like the checkpoints of Structured Streaming, this needs a file system that renames
+atomically.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
-from posixpath import basename, join
+from itertools import count
+from posixpath import basename, dirname, join
 from typing import ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from paytally.operators.days import DAY, days_in, with_day
-from paytally.operators.joins import among, join_null_safe
+from paytally.operators.joins import join_null_safe
 from paytally.operators.rows import local_rows
 from paytally.storage.folders import WATCH_EVERY_FILE, Folder, literal_path
 from paytally.storage.shared import cached
@@ -35,6 +36,15 @@ _ATTEMPTS = "_attempts"
 _RECEIPTS = "_batches"
 _CONTENTS = "_contents.json"
 
+# A receipt lists the folders that its batch adds, and those that it takes the place of.
+_RECEIPT = "adds array<string>, retires array<string>"
+
+# How Spark spells null in the name of a partition.
+_NULL = "__HIVE_DEFAULT_PARTITION__"
+
+_ONE_OFF = "once-"
+_COMPACTED = "compacted-"
+
 
 class Sink(Protocol):
     """Anything that stores a named batch of rows at most once."""
@@ -43,17 +53,56 @@ class Sink(Protocol):
         """Store the rows, unless a batch of this name is already stored."""
 
 
+@dataclass(frozen=True)
+class BatchStream:
+    """Whole batches of a table as a stream, for a ``StreamRunner``.
+
+    Spark follows the ``receipts``, and ``rows_of`` reads what one micro-batch of them stands for.
+    """
+
+    receipts: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame]
+
+
 def new_batch(job: str) -> str:
-    """A batch name that no earlier run has used."""
-    return f"{job}-{uuid.uuid4().hex}"
+    """A batch name that no other run uses. If such a batch fails, nothing waits for it."""
+    return f"{_ONE_OFF}{job}-{uuid.uuid4().hex}"
+
+
+def is_one_off(batch: str) -> bool:
+    """Whether a name comes from ``new_batch``."""
+    return batch.startswith(_ONE_OFF)
+
+
+def day_of_folder(folder: str) -> date | None:
+    """The day of a partition, or of a folder in it. None stands for rows without a time."""
+    text = folder.partition("/")[0].removeprefix(f"{DAY}=")
+    return None if text == _NULL else date.fromisoformat(text)
+
+
+def is_compacted(folder: str) -> bool:
+    """Whether ``Table.rewrite`` made a folder."""
+    return _attempt_of(folder).startswith(_COMPACTED)
 
 
-def _day(partition: str) -> date:
-    return date.fromisoformat(partition.removeprefix(f"{DAY}="))
+def _days(folders: Iterable[str]) -> set[date]:
+    return set(map(day_of_folder, folders)) - {None}
+
+
+def _attempt_of(folder: str) -> str:
+    return basename(folder).removeprefix("batch=")
+
+
+def _attempt_name(batch: str, earlier_attempts: int) -> str:
+    return f"{batch}~{earlier_attempts}" if earlier_attempts else batch
+
+
+def _batch_of(attempt: str) -> str:
+    return attempt.partition("~")[0]
 
 
 def _on_days(partitions: Iterable[str], days: Container[date] | None) -> list[str]:
-    return [name for name in partitions if days is None or _day(name) in days]
+    return [name for name in partitions if days is None or day_of_folder(name) in days]
 
 
 @dataclass(frozen=True)
@@ -62,10 +111,13 @@ class _ParquetTable:
 
     Attributes:
         schema: the stored columns.
-        day_of: the time column whose calendar day partitions the table; it must not be null.
+        day_of: the time column whose calendar day partitions the table. Rows without a time form
+            a partition too.
         sort_by: the order of the rows in a file.
         defaults: SQL expressions for the columns that a writer may leave out.
         small: whether what a write has for one partition always fits one file, as with the mart.
+        rebalance: whether rows are shuffled by day before a write. If not, each partition of the
+            caller's gives one file per day.
     """
 
     spark: SparkSession
@@ -75,6 +127,7 @@ class _ParquetTable:
     sort_by: Sequence[str] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     small: bool = False
+    rebalance: bool = True
 
     # The column that tells which write stored a row.
     _WRITE: ClassVar[StructField]
@@ -117,15 +170,21 @@ class _ParquetTable:
         )
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
-        no_day = F.raise_error(F.lit(f"a row without {self.day_of} cannot go into {self.path}"))
-        rows = with_day(rows, self.day_of).withColumn(DAY, F.coalesce(DAY, no_day))
+        rows = with_day(rows, self.day_of)
         if self.small:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, DAY)
-        else:
+        elif self.rebalance:
             # Unlike repartition, rebalance splits a large day over as many tasks as it needs.
             rows = rows.hint("rebalance", DAY)
         return rows.sortWithinPartitions(DAY, *self.sort_by)
 
+    def _in_sql(self, file_format: str, name: str = "") -> str:
+        return f"{file_format}.`{literal_path(self._folder.path_of(name)).replace('`', '``')}`"
+
+    def _write_no_rows(self, name: str) -> None:
+        # SQL on a path takes its columns from a file, which an empty table would lack.
+        local_rows(self.spark, [], self.schema).write.parquet(self._folder.path_of(name), "ignore")
+
     @contextmanager
     def _drafted(self, rows: DataFrame) -> Iterator[str]:
         rows = self._conform(rows)
@@ -141,86 +200,184 @@ class _ParquetTable:
 class Table(_ParquetTable):
     """A table that grows by named batches, kept as ``day=<date>/batch=<name>``.
 
-    Any Parquet reader can read its folder. A read of some days lists only their folders, however
-    long the history is.
+    A batch counts once it has a receipt, so readers see all of it or nothing. A read of some days
+    lists only their folders, however long the history is.
     """
 
     _WRITE = StructField("batch", StringType())
+    _NO_ROWS = f"{DAY}={_NULL}/batch=_schema"
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def append(
+        self, rows: DataFrame, batch: str, wait: Callable[[], object] = lambda: None
+    ) -> None:
         """Store the rows, unless a batch of this name is already stored.
 
-        The attempt notes its days, each of which then appears whole. Last, the note becomes the
-        receipt that marks the batch as stored. After a failure, another attempt with the same
-        rows adds just the days that are missing.
+        ``wait`` is called when the rows are written, before they count. If it raises, they do not.
         """
-        if not re.fullmatch(r"\w[\w.-]*", batch, re.ASCII):
+        if not re.fullmatch(r"\w[\w.-]*", batch, re.ASCII) or batch.startswith(_COMPACTED):
             raise ValueError(f"not a plain batch name: {batch!r}")
-        if self._has_receipt(batch):
+        self._store(rows, batch, [], lambda _: wait())
+
+    def rewrite(
+        self, folders: Sequence[str], rows: DataFrame, check: Callable[[list[str]], object]
+    ) -> None:
+        """Let rows take the place of some folders, if ``check`` accepts the new ones.
+
+        Batches keep their receipts, so they are neither stored nor streamed again.
+        """
+        number = sum(name.startswith(_COMPACTED) for name in self._receipts()) + 1
+        # What these folders replaced stays retired even after they have expired themselves.
+        partitions = set(map(dirname, folders))
+        earlier = [name for name in self._retired_by(folders) if dirname(name) in partitions]
+        self._store(rows, f"{_COMPACTED}{number:09d}", [*folders, *earlier], check)
+
+    def _store(
+        self, rows: DataFrame, batch: str, retires: list[str], check: Callable[[list[str]], object]
+    ) -> None:
+        # Each attempt has folders of its own, which it notes first. The note becomes the receipt.
+        earlier, is_stored = self._progress(batch)
+        if is_stored:
             _log.info("%s already holds batch %s", self.path, batch)
             return
-        attempt = join(_ATTEMPTS, f"{batch}.{uuid.uuid4().hex}")
+        attempt = _attempt_name(batch, earlier)
         with self._drafted(rows) as draft:
-            partitions = self._partitions(draft)
-            self._folder.write_text(attempt, json.dumps(partitions))
-            self._folder.rename_unless_taken(
-                {join(draft, name): join(name, f"batch={batch}") for name in partitions}
-            )
-        self._folder.rename(attempt, join(_RECEIPTS, batch))
+            adds = [join(name, f"batch={attempt}") for name in self._partitions(draft)]
+            note = json.dumps({"adds": adds, "retires": retires})
+            self._folder.write_text(join(_ATTEMPTS, attempt), note)
+            self._folder.rename_all({join(draft, dirname(name)): name for name in adds})
+        check(adds)
+        if self._progress(batch) != (earlier + 1, False):
+            raise FileExistsError(f"another job is writing batch {batch} to {self.path}")
+        self._folder.rename(join(_ATTEMPTS, attempt), join(_RECEIPTS, attempt))
         _log.info("%s stored batch %s", self.path, batch)
 
-    def _has_receipt(self, batch: str) -> bool:
-        return self._folder.holds(join(_RECEIPTS, batch))
+    def _progress(self, batch: str) -> tuple[int, bool]:
+        """How many attempts at a batch are unfinished, and whether the next one succeeded."""
+        holds = self._folder.holds
+        noted = next(n for n in count() if not holds(join(_ATTEMPTS, _attempt_name(batch, n))))
+        return noted, holds(join(_RECEIPTS, _attempt_name(batch, noted)))
+
+    def _note(self, name: str) -> dict[str, list[str]]:
+        return json.loads(self._folder.read_text(name))
 
-    def _written_by(self, batch: str) -> list[str]:
-        return json.loads(self._folder.read_text(join(_RECEIPTS, batch)))
+    def _receipts(self) -> set[str]:
+        return set(map(basename, self._folder.names(f"{_RECEIPTS}/*")))
+
+    def _written_by(self, batches: Iterable[str]) -> list[str]:
+        attempts = (_attempt_name(batch, self._progress(batch)[0]) for batch in batches)
+        return [name for each in attempts for name in self._note(join(_RECEIPTS, each))["adds"]]
+
+    def _retired_by(self, folders: Iterable[str]) -> set[str]:
+        attempts = {_attempt_of(name) for name in folders if is_compacted(name)}
+        return {name for each in attempts for name in self._note(join(_RECEIPTS, each))["retires"]}
+
+    def _all_folders(self, days: Container[date] | None = None) -> list[str]:
+        if days is None:
+            return self._folder.names(f"{DAY}=*/batch=*" if self.day_of else "batch=*")
+        partitions = ",".join(_on_days(self._partitions(), days))
+        return self._folder.names(f"{{{partitions}}}/batch=*") if partitions else []
+
+    def holds(self, batch: str) -> bool:
+        """Whether a batch of this name is stored."""
+        return self._progress(batch)[1]
 
     def batches(self) -> set[str]:
         """The names of the stored batches, empty ones included."""
-        return {basename(name) for name in self._folder.names(f"{_RECEIPTS}/*")}
+        return {_batch_of(name) for name in self._receipts() if not name.startswith(_COMPACTED)}
 
-    def days(self) -> set[date]:
+    def folders(self, days: Container[date] | None = None) -> list[str]:
+        """The folders that hold the current rows of some days or of all."""
+        # Receipts first: a batch that has one by now is complete in any later listing.
+        receipts = self._receipts()
+        stored = [name for name in self._all_folders(days) if _attempt_of(name) in receipts]
+        return sorted(set(stored) - self._retired_by(stored))
+
+    def days(self, among: Container[date] | None = None) -> set[date]:
         """The days that have rows. This reads no data."""
-        return {_day(name) for name in self._partitions()}
+        return _days(self.folders(among))
 
     def days_of_batches(self, batches: Iterable[str]) -> set[date]:
         """The days on which some stored batches have rows. This reads no data."""
-        return {_day(name) for batch in batches for name in self._written_by(batch)}
+        return _days(self._written_by(batches))
 
     def unfinished_days(self) -> set[date]:
-        """The days on which a batch without a receipt may already have rows."""
-        return {
-            _day(name)
-            for attempt in self._folder.names(f"{_ATTEMPTS}/*")
-            if not self._has_receipt(basename(attempt).rpartition(".")[0])
-            for name in json.loads(self._folder.read_text(attempt))
-        }
+        """The days to which a batch that was begun, and will be tried again, is going to add."""
+        notes = {note: _batch_of(basename(note)) for note in self._folder.names(f"{_ATTEMPTS}/*")}
+        return _days(
+            name
+            for note, batch in notes.items()
+            if not batch.startswith((_ONE_OFF, _COMPACTED)) and not self.holds(batch)
+            for name in self._note(note)["adds"]
+        )
+
+    def superseded(self) -> list[str]:
+        """The folders of compacted batches and of failed attempts, for a retention policy.
+
+        A stream that has not reached a compacted batch yet still needs its folders.
+        """
+        stored = set(map(_batch_of, self._receipts()))
+        settled = {name for name in self._all_folders() if _batch_of(_attempt_of(name)) in stored}
+        return [self._folder.path_of(name) for name in sorted(settled.difference(self.folders()))]
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders, with their ``day`` and ``batch``."""
+        return self._read(folders).withColumn("batch", F.substring_index("batch", "~", 1))
 
     def read(self, days: Container[date] | None = None) -> DataFrame:
         """The rows of some days or of all, with their ``day`` and ``batch``."""
-        if not self.day_of:
-            return self._read([f"batch={batch}" for batch in sorted(self.batches())])
-        return self._read(_on_days(self._partitions(), days))
+        return self.read_folders(self.folders(days))
 
     def read_batches(self, batches: Iterable[str]) -> DataFrame:
         """The rows of some stored batches."""
-        return self._read(
-            [join(name, f"batch={batch}") for batch in batches for name in self._written_by(batch)]
-        )
+        return self.read_folders(self._written_by(batches))
 
     def read_without(self, batch: str, days: Container[date]) -> DataFrame:
-        """The rows of some days, without any that a failed attempt at a batch has stored.
+        """The rows of some days, without those of one batch.
 
-        A batch that depends on what is stored reads this, so that every attempt has the same rows.
+        A batch that depends on what is stored reads this, so that a replay finds the same rows.
         """
         return self.read(days).where(F.col("batch") != batch)
 
-    def stream(self) -> DataFrame:
-        """The stored rows and all later ones as a stream."""
+    def files(self, folders: Sequence[str]) -> DataFrame:
+        """The ``day`` and the ``length`` in bytes of each file in some folders."""
+        if not folders:
+            return local_rows(self.spark, [], f"{DAY} date, length long")
+        reader = self.spark.read.format("binaryFile").option("basePath", self._folder.path)
+        files = reader.load([literal_path(self._folder.path_of(name)) for name in folders])
+        return files.select(F.col(DAY).cast("date"), "length")
+
+    def stream(self) -> BatchStream:
+        """The stored batches and all later ones, each once and whole."""
+
+        def rows_of(receipts: DataFrame) -> DataFrame:
+            loads = [receipt for receipt in receipts.collect() if not receipt.retires]
+            return self.read_folders([name for receipt in loads for name in receipt.adds])
+
+        self._folder.make(_RECEIPTS)
+        reader = self.spark.readStream.schema(_RECEIPT).options(**WATCH_EVERY_FILE)
+        return BatchStream(reader.json(literal_path(self._folder.path_of(_RECEIPTS))), rows_of)
+
+    def watch(self) -> DataFrame:
+        """Every row at least once, as a plain stream for aggregates that repeats cannot change."""
         self.create()
         reader = self.spark.readStream.schema(self.schema).options(**WATCH_EVERY_FILE)
         return reader.parquet(literal_path(self._folder.path))
 
+    def live_query(self) -> str:
+        """Spark SQL that gives the rows and their ``day`` as they are whenever it runs."""
+        self._folder.make(_RECEIPTS)
+        self._write_no_rows(self._NO_ROWS)
+        notes = self._in_sql("text", _RECEIPTS)
+        receipts = f"(SELECT from_json(value, '{_RECEIPT}') AS r FROM {notes})"
+        return f"""
+            SELECT {", ".join(self.schema.names)}, CAST({DAY} AS DATE) AS {DAY}
+            FROM {self._in_sql("parquet")}
+            WHERE '{DAY}=' || coalesce(CAST({DAY} AS STRING), '{_NULL}') || '/batch=' || batch IN (
+                SELECT explode(r.adds) FROM {receipts}
+                EXCEPT SELECT explode(r.retires) FROM {receipts}
+            )
+        """
+
 
 class VersionedTable(_ParquetTable):
     """A table in which a write replaces days, or everything if it is not partitioned.
@@ -248,7 +405,7 @@ class VersionedTable(_ParquetTable):
     def days(self) -> set[date]:
         """The days that have rows. This reads no data."""
         _, contents = self._latest()
-        return {_day(name) for name in contents}
+        return _days(contents)
 
     def read(self, days: Container[date] | None = None) -> DataFrame:
         """The current rows of some days or of all, with their ``day`` and ``version``."""
@@ -259,7 +416,7 @@ class VersionedTable(_ParquetTable):
         """Replace the days that occur in the rows, and empty any others among ``days``."""
         number, before = self._latest()
         version = f"version={number + 1:09d}"
-        kept = {name: before[name] for name in before if name and _day(name) not in days}
+        kept = {name: before[name] for name in before if name and day_of_folder(name) not in days}
         with self._drafted(rows) as draft:
             after = kept | dict.fromkeys(self._partitions(draft), version)
             if after != before:
@@ -267,24 +424,28 @@ class VersionedTable(_ParquetTable):
                 self._folder.rename(draft, version)
                 _log.info("%s stored version %d", self.path, number + 1)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
-        """Replace or insert one row per key, rewriting only the days that gain or lose a row.
-
-        A change for which ``keep`` does not hold removes its key instead.
-        """
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Replace or insert one row per key, which includes the time. Other days stay untouched."""
         with cached(changes, eager=False):
-            kept = changes if keep is None else changes.where(keep)
-            changed_keys = changes.select(*keys)
-            if self.day_of in keys:
-                days = days_in(changed_keys, self.day_of)
-            else:
-                days = days_in(kept, self.day_of) | self.days_holding(changed_keys)
-            untouched = join_null_safe(self.read(days), changed_keys, keys, "left_anti")
-            self.replace(untouched.unionByName(kept, allowMissingColumns=True), days)
-
-    def days_holding(self, keys: DataFrame) -> set[date]:
-        """The days that have a row with one of the given keys. Only key columns are read."""
-        return days_in(among(self.read(), keys), self.day_of) if self.version() else set()
+            stored = self.read(days_in(changes, self.day_of))
+            untouched = join_null_safe(stored, changes.select(*keys), keys, "left_anti")
+            self.replace(untouched.unionByName(changes, allowMissingColumns=True))
+
+    def live_query(self) -> str:
+        """Spark SQL that gives each day's newest rows, for a table whose days are never emptied."""
+        if not self._versions():
+            with self._folder.draft() as draft:
+                self._write_no_rows(f"{draft}/{DAY}={_NULL}")
+                self._folder.write_text(join(draft, _CONTENTS), "{}")
+                self._folder.rename(draft, f"version={0:09d}")
+        return f"""
+            SELECT {", ".join(self.schema.names)}
+            FROM (
+                SELECT *, max(version) OVER (PARTITION BY {DAY}) AS newest
+                FROM {self._in_sql("parquet")}
+            )
+            WHERE version = newest
+        """
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""

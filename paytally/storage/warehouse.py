@@ -1,6 +1,9 @@
 """The tables under a warehouse folder: staging, the mart, quarantine and load records."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from paytally.schemas import (
@@ -20,9 +23,10 @@ from paytally.schemas import (
     stored,
 )
 from paytally.storage.folders import Folder
-from paytally.storage.journal import Checklist, Journal
+from paytally.storage.journal import Checklist, Journal, OpenLoads
+from paytally.storage.parallel import Action, meanwhile
 from paytally.storage.shared import new_folder
-from paytally.storage.tables import Table, VersionedTable
+from paytally.storage.tables import Table, VersionedTable, is_one_off
 
 FILE_REPORT = (
     StructType()
@@ -100,8 +104,15 @@ class Warehouse:
             defaults=dict.fromkeys(FILE_REPORT.names[1:], "NULL") | {LOADED_AT.name: _UTC_NOW},
             small=True,
         )
+        self.failed_files = self.table(
+            "loads/failed_files",
+            stored(*fields(FILE_REPORT, "file_name", "route"), REASON, LOADED_AT),
+            defaults={LOADED_AT.name: _UTC_NOW},
+            small=True,
+        )
         self.topic_offsets = self.table("loads/topic", PARTITION_REPORT, small=True)
         self.repaired_messages = self.table("loads/repaired", MESSAGE)
+        self._loads = OpenLoads(spark, f"{self.path}/journal/loads")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -124,6 +135,24 @@ class Warehouse:
         """The record of the stored batches that a job has dealt with."""
         return Checklist(self.spark, f"{self.path}/journal/{job}")
 
+    def store_load(
+        self, batch: str, days: Iterable[date], transactions: DataFrame | None, *others: Action
+    ) -> None:
+        """Stage a load's transactions, if it has any, beside its other writes.
+
+        The transactions count last, so whoever sees them also sees the load's rates. Until then its
+        ``days`` are unsettled.
+        """
+        with self._loads.during(batch, () if is_one_off(batch) else days):
+            with meanwhile(self.spark, *others) as wait:
+                if transactions is not None:
+                    self.transactions.append(transactions, batch, wait)
+
+    def unsettled_days(self) -> set[date]:
+        """The days to which an unfinished load is going to add transactions or rates."""
+        unfinished = self.transactions.unfinished_days() | self.currencies.unfinished_days()
+        return self._loads.days() | unfinished
+
     def exists(self) -> bool:
         """Whether a staging table has been created or written."""
         return Folder(self.spark, self.path).holds("staging")

@@ -1,6 +1,7 @@
 """Payments from the topic converted to dollars as they arrive."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from paytally.storage.tables import Table
 from paytally.storage.warehouse import Warehouse
 from paytally.streaming.runner import StreamRunner
 
-# Gives the current rate table. It is called for every batch, so that new rates are picked up.
-RateReader = Callable[[], DataFrame]
+# Gives the current rates of some days. It is called for every batch, so new rates are picked up.
+RateReader = Callable[[set[date]], DataFrame]
 
 _PAYMENT = stored(*fields(MESSAGE, *MESSAGE_KEY), *TRANSACTION)
 CONVERTED_PAYMENT = stored(
@@ -39,6 +40,11 @@ CONVERTED_PAYMENT = stored(
 _RATE_BATCH = StructField("rate_batch", StringType())
 
 
+def at_stored_rates(transactions: DataFrame, read_rates: RateReader) -> DataFrame:
+    """The dollar rows of a batch, for which only the rates of its own days are read."""
+    return dollar_rows(transactions, read_rates(days_in(transactions, "transaction_dt")))
+
+
 def converted_payments(warehouse: Warehouse) -> Table:
     """The table that ``convert_with_stored_rates`` fills."""
     return warehouse.table("streams/dollars", CONVERTED_PAYMENT, day_of="transaction_dt")
@@ -49,8 +55,10 @@ def convert_with_stored_rates(
 ) -> None:
     """Append the dollar rows of each completed payment, at the rates stored when it arrives."""
     table = converted_payments(warehouse)
-    payments = completed(valid_transactions(check_messages(messages)))
-    runner.run(payments, lambda rows, batch: table.append(dollar_rows(rows, read_rates()), batch))
+    runner.run(
+        completed(valid_transactions(check_messages(messages))),
+        lambda payments, batch: table.append(at_stored_rates(payments, read_rates), batch),
+    )
 
 
 class TopicRateJoin:

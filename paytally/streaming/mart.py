@@ -1,25 +1,34 @@
 """The daily mart fed from a stream of staged transactions.
 
-Spark cannot count distinct values exactly on a stream. Both jobs therefore store each batch as
-totals per day and receiver, and compute a day's mart row from that day's totals alone.
+Spark cannot count distinct values exactly on a stream, so both jobs keep each day's receivers in a
+table of their own.
 """
 
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructType
 
 from paytally.functions.times import interval, midnight
-from paytally.operators.days import DAY
-from paytally.operators.dollars import completed, dollar_rows
-from paytally.operators.mart import account_totals, daily_mart_of_totals
-from paytally.schemas import CONVERTED, DELIVERED, stored
+from paytally.operators.days import DAY, days_in, is_among
+from paytally.operators.joins import not_among
+from paytally.operators.mart import (
+    account_totals,
+    add_to_sums,
+    daily_mart_of_sums,
+    daily_mart_of_totals,
+)
+from paytally.schemas import CONVERTED, DELIVERED, fields, stored
 from paytally.storage.parallel import in_parallel
+from paytally.storage.shared import cached
 from paytally.storage.tables import Table
 from paytally.storage.warehouse import Warehouse
-from paytally.streaming.dollars import RateReader
-from paytally.streaming.runner import StreamRunner
+from paytally.streaming.dollars import RateReader, at_stored_rates
+from paytally.streaming.runner import Stream, StreamRunner
+
+# So many of a batch's receivers, those of its emptiest days, are looked up one by one.
+_POINT_LOOKUPS = 1_000
 
 _TOTALS = (
     StructType()
@@ -28,37 +37,69 @@ _TOTALS = (
     .add("dollars", DecimalType(36, 8))
     .add("row_count", LongType())
 )
+_RECEIVERS = StructType(fields(_TOTALS, "tx_date", "account"))
+_SUMS = (
+    StructType(fields(_TOTALS, "dollars", "row_count"))
+    .add("account_rows", LongType())
+    .add("accounts", LongType())
+    .add(DAY, DateType())
+    .add("last_batch", StringType())
+)
 
 
 def _daily_totals(dollars: DataFrame) -> DataFrame:
-    return account_totals(dollars, [F.col(DAY).alias("tx_date")])
+    return account_totals(dollars, [DAY]).withColumn("tx_date", F.col(DAY))
+
+
+def _new_receivers(totals: DataFrame, receivers: Table, batch: str) -> DataFrame:
+    """The pairs of day and account that no earlier batch had.
+
+    Late rows bring a few receivers to each of many old days. Those days are not scanned: their
+    files are sorted by account, so a list of accounts skips all but a few pages.
+    """
+    pairs = totals.select(*_RECEIVERS.names).dropna()
+    sparse, dense, sought = set(), set(), 0
+    for day, count in sorted(pairs.groupBy("tx_date").count().collect(), key=lambda row: row[1]):
+        sought += count
+        (sparse if sought <= _POINT_LOOKUPS else dense).add(day)
+    accounts = {row.account for row in pairs.where(is_among("tx_date", sparse)).collect()}
+    looked_up = receivers.read_without(batch, sparse).where(F.col("account").isin(accounts))
+    return not_among(pairs, receivers.read_without(batch, dense).union(looked_up), _RECEIVERS.names)
 
 
 def keep_mart_current(
-    transactions: DataFrame, read_rates: RateReader, warehouse: Warehouse, runner: StreamRunner
+    transactions: Stream, read_rates: RateReader, warehouse: Warehouse, runner: StreamRunner
 ) -> None:
     """After each batch, replace the mart's rows for the days that the batch touched.
 
+    A batch adds to running sums per day, and stores only the receivers that are new to their day.
     A payment meets the rates stored when it arrives. Where rates come late, use ``refresh_mart``.
     """
-    totals = warehouse.table("streams/mart_totals", _TOTALS, day_of="tx_date")
+    receivers = warehouse.table(
+        "streams/mart_receivers", _RECEIVERS, day_of="tx_date", sort_by=["account"]
+    )
+    sums = warehouse.versioned_table("streams/mart_sums", _SUMS, small=True)
 
     def store(rows: DataFrame, batch: str) -> None:
-        totals.append(_daily_totals(dollar_rows(rows, read_rates())), batch)
-        touched = totals.days_of_batches([batch])
-        warehouse.mart.replace(daily_mart_of_totals(totals.read(touched)))
+        with cached(_daily_totals(at_stored_rates(rows, read_rates)), eager=False) as totals:
+            receivers.append(_new_receivers(totals, receivers, batch), batch)
+            if sums.read().where(F.col("last_batch") == batch).isEmpty():
+                added = add_to_sums(sums.read(), totals, receivers.read_batches([batch]))
+                sums.replace(added.withColumn("last_batch", F.lit(batch)))
+            touched = is_among(DAY, days_in(totals, "tx_date"))
+        warehouse.mart.replace(daily_mart_of_sums(sums.read().where(touched)))
 
-    runner.run(completed(transactions), store)
+    runner.run(transactions, store)
 
 
 def late_rows(warehouse: Warehouse) -> Table:
     """The dollar rows that came too late for ``close_days``."""
-    schema = stored(*DELIVERED, StructField("amount_dollars", CONVERTED))
+    schema = stored(*DELIVERED).add("amount_dollars", CONVERTED)
     return warehouse.table("quarantine/late", schema)
 
 
 def close_days(
-    transactions: DataFrame,
+    transactions: Stream,
     read_rates: RateReader,
     warehouse: Warehouse,
     runner: StreamRunner,
@@ -68,23 +109,29 @@ def close_days(
 
     A day's deadline is ``grace`` after the midnight that ends it, and it closes when any row is
     loaded after that. Rows that miss the deadline, or find their day stored, go to ``late_rows``.
-    A watermark would drop them unseen, and judge them by the batch they happen to be in.
+    A watermark would drop them unseen, and judge them by the batch they happen to be in. A day
+    that an unfinished load touches waits for it.
     """
     totals = warehouse.table("streams/on_time_totals", _TOTALS, day_of="tx_date")
-    open_for = timedelta(days=1) + grace
+    open_for, past_deadline = timedelta(days=1) + grace, warehouse.checklist("deadlines")
 
     def store(rows: DataFrame, batch: str) -> None:
-        closed, dollars = warehouse.mart.days(), dollar_rows(rows, read_rates())
+        closed, dollars = warehouse.mart.days(), at_stored_rates(rows, read_rates)
         deadline = midnight(F.col(DAY)) + interval(open_for)
-        is_late = (F.col("loaded_at") > deadline) | F.col(DAY).isin(sorted(closed))
+        is_late = (F.col("loaded_at") > deadline) | is_among(DAY, closed)
         in_parallel(
             rows.sparkSession,
             lambda: totals.append(_daily_totals(dollars.where(~is_late)), batch),
             lambda: late_rows(warehouse).append(dollars.where(is_late), batch),
         )
         (now,) = rows.select(F.max("loaded_at")).first()
-        waiting = totals.days() - closed
-        if due := {day for day in waiting if now - datetime.combine(day, time.min) > open_for}:
+        unsettled = warehouse.unsettled_days()
+        waiting = (totals.days() | unsettled) - closed
+        past_deadline.tick(
+            str(day) for day in waiting if now - datetime.combine(day, time.min) > open_for
+        )
+        early = set(map(date.fromisoformat, past_deadline.open_among(map(str, waiting))))
+        if due := waiting - early - unsettled:
             warehouse.mart.replace(daily_mart_of_totals(totals.read(due)))
 
     runner.run(transactions, store)

@@ -2,19 +2,27 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from paytally.functions.money import control_total
 from paytally.functions.times import hour_start
 from paytally.operators.dollars import from_real_sender
 from paytally.operators.messages import check_messages, rate_deliveries, valid_transactions
-from paytally.operators.payments import operation_progress
+from paytally.operators.payments import operation_progress, still_open
 from paytally.operators.rates import latest_rates
 from paytally.plans.statuses import upsert_statuses
 from paytally.schemas import DELIVERY_ORDER, MESSAGE, RATE, TOTAL, fields, stored
+from paytally.storage.changes import ChangeTable
 from paytally.storage.tables import VersionedTable
 from paytally.storage.warehouse import Warehouse
-from paytally.streaming.runner import StreamRunner
+from paytally.streaming.runner import Stream, StreamRunner
 
 HOURLY_VOLUME = (
     StructType()
@@ -73,16 +81,15 @@ def track_current_rates(messages: DataFrame, warehouse: Warehouse, runner: Strea
     runner.run(rate_deliveries(messages), store)
 
 
-def track_statuses(transactions: DataFrame, warehouse: Warehouse, runner: StreamRunner) -> None:
+def track_statuses(transactions: Stream, warehouse: Warehouse, runner: StreamRunner) -> None:
     """Upsert every batch into the table with the current status of each payment."""
     runner.run(transactions, lambda rows, _: upsert_statuses(rows, warehouse))
 
 
-def open_payments(warehouse: Warehouse) -> VersionedTable:
-    """The table that ``track_open_payments`` keeps."""
-    return warehouse.versioned_table(
-        "streams/open_payments", OPEN_PAYMENT, day_of="first_dt", sort_by=["operation_id"]
-    )
+def open_payments(warehouse: Warehouse) -> ChangeTable:
+    """The table that ``track_open_payments`` keeps. Closed payments drop out as it is compacted."""
+    progress = stored(*OPEN_PAYMENT, StructField("is_open", BooleanType()))
+    return ChangeTable(warehouse.table("streams/open_payments", progress), still_open)
 
 
 def track_open_payments(
@@ -93,8 +100,4 @@ def track_open_payments(
     State keeps two times and two flags for every payment, closed ones too: that is what stops a
     very late 'queued' row from opening one again.
     """
-    table = open_payments(warehouse)
-    runner.run_updates(
-        operation_progress(transactions),
-        lambda changed, _: table.upsert(changed, ["operation_id"], keep=F.col("is_open")),
-    )
+    runner.run_updates(operation_progress(transactions), open_payments(warehouse).append)

@@ -1,12 +1,15 @@
 """Runs a stream through a batch handler, with stored progress."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from paytally.storage.shared import cached
+from paytally.storage.tables import BatchStream
+
+Stream = DataFrame | BatchStream
 
 # Takes the rows of a micro-batch and a name that stays the same when the batch is replayed.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -20,6 +23,19 @@ _STATE_SETTINGS = {
 }
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    # They apply to a query that starts in this block, and only where the session has none.
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 @dataclass(frozen=True)
 class StreamRunner:
     """How a streaming job runs.
@@ -36,42 +52,36 @@ class StreamRunner:
     checkpoint: str
     interval: str | None = None
 
-    def run(self, stream: DataFrame, handle: BatchHandler) -> None:
+    def run(self, stream: Stream, handle: BatchHandler) -> None:
         """Start a stream of new rows and wait for it."""
-        self._start(stream, handle, "append").awaitTermination()
+        if isinstance(stream, BatchStream):
+            self._run(stream.receipts, handle, "append", stream.rows_of)
+        else:
+            self._run(stream, handle, "append")
 
     def run_updates(self, aggregate: DataFrame, handle: BatchHandler) -> None:
-        """Start a streaming aggregate and wait for it. A batch holds the groups that changed.
-
-        The state settings apply to this query alone, and only where the session has none.
-        """
-        settings = aggregate.sparkSession.conf
-        unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
-        try:
-            for key in unset:
-                settings.set(key, _STATE_SETTINGS[key])
-            query = self._start(aggregate, handle, "update")
-        finally:
-            for key in unset:
-                settings.unset(key)
-        query.awaitTermination()
-
-    def _start(self, stream: DataFrame, handle: BatchHandler, mode: str) -> StreamingQuery:
+        """Start a streaming aggregate and wait for it. A batch holds the groups that changed."""
+        self._run(aggregate, handle, "update")
+
+    def _run(
+        self,
+        stream: DataFrame,
+        handle: BatchHandler,
+        mode: str,
+        rows_of: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         context = stream.sparkSession.sparkContext
 
-        def each_batch(rows: DataFrame, number: int) -> None:
+        def each_batch(arrived: DataFrame, number: int) -> None:
             # The query's id lasts as long as its checkpoint, and so do the batch numbers.
             query_id = context.getLocalProperty("sql.streaming.queryId")
-            with cached(rows, eager=False):
+            with cached(rows_of(arrived), eager=False) as rows:
                 # Counting commits the state of every partition, even if the handler skips a write.
                 if rows.count():
                     handle(rows, f"stream-{query_id}-{number:09d}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(each_batch)
-            .start()
-        )
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
+        with _state_settings(stream.sparkSession):
+            query = writer.trigger(**trigger).foreachBatch(each_batch).start()
+        query.awaitTermination()

@@ -1,12 +1,18 @@
 """The file feed. The damaged lines are made up for the tests."""
 
+import gzip
+from contextlib import suppress
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 
 from paytally.operators.days import DayRange
-from paytally.plans.files import load_new_files, mark_as_loaded, run_hourly
+from paytally.plans.files import FailedFilesError, load_new_files, mark_as_loaded, run_hourly
+from paytally.plans.mart import update_mart
 from tests.support.failures import failing_write
 from tests.support.feeds import upload
-from tests.support.records import payment_line, rate_line
+from tests.support.records import payment_line, rate_line, uuid
 from tests.support.results import values
 
 OCTOBER = DayRange.of("2022-10-01", "2022-10-31")
@@ -66,8 +72,67 @@ def test_a_failed_load_is_finished_without_doubling_anything(bucket, warehouse,
 
     upload(bucket, "batch_1.csv", payment_line(amount="1"))
     load_new_files(bucket, warehouse)
-    assert values(warehouse.loaded_files.read(), "file_name") == bucket.file_names()
+    assert values(warehouse.loaded_files.read(), "file_name") == list(bucket.contents())
     assert values(warehouse.transactions.read(), "amount") == ["1.00", "2.00"]
     assert values(warehouse.currencies.read(), "currency_code_div") == ["1.00"]
     assert values(warehouse.refused_rates.read(), "currency_code_div") == ["9.00"]
     assert values(warehouse.rejected_lines.read(), "line_text") == [""]
+
+
+def test_files_load_whatever_their_name_and_a_marked_line_counts_once(bucket, warehouse):
+    names = ["batch_1.csv", "_batch_2.csv", ".batch_3.csv", "_late/batch_4.csv", "batch_12:00.csv"]
+    for name in names:
+        upload(bucket, name, f"\N{BOM}{payment_line()}", payment_line())
+    load_new_files(bucket, warehouse)
+    assert values(warehouse.transactions.read(), "file_name") == sorted(names)
+    assert values(warehouse.rejected_lines.read(), "reason") == ["bad_value"] * len(names)
+
+
+def test_bad_files_are_reported_after_the_others_have_loaded(bucket, warehouse):
+    lines = (payment_line(operation_id=uuid(number)) for number in range(9_000))
+    packed = gzip.compress("\n".join(lines).encode())
+    Path(bucket.folder, "batch_1.csv.gz").write_bytes(b"not compressed")
+    Path(bucket.folder, "_batch_2.csv.gz").write_bytes(packed[:-2_000])
+    upload(bucket, "batch_3.csv", payment_line())
+    with pytest.raises(FailedFilesError) as failure:
+        load_new_files(bucket, warehouse)
+    failed = values(warehouse.failed_files.read(), "file_name", "reason")
+    assert failed == sorted(failure.value.reasons.items())
+    assert failed == [("_batch_2.csv.gz", "unreadable"), ("batch_1.csv.gz", "unreadable")]
+    assert values(warehouse.transactions.read(), "file_name") == ["batch_3.csv"]
+
+    Path(bucket.folder, "batch_1.csv.gz").unlink()
+    Path(bucket.folder, "_batch_2.csv.gz").write_bytes(packed)
+    report = load_new_files(bucket, warehouse)
+    assert values(report, "file_name", "lines_accepted") == [("_batch_2.csv.gz", 9_000)]
+
+
+@pytest.mark.parametrize(
+    "broken, stored", [("rejected_lines", ["1.00"]), ("loaded_files", ["1.00", "2.00"])]
+)
+def test_a_file_withdrawn_after_a_failed_load_is_stored_once(bucket, warehouse, broken, stored):
+    for number in "12":
+        upload(bucket, f"batch_{number}.csv", payment_line(amount=number))
+    with failing_write(getattr(warehouse, broken)):
+        load_new_files(bucket, warehouse)
+    Path(bucket.folder, "batch_2.csv").unlink()
+    with suppress(FailedFilesError):
+        load_new_files(bucket, warehouse)
+    assert values(warehouse.transactions.read(), "amount") == stored
+
+    upload(bucket, "batch_2.csv", payment_line(amount="2"))
+    load_new_files(bucket, warehouse)
+    assert values(warehouse.transactions.read(), "amount") == ["1.00", "2.00"]
+
+
+@pytest.mark.parametrize("broken", ["transactions", "currencies"])
+def test_the_mart_waits_for_a_load_that_stopped_between_two_tables(bucket, warehouse, broken):
+    for code in ("415", "430"):
+        upload(bucket, f"batch_{code}.csv", payment_line(currency_code=code))
+        upload(bucket, f"currencies_{code}.csv", rate_line(code))
+    load_new_files(replace(bucket, ignore="*430*"), warehouse)
+    with failing_write(getattr(warehouse, broken)):
+        load_new_files(bucket, warehouse)
+    update_mart(warehouse, OCTOBER)
+    run_hourly(bucket, warehouse, OCTOBER)
+    assert values(warehouse.mart.read(), "cnt_transactions") == [2]

@@ -1,11 +1,14 @@
 from datetime import date
+from functools import partial
 
 import pytest
 
 from paytally.operators.days import DayRange
 from paytally.plans import mart
-from paytally.plans.views import create_views
+from paytally.plans.compaction import compact
+from paytally.plans.views import create_views, publish_warehouse
 from paytally.schemas import MART
+from paytally.sources.inputs import Inputs
 from tests.support.failures import failing_between_days, failing_write
 from tests.support.records import payment, rate
 from tests.support.results import plan_of, values
@@ -50,16 +53,25 @@ def test_a_refresh_rewrites_just_the_days_of_late_rows_and_late_rates(make, stag
     assert stored_days(staged) == [("2022-10-01", 2, 2), ("2022-10-02", 1, 1), ("2022-10-03", 1, 2)]
 
 
-def test_a_refresh_sees_the_rows_of_a_batch_that_was_not_finished(make, staged):
-    mart.refresh_mart(staged)
+@pytest.mark.parametrize("job", [mart.refresh_mart, partial(mart.update_mart, days=OCTOBER)])
+def test_a_batch_that_stopped_between_two_days_ends_up_in_the_mart_whole(make, staged, job):
     late = make.transactions(payment(), payment(transaction_dt=str(SECOND)))
     with failing_between_days(SECOND):
         staged.transactions.append(late, "late")
-    mart.refresh_mart(staged)
-    assert stored_days(staged) == [("2022-10-01", 2, 2), ("2022-10-02", 1, 2)]
+    job(staged)
+    assert 2 not in values(staged.mart.read(), "cnt_transactions")
 
     staged.transactions.append(late, "late")
-    assert [mart.refresh_mart(staged) for _ in range(2)] == [[FIRST, SECOND], []]
+    job(staged)
+    assert values(staged.mart.read(), "cnt_transactions") == [2, 2]
+
+
+def test_a_month_puts_time_bounds_on_both_scans(spark, sample_tables):
+    inputs = Inputs(spark, sample_tables)
+    month = mart.mart_for_days(inputs.transactions(), inputs.rates(), OCTOBER)
+    scans = [line for line in plan_of(month).splitlines() if line.startswith("PushedFilters")]
+    assert len(scans) == 2
+    assert all("2022-10-01T00:00" in scan and "2022-11-01T00:00" in scan for scan in scans)
 
 
 def test_a_published_mart_equals_the_stored_one(staged, database):
@@ -75,3 +87,25 @@ def test_a_day_filter_on_the_view_prunes_both_staging_tables(spark, staged):
     scans = [line for line in plan_of(one_day).splitlines() if line.startswith("PartitionFilters")]
     assert len(scans) == 2 and all("2022-10-02" in scan for scan in scans)
     assert values(one_day) == ["5.00000000"]
+
+
+def test_published_views_follow_loads_failures_and_compactions(spark, make, warehouse):
+    def seen():
+        return [reader.table(view).count() for view in names.values()]
+
+    names, reader = publish_warehouse(warehouse, "test_staging", "test_marts"), spark.newSession()
+    assert seen() == [0, 0, 0, 0]
+
+    rows = make.transactions(payment(), payment(transaction_dt=None))
+    warehouse.currencies.append(make.rates(rate()), "one")
+    with failing_between_days(FIRST):
+        warehouse.transactions.append(rows, "one")
+    assert seen() == [0, 1, 0, 0]
+
+    for batch in ("one", "two"):
+        warehouse.transactions.append(rows, batch)
+        mart.refresh_mart(warehouse)
+    compact(warehouse.transactions)
+    assert publish_warehouse(warehouse, "test_staging", "test_marts") == names
+    assert seen() == [4, 1, 2, 1]
+    assert values(reader.table("test_marts.global_metrics"), "amount_total") == ["10.00"]

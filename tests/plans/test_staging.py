@@ -62,11 +62,10 @@ def test_merged_rates_never_replace_a_stored_one(make, warehouse):
         ]
 
 
-def test_a_late_first_status_moves_a_payment_to_its_day_and_a_repeat_changes_nothing(
-    make, warehouse
-):
+def test_a_late_first_status_sets_the_start_and_a_repeat_changes_nothing(make, warehouse):
     upsert_statuses(make.transactions(payment(transaction_dt="2022-10-02")), warehouse)
     queued = payment(status="queued", transaction_dt="2022-10-01", loaded_at="2022-10-09")
     for _ in range(2):
         upsert_statuses(make.transactions(queued), warehouse)
-        assert values(status_table(warehouse).read(), "status", "day") == [("done", "2022-10-01")]
+        current = values(status_table(warehouse).read(), "status", "first_dt")
+        assert current == [("done", "2022-10-01 00:00:00")]

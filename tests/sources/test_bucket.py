@@ -1,24 +1,42 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from paytally.sources.bucket import s3_options
 from tests.support.feeds import upload
 from tests.support.results import values
 
-NAMES = ["2022/10/batch 1.csv", "a+b", "a+b%20.csv", "a,b#.csv", "b[1]{2}*?.csv", "day=1/c.csv"]
+NAMES = [
+    *["2022/10/batch 1.csv", "a+b", "a+b%20.csv", "a,b#.csv", "b[1]{2}*?.csv", "day=1/c.csv"],
+    *["_batch 2%.csv", ".batch_3", "_late/batch_4.csv", "at 12:00 [é].csv", "b.csv._COPYING_"],
+]
 
 
 def test_files_keep_their_names_and_empty_ones_are_listed(bucket):
     for name in NAMES:
         upload(bucket, name, name)
     upload(bucket, "empty.csv")
-    upload(bucket, ".unfinished.csv", "text")
-    assert bucket.file_names() == [*NAMES, "empty.csv"]
-    for lines in (bucket.read_lines(), bucket.read_lines(NAMES)):
-        assert values(lines) == [(name, name) for name in NAMES]
-    assert values(bucket.read_lines(NAMES[:1]), "file_name") == NAMES[:1]
+    assert list(bucket.contents()) == sorted([*NAMES, "empty.csv"])
+    assert values(bucket.read_lines()) == sorted((name, name) for name in NAMES)
+    assert values(bucket.read_lines({"a+b": ["a+b"]}), "file_name") == ["a+b"]
+
+
+def test_only_a_given_pattern_hides_files(bucket):
+    for name in (".batch.csv", "batch.csv.tmp"):
+        upload(bucket, name)
+    assert list(replace(bucket, ignore="*.tmp").contents()) == [".batch.csv"]
+
+
+def test_a_marked_folder_of_parts_is_one_file(bucket):
+    for name in ("batch.csv", "_in/batch:2.csv"):
+        upload(bucket, f"{name}/_SUCCESS")
+        upload(bucket, f"{name}/part-0", "a")
+        upload(bucket, f"{name}/part-1", "b")
+    upload(bucket, "plain/part-0", "c")
+    assert values(bucket.read_lines()) == [
+        *[(name, line) for name in ("_in/batch:2.csv", "batch.csv") for line in "ab"],
+        ("plain/part-0", "c"),
+    ]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -29,18 +47,23 @@ def test_lines_are_read_as_written(bucket, line_end):
     assert values(bucket.read_lines(), "line_text") == lines
 
 
-def test_a_large_file_is_read_by_several_tasks(bucket, configure):
+@pytest.mark.parametrize("name", ["file", "_file"])
+def test_a_large_file_is_read_by_several_tasks(bucket, configure, name):
     configure("spark.sql.files.maxPartitionBytes", "4k")
     numbers = [f"{number:05}" for number in range(4_000)]
-    upload(bucket, "file", *numbers)
+    upload(bucket, name, *numbers)
     assert bucket.read_lines().rdd.getNumPartitions() > 4
     assert values(bucket.read_lines(), "line_text") == numbers
 
+    marked = ["\N{BOM}first", *numbers]
+    upload(bucket, name, *marked)
+    assert values(bucket.read_lines(), "line_text") == sorted(marked)
+
 
 def test_an_empty_bucket_has_no_files_but_a_missing_one_is_an_error(bucket):
-    assert values(bucket.listing()) == values(bucket.read_lines([])) == []
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        replace(bucket, folder=f"{bucket.folder}/mistyped").file_names()
+    assert values(bucket.listing()) == values(bucket.read_lines({})) == []
+    with pytest.raises(FileNotFoundError):
+        replace(bucket, folder=f"{bucket.folder}/mistyped").contents()
 
 
 def test_keys_reach_the_file_system_but_no_log(bucket):
@@ -49,7 +72,7 @@ def test_keys_reach_the_file_system_but_no_log(bucket):
     assert options["fs.s3a.endpoint"] == "https://store.example"
     assert options["fs.s3a.secret.key"] == "made-up-secret"
     with_keys = replace(bucket, options=options)
-    assert with_keys.file_names() == [] and "made-up" not in repr(with_keys)
+    assert with_keys.contents() == {} and "made-up" not in repr(with_keys)
     assert s3_options() == {}
     with pytest.raises(ValueError, match="both"):
         s3_options(access_key="made-up-id")

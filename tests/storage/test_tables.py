@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paytally.operators.days import DayRange
+from paytally.storage.changes import ChangeTable
 from paytally.storage.tables import Table, VersionedTable
 from tests.support.failures import failing_between_days, failing_once_per_task
 from tests.support.results import values
@@ -57,20 +59,28 @@ def test_a_batch_is_stored_once_even_if_it_is_empty(table, rows):
     assert values(table.read_batches(["full", "empty"]), "id") == [1, 1]
 
 
-def test_a_row_without_a_day_fails_the_whole_batch(table, folder, rows):
-    with pytest.raises(Exception, match="a row without time"):
-        table.append(rows((1, FIRST), (2, None)), "one")
-    assert not table.batches() and not list(folder.rglob("*.parquet"))
+def test_rows_without_a_time_form_a_partition_that_is_no_day(table, rows):
+    table.append(rows((1, FIRST), (2, None)), "one")
+    assert values(table.read(), "id", "day") == [(1, "2022-10-01"), (2, None)]
+    assert table.days() == {FIRST} and values(table.read(DayRange(FIRST, THIRD)), "id") == [1]
 
 
-def test_a_batch_that_failed_between_two_days_is_completed(table, rows):
-    both = rows((1, FIRST), (2, SECOND))
+def test_a_batch_that_failed_between_two_days_is_unseen_until_it_is_repeated(table, rows):
     with failing_between_days(SECOND):
-        table.append(both, "one")
-    assert not table.batches() and values(table.read(), "id") == [1]
-    assert values(table.read_without("one", {FIRST})) == []
-    table.append(both, "one")
+        table.append(rows((9, FIRST), (9, SECOND)), "one")
+    assert not table.batches() and not table.days() and values(table.read()) == []
+    assert table.unfinished_days() == {FIRST, SECOND} and not table.superseded()
+
+    table.append(rows((1, FIRST), (2, SECOND)), "one")
     assert values(table.read(), "id") == values(table.read_batches(["one"]), "id") == [1, 2]
+    assert values(table.read_without("one", {FIRST})) == [] and not table.unfinished_days()
+    assert [path.endswith("day=2022-10-01/batch=one") for path in table.superseded()] == [True]
+
+
+def test_of_two_jobs_that_write_one_batch_only_one_succeeds(table, rows):
+    with pytest.raises(FileExistsError, match="another job"):
+        table.append(rows((1, FIRST)), "one", lambda: table.append(rows((2, FIRST)), "one"))
+    assert values(table.read(), "id") == [2]
 
 
 def test_lost_tasks_neither_lose_nor_double_rows(table, rows):
@@ -114,12 +124,19 @@ def test_only_folders_without_current_rows_are_superseded(versioned, folder, row
     assert paths == [folder / "version=000000001/day=2022-10-02", folder / "version=000000002"]
 
 
-def test_an_upsert_moves_and_removes_keys_and_rewrites_no_other_day(versioned, rows):
-    versioned.upsert(rows((1, FIRST), (2, SECOND), (3, SECOND), (None, SECOND)), ["id"])
-    changes = rows((2, THIRD), (3, None), (None, THIRD))
-    versioned.upsert(changes, ["id"], keep=F.col("time").isNotNull())
-    assert values(versioned.read(), "id", "day", "version") == [
-        (None, "2022-10-03", 2),
-        (1, "2022-10-01", 1),
-        (2, "2022-10-03", 2),
-    ]
+def test_an_upsert_rewrites_no_other_day(versioned, rows):
+    versioned.upsert(rows((1, FIRST), (2, SECOND), (None, SECOND)), ["id", "time"])
+    versioned.upsert(rows((3, SECOND), (None, SECOND)), ["id", "time"])
+    assert values(versioned.read(), "id", "version") == [(None, 2), (1, 1), (2, 2), (3, 2)]
+
+
+def test_changes_are_appended_without_reading_and_compacted_now_and_then(spark, folder, rows):
+    def latest(changes):
+        folded.append(changes.count())
+        return changes.groupBy("id").agg(F.max("time").alias("time"))
+
+    folded, table = [], ChangeTable(Table(spark, str(folder), StructType.fromDDL(COLUMNS)), latest)
+    for day in range(1, 10):
+        table.append(rows((day % 2, date(2022, 10, day))), f"day{day}")
+    assert folded == [8] and len(table.changes.folders()) == 2
+    assert values(table.read()) == [(0, "2022-10-08 00:00:00"), (1, "2022-10-09 00:00:00")]

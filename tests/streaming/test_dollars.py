@@ -14,7 +14,8 @@ def test_payments_are_converted_at_the_rates_stored_when_they_arrive(
     for offset, rates in enumerate([[rate()], [rate(), rate(div="4.00", time="2022-10-01 18:00")]]):
         unrated = payment_message(currency_code="430")
         messages.add(record(offset, payment_message()), record(offset, unrated, partition=1))
-        convert_with_stored_rates(messages.stream(), make.rates(*rates).distinct, warehouse, runner)
+        stored = make.rates(*rates)
+        convert_with_stored_rates(messages.stream(), lambda _: stored, warehouse, runner)
     converted = values(converted_payments(warehouse).read(), "msg_offset", "amount_dollars")
     assert converted == [(0, "5.00000000"), (1, "2.50000000"), (1, "5.00000000")]
 

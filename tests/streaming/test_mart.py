@@ -1,8 +1,8 @@
-from functools import partial
-
+from paytally.plans.files import load_new_files
 from paytally.streaming.mart import close_days, keep_mart_current, late_rows
-from tests.support.failures import failing_write
-from tests.support.records import payment, rate
+from tests.support.failures import failing_between_days, failing_write
+from tests.support.feeds import upload
+from tests.support.records import payment, payment_line, rate, rate_line
 from tests.support.results import values
 
 FIGURES = ["date_update", "amount_total", "cnt_transactions", "cnt_accounts_make_transactions"]
@@ -13,7 +13,7 @@ def test_the_live_mart_takes_late_rows_and_counts_a_replayed_batch_once(
     make, loads, warehouse, runner
 ):
     def run():
-        keep_mart_current(loads.stream(), partial(make.rates, *RATES), warehouse, runner)
+        keep_mart_current(loads.stream(), lambda _: make.rates(*RATES), warehouse, runner)
 
     loads.add(payment(), payment(transaction_dt="2022-10-02"))
     with failing_write(warehouse.mart, "replace"):
@@ -28,7 +28,7 @@ def test_the_live_mart_takes_late_rows_and_counts_a_replayed_batch_once(
 
 def test_a_day_closes_after_its_deadline_and_later_rows_go_aside(make, loads, warehouse, runner):
     def run():
-        close_days(loads.stream(), partial(make.rates, *RATES), warehouse, runner)
+        close_days(loads.stream(), lambda _: make.rates(*RATES), warehouse, runner)
 
     deadline = "2022-10-03 00:00"
     loads.add(payment(), payment(loaded_at=deadline), payment(transaction_dt="2022-10-02"))
@@ -42,3 +42,37 @@ def test_a_day_closes_after_its_deadline_and_later_rows_go_aside(make, loads, wa
     run()
     assert values(warehouse.mart.read(), *FIGURES, "version") == [("2022-10-01", "10.00", 2, 1, 1)]
     assert values(late_rows(warehouse).read(), "amount_dollars") == ["3.50000000"]
+
+
+def test_no_day_closes_on_half_a_batch_of_staging(make, warehouse, runner):
+    def run_after(batch, rows):
+        warehouse.transactions.append(rows, batch)
+        close_days(warehouse.transactions.stream(), warehouse.currencies.read, warehouse, runner)
+
+    warehouse.currencies.append(make.rates(*RATES), "rates")
+    run_after("one", make.transactions(payment()))
+    past_deadline = payment(transaction_dt="2022-10-02", loaded_at="2022-10-03 01:00")
+    interrupted = make.transactions(payment(), payment(transaction_dt="2022-10-02"))
+    with failing_between_days("2022-10-01"):
+        warehouse.transactions.append(interrupted, "two")
+    run_after("three", make.transactions(past_deadline))
+    assert not warehouse.mart.days()
+
+    run_after("two", interrupted)
+    assert values(warehouse.mart.read(), *FIGURES) == [("2022-10-01", "10.00", 2, 1)]
+    assert values(late_rows(warehouse).read()) == []
+
+
+def test_payments_are_not_streamed_before_the_rates_of_their_load(bucket, warehouse, runner):
+    def run():
+        staged = warehouse.transactions.stream()
+        keep_mart_current(staged, warehouse.currencies.read, warehouse, runner)
+
+    upload(bucket, "batch.csv", payment_line())
+    upload(bucket, "currencies.csv", rate_line())
+    with failing_write(warehouse.currencies):
+        load_new_files(bucket, warehouse)
+    run()
+    load_new_files(bucket, warehouse)
+    run()
+    assert values(warehouse.mart.read(), *FIGURES) == [("2022-10-01", "5.00", 1, 1)]

@@ -38,6 +38,9 @@ def test_files_reach_the_mart_and_the_database(
     assert "batch_1.csv" in run("hourly", "--bucket", bucket.folder, "2022-10-01", "2022-10-31")
     assert run("update-mart", "2022-10-01", "") == "2022-10-01\n"
     assert "12.34" in run("sql", "SELECT amount_total FROM mart")
+    assert run("compact", "--days", "2022-10-01", "2022-10-31") == ""
+    assert "cli_marts.global_metrics" in run("publish-views", "--mart-schema", "cli_marts")
+    assert values(spark.table("cli_marts.global_metrics"), "amount_total") == ["12.34"]
     assert "|current|" in run("verify-mart", "2022-10-01")
 
     monkeypatch.setenv("PAYTALLY_JDBC_URL", database.url)
@@ -70,3 +73,5 @@ def test_mistakes_end_a_command_with_a_message(run, monkeypatch):
         run("update-mart", "2022-10-02", "2022-10-01")
     with pytest.raises(SystemExit, match="PAYTALLY_JDBC_URL"):
         run("extract-database")
+    with pytest.raises(SystemExit, match="needs --partitions"):
+        run("land-topic", "--servers", "broker.example:9092")
