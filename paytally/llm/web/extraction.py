@@ -5,6 +5,7 @@ from functools import partial
 from itertools import batched
 from random import Random
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from paytally.llm.web.layouts import composed_page
 from paytally.llm.web.tree_model import TreeModel, fit
 
 _PAGES_PER_STEP = 50
+_LEAST_MARGINAL = 0.1
 
 
 def train_extractor(
@@ -42,9 +44,15 @@ def train_extractor(
 
 
 def main_texts(model: TreeModel, htmls: Sequence[bytes]) -> Iterator[str]:
-    """For each page, the runs of text that are more likely main text than not."""
+    """For each page, the runs of text that are at least half as likely main text as its best.
+
+    Doubt about the outer containers lowers all of a page's marginals alike, so they are compared
+    with each other.
+    """
     forest = Forest([parse(html.decode(errors="replace")) for html in htmls])
-    is_main = (model.marginals(forest) > 0.5).tolist()
+    marginals = model.marginals(forest) * (forest.shares > 0)
+    best = np.repeat(np.maximum.reduceat(marginals, forest.bounds[:-1]), np.diff(forest.bounds))
+    is_main = (marginals >= np.maximum(best / 2, _LEAST_MARGINAL)).tolist()
     for tree, first in zip(forest.trees, forest.bounds.tolist()):
         yield " ".join(text for node, text in tree.texts.items() if is_main[first + node])
 

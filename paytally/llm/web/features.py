@@ -29,12 +29,17 @@ _TEMPLATES = [
     ("kind", "link_density", "links"),
     ("link_density", "length"),
     ("densest", "share"),
+    ("is_clutter", "outer_article", "outer_story"),
+    ("outer_story", "link_density", "links"),
+    ("outer_story", "story", "densest"),
+    ("outer_densest", "densest", "has_headline"),
 ]
 _FIRST_FEATURES = offsets_of([_VALUES ** len(template) for template in _TEMPLATES])
 FEATURE_COUNT = int(_FIRST_FEATURES[-1])
 
 # With each clutter element around it, text counts so much less in the choice of a landmark.
 _CLUTTER_DISCOUNT = 1e-4
+_WRAPPED_SHARE = 0.8
 # More text than this beside a headline is more than a byline.
 _BYLINE_CHARS = 80
 
@@ -66,8 +71,7 @@ class Forest:
 
         self._ends = self._nodes + self._below(np.ones_like(parents))
         self._total_chars = self._below(self._chars)
-        self._page_chars = np.maximum(self._total_chars[self.bounds[self._pages]], 1)
-        self.shares = self._chars / self._page_chars
+        self.shares = self._chars / np.maximum(self._total_chars[self.bounds[self._pages]], 1)
         self._is_clutter = (self._roles > Role.CONTENT) & (self._kinds != Kind.MAIN)
         self._clutter_depths = self._above(self._is_clutter)
 
@@ -140,17 +144,22 @@ class Forest:
         eligible = (is_title | (echoes > 0)) & (self._total_chars > 0)
         return self._best(eligible * scores * 0.25**depths)
 
-    def _densest(self, prose: np.ndarray, discount: np.ndarray) -> np.ndarray:
-        """The container with the most prose in paragraphs, lists and quotations of its own."""
-        is_part = np.isin(self._kinds, [Kind.TEXT, Kind.PARAGRAPH, Kind.GROUP, Kind.ITEM])
+    def _containers(self, is_part: np.ndarray) -> np.ndarray:
+        """For each node, the nearest one at or above it that is not a mere part."""
         containers = self._nodes.copy()
         for level in self.levels[1:]:
             parts = level[is_part[level]]
             containers[parts] = containers[self.parents[parts]]
-        scores = np.bincount(containers, prose * discount, len(prose))
-        # Boxes of bare text may serve as paragraphs, so they count in part for their parent too.
-        bare = prose * discount * (self._kinds[self.parents] == Kind.BOX)
-        return self._best(scores + 0.6 * np.bincount(self.parents[containers], bare, len(prose)))
+        return containers
+
+    def _densest(self, prose: np.ndarray) -> np.ndarray:
+        """The container with the most prose in paragraphs, lists and quotations of its own."""
+        is_part = np.isin(self._kinds, [Kind.TEXT, Kind.PARAGRAPH, Kind.GROUP, Kind.ITEM])
+        # A box around a single text may serve as a paragraph, so it counts in part further up too.
+        is_wrapping = is_part | (self._below(self._kinds == Kind.TEXT) == 1)
+        own = np.bincount(self._containers(is_part), prose, len(prose))
+        wrapped = np.bincount(self._containers(is_wrapping), prose, len(prose))
+        return self._best(own + _WRAPPED_SHARE * np.maximum(wrapped - own, 0))
 
     def _traits(self) -> dict[str, np.ndarray]:
         kinds, chars = self._kinds, self._total_chars
@@ -159,7 +168,7 @@ class Forest:
         prose = (self._chars - self._link_chars) * ~is_heading[self.parents]
         discount = _CLUTTER_DISCOUNT**self._clutter_depths
 
-        densest = self._densest(prose, discount)
+        densest = self._densest(prose * discount)
         headline = self._headlines(is_heading, is_content)
         headline_place = self._place(headline)
         has_headline = np.isin(headline_place, [Place.ABOVE, Place.INSIDE])
@@ -167,8 +176,10 @@ class Forest:
         # The story is the innermost container that has both the headline and some running text.
         base_depths = np.where(densest < 0, 0, self._clutter_depths[densest])
         running = self._below(prose * (self._clutter_depths <= base_depths))
+        running_share = running / np.maximum(running[self.bounds[self._pages]], 1)
         has_text = running >= np.minimum(running[densest], _BYLINE_CHARS)
         story = self._best(((headline_place == Place.ABOVE) & has_text) * (self._nodes + 1))
+        story = np.where(story < 0, densest, story)
 
         # Of all that calls itself content, an article with the headline is believed most.
         trust = np.where(kinds == Kind.ARTICLE, 100, 1) * np.where(has_headline, 1_000, 1)
@@ -179,17 +190,21 @@ class Forest:
             plain = level[setting[level] == Role.NONE]
             setting[plain] = setting[self.parents[plain]]
         link_density = self._below(self._link_chars) / np.maximum(chars, 1)
+        article_place, story_place, densest_place = map(self._place, (article, story, densest))
         return {
             "kind": kinds,
             "role": self._roles,
             "is_clutter": self._is_clutter,
             "setting": setting,
             "has_headline": has_headline,
-            "article": self._place(article),
-            "story": self._place(story),
-            "densest": self._place(densest),
+            "article": article_place,
+            "outer_article": article_place[self.parents],
+            "story": story_place,
+            "outer_story": story_place[self.parents],
+            "densest": densest_place,
+            "outer_densest": densest_place[self.parents],
             "link_density": np.digitize(link_density, [0.01, 0.3, 0.6]),
             "links": np.minimum(self._below(self._link_chars > 0), 3),
             "length": np.digitize(chars, [1, 20, 80, 320, 1_280]),
-            "share": np.digitize(chars / self._page_chars, [0.05, 0.2, 0.5, 0.8, 0.99]),
+            "share": np.digitize(running_share, [1e-9, 0.05, 0.2, 0.5, 0.8, 0.99]),
         }

@@ -14,6 +14,14 @@ from paytally.llm.web.dom import LABEL_ATTRIBUTE, ROLE_TAGS, ROLE_WORDS, Role
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut".split()
 _MAIN, _CLUTTER = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
 
+# What some sites write in place of plain paragraphs.
+_PARAGRAPH_FORMS = [
+    "{}<br><br>",
+    "<div>{}</div>",
+    "<div><p>{}</p></div>",
+    "<section><div><p>{}</p></div></section>",
+]
+
 
 def composed_page(seed: int) -> str:
     """A labelled page whose layout depends only on the seed."""
@@ -30,16 +38,18 @@ class _Composer:
         site, headline = self._words(1, 3), self._words(2, 12)
         header = partial(self._site_header, site)
         top = self._some(0.6, header, self._menu, self._notice, self._advert)
-        article = self._article(headline) if self._chance(0.95) else ""
+        # Without telling markup, a page that lacks an article looks just like one that has it.
+        has_article = self._style == "anonymous" or self._chance(0.95)
+        article = self._article(headline) if has_article else ""
         column = article + self._some(0.35, self._comments, self._sidebar, self._form, self._advert)
         columns = [self._column(column), self._some(0.6, self._sidebar)]
         self._random.shuffle(columns)
+        bottom = self._some(0.9, self._footer) + self._some(0.2, self._notice)
         if self._chance(0.15):
-            middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
+            rows = [top, "</td><td>".join(columns), self._random.choice([bottom, self._blurb(30)])]
+            body = f"<table><tr><td>{'</td></tr><tr><td>'.join(rows)}</td></tr></table>"
         else:
-            middle = self._wrapped("".join(columns))
-        bottom = self._some(0.9, self._footer) + self._some(0.2, self._notice)
-        body = self._wrapped(top + middle + bottom)
+            body = self._wrapped(top + self._wrapped("".join(columns)) + bottom)
         title = self._random.choice([headline, f"{headline} | {site}", site])
         return f"<html><head><title>{title}</title></head><body>{body}</body></html>"
 
@@ -164,9 +174,10 @@ class _Composer:
 
     def _article(self, headline: str) -> str:
         level = self._random.choice("1112")
-        heading = f"<h{level}{_MAIN}>{headline}</h{level}>" if self._chance(0.9) else ""
-        if self._chance(0.1):
-            body = self._several(lambda: f"<div>{self._words(2, 200)}</div>", 1, 12)
+        heading = f"<h{level}{_MAIN}>{headline}</h{level}>" if self._chance(0.8) else ""
+        if self._chance(0.2):
+            paragraph = self._random.choice(_PARAGRAPH_FORMS)
+            body = self._several(lambda: paragraph.format(self._words(1, 200)), 1, 30)
         else:
             body = f"<p>{self._words(3, 200)}</p>"
             body += self._some(0.9, partial(self._several, self._block, 1, 20))
