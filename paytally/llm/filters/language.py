@@ -4,6 +4,7 @@ The model is that of Joulin and others, "Bag of tricks for efficient text classi
 is trained on a bounded sample, and every prediction reads a whole text and nothing else.
 """
 
+import re
 import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
@@ -25,9 +26,14 @@ MIN_PROBABILITY = 0.5
 
 _LONGEST_SUBWORD = 4
 _ODD = np.uint32(0x9E3779B1)
-_SUBWORDS_AT_ONCE = 8_192
 _MAX_LANGUAGES = 2_000
+
+# One example in so many is held back for calibration.
 _CALIBRATION_SHARE = 6
+_CALIBRATION_STRETCHES = 4_000
+
+# A text is summed up in passages that end with a word, which bounds memory for any length.
+_PASSAGE = re.compile(r".{1,4000}\S{0,4000}", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -99,13 +105,14 @@ class LanguageModel:
         """The rows of the embeddings that a text averages."""
         return subwords(text, len(self.embeddings).bit_length() - 1)
 
-    def logits(self, features: np.ndarray) -> np.ndarray:
-        """The uncalibrated score of each language."""
-        total = np.zeros(self.embeddings.shape[1])
-        for start in range(0, len(features), _SUBWORDS_AT_ONCE):
-            vectors = self.embeddings.take(features[start : start + _SUBWORDS_AT_ONCE], axis=0)
-            total += np.einsum("ij->j", vectors)
-        return self.weights @ total / len(features)
+    def logits(self, text: str) -> tuple[np.ndarray, int]:
+        """The uncalibrated score of each language, and the number of subwords behind them."""
+        total, count = np.zeros(self.embeddings.shape[1]), 0
+        for passage in _PASSAGE.findall(text):
+            features = self.features(passage)
+            total += np.einsum("ij->j", self.embeddings.take(features, axis=0))
+            count += len(features)
+        return self.weights @ total / max(count, 1), count
 
     def probabilities(self, logits: np.ndarray, count: int | np.ndarray) -> np.ndarray:
         """The calibrated probability of each language, for a text of ``count`` subwords."""
@@ -113,10 +120,10 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language with its probability; of equally likely ones, the first."""
-        features = self.features(text)
-        if not (len(features) and self.languages):
+        logits, count = self.logits(text)
+        if not (count and self.languages):
             return UNDETERMINED, 0.0
-        chances = self.probabilities(self.logits(features), len(features))
+        chances = self.probabilities(logits, count)
         return self.languages[chances.argmax()], float(chances.max())
 
 
@@ -193,22 +200,15 @@ def _sample(labelled: DataFrame, training: Training) -> list[tuple[str, str]]:
 
 
 def _stretches(
-    model: LanguageModel,
-    examples: Sequence[tuple[int, str]],
-    most: int,
-    random: np.random.Generator,
-) -> Iterator[tuple[float, int, np.ndarray]]:
-    """Random stretches of the examples, from one word up to a paragraph.
-
-    Each comes with the share of all stretches that is still to come, its label and its features.
-    """
-    count = min(most, 20 * len(examples))
-    for number in range(count):
+    examples: Sequence[tuple[int, str]], most: int, random: np.random.Generator
+) -> Iterator[tuple[int, str]]:
+    """Random stretches of the examples with their labels, from one word up to a paragraph."""
+    for _ in range(min(most, 20 * len(examples))):
         label, text = examples[random.integers(len(examples))]
         words, length = text.split(), int(2 ** random.uniform(0, 6.5))
         start = random.integers(max(len(words) - length, 0) + 1)
-        if len(features := model.features(" ".join(words[start : start + length]))):
-            yield 1 - number / count, label, features
+        if any(map(str.isalpha, stretch := " ".join(words[start : start + length]))):
+            yield label, stretch
 
 
 def _descend(
@@ -218,13 +218,14 @@ def _descend(
     random: np.random.Generator,
 ) -> None:
     """Stochastic gradient descent on the log loss, with a rate that falls to zero."""
-    for remaining, label, features in _stretches(model, examples, training.steps, random):
-        buckets, counts = np.unique(features, return_counts=True)
-        shares = counts / len(features)
+    stretches = list(_stretches(examples, training.steps, random))
+    for step, (label, text) in enumerate(stretches):
+        buckets, counts = np.unique(model.features(text), return_counts=True)
+        shares = counts / counts.sum()
         hidden = shares @ model.embeddings[buckets]
         error = -_softmax(model.weights @ hidden)
         error[label] += 1
-        error *= training.learning_rate * remaining
+        error *= training.learning_rate * (1 - step / len(stretches))
         # Scaled so that the average moves as far for a long stretch as for a short one.
         model.embeddings[buckets] += np.outer(shares / (shares @ shares), error @ model.weights)
         model.weights[:] += np.outer(error, hidden) / len(hidden)
@@ -234,14 +235,13 @@ def _calibrated(
     model: LanguageModel, examples: Sequence[tuple[int, str]], random: np.random.Generator
 ) -> LanguageModel:
     """The model with the calibration that has the least log loss on examples it has not seen."""
-    stretches = list(_stretches(model, examples, 4_000, random))
+    stretches = list(_stretches(examples, _CALIBRATION_STRETCHES, random))
     if not stretches:
         return model
-    logits = np.array([model.logits(features) for _, _, features in stretches])
-    counts = np.array([[len(features)] for _, _, features in stretches])
+    logits, counts = map(np.vstack, zip(*[model.logits(text) for _, text in stretches]))
     # Targets just short of certainty (Platt, 1999) keep a faultless sample from implying it.
     smoothing = 1 / (len(stretches) + 2)
-    targets = np.eye(len(model.languages))[[label for _, label, _ in stretches]]
+    targets = np.eye(len(model.languages))[[label for label, _ in stretches]]
     targets = targets * (1 - smoothing) + smoothing / len(model.languages)
 
     def loss(candidate: LanguageModel) -> float:
