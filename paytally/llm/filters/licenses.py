@@ -5,6 +5,7 @@ TF-IDF vectors. A file without a notice of its own inherits from the nearest dir
 that has a licence file.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from paytally.llm.filters.license_templates import RESERVED, TEMPLATES
 from paytally.llm.support.tables import Save, scratch
 from paytally.operators.joins import join_lookup
-from paytally.operators.rows import local_rows
 from paytally.storage.shared import checkpointed
 
 # SPDX's word for a licence that could not be determined.
@@ -116,8 +116,9 @@ def _template_vectors(
     """The templates' vectors, and each term's ``idf``, which is high if few licences use it."""
     if sum(len(text) for _, text in templates) > _MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates may have {_MAX_TEMPLATE_CHARS} characters in all")
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    rows = local_rows(spark, numbered, "template int, license string, text string").coalesce(1)
+    pairs = F.from_json(F.lit(json.dumps(templates)), "array<array<string>>")
+    numbered = spark.range(1, numPartitions=1).select(F.posexplode(pairs).alias("template", "pair"))
+    rows = numbered.selectExpr("template", "pair[0] AS license", "pair[1] AS text")
     frequencies = _term_frequencies(rows, ["template", "license"])
     licenses = len({license_id for license_id, _ in templates})
     rarity = 1 + F.log((1 + licenses) / (1 + F.count_distinct("license")))
