@@ -36,8 +36,13 @@ def published(folder_url: str, name: str) -> Iterator[pa.NativeFile]:
     """
     files, folder = _resolve(folder_url)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
+    stream = files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        files.delete_file(draft)
+        raise
     files.move(draft, f"{folder}/{name}")
 
 

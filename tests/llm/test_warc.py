@@ -12,6 +12,7 @@ from paytally.llm.queries import warc_round_trip
 from paytally.llm.web.warc import read_warc, write_warc
 from paytally.llm.web.warc_records import Archive, CorruptArchiveError, compress_record
 from tests.llm.corpus import ODD_ROWS, counted, prose, utf8
+from tests.support.failures import failing_once_per_task
 
 
 def resource(block, level=6):
@@ -57,6 +58,14 @@ def test_archives_are_plain_gzip_and_read_alike_in_small_splits(spark, tables, t
     assert Counter(found) == Counter((page_id, utf8(html)) for page_id, html in ODD_ROWS)
 
 
+def test_a_lost_task_leaves_neither_gaps_nor_doubles(spark, tables, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    pages = tables.pages([(number, prose(number, 20)) for number in range(40)])
+    fragile = failing_once_per_task(pages.select("page_id", "url", "html").repartition(2))
+    write_warc(fragile, folder := str(tmp_path / "archives"))
+    assert sorted(row.page_id for row in read_warc(spark, folder).collect()) == list(range(40))
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 50, 10**6])
 def test_every_record_has_one_owner_wherever_ranges_are_cut(size):
     blocks = [prose(seed, seed).encode() for seed in range(8)] + [b"\x1f\x8b\x08" * 5]
