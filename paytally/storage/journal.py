@@ -4,6 +4,7 @@ import json
 from collections.abc import Container, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -78,7 +79,9 @@ class OpenLoads:
         if not is_replay:
             self._folder.rename(opened, closed)
 
-    def days(self) -> set[date]:
-        """The days of all open loads."""
-        notes = map(self._folder.read_text, self._folder.names("open/*"))
-        return {date.fromisoformat(day) for note in notes for day in json.loads(note)}
+    def days(self) -> dict[str, set[date]]:
+        """The days of each open load."""
+        return {
+            basename(note): set(map(date.fromisoformat, json.loads(self._folder.read_text(note))))
+            for note in self._folder.names("open/*")
+        }

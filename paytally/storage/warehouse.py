@@ -151,7 +151,9 @@ class Warehouse:
     def unsettled_days(self) -> set[date]:
         """The days to which an unfinished load is going to add transactions or rates."""
         unfinished = self.transactions.unfinished_days() | self.currencies.unfinished_days()
-        return self._loads.days() | unfinished
+        loads = self._loads.days()
+        waiting = [days for batch, days in loads.items() if not self.transactions.holds(batch)]
+        return unfinished.union(*waiting)
 
     def exists(self) -> bool:
         """Whether a staging table has been created or written."""
