@@ -20,7 +20,7 @@ from paytally.llm.filters.quality import judge_quality
 from paytally.llm.support.tasks import array_udf, each_list
 from paytally.llm.tokens import bpe
 from paytally.llm.tokens.files import read_token_files, write_token_files
-from paytally.llm.tokens.rans import ids_crc32
+from paytally.llm.tokens.rans import packed
 from paytally.llm.web.extraction import extract_main_text, train_extractor
 from paytally.llm.web.warc import read_warc, write_warc
 from paytally.storage.shared import new_folder
@@ -37,21 +37,17 @@ def _count(array: str) -> Column:
     return F.size(array).cast("long")
 
 
-def _crc32_of_lists(ids: pa.ListArray) -> Iterator[int]:
-    return map(ids_crc32, each_list(ids))
-
-
 def _sha256_of_lists(ids: pa.ListArray) -> Iterator[str]:
-    return (hashlib.sha256(each.astype("<u4")).hexdigest() for each in each_list(ids))
+    return (hashlib.sha256(packed(each)).hexdigest() for each in each_list(ids))
 
 
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents to token files, and report each one as read back from them."""
     files = new_folder(spark, "tokens")
     write_token_files(read_table(spark, folder, "documents"), files, END_OF_DOCUMENT)
-    crc32 = array_udf(spark, _crc32_of_lists, "long")
+    n_tokens = (F.length("ids") / 4).cast("long")
     return read_token_files(spark, files).select(
-        "doc_id", "start", _count("ids").alias("n_tokens"), crc32("ids").alias("ids_crc32")
+        "doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 
@@ -65,7 +61,10 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict every document's language, with a fifth of them ``held_out`` from training."""
+    """Predict every document's language, with a fifth of them ``held_out`` from training.
+
+    A row without an id is not learned from either; its ``held_out`` is null.
+    """
     documents = read_table(spark, folder, "documents")
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     model = train_language_model(documents.where(fold != 0))

@@ -99,7 +99,7 @@ def _word_table(words: DataFrame, definition: Broadcast[str]) -> DataFrame:
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = encoder_of(definition.value)
         for batch in batches:
-            ids = encoder.encode_each(batch["word"].cast(pa.binary()).to_pylist())
+            ids = encoder.encode_words(batch["word"].cast(pa.binary()).to_pylist())
             yield {"word": batch["word"], "count": batch["count"], "ids": ids}
 
     counted = words.groupBy("word").count()

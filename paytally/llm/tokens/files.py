@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from paytally.llm.support.files import empty_folder, opened, published
 from paytally.llm.support.tables import scratch
 from paytally.llm.support.tasks import Columns, map_batches, offsets_of, slices, type_of, utf8
-from paytally.llm.tokens.rans import FrequencyTable, decode_block, encode_block
+from paytally.llm.tokens.rans import FrequencyTable, decode_block, encode_block, packed
 from paytally.llm.tokens.tokenizer import broadcast_tokenizer, encoder_of
 from paytally.operators.joins import shuffle_partitions
 from paytally.storage.folders import Folder, literal_path
 
-BLOCK_TEXT_BYTES = 4 << 20
+BLOCK_TEXT_BYTES = 8 << 20
 
 _TABLE = "frequencies.bin"
 _INDEX = "index"
@@ -79,13 +79,14 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Each document's ``doc_id``, ``start`` in the stream and ``ids``, the end id included.
 
-    A damaged block fails the read with ``CorruptBlockError``.
+    The ids are packed as little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer``. A
+    damaged block fails the read with ``CorruptBlockError``.
     """
     folder = Folder(spark, path)
     index = _index(spark, folder)
     schema = f"doc_id {index.schema['doc_ids'].dataType.elementType.simpleString()}"
     read = partial(_read_documents, _stored_table(spark, folder), folder.url)
-    return map_batches(index, read, f"{schema}, start long, ids array<int>")
+    return map_batches(index, read, f"{schema}, start long, ids binary")
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
@@ -96,7 +97,7 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     folder = Folder(spark, path)
     index = _index(spark, folder).where((F.col("stop") > start) & (F.col("start") < stop))
     read = partial(_read_range, _stored_table(spark, folder), folder.url, start, stop)
-    return map_batches(index.drop("doc_ids", "lengths"), read, "start long, ids array<int>")
+    return map_batches(index.drop("doc_ids", "lengths"), read, "start long, ids binary")
 
 
 def _tokenize(
@@ -196,7 +197,7 @@ def _read_documents(
         yield {
             "doc_id": entry["doc_ids"],
             "start": entry["start"] + bounds[:-1],
-            "ids": pa.ListArray.from_arrays(bounds, ids),
+            "ids": [packed(each) for each in np.split(ids, bounds[1:-1])],
         }
 
 
@@ -210,4 +211,4 @@ def _read_range(
     for entry in _rows(batches):
         first, origin = max(start, entry["start"]), entry["start"]
         ids = decode_block(_fetch(folder_url, entry), table.value, first - origin, stop - origin)
-        yield {"start": [first], "ids": [ids]}
+        yield {"start": [first], "ids": [packed(ids)]}

@@ -33,9 +33,9 @@ class CorruptBlockError(ValueError):
     """A block was damaged, or encoded with another table."""
 
 
-def ids_crc32(ids: np.ndarray) -> int:
-    """The CRC-32 of ids as little-endian unsigned 32-bit integers."""
-    return zlib.crc32(ids.astype("<u4"))
+def packed(ids: np.ndarray) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return ids.astype("<u4").tobytes()
 
 
 class FrequencyTable:
@@ -121,7 +121,7 @@ def encode_block(
     states, streams = np.full(lanes, _LEAST_STATE, np.uint64), []
     for number, segment in reversed(list(enumerate(segments))):
         streams.insert(0, _push(segment, states, table))
-        checkpoints[number] = 0, ids_crc32(segment), states
+        checkpoints[number] = 0, zlib.crc32(packed(segment)), states
     checkpoints["word"] = offsets_of([len(stream) for stream in streams])[:-1]
     body = b"".join([_HEADER.pack(len(ids), lanes, steps), checkpoints.tobytes(), *streams])
     return _SEAL.pack(_MAGIC, zlib.crc32(body)) + body
@@ -143,6 +143,6 @@ def decode_block(
     for at in range(first, stop, stride):
         word, crc32, states = checkpoints[at // stride]
         segments.append(_pop(min(stride, count - at), states.copy(), words[word:], table))
-        if ids_crc32(segments[-1]) != crc32:
+        if zlib.crc32(packed(segments[-1])) != crc32:
             raise CorruptBlockError("the decoded ids do not match their checksum")
     return np.concatenate(segments)[start - first : stop - first]

@@ -1,9 +1,11 @@
 """A tokenizer file of the ``tokenizers`` library, as the tasks use it."""
 
 import os
+import re
+import string
 from collections.abc import Sequence
-from functools import lru_cache
-from itertools import batched
+from functools import cached_property, lru_cache
+from itertools import batched, product
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +39,46 @@ def broadcast_tokenizer(spark: SparkSession, path: str | None) -> Broadcast[str]
     return spark.sparkContext.broadcast(definition)
 
 
+class _PlainWords:
+    """Takes words of plain letters, with at most a mark after them, straight to the BPE model.
+
+    Most of the library's time goes into tracking offsets while it normalizes and splits. For such
+    words those steps only respell each letter, and the tokenizer is asked once how.
+    """
+
+    _LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+    _MARKS = ",.;:!?"
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        framed = {letter: self._pre_tokens(f"a{letter}a") for letter in self._LETTERS}
+        spellings = {letter: found[0][1:-1] for letter, found in framed.items() if len(found) == 1}
+        self._spellings = str.maketrans(spellings)
+        self._endings = {mark: self._in_full(mark) for mark in ["", *self._MARKS]}
+        self._plain = re.compile(f"([{''.join(spellings)}a]+)([{self._MARKS}]?)")
+
+        pairs = "".join(map("".join, product(string.ascii_letters, repeat=2)))
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        trials = [pairs, *spellings, *added, *(f"a{mark}" for mark in self._MARKS)]
+        if any(self.encode(word) != self._in_full(word) for word in trials):
+            self.encode = self._in_full
+
+    def encode(self, word: str) -> list[int]:
+        """The ids of any word."""
+        if not (plain := self._plain.fullmatch(word)):
+            return self._in_full(word)
+        tokens = self._model.tokenize(plain[1].translate(self._spellings))
+        return [token.id for token in tokens] + self._endings[plain[2]]
+
+    def _in_full(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+
 class Encoder:
     """Encodes without special tokens, truncation or padding.
 
@@ -50,13 +92,21 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        whole, apart = self.encode_each([_PROBE]), self.encode_each(_PROBE.split())
+        whole, apart = self._encode_whole([_PROBE]), self._encode_whole(_PROBE.split())
         self.by_words = whole.flatten().equals(apart.flatten())
         self._known_words = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], _IDS)
 
-    def encode_each(self, texts: Sequence[bytes]) -> pa.ListArray:
-        """The ids of each text, straight from the library."""
+    @cached_property
+    def _plain_words(self) -> _PlainWords:
+        return _PlainWords(self.tokenizer)
+
+    def encode_words(self, words: Sequence[bytes]) -> pa.ListArray:
+        """The ids of each word."""
+        encode = self._plain_words.encode
+        return pa.array([encode(word.decode(errors="replace")) for word in words], _IDS)
+
+    def _encode_whole(self, texts: Sequence[bytes]) -> pa.ListArray:
         parts = [pa.array([], _IDS)]
         for some in batched(texts, _TEXTS_PER_CALL):
             decoded = [text.decode(errors="replace") for text in some]
@@ -65,9 +115,9 @@ class Encoder:
         return pa.concat_arrays(parts)
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
-        """The same ids several times faster: the library sees only the words that are new."""
+        """The ids of each text. Where it can, the library sees only the words that are new."""
         if not self.by_words:
-            return self.encode_each(texts)
+            return self._encode_whole(texts)
         words = _WORDS.split(texts)
         ids = self._encode_distinct(words.vocabulary).take(words.codes)
         return pa.ListArray.from_arrays(ids.offsets.take(words.bounds), ids.values)
@@ -77,7 +127,7 @@ class Encoder:
         known = found.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
         new_words = words.take(new)
-        new_ids = self.encode_each(new_words.to_pylist())
+        new_ids = self.encode_words(new_words.to_pylist())
         ids = pa.concat_arrays([self._known_ids.filter(found.is_valid()), new_ids])
         # Frequent words turn up early, so a full memory is simply left as it is.
         if self._known_words.nbytes + self._known_ids.nbytes < _MEMORY_BYTES:

@@ -3,10 +3,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer, decoders
 
 from paytally.llm.queries import bpe_round_trip
 from paytally.llm.tokens import bpe
+from paytally.llm.tokens.tokenizer import Encoder
 from paytally.operators.rows import local_rows
 from tests.llm.corpus import ODD_ROWS, counted, sha256
 
@@ -15,6 +18,18 @@ def ids_of(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return Encoder(tokenizer.to_str())
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.text(st.characters(max_codepoint=0x600) | st.sampled_from("aΣİ'., "))))
+def test_shortcuts_never_change_the_ids(encoder, tokenizer, texts):
+    encoded = encoder.encode([text.encode() for text in texts])
+    assert encoded.to_pylist() == [ids_of(tokenizer, text) for text in texts]
+
+
 def test_the_round_trip_equals_the_library(spark, tables, mixed_rows, tokenizer):
     tables.documents(mixed_rows)
     expected = Counter()
