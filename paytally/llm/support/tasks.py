@@ -49,11 +49,12 @@ def utf8(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("binary"), F.lit(b""))
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts, each about ``size`` bytes beyond its first text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut texts or lists into runs, each with about ``size`` bytes or elements beyond its first."""
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
-    return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
+    return (slice(*bounds) for bounds in pairwise(sorted({0, *cuts.tolist(), len(values)})))
 
 
 def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:

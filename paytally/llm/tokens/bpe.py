@@ -4,6 +4,9 @@ A corpus has far fewer distinct words than words, so each is encoded once and it
 back by position. Word counts are extremely skewed, which splits that join in two. The most
 frequent words, the head, are broadcast and joined where the documents lie. Only occurrences of the
 other words, the tail, are shuffled to meet their ids; they then fill the gaps that the head left.
+
+The two broadcast joins, with the head and with the pieces, run on the flattened arrays of an Arrow
+batch. A Spark row for every word and token would cost ten times as much, mostly to regroup them.
 """
 
 from collections.abc import Iterator
@@ -18,24 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.llm.support.tables import document_key, scratch
-from paytally.llm.support.tasks import (
-    Columns,
-    array_udf,
-    each_list,
-    map_batches,
-    offsets_of,
-    type_of,
-)
+from paytally.llm.support.tasks import Columns, each_list, map_batches, offsets_of, slices, type_of
 from paytally.llm.tokens.tokenizer import broadcast_tokenizer, encoder_of
-from paytally.operators.rows import local_rows, with_computed
+from paytally.operators.rows import with_computed
 from paytally.storage.shared import checkpointed
 
 # The head has at most so many words of at most so many bytes, which bounds its broadcast.
 HEAD_WORDS = 600_000
 _HEAD_WORD_BYTES = 32
 
-_GAP = -1
-_ROWS_AT_ONCE = 200_000
+# Words of the head are ranked from 1.
+_GAP = 0
+
+_ELEMENTS_AT_ONCE = 1_000_000
 
 
 def encode(
@@ -53,27 +51,28 @@ def encode(
     if not encoder_of(definition.value).by_words:
         raise ValueError("this tokenizer encodes white space, so words cannot be encoded apart")
 
+    # One separator needs no regular expression. Rarer white space is left to the tokenizer.
+    at_spaces = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
     # As a plain projection, the key would be computed anew for each word.
-    columns = {"document": document_key(), "word": F.split("text", r"[ \t-\r]+")}
-    split = with_computed(documents, [], columns)
-    words = split.select("document", F.posexplode("word").alias("position", "word"))
+    split = with_computed(documents, [], {"document": document_key(), "words": at_spaces})
+    words = split.select("document", F.posexplode("words").alias("position", "word"))
     with scratch(spark) as save:
         table = save(_word_table(words, definition))
         in_head = _in_head(table, head_words)
-        head = checkpointed(table.where(in_head).select("word", "ids"))
+        ranked = table.where(in_head).toArrow().sort_by([("count", "descending")])
+        rare = words.join(F.broadcast(table.where(in_head).select("word")), "word", "left_anti")
         # A word that is frequent but too long for the head is split by adaptive execution.
-        rare = words.join(F.broadcast(head), "word", "left_anti")
-        tail = rare.join(table.where(~in_head), "word")
-        fillings = checkpointed(_by_document(save(tail.select("document", "position", "ids"))))
-
-    with_gaps = map_batches(
-        _join_in_place(split, "word", head, F.coalesce("ids", F.array(F.lit(_GAP)))),
-        _pack,
-        f"document {type_of(split, 'document')}, packed binary",
-    )
-    fill = array_udf(spark, _fill_gaps, "array<int>")
-    return with_gaps.join(fillings.hint("merge"), "document", "left").select(
-        "document.doc_id", fill("packed", "sizes", "ids").alias("ids")
+        tail = rare.join(table.where(~in_head), "word").select("document", "position", "ids")
+        fillings = checkpointed(_by_document(save(tail)))
+
+    share = spark.sparkContext.broadcast
+    rank = partial(_rank_words, share(ranked["word"].combine_chunks()))
+    with_gaps = map_batches(split, rank, f"document {type_of(split, 'document')}, ranks binary")
+    joined = with_gaps.join(fillings.hint("merge"), "document", "left")
+    return map_batches(
+        joined.select("document.doc_id", "ranks", "sizes", "ids"),
+        partial(_join_ids, share(ranked["ids"].combine_chunks())),
+        f"doc_id {type_of(documents, 'doc_id')}, ids array<int>",
     )
 
 
@@ -83,15 +82,10 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     Null or empty ``ids`` give an empty text, and ids outside the vocabulary are passed over. Every
     row gives one row, and other columns are ignored.
     """
-    spark = encoded.sparkSession
-    definition = broadcast_tokenizer(spark, tokenizer)
-    vocabulary = encoder_of(definition.value).tokenizer.get_vocab()
-    pieces = local_rows(spark, vocabulary.items(), "piece string, id int")
-    rows = encoded.select(F.struct("doc_id", "ids").alias("document"), F.col("ids").alias("id"))
     return map_batches(
-        _join_in_place(rows, "id", pieces, F.col("piece")),
-        partial(_join_pieces, definition),
-        f"doc_id {type_of(encoded, 'doc_id')}, ids {type_of(encoded, 'ids')}, text string",
+        encoded.select("doc_id", F.col("ids").cast("array<int>")),
+        partial(_join_pieces, broadcast_tokenizer(encoded.sparkSession, tokenizer)),
+        f"doc_id {type_of(encoded, 'doc_id')}, ids array<int>, text string",
     )
 
 
@@ -119,6 +113,7 @@ def _in_head(table: DataFrame, head_words: int) -> Column:
 
 
 def _by_document(tail: DataFrame) -> DataFrame:
+    """The ``ids`` of each document's tail words in order, and the ``sizes`` that divide them."""
     # A set, because rows that are equal in id and text share a key.
     word = F.struct("position", F.size("ids").alias("size"), "ids")
     words = tail.groupBy("document").agg(F.sort_array(F.collect_set(word)).alias("words"))
@@ -127,76 +122,52 @@ def _by_document(tail: DataFrame) -> DataFrame:
     )
 
 
-def _join_in_place(rows: DataFrame, key: str, lookup: DataFrame, value: Column) -> DataFrame:
-    """Join each element of the array ``key`` with a lookup of bounded size, for ``_regrouped``.
-
-    Only a document's first row carries the ``document``; one without elements has a null value.
-    """
-    elements = rows.select("document", F.posexplode_outer(key).alias("position", key))
-    position = F.zeroifnull("position")
-    return elements.join(F.broadcast(lookup), key, "left").select(
-        F.when(position == 0, F.col("document")).alias("document"),
-        position.alias("position"),
-        F.when(F.col(key).isNotNull(), value).alias("value"),
-    )
-
-
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, size = [], 0
-    for batch in batches:
-        if size >= _ROWS_AT_ONCE and (first := pc.index(batch["position"], 0).as_py()) >= 0:
-            yield pa.concat_batches([*pending, batch[:first]])
-            pending, size, batch = [], 0, batch[first:]
-        pending.append(batch)
-        size += len(batch)
-    if size:
-        yield pa.concat_batches(pending)
+def _bounds(lists: pa.ListArray) -> np.ndarray:
+    return offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
-def _regrouped(
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[pa.StructArray, np.ndarray, pa.Array]]:
-    """Some documents at a time, with the bounds of each among the joined values.
-
-    A broadcast join leaves its rows in place, so they need no shuffle to be put together again.
-    """
-    for batch in _whole_documents(batches):
-        positions = batch["position"].to_numpy()
-        firsts = np.flatnonzero(positions == 0)
-        if np.count_nonzero(np.diff(positions) == 1) + len(firsts) != len(positions):
-            raise RuntimeError("the join moved the rows of a document out of position")
-        yield batch["document"].take(firsts), np.append(firsts, len(batch)), batch["value"]
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Each document's ids, compressed byte plane by byte plane for their one shuffle."""
+def _rank_words(head: Broadcast[pa.Array], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each document as the ranks of its words, compressed by byte planes for its one shuffle."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    for documents, bounds, ids in _regrouped(batches):
-        lists = each_list(pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values))
+    for batch in batches:
+        places = pc.index_in(batch["words"].flatten(), value_set=head.value)
+        ranks = pc.add(places, pa.scalar(1, pa.int32())).fill_null(_GAP)
+        lists = each_list(pa.ListArray.from_arrays(_bounds(batch["words"]), ranks))
         planes = (each.view(np.uint8).reshape(-1, 4).T.tobytes() for each in lists)
-        yield {"document": documents, "packed": [compress(each) for each in planes]}
+        yield {"document": batch["document"], "ranks": [compress(each) for each in planes]}
 
 
-def _fill_gaps(packed: pa.Array, sizes: pa.ListArray, ids: pa.ListArray) -> Iterator[np.ndarray]:
+def _join_ids(head: Broadcast[pa.Array], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The ids of each position: from the head by its rank, or else from the tail in turn."""
     decompress = zstandard.ZstdDecompressor().decompress
-    for each, gap_sizes, filling in zip(packed.to_pylist(), each_list(sizes), each_list(ids)):
-        planes = np.frombuffer(decompress(each), np.uint8).reshape(4, -1)
-        known = np.stack(planes, axis=1).view(np.int32).ravel()
-        gaps = np.flatnonzero(known == _GAP)
-        places = np.repeat(gaps - np.arange(len(gaps)), gap_sizes)
-        yield np.insert(np.delete(known, gaps), places, filling)
+    parts = (batch[rows] for batch in batches for rows in slices(batch["ranks"]))
+    for part in parts:
+        packed = map(decompress, part["ranks"].to_pylist())
+        planes = [np.frombuffer(each, np.uint8).reshape(4, -1) for each in packed]
+        ranks = np.stack(np.hstack(planes), axis=1).view(np.int32).ravel()
+
+        sizes = part["sizes"].flatten().to_numpy()
+        tail = pa.ListArray.from_arrays(offsets_of(sizes), part["ids"].flatten(), head.value.type)
+        places = ranks - 1
+        places[ranks == _GAP] = len(head.value) + np.arange(len(tail))
+        ids = pa.concat_arrays([head.value, tail]).take(places)
+        bounds = ids.offsets.take(offsets_of([each.shape[1] for each in planes]))
+        yield {"doc_id": part["doc_id"], "ids": pa.ListArray.from_arrays(bounds, ids.values)}
 
 
 def _join_pieces(
     definition: Broadcast[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    decoder = encoder_of(definition.value).tokenizer.decoder
-    for documents, bounds, values in _regrouped(batches):
-        if values.null_count:
-            bounds = offsets_of(values.is_valid().to_numpy(zero_copy_only=False))[bounds]
-        pieces = pa.ListArray.from_arrays(bounds, values.drop_null())
+    encoder = encoder_of(definition.value)
+    table, decoder = encoder.pieces, encoder.tokenizer.decoder
+    parts = (batch[rows] for batch in batches for rows in slices(batch["ids"], _ELEMENTS_AT_ONCE))
+    for part in parts:
+        matches, bounds = pc.index_in(part["ids"].flatten(), table["id"]), _bounds(part["ids"])
+        if matches.null_count:
+            bounds = offsets_of(matches.is_valid().to_numpy(zero_copy_only=False))[bounds]
+        pieces = pa.ListArray.from_arrays(bounds, table["piece"].take(matches.drop_null()))
         if decoder is None:
-            texts = pc.binary_join(pieces, pa.scalar(" ", values.type))
+            texts = pc.binary_join(pieces, " ")
         else:
             texts = [decoder.decode(each) for each in pieces.to_pylist()]
-        yield {"doc_id": documents.field(0), "ids": documents.field(1), "text": texts}
+        yield {"doc_id": part["doc_id"], "ids": part["ids"], "text": texts}
