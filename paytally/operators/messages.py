@@ -11,6 +11,8 @@ given:
 * ``bad_field``: a field breaks its form, type, range or length.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -78,16 +80,28 @@ def _marked_envelope() -> Column:
     return json_values.parse_fields(json_values.mark_numbers(_text()), ENVELOPE)
 
 
-def _read_quickly(messages: DataFrame) -> DataFrame:
-    """Adds the ``raw`` payload and its typed numbers. A nested message is parsed just once."""
+def _with_raw_payload(messages: DataFrame) -> DataFrame:
+    """Adds ``has_envelope``, ``object_type`` and the ``raw`` payload.
+
+    A message with a nested payload is parsed just once.
+    """
     text, is_quoted = F.try_validate_utf8(_text()), F.col("is_quoted")
-    forms = _text().rlike(r'"payload"\s*:\s*"') & ~_text().rlike(r'"payload"\s*:\s*\{')
-    rows = messages.withColumn("is_quoted", forms)
+    looks_quoted = _text().contains('"payload"') & ~_text().rlike(r'"payload"\s*:\s*\{')
+    rows = messages.withColumn("is_quoted", looks_quoted)
     rows = _with_object(rows, "nesting", F.when(~is_quoted, text), _NESTING_ENVELOPE)
     rows = _with_object(rows, "envelope", F.when(F.col("nesting").isNull(), text), ENVELOPE)
     rows = _with_object(rows, "quoted", F.when(is_quoted, F.col("envelope.payload")), _RAW_PAYLOAD)
-    rows = rows.withColumn("raw", F.coalesce("nesting.payload", "quoted"))
-    return rows.withColumns({name: _quick_number(_FIELDS[name]) for name in _NUMBERS})
+    return rows.select(
+        *messages.columns,
+        (F.col("nesting").isNotNull() | F.col("envelope").isNotNull()).alias("has_envelope"),
+        F.coalesce("nesting.object_type", "envelope.object_type").alias("object_type"),
+        F.coalesce("nesting.payload", "quoted").alias("raw"),
+    )
+
+
+def _reading(values: Mapping[str, Column], unreadable: Mapping[str, Column]) -> Column:
+    flags = [flag.alias(f"bad_{name}") for name, flag in unreadable.items()]
+    return F.struct(*[values[name].alias(name) for name in _FIELDS], *flags)
 
 
 def _quick_number(field: StructField) -> Column:
@@ -97,46 +111,64 @@ def _quick_number(field: StructField) -> Column:
     return json_values.json_integer(raw)
 
 
-def _has_envelope() -> Column:
-    return F.col("nesting").isNotNull() | F.col("envelope").isNotNull()
+def _exact_value(marked: Column, field: StructField) -> Column:
+    match field.dataType:
+        case LongType():
+            return json_values.marked_integer(marked)
+        case DecimalType():
+            return json_values.marked_decimal(marked, field.dataType)
+    return json_values.as_written(marked)
+
+
+def _exact_reading() -> Column:
+    def read(marked: Column) -> Column:
+        values = {name: _exact_value(marked[name], field) for name, field in _FIELDS.items()}
+        unreadable = {name: marked[name].isNotNull() & values[name].isNull() for name in _NUMBERS}
+        return F.when(marked.isNotNull(), _reading(values, unreadable))
+
+    payload = json_values.mark_numbers(_marked_envelope()["payload"])
+    # Lambdas bind each result once, and keep this rare path out of the generated code.
+    document = F.array(json_values.parse_document(payload, _MARKED_PAYLOAD))
+    return F.transform(F.transform(document, json_values.sole_object), read)[0]
 
 
-def _reread_doubtful(rows: DataFrame) -> DataFrame:
-    """Adds the ``marked`` payload, with numbers as written, where the raw one may be off."""
+def _with_reading(rows: DataFrame) -> DataFrame:
+    """Adds ``read``: the payload's texts and typed numbers, with a flag for each unreadable number.
+
+    Where the raw payload may be off, the message is read again with its numbers as written.
+    """
+    raw = {name: F.col(f"raw.{name}") for name in _FIELDS}
+    numbers = {name: F.col(name) for name in _NUMBERS}
     doubts = [
         F.col("raw").isNull(),
-        *[F.col(name).isNull() & json_values.is_given(F.col(f"raw.{name}")) for name in _NUMBERS],
-        *[json_values.may_be_respelled(F.col(f"raw.{name}")) for name in _TEXTS],
+        *[numbers[name].isNull() & json_values.is_given(raw[name]) for name in _NUMBERS],
+        *[json_values.may_be_respelled(raw[name]) for name in _TEXTS],
     ]
-    payload = json_values.mark_numbers(_marked_envelope()["payload"])
-    doubtful = F.when(_has_envelope() & any_of(doubts), payload)
-    return _with_object(rows, "marked", doubtful, _MARKED_PAYLOAD)
+    quick = _reading(raw | numbers, dict.fromkeys(_NUMBERS, F.lit(False)))
+    reading = F.when(F.col("has_envelope") & any_of(doubts), _exact_reading()).otherwise(quick)
+    typed = rows.withColumns({name: _quick_number(_FIELDS[name]) for name in _NUMBERS})
+    return typed.withColumn("read", reading)
 
 
 def _typed(field: StructField) -> Column:
-    marked = F.col(f"marked.{field.name}")
-    match field.dataType:
-        case LongType():
-            return F.coalesce(field.name, json_values.marked_integer(marked))
-        case DecimalType():
-            return F.coalesce(field.name, json_values.marked_decimal(marked, field.dataType))
-    text = F.coalesce(json_values.as_written(marked), F.col(f"raw.{field.name}"))
+    value = F.col(f"read.{field.name}")
     if max_length(field):
-        return F.when(F.length(text) <= max_length(field), text)
-    return parse_time(text, MESSAGE_TIME)
+        return F.when(F.length(value) <= max_length(field), value)
+    return value if field.name in _NUMBERS else parse_time(value, MESSAGE_TIME)
 
 
-def _is_given(field: StructField) -> Column:
-    raw = F.col(f"raw.{field.name}")
-    in_raw = json_values.is_given(raw) if field.name in _NUMBERS else raw.isNotNull()
-    return in_raw | F.col(f"marked.{field.name}").isNotNull()
+def _is_bad(name: str) -> Column:
+    if name in _NUMBERS:
+        return F.col(f"read.bad_{name}")
+    return F.col(name).isNull() & F.col(f"read.{name}").isNotNull()
 
 
 def _payload_fault(payload: StructType) -> Column:
+    required = [field.name for field in payload if not field.nullable]
     return first_that_holds(
-        bad_payload=F.col("raw").isNull() & F.col("marked").isNull(),
-        missing_key=any_of(~_is_given(field) for field in payload if not field.nullable),
-        bad_field=any_of(F.col(field.name).isNull() & _is_given(field) for field in payload),
+        bad_payload=F.col("read").isNull(),
+        missing_key=any_of(F.col(f"read.{name}").isNull() for name in required),
+        bad_field=any_of(map(_is_bad, payload.names)),
     )
 
 
@@ -146,11 +178,11 @@ def check_messages(messages: DataFrame) -> DataFrame:
     Gives the message columns, ``object_type``, the fields of both staging tables and ``reason``.
     A field that cannot be read is null. Only refused messages keep their key and value bytes.
     """
-    parsed = _reread_doubtful(_read_quickly(messages))
+    parsed = _with_reading(_with_raw_payload(messages))
     parsed = parsed.withColumns({name: _typed(field) for name, field in _FIELDS.items()})
 
-    object_type = F.coalesce("nesting.object_type", "envelope.object_type")
-    reason = F.when(~_has_envelope(), "bad_envelope")
+    object_type = F.col("object_type")
+    reason = F.when(~F.col("has_envelope"), "bad_envelope")
     for kind, payload in PAYLOADS.items():
         reason = reason.when(object_type == kind, _payload_fault(payload))
     judged = parsed.withColumn("reason", reason.otherwise("unknown_type"))
