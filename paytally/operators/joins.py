@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from paytally.functions.conditions import all_of
 from paytally.storage.shared import cached, checkpointed
@@ -40,15 +40,21 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StructType():
+            return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case StringType() | BinaryType():
+            return _BYTES_PER_VALUE + F.zeroifnull(F.octet_length(value))
+        case ArrayType() | MapType():
+            raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
+    return F.lit(_BYTES_PER_VALUE)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure flat rows, and tell whether the session allows a broadcast of that size."""
+    """Measure rows without collections, and tell whether the session allows their broadcast."""
     limit = _broadcast_limit(rows.sparkSession)
-    lengths = [
-        F.coalesce(F.octet_length(field.name), F.lit(0))
-        for field in rows.schema
-        if isinstance(field.dataType, (StringType, BinaryType))
-    ]
-    row_bytes = sum(lengths, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
     return limit > 0 and (rows.select(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
