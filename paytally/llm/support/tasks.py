@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
+from pyspark.sql.udf import UserDefinedFunction
 
 import paytally
 from paytally.storage.folders import Folder
@@ -71,7 +72,7 @@ def each_list(lists: pa.ListArray) -> Iterator[np.ndarray]:
 
 def array_udf(
     spark: SparkSession, function: Callable[..., Iterable], result: str
-) -> Callable[..., Column]:
+) -> UserDefinedFunction:
     """A column function from a function of Arrow arrays that gives one value per row."""
     ship_package(spark)
     result_type = DataType.fromDDL(result)
@@ -80,20 +81,20 @@ def array_udf(
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.array(list(function(*columns)), arrow_type)
 
-    # Declared so only to keep Spark from copying the call into each filter on its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()
+    return F.arrow_udf(apply, result_type)
 
 
 def text_udf(
     spark: SparkSession, function: Callable[..., Iterable], result: str
-) -> Callable[..., Column]:
+) -> UserDefinedFunction:
     """Like ``array_udf`` with ``utf8`` as first argument; the function gets slices, as lists."""
 
     def in_slices(*columns: pa.Array) -> Iterator:
         for part in slices(columns[0]):
             yield from function(*[column[part].to_pylist() for column in columns])
 
-    return array_udf(spark, in_slices, result)
+    # Declared so only to keep Spark from copying the call into each filter on its result.
+    return array_udf(spark, in_slices, result).asNondeterministic()
 
 
 def map_batches(
@@ -106,6 +107,8 @@ def map_batches(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield from pa.table(columns, arrow_schema).to_batches()
+        # The worker may now sit idle for long, beside others that need the memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 

@@ -19,11 +19,21 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.decoders import Decoder
 
 from paytally.llm.support.tables import document_key, scratch
-from paytally.llm.support.tasks import Columns, each_list, map_batches, offsets_of, slices, type_of
-from paytally.llm.tokens.tokenizer import broadcast_tokenizer, encoder_of
-from paytally.operators.rows import with_computed
+from paytally.llm.support.tasks import (
+    Columns,
+    array_udf,
+    map_batches,
+    offsets_of,
+    slices,
+    type_of,
+    utf8,
+)
+from paytally.llm.support.words import WHITE_SPACE, WordRule, Words
+from paytally.llm.tokens.tokenizer import broadcast_tokenizer, default_tokenizer, encoder_of
 from paytally.storage.shared import checkpointed
 
 # The head has at most so many words of at most so many bytes, which bounds its broadcast.
@@ -33,7 +43,10 @@ _HEAD_WORD_BYTES = 32
 # Words of the head are ranked from 1.
 _GAP = 0
 
-_ELEMENTS_AT_ONCE = 1_000_000
+_WORDS = WordRule()
+_TEXT_AT_ONCE = 4 << 20
+_RANKS_AT_ONCE = 1 << 20
+_IDS_AT_ONCE = 1 << 20
 
 
 def encode(
@@ -51,23 +64,21 @@ def encode(
     if not encoder_of(definition.value).by_words:
         raise ValueError("this tokenizer encodes white space, so words cannot be encoded apart")
 
-    # One separator needs no regular expression. Rarer white space is left to the tokenizer.
-    at_spaces = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
-    # As a plain projection, the key would be computed anew for each word.
-    split = with_computed(documents, [], {"document": document_key(), "words": at_spaces})
-    words = split.select("document", F.posexplode("words").alias("position", "word"))
+    texts = documents.select(document_key(), F.make_valid_utf8("text")).toDF("document", "text")
+    as_bytes, key = texts.withColumn("text", utf8()), type_of(texts, "document")
+    share = spark.sparkContext.broadcast
     with scratch(spark) as save:
-        table = save(_word_table(words, definition))
+        table = save(_word_table(texts, definition))
         in_head = _in_head(table, head_words)
         ranked = table.where(in_head).toArrow().sort_by([("count", "descending")])
-        rare = words.join(F.broadcast(table.where(in_head).select("word")), "word", "left_anti")
+        head = share(ranked["word"].combine_chunks().cast(pa.large_binary()))
+        schema = f"document {key}, position int, word binary"
+        rare = map_batches(as_bytes, partial(_tail_words, head), schema)
         # A word that is frequent but too long for the head is split by adaptive execution.
         tail = rare.join(table.where(~in_head), "word").select("document", "position", "ids")
         fillings = checkpointed(_by_document(save(tail)))
 
-    share = spark.sparkContext.broadcast
-    rank = partial(_rank_words, share(ranked["word"].combine_chunks()))
-    with_gaps = map_batches(split, rank, f"document {type_of(split, 'document')}, ranks binary")
+    with_gaps = map_batches(as_bytes, partial(_packed_ranks, head), f"document {key}, ranks binary")
     joined = with_gaps.join(fillings.hint("merge"), "document", "left")
     return map_batches(
         joined.select("document.doc_id", "ranks", "sizes", "ids"),
@@ -77,27 +88,31 @@ def encode(
 
 
 def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``text`` that the tokenizer decodes, special tokens included.
+    """The rows with the ``text`` that their ``ids`` decode to, special tokens included.
 
-    Null or empty ``ids`` give an empty text, and ids outside the vocabulary are passed over. Every
-    row gives one row, and other columns are ignored.
+    Null or empty ``ids`` give an empty text, and ids outside the vocabulary are passed over. Other
+    columns pass through, but an existing ``text`` is replaced.
     """
-    return map_batches(
-        encoded.select("doc_id", F.col("ids").cast("array<int>")),
-        partial(_join_pieces, broadcast_tokenizer(encoded.sparkSession, tokenizer)),
-        f"doc_id {type_of(encoded, 'doc_id')}, ids array<int>, text string",
-    )
+    spark, loaded = encoded.sparkSession, Tokenizer.from_file(tokenizer or default_tokenizer())
+    vocabulary = loaded.get_vocab()
+    ids = pa.array(vocabulary.values(), pa.int32())
+    pieces = spark.sparkContext.broadcast(pa.record_batch({"id": ids, "piece": list(vocabulary)}))
+    join = array_udf(spark, partial(_join_pieces, pieces, loaded.decoder), "string")
+    return encoded.withColumn("text", join(F.col("ids").cast("array<int>")))
+
 
+def _word_table(texts: DataFrame, definition: Broadcast[str]) -> DataFrame:
+    """Each distinct ``word`` with its ``count`` and its ``ids``."""
 
-def _word_table(words: DataFrame, definition: Broadcast[str]) -> DataFrame:
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = encoder_of(definition.value)
         for batch in batches:
-            ids = encoder.encode_words(batch["word"].cast(pa.binary()).to_pylist())
+            ids = encoder.encode_words(batch["word"].to_pylist())
             yield {"word": batch["word"], "count": batch["count"], "ids": ids}
 
-    counted = words.groupBy("word").count()
-    return map_batches(counted, encode_words, "word string, count long, ids array<int>")
+    words = texts.select(F.explode(F.split("text", f"[{WHITE_SPACE.decode()}]")).alias("word"))
+    counted = words.groupBy("word").count().withColumn("word", utf8("word"))
+    return map_batches(counted, encode_words, "word binary, count long, ids array<int>")
 
 
 def _in_head(table: DataFrame, head_words: int) -> Column:
@@ -122,25 +137,43 @@ def _by_document(tail: DataFrame) -> DataFrame:
     )
 
 
-def _bounds(lists: pa.ListArray) -> np.ndarray:
-    return offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+def _ranked(
+    head: pa.Array, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.StructArray, Words, np.ndarray]]:
+    """Some documents at a time, with their words and the rank of each in the head."""
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _TEXT_AT_ONCE)):
+        words = _WORDS.split(part["text"].to_pylist())
+        places = pc.index_in(head, value_set=words.vocabulary)
+        ranks = np.full(len(words.vocabulary), _GAP, np.int32)
+        ranks[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy() + 1
+        yield part["document"], words, ranks[words.codes]
 
 
-def _rank_words(head: Broadcast[pa.Array], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _tail_words(head: Broadcast[pa.Array], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for documents, words, ranks in _ranked(head.value, batches):
+        gaps = np.flatnonzero(ranks == _GAP)
+        owners = np.searchsorted(words.bounds, gaps, side="right") - 1
+        yield {
+            "document": documents.take(owners),
+            "position": gaps - words.bounds[owners],
+            "word": words.vocabulary.take(words.codes[gaps]),
+        }
+
+
+def _packed_ranks(
+    head: Broadcast[pa.Array], batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     """Each document as the ranks of its words, compressed by byte planes for its one shuffle."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    for batch in batches:
-        places = pc.index_in(batch["words"].flatten(), value_set=head.value)
-        ranks = pc.add(places, pa.scalar(1, pa.int32())).fill_null(_GAP)
-        lists = each_list(pa.ListArray.from_arrays(_bounds(batch["words"]), ranks))
-        planes = (each.view(np.uint8).reshape(-1, 4).T.tobytes() for each in lists)
-        yield {"document": batch["document"], "ranks": [compress(each) for each in planes]}
+    for documents, words, ranks in _ranked(head.value, batches):
+        planes = (each.view(np.uint8).reshape(-1, 4).T.tobytes() for each in words.by_text(ranks))
+        yield {"document": documents, "ranks": [compress(each) for each in planes]}
 
 
 def _join_ids(head: Broadcast[pa.Array], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The ids of each position: from the head by its rank, or else from the tail in turn."""
     decompress = zstandard.ZstdDecompressor().decompress
-    parts = (batch[rows] for batch in batches for rows in slices(batch["ranks"]))
+    parts = (batch[rows] for batch in batches for rows in slices(batch["ranks"], _RANKS_AT_ONCE))
     for part in parts:
         packed = map(decompress, part["ranks"].to_pylist())
         planes = [np.frombuffer(each, np.uint8).reshape(4, -1) for each in packed]
@@ -156,18 +189,15 @@ def _join_ids(head: Broadcast[pa.Array], batches: Iterator[pa.RecordBatch]) -> I
 
 
 def _join_pieces(
-    definition: Broadcast[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    encoder = encoder_of(definition.value)
-    table, decoder = encoder.pieces, encoder.tokenizer.decoder
-    parts = (batch[rows] for batch in batches for rows in slices(batch["ids"], _ELEMENTS_AT_ONCE))
-    for part in parts:
-        matches, bounds = pc.index_in(part["ids"].flatten(), table["id"]), _bounds(part["ids"])
+    pieces: Broadcast[pa.RecordBatch], decoder: Decoder | None, ids: pa.ListArray
+) -> Iterator[str]:
+    for part in (ids[rows] for rows in slices(ids, _IDS_AT_ONCE)):
+        matches = pc.index_in(part.flatten(), value_set=pieces.value["id"])
+        bounds = offsets_of(part.value_lengths().fill_null(0).to_numpy())
         if matches.null_count:
             bounds = offsets_of(matches.is_valid().to_numpy(zero_copy_only=False))[bounds]
-        pieces = pa.ListArray.from_arrays(bounds, table["piece"].take(matches.drop_null()))
+        joined = pa.ListArray.from_arrays(bounds, pieces.value["piece"].take(matches.drop_null()))
         if decoder is None:
-            texts = pc.binary_join(pieces, " ")
+            yield from pc.binary_join(joined, " ").to_pylist()
         else:
-            texts = [decoder.decode(each) for each in pieces.to_pylist()]
-        yield {"doc_id": part["doc_id"], "ids": part["ids"], "text": texts}
+            yield from map(decoder.decode, joined.to_pylist())

@@ -97,13 +97,6 @@ class Encoder:
         self._known_words = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], _IDS)
 
-    @cached_property
-    def pieces(self) -> pa.RecordBatch:
-        """The vocabulary as a table of ``id`` and ``piece``."""
-        vocabulary = self.tokenizer.get_vocab()
-        ids = pa.array(vocabulary.values(), pa.int32())
-        return pa.record_batch({"id": ids, "piece": list(vocabulary)})
-
     @cached_property
     def _plain_words(self) -> _PlainWords:
         return _PlainWords(self.tokenizer)
