@@ -105,13 +105,13 @@ def _load_batch(
     """Store and record the readable files. Returns why each of the others failed."""
     tables = {TRANSACTIONS: warehouse.transactions, CURRENCIES: warehouse.currencies}
     already_stored = {route for route, table in tables.items() if table.holds(batch)}
-    routes, failed = {file.route for file in files}, _noted_failures(warehouse, batch)
-    files = [file for file in files if file.name not in failed]
+    routes, left_out = {file.route for file in files}, _left_out(warehouse, batch)
+    files = [file for file in files if file.name not in left_out]
 
     with _read(bucket, files) as (checked, tallies, unread):
         # If an earlier attempt stored a file's rows, it counts as loaded, with unknown figures.
         lost = [file for file in files if file.name in unread and file.route not in already_stored]
-        failed |= _note_failures(warehouse, batch, lost, unread)
+        failed = _note_failures(warehouse, batch, lost, unread)
         days = {day for tally in tallies.values() for day in tally.days}
         _store(checked, routes, days, warehouse, batch)
 
@@ -121,11 +121,11 @@ def _load_batch(
     return failed
 
 
-def _noted_failures(warehouse: Warehouse, batch: str) -> dict[str, str]:
-    """The files that earlier attempts left out of a batch. They must stay out of it."""
+def _left_out(warehouse: Warehouse, batch: str) -> set[str]:
+    """The files that failed in earlier attempts at a batch. They are tried again in a later one."""
     record = warehouse.failed_files
     notes = [name for name in record.batches() if name.startswith(f"{batch}.")]
-    return dict(record.read_batches(notes).select("file_name", "reason").collect()) if notes else {}
+    return {note.file_name for note in record.read_batches(notes).collect()} if notes else set()
 
 
 def _note_failures(

@@ -26,8 +26,7 @@ PUBLISHED_MART_VIEW = "global_metrics"
 def create_views(warehouse: Warehouse, days: DayRange | None = None) -> None:
     """Create or replace ``transactions``, ``currencies``, ``transactions_dollars`` and ``mart``.
 
-    These session views show what is stored now.
-    Given ``days``, they read only those days' partitions.
+    These session views show what is stored now. Given ``days``, they read only those partitions.
     """
     transactions = warehouse.transactions.read(days).select(*DELIVERED.names, DAY)
     rates = warehouse.currencies.read(days).select(*RATE.names, DAY)
