@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from paytally.functions.conditions import all_of
 from paytally.storage.shared import cached, checkpointed
@@ -46,13 +46,15 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
             return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
         case StringType() | BinaryType():
             return _BYTES_PER_VALUE + F.zeroifnull(F.octet_length(value))
-        case ArrayType() | MapType():
-            raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
+        case ArrayType():
+            sizes = F.transform(value, lambda element: _bytes_of(element, kind.elementType))
+            total = F.aggregate(sizes, F.lit(0).cast("long"), lambda so_far, size: so_far + size)
+            return _BYTES_PER_VALUE + F.zeroifnull(total)
     return F.lit(_BYTES_PER_VALUE)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure rows without collections, and tell whether the session allows their broadcast."""
+    """Measure rows without maps, and tell whether the session allows a broadcast of that size."""
     limit = _broadcast_limit(rows.sparkSession)
     row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
     return limit > 0 and (rows.select(F.sum(row_bytes)).first()[0] or 0) <= limit

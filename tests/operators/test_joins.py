@@ -25,7 +25,7 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(make, configure)
     short, long = (make.rows("text string", ("x" * length,)) for length in (10, 2_000))
     configure(THRESHOLD, "1k")
     assert joins.fits_broadcast(short) and not joins.fits_broadcast(long)
-    assert not joins.fits_broadcast(long.select(F.struct("text").alias("nested")))
+    assert not joins.fits_broadcast(long.select(F.struct(F.array("text")).alias("nested")))
     configure(THRESHOLD, "-1")
     assert not joins.fits_broadcast(short)
 
