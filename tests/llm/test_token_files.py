@@ -77,7 +77,8 @@ def test_ranges_are_read_across_blocks_with_any_tokenizer(spark, tables, tmp_pat
     stream = [each for encoding in encodings for each in [*encoding.ids, 70_000]]
     parts = sorted(read_token_range(spark, files, 1_234, 9_876).collect())
     assert len(parts) > 3 and parts[0].start == 1_234
-    assert [each for part in parts for each in part.ids] == stream[1_234:9_876]
+    ids = np.frombuffer(b"".join(part.ids for part in parts), "<u4")
+    assert ids.tolist() == stream[1_234:9_876]
 
     with pytest.raises(FileExistsError):
         write_token_files(tables.documents([]), files, 2)
