@@ -92,7 +92,7 @@ class MinHash:
     def link(
         self,
         texts: Sequence[bytes],
-        signatures: np.ndarray,
+        shared: Sequence[np.ndarray],
         prefixes: Sequence[Sequence[int]],
         groups: np.ndarray,
         probes: Sequence[int],
@@ -106,10 +106,11 @@ class MinHash:
         copies costs about one comparison and one link for each.
 
         Args:
+            shared: for each text, the tokens of its signature that any other set has too.
             prefixes: for each text, the tokens under which it is posted.
             groups: for each text, a label that it shares with those it is known to reach.
         """
-        lists = _inverted(prefixes)
+        lists, signatures = _inverted(prefixes), self._by_coordinate(shared)
         sets = _ExactSets(texts, self.shingle_words)
         similarity, groups = Fraction(self.similarity).limit_denominator(), groups.copy()
         for probe in probes:
@@ -122,6 +123,13 @@ class MinHash:
                     groups[groups == groups[other]] = groups[probe]
                     yield probe, other
 
+    def _by_coordinate(self, shared: Sequence[np.ndarray]) -> np.ndarray:
+        # Where a text has no shared token, its own number stands in and collides with nothing.
+        signatures = np.repeat(np.arange(len(shared))[:, None], self.coordinates, axis=1)
+        for signature, tokens in zip(signatures, shared):
+            signature[tokens.view(np.uint64) % self.coordinates] = tokens
+        return signatures
+
 
 def _inverted(prefixes: Sequence[Sequence[int]]) -> dict[int, np.ndarray]:
     lists = defaultdict(list)

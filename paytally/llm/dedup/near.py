@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from paytally.llm.dedup.components import roots
 from paytally.llm.dedup.minhash import MinHash
 from paytally.llm.support.tables import Save, document_key, scratch, spare_name
-from paytally.llm.support.tasks import Columns, map_groups, text_udf, type_of, utf8
+from paytally.llm.support.tasks import Columns, each_list, map_groups, text_udf, type_of, utf8
 from paytally.operators.joins import join_lookup
 from paytally.storage.shared import checkpointed
 
@@ -68,15 +68,20 @@ def _grouped(documents: DataFrame, minhash: MinHash, tile_size: int) -> DataFram
     spark = documents.sparkSession
     texts = documents.select(document_key().alias("document"), utf8().alias("text"))
     sketch = text_udf(spark, minhash.sketch, _SKETCH)
+    sketched = texts.select("document", sketch("text").alias("sketch"))
     with scratch(spark) as save:
-        sketched = texts.select("document", sketch("text").alias("sketch"))
-        sketches = save(sketched.select("document", "sketch.*"))
-        sets = save(_distinct_sets(sketches))
-        found = _Search(minhash, tile_size, save).roots(sets, texts).toDF("document", "root")
-        rooted = sets.join(found, "document", "left")
+        # Signatures are by far the largest tables, so each goes as soon as it has served.
+        with scratch(spark) as save_signatures:
+            with scratch(spark) as save_sketches:
+                sketches = save_sketches(sketched.select("document", "sketch.*"))
+                rows = save(sketches.drop("signature"))
+                signed = save_signatures(_distinct_sets(sketches))
+            sets = save(signed.select("set", "digest", "document"))
+            candidates = save(_shared_lists(signed, minhash, save_signatures))
+
+        found = _Search(minhash, tile_size, save).roots(candidates, sets, texts)
+        rooted = sets.join(found.toDF("document", "root"), "document", "left")
         by_digest = save(rooted.select("digest", F.coalesce("root", "document").alias("root")))
-
-        rows = sketches.drop("signature")
         with_words = join_lookup(rows.where(F.col("n_shingles") > 0), by_digest, ["digest"])
         without = rows.where(F.col("n_shingles") == 0).withColumn("root", F.col("document"))
         return checkpointed(with_words.unionByName(without).drop("digest"))
@@ -89,6 +94,20 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return firsts.withColumn("set", F.monotonically_increasing_id())
 
 
+def _shared_lists(sets: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
+    """Each ``set`` that shares enough tokens to have a match, with their ``lists``, shortest first.
+
+    A list is given by its length ``n``, its ``token`` and its ``route``.
+    """
+    size = (F.col("n_shingles") + minhash.coordinates).alias("size")
+    postings = sets.select("set", size, F.explode("signature").alias("token"))
+    lists = postings.groupBy("token").agg(F.count("*").alias("n"), F.min("set").alias("route"))
+    shared = join_lookup(postings, save(lists.where(F.col("n") > 1)), ["token"])
+    shortest_first = F.sort_array(F.collect_list(F.struct("n", "token", "route")))
+    by_set = shared.groupBy("set", "size").agg(shortest_first.alias("lists"))
+    return by_set.where(F.size("lists") >= minhash.match_threshold)
+
+
 def _up_to(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
@@ -99,10 +118,10 @@ class _Search:
     def __init__(self, minhash: MinHash, tile_size: int, save: Save):
         self._minhash, self._tile_size, self._save = minhash, tile_size, save
 
-    def roots(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    def roots(self, candidates: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """The components of the confirmed links, between the sets' document keys."""
         save = self._save
-        posted = save(self._prefixes(sets))
+        posted = save(self._prefixes(candidates))
         totals = posted.groupBy("route").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
         routes = save(totals.where(F.col("n") > 1).withColumn("blocks", self._blocks("total")))
         total, most_blocks = routes.select(F.sum("total"), F.max("blocks")).first()
@@ -110,7 +129,8 @@ class _Search:
             return sets.select("document", "document").limit(0)
 
         members = save(join_lookup(posted, routes.select("route", "blocks"), ["route"]))
-        needed = sets.join(members, "set", "left_semi").select("set", "document", "signature")
+        needed = candidates.join(members, "set", "left_semi").join(sets, "set")
+        needed = needed.select("set", "document", F.col("lists.token").alias("shared"))
         contents = save(needed.join(texts.dropDuplicates(["document"]), "document"))
 
         tiles = self._within_blocks(members, total // self._tile_size + 1)
@@ -125,23 +145,11 @@ class _Search:
     def _blocks(self, size: Column | str) -> Column:
         return F.ceil(F.try_divide(size, F.lit(self._tile_size)))
 
-    def _prefixes(self, sets: DataFrame) -> DataFrame:
+    def _prefixes(self, candidates: DataFrame) -> DataFrame:
         """Each ``set`` with its ``size`` and its prefix ``tokens`` on each ``route``."""
-        size = (F.col("n_shingles") + self._minhash.coordinates).alias("size")
-        postings = sets.select("set", size, F.explode("signature").alias("token"))
-        lists = postings.groupBy("token").agg(F.count("*").alias("n"), F.min("set").alias("route"))
-        shared = join_lookup(postings, self._save(lists.where(F.col("n") > 1)), ["token"])
-
-        rarest_first = F.sort_array(F.collect_list(F.struct("n", "token", "route")))
-        length = F.size("lists") - self._minhash.match_threshold + 1
-        return (
-            shared.groupBy("set", "size")
-            .agg(rarest_first.alias("lists"))
-            .where(length > 0)
-            .select("set", "size", F.inline(F.slice("lists", 1, length)))
-            .groupBy("set", "size", "route")
-            .agg(F.collect_list("token").alias("tokens"))
-        )
+        prefix = F.slice("lists", 1, F.size("lists") - self._minhash.match_threshold + 1)
+        posted = candidates.select("set", "size", F.inline(prefix))
+        return posted.groupBy("set", "size", "route").agg(F.collect_list("token").alias("tokens"))
 
     def _within_blocks(self, members: DataFrame, shared_tiles: int) -> DataFrame:
         """Tiles that hold small routes whole, and large ones block by block.
@@ -202,7 +210,7 @@ def _link_tile(minhash: MinHash, tile: pa.Table) -> Columns:
     tile = tile.take(pc.sort_indices(pc.struct_field(tile["document"], "doc_id")))
     links = minhash.link(
         tile["text"].to_pylist(),
-        pc.list_flatten(tile["signature"]).to_numpy().reshape(len(tile), -1),
+        list(each_list(tile["shared"].combine_chunks())),
         tile["tokens"].to_pylist(),
         tile["group"].to_numpy(),
         np.flatnonzero(tile["probes"].to_numpy()).tolist(),
