@@ -23,14 +23,25 @@ class Words:
         vocabulary: the distinct words.
         codes: for each word, its place in the vocabulary.
         bounds: text ``i`` has the words ``bounds[i]:bounds[i + 1]``.
-        starts, stops: each word's bytes in its own text.
+        edges: where each word starts and stops, counted through all texts.
+        origins: where each text starts, counted the same way.
     """
 
     vocabulary: pa.LargeBinaryArray
     codes: np.ndarray
     bounds: np.ndarray
-    starts: np.ndarray
-    stops: np.ndarray
+    edges: np.ndarray
+    origins: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        """For each word, its first byte in its own text."""
+        return self.edges[::2] - self.origins[self.texts]
+
+    @property
+    def stops(self) -> np.ndarray:
+        """For each word, the byte after it in its own text."""
+        return self.edges[1::2] - self.origins[self.texts]
 
     @cached_property
     def counts(self) -> np.ndarray:
@@ -89,11 +100,9 @@ class WordRule:
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *buffers])
         encoded = words.dictionary_encode()
 
-        text_starts = offsets_of([len(text) + 1 for text in texts])
-        bounds = np.searchsorted(starts, text_starts)
-        origins = np.repeat(text_starts[:-1], np.diff(bounds))
-        codes = encoded.indices.to_numpy()
-        return Words(encoded.dictionary, codes, bounds, starts - origins, stops - origins)
+        origins = offsets_of([len(text) + 1 for text in texts])
+        bounds = np.searchsorted(starts, origins)
+        return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds, edges, origins)
 
 
 def covered(begins: np.ndarray, width: int) -> np.ndarray:

@@ -32,7 +32,7 @@ from paytally.llm.support.tasks import (
     type_of,
     utf8,
 )
-from paytally.llm.support.words import WHITE_SPACE, WordRule, Words
+from paytally.llm.support.words import WordRule, Words
 from paytally.llm.tokens.tokenizer import broadcast_tokenizer, default_tokenizer, encoder_of
 from paytally.storage.shared import checkpointed
 
@@ -64,21 +64,20 @@ def encode(
     if not encoder_of(definition.value).by_words:
         raise ValueError("this tokenizer encodes white space, so words cannot be encoded apart")
 
-    texts = documents.select(document_key(), F.make_valid_utf8("text")).toDF("document", "text")
-    as_bytes, key = texts.withColumn("text", utf8()), type_of(texts, "document")
-    share = spark.sparkContext.broadcast
+    texts = documents.select(document_key().alias("document"), utf8().alias("text"))
+    key, share = type_of(texts, "document"), spark.sparkContext.broadcast
     with scratch(spark) as save:
         table = save(_word_table(texts, definition))
         in_head = _in_head(table, head_words)
         ranked = table.where(in_head).toArrow().sort_by([("count", "descending")])
         head = share(ranked["word"].combine_chunks().cast(pa.large_binary()))
         schema = f"document {key}, position int, word binary"
-        rare = map_batches(as_bytes, partial(_tail_words, head), schema)
+        rare = map_batches(texts, partial(_tail_words, head), schema)
         # A word that is frequent but too long for the head is split by adaptive execution.
         tail = rare.join(table.where(~in_head), "word").select("document", "position", "ids")
         fillings = checkpointed(_by_document(save(tail)))
 
-    with_gaps = map_batches(as_bytes, partial(_packed_ranks, head), f"document {key}, ranks binary")
+    with_gaps = map_batches(texts, partial(_packed_ranks, head), f"document {key}, ranks binary")
     joined = with_gaps.join(fillings.hint("merge"), "document", "left")
     return map_batches(
         joined.select("document.doc_id", "ranks", "sizes", "ids"),
@@ -101,6 +100,18 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return encoded.withColumn("text", join(F.col("ids").cast("array<int>")))
 
 
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, Words]]:
+    """Some documents at a time, with their words."""
+    for batch in batches:
+        for rows in slices(batch["text"], _TEXT_AT_ONCE):
+            yield batch["document"][rows], _WORDS.split(batch["text"][rows].to_pylist())
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for _, words in _split(batches):
+        yield {"word": words.vocabulary, "count": np.bincount(words.codes)}
+
+
 def _word_table(texts: DataFrame, definition: Broadcast[str]) -> DataFrame:
     """Each distinct ``word`` with its ``count`` and its ``ids``."""
 
@@ -110,8 +121,8 @@ def _word_table(texts: DataFrame, definition: Broadcast[str]) -> DataFrame:
             ids = encoder.encode_words(batch["word"].to_pylist())
             yield {"word": batch["word"], "count": batch["count"], "ids": ids}
 
-    words = texts.select(F.explode(F.split("text", f"[{WHITE_SPACE.decode()}]")).alias("word"))
-    counted = words.groupBy("word").count().withColumn("word", utf8("word"))
+    words = map_batches(texts, _word_counts, "word binary, count long")
+    counted = words.groupBy("word").agg(F.sum("count").alias("count"))
     return map_batches(counted, encode_words, "word binary, count long, ids array<int>")
 
 
@@ -140,13 +151,12 @@ def _by_document(tail: DataFrame) -> DataFrame:
 def _ranked(
     head: pa.Array, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.StructArray, Words, np.ndarray]]:
-    """Some documents at a time, with their words and the rank of each in the head."""
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _TEXT_AT_ONCE)):
-        words = _WORDS.split(part["text"].to_pylist())
+    """Like ``_split``, with the rank of each word in the head."""
+    for documents, words in _split(batches):
         places = pc.index_in(head, value_set=words.vocabulary)
         ranks = np.full(len(words.vocabulary), _GAP, np.int32)
         ranks[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy() + 1
-        yield part["document"], words, ranks[words.codes]
+        yield documents, words, ranks[words.codes]
 
 
 def _tail_words(head: Broadcast[pa.Array], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
