@@ -43,7 +43,7 @@ class Training:
     Attributes:
         max_documents: the most labelled documents to learn from, shared equally by the languages.
         excerpt_chars: how much is fetched of each, from a random place. With ``max_documents``
-            this bounds what reaches the driver.
+            this bounds the text that is held in memory.
         bucket_bits: subwords are hashed into ``2 ** bucket_bits`` embeddings.
         steps: the most gradient steps, each on a random stretch of one excerpt.
     """
