@@ -6,32 +6,37 @@ from pyspark.sql import functions as F
 from paytally.llm.support.tables import Save
 from paytally.operators.joins import join_lookup
 
+_FILES_PER_CORE = 4
+
 
 def _downwards(one: Column | str, other: Column | str) -> list[Column]:
     return [F.greatest(one, other).alias("node"), F.least(one, other).alias("root")]
 
 
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that is neither a root nor a leaf, with its least neighbour as ``parent``."""
+    ends = edges.unionByName(edges.select(F.col("root").alias("node")), allowMissingColumns=True)
+    nodes = ends.groupBy("node").agg(F.min("root").alias("parent"), F.count("*").alias("links"))
+    return nodes.where(F.col("parent").isNotNull() & (F.col("links") > 1)).drop("links")
+
+
 def roots(links: DataFrame, save: Save) -> DataFrame:
     """Each linked ``node`` with its ``root``, the least node it reaches. Roots have no row.
 
     In every pass a node takes its least neighbour as parent and jumps on to that one's parent,
     while its other links move to the parents of their ends (Liu and Tarjan, "Simple concurrent
     labeling algorithms for connected components", 2019). The links never grow in number, and a
-    chain takes a polylogarithmic number of passes. ``links`` is a saved table of two columns.
+    chain takes a polylogarithmic number of passes. Leaves and roots need no lookup, so the joined
+    table soon becomes tiny. ``links`` is a saved table of two columns.
     """
-    node, root, parent = F.col("node"), F.col("root"), F.col("parent")
-    above = F.coalesce("above", "root")
+    node, root = F.col("node"), F.col("root")
+    parent, above = F.coalesce("parent", root), F.coalesce("above", root)
     edges = links.select(*_downwards(*links.columns)).where(node != root)
-    while True:
-        parents = save(edges.groupBy("node").agg(F.min("root").alias("parent")))
-        ends = join_lookup(edges, parents, ["node"])
+    # Partitions are sized for texts. As many files of bare links would each be tiny.
+    files = _FILES_PER_CORE * links.sparkSession.sparkContext.defaultParallelism
+    while not (parents := save(_unsettled(edges).coalesce(files))).isEmpty():
+        ends = join_lookup(edges, parents, ["node"], "left")
         ends = join_lookup(ends, parents.toDF("root", "above"), ["root"], "left")
-        moved = ends.select(
-            *_downwards(F.when(root == parent, node).otherwise(parent), above),
-            ((root != parent) | (root != above)).alias("moved"),
-        )
-        distinct = moved.where(node != root).groupBy("node", "root")
-        result = save(distinct.agg(F.bool_or("moved").alias("moved")))
-        edges = result.drop("moved")
-        if result.where("moved").isEmpty():
-            return edges
+        moved = ends.select(*_downwards(F.when(root == parent, node).otherwise(parent), above))
+        edges = save(moved.where(node != root).distinct().coalesce(files))
+    return edges

@@ -121,7 +121,7 @@ class _Search:
     def roots(self, candidates: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """The components of the confirmed links, between the sets' document keys."""
         save = self._save
-        posted = save(self._prefixes(candidates))
+        posted = self._prefixes(candidates)
         totals = posted.groupBy("route").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
         routes = save(totals.where(F.col("n") > 1).withColumn("blocks", self._blocks("total")))
         total, most_blocks = routes.select(F.sum("total"), F.max("blocks")).first()
@@ -148,8 +148,9 @@ class _Search:
     def _prefixes(self, candidates: DataFrame) -> DataFrame:
         """Each ``set`` with its ``size`` and its prefix ``tokens`` on each ``route``."""
         prefix = F.slice("lists", 1, F.size("lists") - self._minhash.match_threshold + 1)
-        posted = candidates.select("set", "size", F.inline(prefix))
-        return posted.groupBy("set", "size", "route").agg(F.collect_list("token").alias("tokens"))
+        routed = candidates.withColumn("route", F.explode(F.array_distinct(prefix["route"])))
+        on_route = F.filter(prefix, lambda each: each["route"] == F.col("route"))
+        return routed.select("set", "size", "route", on_route["token"].alias("tokens"))
 
     def _within_blocks(self, members: DataFrame, shared_tiles: int) -> DataFrame:
         """Tiles that hold small routes whole, and large ones block by block.
