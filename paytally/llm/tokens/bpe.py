@@ -142,7 +142,9 @@ def _by_document(tail: DataFrame) -> DataFrame:
     """The ``ids`` of each document's tail words in order, and the ``sizes`` that divide them."""
     # A set, because rows that are equal in id and text share a key.
     word = F.struct("position", F.size("ids").alias("size"), "ids")
-    words = tail.groupBy("document").agg(F.sort_array(F.collect_set(word)).alias("words"))
+    # Spark sorts such groups, and does so much faster by a leading number than by a struct.
+    groups = tail.groupBy("document.text_hash", "document")
+    words = groups.agg(F.sort_array(F.collect_set(word)).alias("words"))
     return words.select(
         "document", F.col("words.size").alias("sizes"), F.flatten("words.ids").alias("ids")
     )
