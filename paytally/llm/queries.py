@@ -5,10 +5,6 @@ returns one row per document or page. Bulky outputs are reduced to digests, so t
 cheap to compare. Files that a report writes go to a new place in the shared folder.
 """
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +13,8 @@ from paytally.llm.dedup.repeats import find_repeats
 from paytally.llm.filters.decontamination import Benchmark, find_contamination
 from paytally.llm.filters.language import identify_languages, train_language_model
 from paytally.llm.filters.quality import judge_quality
-from paytally.llm.support.tasks import array_udf, each_list
 from paytally.llm.tokens import bpe
 from paytally.llm.tokens.files import read_token_files, write_token_files
-from paytally.llm.tokens.rans import packed
 from paytally.llm.web.extraction import extract_main_text, train_extractor
 from paytally.llm.web.warc import read_warc, write_warc
 from paytally.storage.shared import new_folder
@@ -37,10 +31,6 @@ def _count(array: str) -> Column:
     return F.size(array).cast("long")
 
 
-def _sha256_of_lists(ids: pa.ListArray) -> Iterator[str]:
-    return (hashlib.sha256(packed(each)).hexdigest() for each in each_list(ids))
-
-
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents to token files, and report each one as read back from them."""
     files = new_folder(spark, "tokens")
@@ -99,12 +89,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each document and decode it again."""
-    decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents")))
-    return decoded.select(
+    return bpe.round_trip(read_table(spark, folder, "documents")).select(
         "doc_id",
         _count("ids").alias("n_tokens"),
-        array_udf(spark, _sha256_of_lists, "string")("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

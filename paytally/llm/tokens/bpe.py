@@ -9,7 +9,7 @@ The two broadcast joins, with the head and with the pieces, run on the flattened
 batch. A Spark row for every word and token would cost ten times as much, mostly to regroup them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
@@ -26,6 +26,7 @@ from paytally.llm.support.tables import document_key, scratch
 from paytally.llm.support.tasks import (
     Columns,
     array_udf,
+    each_list,
     map_batches,
     offsets_of,
     slices,
@@ -33,6 +34,7 @@ from paytally.llm.support.tasks import (
     utf8,
 )
 from paytally.llm.support.words import WordRule, Words
+from paytally.llm.tokens.rans import packed
 from paytally.llm.tokens.tokenizer import broadcast_tokenizer, default_tokenizer, encoder_of
 from paytally.storage.shared import checkpointed
 
@@ -59,6 +61,45 @@ def encode(
     and other columns are ignored. ``head_words`` changes the plan, never the result. The tokenizer
     must drop white space, since only then do words encode independently.
     """
+    rows, join_ids = _positions(documents, tokenizer, head_words)
+    return map_batches(rows, join_ids, f"doc_id {type_of(documents, 'doc_id')}, ids array<int>")
+
+
+def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The rows with the ``text`` that their ``ids`` decode to, special tokens included.
+
+    Null or empty ``ids`` give an empty text, and ids outside the vocabulary are passed over. Other
+    columns pass through, but an existing ``text`` is replaced.
+    """
+    spark = encoded.sparkSession
+    join_pieces = array_udf(spark, _piece_join(spark, tokenizer), "string")
+    return encoded.withColumn("text", join_pieces(F.col("ids").cast("array<int>")))
+
+
+def round_trip(
+    documents: DataFrame, tokenizer: str | None = None, head_words: int = HEAD_WORDS
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two.
+
+    Gives ``doc_id``, ``ids``, the same as little-endian unsigned 32-bit ``packed_ids``, and the
+    ``decoded`` text.
+    """
+    rows, join_ids = _positions(documents, tokenizer, head_words)
+    join_pieces = _piece_join(documents.sparkSession, tokenizer)
+
+    def join_both(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for columns in join_ids(batches):
+            packed_ids = list(map(packed, each_list(columns["ids"])))
+            yield columns | {"packed_ids": packed_ids, "decoded": list(join_pieces(columns["ids"]))}
+
+    results = "ids array<int>, packed_ids binary, decoded string"
+    return map_batches(rows, join_both, f"doc_id {type_of(documents, 'doc_id')}, {results}")
+
+
+def _positions(
+    documents: DataFrame, tokenizer: str | None, head_words: int
+) -> tuple[DataFrame, Callable[..., Iterator[Columns]]]:
+    """Each document's head ranks and tail ids, and the task that turns these into its ids."""
     spark = documents.sparkSession
     definition = broadcast_tokenizer(spark, tokenizer)
     if not encoder_of(definition.value).by_words:
@@ -79,25 +120,17 @@ def encode(
 
     with_gaps = map_batches(texts, partial(_packed_ranks, head), f"document {key}, ranks binary")
     joined = with_gaps.join(fillings.hint("merge"), "document", "left")
-    return map_batches(
-        joined.select("document.doc_id", "ranks", "sizes", "ids"),
-        partial(_join_ids, share(ranked["ids"].combine_chunks())),
-        f"doc_id {type_of(documents, 'doc_id')}, ids array<int>",
-    )
+    rows = joined.select("document.doc_id", "ranks", "sizes", "ids")
+    return rows, partial(_join_ids, share(ranked["ids"].combine_chunks()))
 
 
-def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """The rows with the ``text`` that their ``ids`` decode to, special tokens included.
-
-    Null or empty ``ids`` give an empty text, and ids outside the vocabulary are passed over. Other
-    columns pass through, but an existing ``text`` is replaced.
-    """
-    spark, loaded = encoded.sparkSession, Tokenizer.from_file(tokenizer or default_tokenizer())
+def _piece_join(spark: SparkSession, tokenizer: str | None) -> Callable[..., Iterator[str]]:
+    """The task that turns lists of ids into texts, with the vocabulary as its broadcast table."""
+    loaded = Tokenizer.from_file(tokenizer or default_tokenizer())
     vocabulary = loaded.get_vocab()
     ids = pa.array(vocabulary.values(), pa.int32())
     pieces = spark.sparkContext.broadcast(pa.record_batch({"id": ids, "piece": list(vocabulary)}))
-    join = array_udf(spark, partial(_join_pieces, pieces, loaded.decoder), "string")
-    return encoded.withColumn("text", join(F.col("ids").cast("array<int>")))
+    return partial(_join_pieces, pieces, loaded.decoder)
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, Words]]:
