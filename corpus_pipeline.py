@@ -44,12 +44,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, their number, and the text that they decode to."""
-    return bpe.decode(bpe.encode(docs)).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.col("text").alias("decoded"),
-    )
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return bpe.round_trip(docs).select("doc_id", "ids", n_tokens, "decoded")
 
 
 STAGES = [
