@@ -1,7 +1,7 @@
 """Splitting many texts into words at once, without making a Python object of each word."""
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -14,6 +14,11 @@ from paytally.llm.support.tasks import offsets_of
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
+# How each white space character of Unicode ends in UTF-8: its only byte, or its last two.
+_SPACE_ENDINGS = [
+    int.from_bytes(space.encode()[-2:]) for space in filter(str.isspace, map(chr, range(0x3001)))
+]
+
 
 @dataclass(frozen=True)
 class Words:
@@ -75,6 +80,18 @@ class Words:
         return np.pad(ids, (0, len(self.codes) - count), constant_values=-1)
 
 
+Splitter = Callable[[Sequence[bytes]], Words]
+
+
+def _words_of(letters: bytes, edges: np.ndarray, origins: np.ndarray) -> Words:
+    """The words between some edges, given their bytes end to end."""
+    starts, stops = edges[::2], edges[1::2]
+    buffers = map(pa.py_buffer, (offsets_of(stops - starts), letters))
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *buffers])
+    encoded, bounds = words.dictionary_encode(), np.searchsorted(starts, origins)
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds, edges, origins)
+
+
 class WordRule:
     """Words are the runs of bytes between white space and further ``separators``.
 
@@ -94,15 +111,20 @@ class WordRule:
         joined = b" ".join([b"", *texts, b""]).translate(self._table)
         in_word = np.frombuffer(joined, np.uint8) != ord(" ")
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])
-        starts, stops = edges[::2], edges[1::2]
-
-        buffers = map(pa.py_buffer, (offsets_of(stops - starts), joined.translate(None, b" ")))
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *buffers])
-        encoded = words.dictionary_encode()
-
         origins = offsets_of([len(text) + 1 for text in texts])
-        bounds = np.searchsorted(starts, origins)
-        return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds, edges, origins)
+        return _words_of(joined.translate(None, b" "), edges, origins)
+
+
+def split_before_spaces(texts: Sequence[bytes]) -> Words:
+    """Words that keep every byte: a new one begins at each space that follows no white space."""
+    joined, origins = b"".join(texts), offsets_of([len(text) for text in texts])
+    symbols = np.frombuffer(b"\0\0" + joined, np.uint8)
+    spaces = np.flatnonzero(symbols[2:] == ord(" "))
+    last_but_one, last = symbols[spaces].astype(np.int32), symbols[spaces + 1]
+    endings = np.where(last < 0x80, last, last_but_one << 8 | last)
+    is_cut = np.zeros(len(joined) + 1, bool)
+    is_cut[origins] = is_cut[spaces[~np.isin(endings, _SPACE_ENDINGS)]] = True
+    return _words_of(joined, np.repeat(np.flatnonzero(is_cut), 2)[1:-1], origins)
 
 
 def covered(begins: np.ndarray, width: int) -> np.ndarray:

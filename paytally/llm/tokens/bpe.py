@@ -33,7 +33,7 @@ from paytally.llm.support.tasks import (
     type_of,
     utf8,
 )
-from paytally.llm.support.words import WordRule, Words
+from paytally.llm.support.words import Splitter, Words
 from paytally.llm.tokens.rans import packed
 from paytally.llm.tokens.tokenizer import broadcast_tokenizer, default_tokenizer, encoder_of
 from paytally.storage.shared import checkpointed
@@ -45,7 +45,6 @@ _HEAD_WORD_BYTES = 32
 # Words of the head are ranked from 1.
 _GAP = 0
 
-_WORDS = WordRule()
 _TEXT_AT_ONCE = 4 << 20
 _RANKS_AT_ONCE = 1 << 20
 _IDS_AT_ONCE = 1 << 20
@@ -59,7 +58,8 @@ def encode(
     No special tokens are added, and nothing is truncated or padded. A null, empty or blank text has
     no ids. Rows with null or repeated ids each get their own result, an empty table gives no rows,
     and other columns are ignored. ``head_words`` changes the plan, never the result. The tokenizer
-    must drop white space, since only then do words encode independently.
+    may drop white space or, like the byte-level ones, encode it. One whose tokens may reach from a
+    word into the next is refused with a ``ValueError``.
     """
     rows, join_ids = _positions(documents, tokenizer, head_words)
     return map_batches(rows, join_ids, f"doc_id {type_of(documents, 'doc_id')}, ids array<int>")
@@ -102,23 +102,24 @@ def _positions(
     """Each document's head ranks and tail ids, and the task that turns these into its ids."""
     spark = documents.sparkSession
     definition = broadcast_tokenizer(spark, tokenizer)
-    if not encoder_of(definition.value).by_words:
-        raise ValueError("this tokenizer encodes white space, so words cannot be encoded apart")
+    if (split := encoder_of(definition.value).split) is None:
+        raise ValueError("this tokenizer reads across spaces, so words cannot be encoded apart")
 
     texts = documents.select(document_key().alias("document"), utf8().alias("text"))
     key, share = type_of(texts, "document"), spark.sparkContext.broadcast
     with scratch(spark) as save:
-        table = save(_word_table(texts, definition))
+        table = save(_word_table(texts, split, definition))
         in_head = _in_head(table, head_words)
         ranked = table.where(in_head).toArrow().sort_by([("count", "descending")])
         head = share(ranked["word"].combine_chunks().cast(pa.large_binary()))
         schema = f"document {key}, position int, word binary"
-        rare = map_batches(texts, partial(_tail_words, head), schema)
+        rare = map_batches(texts, partial(_tail_words, split, head), schema)
         # A word that is frequent but too long for the head is split by adaptive execution.
         tail = rare.join(table.where(~in_head), "word").select("document", "position", "ids")
         fillings = checkpointed(_by_document(save(tail)))
 
-    with_gaps = map_batches(texts, partial(_packed_ranks, head), f"document {key}, ranks binary")
+    schema = f"document {key}, ranks binary"
+    with_gaps = map_batches(texts, partial(_packed_ranks, split, head), schema)
     joined = with_gaps.join(fillings.hint("merge"), "document", "left")
     rows = joined.select("document.doc_id", "ranks", "sizes", "ids")
     return rows, partial(_join_ids, share(ranked["ids"].combine_chunks()))
@@ -133,19 +134,21 @@ def _piece_join(spark: SparkSession, tokenizer: str | None) -> Callable[..., Ite
     return partial(_join_pieces, pieces, loaded.decoder)
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, Words]]:
+def _with_words(
+    split: Splitter, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.StructArray, Words]]:
     """Some documents at a time, with their words."""
     for batch in batches:
         for rows in slices(batch["text"], _TEXT_AT_ONCE):
-            yield batch["document"][rows], _WORDS.split(batch["text"][rows].to_pylist())
+            yield batch["document"][rows], split(batch["text"][rows].to_pylist())
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for _, words in _split(batches):
+def _word_counts(split: Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for _, words in _with_words(split, batches):
         yield {"word": words.vocabulary, "count": np.bincount(words.codes)}
 
 
-def _word_table(texts: DataFrame, definition: Broadcast[str]) -> DataFrame:
+def _word_table(texts: DataFrame, split: Splitter, definition: Broadcast[str]) -> DataFrame:
     """Each distinct ``word`` with its ``count`` and its ``ids``."""
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -154,7 +157,7 @@ def _word_table(texts: DataFrame, definition: Broadcast[str]) -> DataFrame:
             ids = encoder.encode_words(batch["word"].to_pylist())
             yield {"word": batch["word"], "count": batch["count"], "ids": ids}
 
-    words = map_batches(texts, _word_counts, "word binary, count long")
+    words = map_batches(texts, partial(_word_counts, split), "word binary, count long")
     counted = words.groupBy("word").agg(F.sum("count").alias("count"))
     return map_batches(counted, encode_words, "word binary, count long, ids array<int>")
 
@@ -184,18 +187,20 @@ def _by_document(tail: DataFrame) -> DataFrame:
 
 
 def _ranked(
-    head: pa.Array, batches: Iterator[pa.RecordBatch]
+    split: Splitter, head: pa.Array, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.StructArray, Words, np.ndarray]]:
-    """Like ``_split``, with the rank of each word in the head."""
-    for documents, words in _split(batches):
+    """Like ``_with_words``, with the rank of each word in the head."""
+    for documents, words in _with_words(split, batches):
         places = pc.index_in(head, value_set=words.vocabulary)
         ranks = np.full(len(words.vocabulary), _GAP, np.int32)
         ranks[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy() + 1
         yield documents, words, ranks[words.codes]
 
 
-def _tail_words(head: Broadcast[pa.Array], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for documents, words, ranks in _ranked(head.value, batches):
+def _tail_words(
+    split: Splitter, head: Broadcast[pa.Array], batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    for documents, words, ranks in _ranked(split, head.value, batches):
         gaps = np.flatnonzero(ranks == _GAP)
         owners = np.searchsorted(words.bounds, gaps, side="right") - 1
         yield {
@@ -206,11 +211,11 @@ def _tail_words(head: Broadcast[pa.Array], batches: Iterator[pa.RecordBatch]) ->
 
 
 def _packed_ranks(
-    head: Broadcast[pa.Array], batches: Iterator[pa.RecordBatch]
+    split: Splitter, head: Broadcast[pa.Array], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     """Each document as the ranks of its words, compressed by byte planes for its one shuffle."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    for documents, words, ranks in _ranked(head.value, batches):
+    for documents, words, ranks in _ranked(split, head.value, batches):
         planes = (each.view(np.uint8).reshape(-1, 4).T.tobytes() for each in words.by_text(ranks))
         yield {"document": documents, "ranks": [compress(each) for each in planes]}
 

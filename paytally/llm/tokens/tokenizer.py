@@ -5,7 +5,7 @@ import re
 import string
 from collections.abc import Sequence
 from functools import cached_property, lru_cache
-from itertools import batched, product
+from itertools import batched, chain, product
 from pathlib import Path
 
 import numpy as np
@@ -15,15 +15,16 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from paytally.llm.support.words import WordRule
+from paytally.llm.support.words import Splitter, WordRule, split_before_spaces
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _IDS = pa.list_(pa.int32())
-_WORDS = WordRule()
+# For tokenizers that drop white space, and for those that encode a space with the word after it.
+_SPLITTERS = WordRule().split, split_before_spaces
 _TEXTS_PER_CALL = 2_000
 _MEMORY_BYTES = 96 << 20
-_PROBE = b"It's a\ttest,  of 12\n\nwords \r\v\f."
+_PROBE = "It's a\ttest,  of 12 3\n\nwords \r\v\f. -"
 
 
 def default_tokenizer() -> str:
@@ -39,6 +40,13 @@ def broadcast_tokenizer(spark: SparkSession, path: str | None) -> Broadcast[str]
     return spark.sparkContext.broadcast(definition)
 
 
+def _pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The parts of a text that the tokenizer's model encodes one by one."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    text = text if normalizer is None else normalizer.normalize_str(text)
+    return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+
 class _PlainWords:
     """Takes words of plain letters, with at most a mark after them, straight to the BPE model.
 
@@ -51,7 +59,7 @@ class _PlainWords:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._model = tokenizer, tokenizer.model
-        framed = {letter: self._pre_tokens(f"a{letter}a") for letter in self._LETTERS}
+        framed = {letter: _pre_tokens(tokenizer, f"a{letter}a") for letter in self._LETTERS}
         spellings = {letter: found[0][1:-1] for letter, found in framed.items() if len(found) == 1}
         self._spellings = str.maketrans(spellings)
         self._endings = {mark: self._in_full(mark) for mark in ["", *self._MARKS]}
@@ -73,17 +81,13 @@ class _PlainWords:
     def _in_full(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _pre_tokens(self, text: str) -> list[str]:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        text = text if normalizer is None else normalizer.normalize_str(text)
-        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
-
 
 class Encoder:
     """Encodes without special tokens, truncation or padding.
 
     Attributes:
-        by_words: whether the tokenizer drops white space, so that a text's ids are its words' ids.
+        split: cuts texts into words such that a text's ids are its words' ids. It is None if a
+            token may reach from one word into the next.
     """
 
     def __init__(self, definition: str):
@@ -92,11 +96,24 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        whole, apart = self._encode_whole([_PROBE]), self._encode_whole(_PROBE.split())
-        self.by_words = whole.flatten().equals(apart.flatten())
+        self.split = next(filter(self._keeps_ids, _SPLITTERS), None)
         self._known_words = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], _IDS)
 
+    def _keeps_ids(self, split: Splitter) -> bool:
+        def words_of(text: str) -> list[bytes]:
+            words = split([text.encode()])
+            return words.vocabulary.take(words.codes).to_pylist()
+
+        apart = [_pre_tokens(self.tokenizer, word.decode()) for word in words_of(_PROBE)]
+        if list(chain(*apart)) != _pre_tokens(self.tokenizer, _PROBE):
+            return False
+        # Added tokens are found before all splitting, and may hold or swallow white space.
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        text = " ".join([_PROBE, *added, _PROBE])
+        whole = self._encode_whole([text.encode()]).flatten()
+        return whole.equals(self._encode_whole(words_of(text)).flatten())
+
     @cached_property
     def _plain_words(self) -> _PlainWords:
         return _PlainWords(self.tokenizer)
@@ -116,9 +133,9 @@ class Encoder:
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The ids of each text. Where it can, the library sees only the words that are new."""
-        if not self.by_words:
+        if self.split is None:
             return self._encode_whole(texts)
-        words = _WORDS.split(texts)
+        words = self.split(texts)
         ids = self._encode_distinct(words.vocabulary).take(words.codes)
         return pa.ListArray.from_arrays(ids.offsets.take(words.bounds), ids.values)
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, decoders
+from tokenizers import AddedToken, Tokenizer, decoders, pre_tokenizers
 
 from paytally.llm.queries import bpe_round_trip
 from paytally.llm.tokens import bpe
@@ -13,6 +13,8 @@ from paytally.llm.tokens.tokenizer import Encoder
 from paytally.operators.rows import local_rows
 from tests.llm.corpus import ODD_ROWS, counted, sha256
 
+AROUND_SPACES = [*"a1é.   \n\t\x1c\x85\xa0\u2003\u3000日", "'s", "<|endoftext|>"]
+
 
 def ids_of(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
@@ -23,6 +25,18 @@ def encoder(tokenizer):
     return Encoder(tokenizer.to_str())
 
 
+@pytest.fixture(scope="module")
+def byte_level_file():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+@pytest.fixture(scope="module", params=[False, True], ids=["as written", "with a first space"])
+def byte_level_encoder(request, byte_level_file):
+    tokenizer = Tokenizer.from_file(byte_level_file)
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=request.param)
+    return Encoder(tokenizer.to_str())
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.text(st.characters(max_codepoint=0x600) | st.sampled_from("aΣİ'., "))))
 def test_shortcuts_never_change_the_ids(encoder, tokenizer, texts):
@@ -57,7 +71,27 @@ def test_decoding_uses_the_decoder_and_passes_over_unknown_ids(spark, tokenizer,
     assert texts == [(1, ""), (2, ""), (3, ""), (3, "unusually so")]
 
 
-def test_a_tokenizer_that_encodes_spaces_is_refused(tables):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with pytest.raises(ValueError, match="white space"):
-        bpe.encode(tables.documents([]), path)
+@settings(deadline=None, database=None, max_examples=500)
+@given(texts=st.lists(st.lists(st.sampled_from(AROUND_SPACES)).map("".join) | st.text()))
+def test_cutting_before_spaces_never_changes_byte_level_ids(byte_level_encoder, texts):
+    assert byte_level_encoder.split is not None
+    encoded = byte_level_encoder.encode([text.encode() for text in texts])
+    assert encoded.to_pylist() == [ids_of(byte_level_encoder.tokenizer, text) for text in texts]
+
+
+def test_a_byte_level_tokenizer_gives_every_text_back(tables, byte_level_file):
+    tokenizer = Tokenizer.from_file(byte_level_file)
+    rows = bpe.round_trip(tables.documents(ODD_ROWS), byte_level_file, head_words=300).collect()
+    assert Counter((row.doc_id, row.decoded, *row.ids) for row in rows) == Counter(
+        (doc_id, text or "", *ids_of(tokenizer, text)) for doc_id, text in ODD_ROWS
+    )
+
+
+def test_tokenizers_that_read_across_spaces_are_refused(tables, byte_level_file, tmp_path):
+    unsplit, swallowing = (Tokenizer.from_file(byte_level_file) for _ in range(2))
+    unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    swallowing.add_tokens([AddedToken("<mark>", rstrip=True)])
+    for tokenizer in (unsplit, swallowing):
+        tokenizer.save(path := str(tmp_path / "tokenizer.json"))
+        with pytest.raises(ValueError, match="across spaces"):
+            bpe.encode(tables.documents([]), path)
