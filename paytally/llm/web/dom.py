@@ -42,7 +42,7 @@ ROLE_TAGS = {
     Role.NOTICE: "dialog",
 }
 
-# Words that state a role in a class, an id or an ARIA role.
+# Words that state a role in a class, an id, an ARIA role or label, or a custom element's name.
 ROLE_WORDS = {
     Role.CONTENT: "article content entry main post story prose",
     Role.HEADER: "header masthead logo topbar",
@@ -52,8 +52,8 @@ ROLE_WORDS = {
     Role.FORM: "form search login signup newsletter subscribe",
     Role.NOTICE: "notice cookie consent gdpr alert popup modal dialog overlay paywall disclaimer",
     Role.SHARING: "share sharing social",
-    Role.ADVERT: "ad advert advertisement advertising sponsor sponsored promo banner",
-    Role.COMMENTS: "comment reply replies respond discussion",
+    Role.ADVERT: "ad advert advertisement advertising sponsor sponsored promo banner adsbygoogle",
+    Role.COMMENTS: "comment reply replies respond response discussion disqus",
 }
 
 
@@ -83,6 +83,10 @@ _CLOSES = {
 }
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as "no-ads" or "tag-social" tells of an element's state or topic, not of its role.
+_STATE_NAME = re.compile(r"(?<!\S)(no|has|with|without|tag|category)[-_]\S*")
+# What may follow a role word within one name, as in "ads" or "commentlist".
+_NAME_ENDING = re.compile(r"s?(area|bar|block|box|container|list|section|slot|unit|wrap(per)?)?$")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -103,11 +107,20 @@ class Tree:
 
 @lru_cache(maxsize=10_000)
 def _role_of(names: str) -> Role:
-    words = (word.lower() for word in _NAME_WORD.findall(names))
-    roles = (_WORD_ROLES.get(word) or _WORD_ROLES.get(word.removesuffix("s")) for word in words)
+    words = (word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names)))
+    roles = (_WORD_ROLES.get(word) or _WORD_ROLES.get(_NAME_ENDING.sub("", word)) for word in words)
     return max(filter(None, roles), default=Role.NONE)
 
 
+def _names_purpose(tag: str, attribute: str, value: str) -> bool:
+    """Whether an attribute says what its element is for, rather than what its text is about."""
+    if attribute == "id":
+        return _KINDS.get(tag) not in (Kind.TITLE, Kind.HEADING)
+    if attribute == "aria-label":
+        return value.count(" ") < 2
+    return attribute in ("class", "role")
+
+
 @dataclass(slots=True)
 class _Open:
     """An element whose end tag has not come. ``inner`` counts plain ones of its name inside it."""
@@ -129,10 +142,10 @@ class _TreeBuilder:
             if tag in ("br", "hr"):
                 self.text(" ")
             return
-        kind, role = _KINDS.get(tag), _TAG_ROLES.get(tag, Role.NONE)
+        kind, role = _KINDS.get(tag), self._role_by_tag(tag)
         shown, label = tag not in _UNSHOWN or attributes.endswith("/"), None
         for name, value in markup.attributes(attributes):
-            if name in ("class", "id", "role"):
+            if _names_purpose(tag, name, value):
                 role = max(role, _role_of(value))
             elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
                 shown = False
@@ -145,7 +158,7 @@ class _TreeBuilder:
             for closed in ("p", *_CLOSES.get(tag, ())):
                 if self._open[-1].tag == closed:
                     self._close()
-        if kind or not shown or role == Role.ADVERT:
+        if kind or not shown or role == Role.ADVERT or role and "-" in tag:
             self._start(tag, kind or Kind.BOX, role, shown, label)
         elif tag == self._open[-1].tag:
             self._open[-1].inner += 1
@@ -173,6 +186,12 @@ class _TreeBuilder:
         self._end_text()
         return self._tree
 
+    def _role_by_tag(self, tag: str) -> Role:
+        # The HTML standard has reader comments as articles within the one that they answer.
+        if tag == "article" and self._open_tags[tag]:
+            return Role.COMMENTS
+        return _role_of(tag) if "-" in tag else _TAG_ROLES.get(tag, Role.NONE)
+
     def _add(self, kind: int, role: int, chars: int, link_chars: int, label: int | None) -> int:
         nodes, parent = self._tree.nodes, self._open[-1].node
         label = nodes[parent][-1] if label is None else label

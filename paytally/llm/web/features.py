@@ -22,10 +22,13 @@ _TEMPLATES = [
     ("is_clutter", "has_headline", "story"),
     ("is_clutter", "share"),
     ("setting", "has_headline"),
+    ("is_set_apart", "in_heading", "story"),
+    ("is_clutter", "is_set_apart", "outer_article"),
     ("article", "story", "densest"),
     ("has_headline", "story", "densest"),
     ("kind", "story", "densest"),
     ("kind", "article"),
+    ("kind", "first_child", "has_headline"),
     ("kind", "link_density", "links"),
     ("link_density", "length"),
     ("densest", "share"),
@@ -175,7 +178,8 @@ class Forest:
 
         # The story is the innermost container that has both the headline and some running text.
         base_depths = np.where(densest < 0, 0, self._clutter_depths[densest])
-        running = self._below(prose * (self._clutter_depths <= base_depths))
+        is_set_apart = self._clutter_depths > base_depths
+        running = self._below(prose * ~is_set_apart)
         running_share = running / np.maximum(running[self.bounds[self._pages]], 1)
         has_text = running >= np.minimum(running[densest], _BYLINE_CHARS)
         story = self._best(((headline_place == Place.ABOVE) & has_text) * (self._nodes + 1))
@@ -193,9 +197,12 @@ class Forest:
         article_place, story_place, densest_place = map(self._place, (article, story, densest))
         return {
             "kind": kinds,
+            "first_child": np.where(self._ends > self._nodes + 1, np.roll(kinds, -1), Kind.TEXT),
             "role": self._roles,
             "is_clutter": self._is_clutter,
             "setting": setting,
+            "is_set_apart": is_set_apart,
+            "in_heading": (chars > 0) & (self._below(self._chars * ~is_heading[self.parents]) == 0),
             "has_headline": has_headline,
             "article": article_place,
             "outer_article": article_place[self.parents],

@@ -88,6 +88,8 @@ class _Composer:
         """Clutter. ``told`` makes the markup say so, where nothing else would set it apart."""
         if not told and (self._style == "anonymous" or self._chance(0.1)):
             return f"<div{_CLUTTER}>{inner}</div>"
+        # Clutter may well have more text than the article.
+        inner += self._some(0.15 if told else 0.02, lambda: f"<p>{self._words(100, 1_500)}</p>")
         if self._style == "semantic" and role in ROLE_TAGS:
             tag = ROLE_TAGS[role].split()[0]
             return f"<{tag}{_CLUTTER}>{inner}</{tag}>"
@@ -95,7 +97,7 @@ class _Composer:
         return self._named(role, inner, _CLUTTER, tag)
 
     def _wrapped(self, inner: str) -> str:
-        """Wrappers, now and then with a misleading name such as ``with-sidebar``."""
+        """Wrappers, now and then with a misleading name such as ``sidebar-left``."""
         if self._chance(0.06):
             return self._named(self._random.choice(list(ROLE_WORDS)), inner)
         return f"<div>{inner}</div>" if self._chance(0.4) else inner
@@ -105,8 +107,8 @@ class _Composer:
             return self._wrapped(inner)
         return f"<main>{inner}</main>" if self._chance(0.5) else self._named(Role.CONTENT, inner)
 
-    def _menu(self) -> str:
-        return self._box(Role.MENU, self._links())
+    def _menu(self, told: bool = False) -> str:
+        return self._box(Role.MENU, self._links(), told)
 
     def _site_header(self, site: str) -> str:
         name = self._random.choice(['<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<div>{}</div>"])
@@ -156,9 +158,10 @@ class _Composer:
         def row() -> str:
             return f"<tr>{self._several(lambda: f'<td>{self._words(1, 6)}</td>', 2, 4)}</tr>"
 
-        inserts = [self._advert] * 2 + [self._notice, self._form, self._sharing, self._sidebar]
+        inserts = [self._advert, self._menu, self._notice, self._form, self._sharing, self._sidebar]
         blocks = [
             lambda: f"<h2>{self._words(1, 8)}</h2>",
+            lambda: f"<header><h2>{self._words(1, 8)}</h2></header>",
             lambda: f"<p>{self._words(1, 2)}</p>",
             lambda: f"<p>{self._link(10)}</p>",
             lambda: f"<ul>{self._several(lambda: f'<li>{self._words(1, 25)}</li>', 2, 6)}</ul>",
@@ -183,6 +186,8 @@ class _Composer:
             body += self._some(0.9, partial(self._several, self._block, 1, 20))
         if self._chance(0.3):
             body = self._named(Role.CONTENT, body) if self._chance(0.5) else f"<div>{body}</div>"
+        elif heading:
+            body = self._wrapped(body)
         body += self._some(0.15, lambda: self._footer(told=True), lambda: self._comments(told=True))
 
         if self._style == "anonymous":

@@ -71,12 +71,18 @@ def log_likelihood_gradient(
 def fit(
     batches: Sequence[Forest], epochs: int = 15, rate: float = 0.5, penalty: float = 0.01
 ) -> TreeModel:
-    """Maximise the L2-penalised likelihood of the labels with AdaGrad, one batch per step."""
+    """Maximise the L2-penalised likelihood of the labels with AdaGrad, one batch per step.
+
+    The weights are averaged over the last epoch, so that its final batch has no special say.
+    """
     model = TreeModel(np.zeros((FEATURE_COUNT, 3)))
     prepared = [(forest, forest.features(), forest.labels()) for forest in batches]
     squares = np.ones_like(model.weights)
-    for batch in prepared * epochs:
-        gradient = log_likelihood_gradient(model, *batch) - penalty * model.weights
-        squares += gradient**2
-        model.weights[:] += rate * gradient / np.sqrt(squares)
-    return model
+    for _ in range(epochs):
+        average = np.zeros_like(model.weights)
+        for batch in prepared:
+            gradient = log_likelihood_gradient(model, *batch) - penalty * model.weights
+            squares += gradient**2
+            model.weights[:] += rate * gradient / np.sqrt(squares)
+            average += model.weights / len(prepared)
+    return TreeModel(average)

@@ -55,6 +55,29 @@ PAGES = {
         f'<footer>{NOISE}</footer><div class="comments">{COMMENT}</div></article>',
         TEXT,
     ),
+    "advert longer than the article": (
+        f"<article>{BODY}<div class=ad><p>{prose(5, 600)}</div></article><footer>{NOISE}</footer>",
+        TEXT,
+    ),
+    "comments as inner articles": (
+        f"<article>{BODY}<section>{f'<article><p>{NOISE}</p></article>' * 3}</section></article>",
+        TEXT,
+    ),
+    "compound names and labels": (
+        f"<article>{BODY}<div class=adslot>{NOISE}</div><div aria-label=Advertisement>{NOISE}</div>"
+        f"<div id=cookiebar>{NOISE}</div><ol class=commentlist><li>{NOISE}</ol></article>",
+        TEXT,
+    ),
+    "custom elements": (
+        f"<site-header>{NOISE}</site-header><main>{BODY}<p>a<x-y>b</x-y></p>"
+        f"<app-comments><p>{NOISE}</p></app-comments></main>",
+        f"{TEXT} ab",
+    ),
+    "headings that sound like clutter": (
+        f"<article>{BODY}<h2 id=legal-notice>Legal notice</h2><p>a</p>"
+        "<section><header><h2>More</h2></header><p>b</p></section></article>",
+        f"{TEXT} Legal notice a More b",
+    ),
     "misleading wrapper": (
         f'<form><div class="has-sidebar"><article>{BODY}</article><aside>{NOISE}</aside></div>'
         "</form>",
@@ -101,6 +124,18 @@ def test_the_article_is_found_in(model, layout):
     assert list(main_texts(model, [page.encode()])) == [text]
 
 
+@pytest.mark.parametrize("inside", [False, True])
+def test_named_clutter_goes_however_long_it_and_the_article_are(model, inside):
+    boxes = "aside,form,footer,nav,div class=ad,div class=notice,div id=comments".split(",")
+    pages, texts = [], []
+    for box, words, other_words, titled in product(boxes, [1, 20, 400], [1, 20, 400], [0, 1]):
+        text, clutter = prose(6, words), f"<{box}><p>{prose(7, other_words)}</p></{box.split()[0]}>"
+        ending = f"{clutter}</article>" if inside else f"</article>{clutter}"
+        pages.append(f"<nav>{LINKS}</nav><article>{'<h1>Title</h1>' * titled}<p>{text}</p>{ending}")
+        texts.append("Title " * titled + text)
+    assert list(main_texts(model, [page.encode() for page in pages])) == texts
+
+
 def test_held_out_layouts_are_mostly_right(model):
     forest = Forest([parse(composed_page(seed)) for seed in range(10_000, 10_400)])
     right = (model.marginals(forest) > 0.5) == (forest.labels() == 1)
