@@ -38,9 +38,10 @@ from paytally.llm.tokens.rans import packed
 from paytally.llm.tokens.tokenizer import broadcast_tokenizer, default_tokenizer, encoder_of
 from paytally.storage.shared import checkpointed
 
-# The head has at most so many words of at most so many bytes, which bounds its broadcast.
+# The head has at most so many short words, and as many bytes of longer ones. That bounds its
+# broadcast.
 HEAD_WORDS = 600_000
-_HEAD_WORD_BYTES = 32
+_SHORT_WORD_BYTES = 32
 
 # Words of the head are ranked from 1.
 _GAP = 0
@@ -114,7 +115,6 @@ def _positions(
         head = share(ranked["word"].combine_chunks().cast(pa.large_binary()))
         schema = f"document {key}, position int, word binary"
         rare = map_batches(texts, partial(_tail_words, split, head), schema)
-        # A word that is frequent but too long for the head is split by adaptive execution.
         tail = rare.join(table.where(~in_head), "word").select("document", "position", "ids")
         fillings = checkpointed(_by_document(save(tail)))
 
@@ -163,15 +163,22 @@ def _word_table(texts: DataFrame, split: Splitter, definition: Broadcast[str]) -
 
 
 def _in_head(table: DataFrame, head_words: int) -> Column:
-    """A condition that the most frequent short words meet, and at most ``head_words`` of them."""
-    is_short = F.octet_length("word") <= _HEAD_WORD_BYTES
-    # Eight bands per doubling of the count: a few hundred rows are fetched at most.
+    """A condition that the most frequent short words meet, and the most frequent long ones.
+
+    Long words, such as links and rules of dashes, have room of their own. So a hot one is never
+    shuffled, and huge ones cannot crowd out the short words.
+    """
+    size = F.octet_length("word")
+    is_short = size <= _SHORT_WORD_BYTES
+    # Eight bands per doubling of the count: about a thousand rows are fetched at most.
     band = F.floor(8 * F.log2("count"))
-    for number, words in sorted(table.where(is_short).groupBy(band).count().collect())[::-1]:
-        head_words -= words
-        if head_words < 0:
-            return is_short & (band > number)
-    return is_short
+    needs = table.groupBy(is_short, band).agg(F.sum(F.when(is_short, 1).otherwise(size)))
+    room, least_band = {True: head_words, False: head_words}, {True: 0, False: 0}
+    for short, number, need in sorted(needs.collect(), reverse=True):
+        room[short] -= need
+        if room[short] < 0:
+            least_band[short] = max(least_band[short], number + 1)
+    return band >= F.when(is_short, least_band[True]).otherwise(least_band[False])
 
 
 def _by_document(tail: DataFrame) -> DataFrame:

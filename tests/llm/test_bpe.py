@@ -61,6 +61,14 @@ def test_ids_do_not_depend_on_the_size_of_the_head(tables, tokenizer, head_words
     assert Counter((row.doc_id, *row.ids) for row in encoded.collect()) == expected
 
 
+def test_hot_long_words_join_the_head_without_crowding_out_short_ones(spark):
+    counts = {"-" * 80: 9_000, "=" * 70: 500, "x" * 5_000: 50, "the": 20, "of": 2}
+    counts |= {f"rare{number}": 1 for number in range(100)}
+    table = local_rows(spark, counts.items(), "word string, count long")
+    head = table.where(bpe._in_head(table, head_words=100))
+    assert {row.word for row in head.collect()} == {"-" * 80, "the", "of"}
+
+
 def test_decoding_uses_the_decoder_and_passes_over_unknown_ids(spark, tokenizer, tmp_path):
     with_decoder = Tokenizer.from_str(tokenizer.to_str())
     with_decoder.decoder = decoders.BPEDecoder()
