@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.llm.dedup.near import drop_near_duplicates
-from paytally.llm.dedup.repeats import remove_repeats
+from paytally.llm.dedup.repeats import remove_long_passages
 from paytally.llm.filters.decontamination import Benchmark, drop_contaminated
 from paytally.llm.filters.language import drop_unidentified, train_language_model
 from paytally.llm.queries import read_table
@@ -33,8 +33,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long strings that occur more than once, and drop documents that are nothing else."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out repeats of over 50 words or at least 400 bytes, and drop documents left empty."""
+    return remove_long_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ into many small ones, without losing a repeat:
 Fingerprints only decide which suffixes meet. Every removal rests on a merge.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -95,12 +95,33 @@ def remove_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFr
     A character that loses a byte goes whole. A row goes if the cut leaves only white space; rows
     without a repeat stay as they are, null texts included.
     """
+    return _without_spans(documents, repeats, lambda _: True)
+
+
+def remove_long_passages(
+    documents: DataFrame, min_words: int = 51, min_bytes: int = Repeats.window
+) -> DataFrame:
+    """Like ``remove_repeats``, for the spans that have ``min_words`` words or ``min_bytes`` bytes.
+
+    Words are the runs between ASCII white space. Repeats are sought with a window that even words
+    of one byte fill, so none is missed. Repeats that touch or overlap are measured as one span.
+    """
+
+    def is_long(passage: bytes) -> bool:
+        return len(passage) >= min_bytes or len(passage.split()) >= min_words
+
+    return _without_spans(documents, Repeats(window=min(2 * min_words - 1, min_bytes)), is_long)
+
+
+def _without_spans(
+    documents: DataFrame, repeats: Repeats, goes: Callable[[bytes], bool]
+) -> DataFrame:
     spans, rest = spare_name(), spare_name()
-    is_cut = F.col(spans).isNotNull()
-    cut = text_udf(documents.sparkSession, _cut_text, "string")
+    has_spans, is_cut = F.col(spans).isNotNull(), F.col(rest).isNotNull()
+    cut = text_udf(documents.sparkSession, partial(_cut_text, goes), "string")
     return (
         _with_spans(documents, repeats, spans)
-        .withColumn(rest, cut(F.when(is_cut, utf8()).otherwise(F.lit(b"")), spans))
+        .withColumn(rest, cut(F.when(has_spans, utf8()).otherwise(F.lit(b"")), spans))
         .where(~is_cut | F.col(rest).rlike(r"\S"))
         .withColumn("text", F.when(is_cut, F.col(rest)).otherwise(F.col("text")))
         .drop(spans, rest)
@@ -112,9 +133,13 @@ def _cut_bytes(texts: Sequence[bytes], spans: Sequence) -> Iterator[tuple[list[S
         yield runs, b"".join(outside(text, runs))
 
 
-def _cut_text(texts: Sequence[bytes], spans: Sequence) -> Iterator[str]:
+def _cut_text(
+    goes: Callable[[bytes], bool], texts: Sequence[bytes], spans: Sequence
+) -> Iterator[str | None]:
+    """What is left of each text; None if it loses nothing."""
     for text, runs in zip(texts, map(merged, spans)):
-        yield "".join(part.decode(errors="ignore") for part in outside(text, runs))
+        cut = [(start, stop) for start, stop in runs if goes(text[start:stop])]
+        yield "".join(part.decode(errors="ignore") for part in outside(text, cut)) if cut else None
 
 
 def _with_spans(documents: DataFrame, repeats: Repeats, name: str) -> DataFrame:

@@ -1,3 +1,5 @@
+from string import ascii_letters
+
 import pytest
 
 import corpus_pipeline
@@ -44,6 +46,25 @@ def test_every_stage_takes_effect(spark, tables, sample_documents, tokenizer):
     }
 
 
+def test_repeats_of_over_50_words_or_400_bytes_are_cut(spark, tables):
+    words_51, words_50 = " ".join(ascii_letters[:51]), " ".join(ascii_letters[::-1][:50])
+    digits = "".join(map(str, range(1_000, 1_200)))
+    # Each passage with what is left of it.
+    cases = {words_51: "", words_50: words_50, digits[:400]: "", digits[401:]: digits[401:]}
+    expected = {
+        f"{mark}{passage}{mark}": f"{mark}{rest}{mark}"
+        for passage, rest in cases.items()
+        for mark in "<>"
+    }
+    expected |= {f"{words_50}|{words_51}": f"{words_50}|", " " * 200: " " * 200, None: None}
+    documents = tables.documents(list(enumerate([*expected, words_51])))
+
+    rows = corpus_pipeline.cut_repeated_passages(spark, documents, tables.folder).collect()
+    assert {row.doc_id: (row.text, row.n_chars) for row in rows} == {
+        at: (text, text and len(text)) for at, text in enumerate(expected.values())
+    }
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, tables, query):
     for table in (tables.documents, tables.pages, tables.benchmark):
