@@ -6,6 +6,7 @@ that has a licence file.
 """
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,6 +33,10 @@ _CUE = r"licen[cs]|rights reserved|warrant|redistribut|permission|public domain|
 # A line without letters or digits ends a paragraph, even if it has comment marks.
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
 _TERM = r"[\p{L}]++|[0-9]++(?:\.[0-9]++)?"
+# Unlike a term, a word keeps letters and digits together, as the cue "cc0" needs.
+_WORD = r"[\p{L}0-9]++(?:\.[0-9]++)?"
+# A run of words is so many steps long, and a new one begins at every step.
+_STEPS_PER_RUN = 4
 
 
 def scan_licenses(
@@ -49,17 +54,24 @@ def scan_licenses(
     - ``cosine``: of the match; when inherited, the least among the directory's licence files.
     - ``inherited_from``: that directory, '' for the top.
 
-    All four are null where nothing applies. Notices are sought in the whole text. The widest
-    matching passage decides, then the highest cosine, then the first identifier. A null or empty
-    text matches nothing. A null path lies at the top, and null is a repository like any other.
-    Every row gives one row, repeated ones too. An empty table gives none, and other columns are
-    ignored.
+    All four are null where nothing applies. Notices are sought in the whole text: by paragraph, by
+    line, and last in runs of words around each cue. The widest kind of passage that matches
+    decides, then the highest cosine, then the first identifier. A null or empty text matches
+    nothing. A null path lies at the top, and null is a repository like any other. Every row gives
+    one row, repeated ones too. An empty table gives none, and other columns are ignored.
     """
     spark = files.sparkSession
     with scratch(spark) as save:
         scanned = save(_with_notices(files))
         notices = scanned.select("notice_id", "notice").dropna().dropDuplicates(["notice_id"])
-        matches = _match(notices, *_template_vectors(spark, templates, save), min_cosine)
+        vectors, idf = _template_vectors(spark, templates, save)
+        wide = save(_match(_passages(notices), vectors, idf, min_cosine))
+        # No run can outrank a licence that a wider passage names.
+        named = wide.where(F.col("best.license") != RESERVED).select("notice_id")
+        unnamed = join_lookup(notices, named, ["notice_id"], "left_anti")
+        narrow = _match(_runs(unnamed, _run_steps(templates)), vectors, idf, min_cosine)
+        best = wide.union(narrow).groupBy("notice_id").agg(F.min("best").alias("best"))
+        matches = best.select("notice_id", "best.license", "best.cosine")
         own = save(join_lookup(scanned.drop("notice"), save(matches), ["notice_id"], "left"))
         nearest = save(_nearest_grants(own, save))
         return checkpointed(_resolved(join_lookup(own, nearest, ["directory"], "left")))
@@ -137,19 +149,54 @@ def _passages(notices: DataFrame) -> DataFrame:
     return notices.select("notice_id", grains).select("notice_id", "grain", passages)
 
 
+def _run_steps(templates: Sequence[tuple[str, str]]) -> list[int]:
+    """Steps that double until some run holds the longest template, wherever that begins."""
+    longest = max((len(re.findall(r"[^\W_]+", text)) for _, text in templates), default=0)
+    steps = [1]
+    while (_STEPS_PER_RUN - 1) * steps[-1] < longest:
+        steps.append(2 * steps[-1])
+    return steps
+
+
+def _runs(notices: DataFrame, steps: Sequence[int]) -> DataFrame:
+    """Overlapping runs of words around every cue of a notice, as passages of ``grain`` 3."""
+    words, step = F.col("words"), F.col("step")
+
+    def joined(start: Column, length: Column | int) -> Column:
+        return F.array_join(F.slice(words, start + 1, length), " ")
+
+    def starts_around(cue: Column) -> Column:
+        last = cue - cue % step
+        return F.sequence(F.greatest(last - (_STEPS_PER_RUN - 1) * step, F.lit(0)), last, step)
+
+    paragraphs = F.filter(F.split("notice", _PARAGRAPH_END), _has_cue)
+    split = F.transform(paragraphs, lambda text: F.regexp_extract_all(text, F.lit(_WORD), 0))
+    cues = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda at: _has_cue(joined(at, 2)))
+    starts = F.array_distinct(F.flatten(F.transform("cues", starts_around)))
+    texts = F.transform(starts, lambda start: joined(start, _STEPS_PER_RUN * step))
+    passage = F.struct("paragraph", "step", "run").alias("passage")
+    return (
+        notices.select("notice_id", F.posexplode(split).alias("paragraph", "words"))
+        .withColumn("cues", cues)
+        .withColumn("step", F.explode(F.lit(list(steps))))
+        .select("notice_id", "paragraph", "step", F.posexplode(texts).alias("run", "text"))
+        .select("notice_id", F.lit(3).alias("grain"), passage, "text")
+    )
+
+
 def _match(
-    notices: DataFrame, templates: DataFrame, idf: DataFrame, min_cosine: float
+    passages: DataFrame, templates: DataFrame, idf: DataFrame, min_cosine: float
 ) -> DataFrame:
-    """The best ``license`` of each notice. Grouping by its id first keeps all this in one stage."""
+    """The ``best`` match of each notice. Grouping by its id first keeps all this in one stage."""
     keys = ["notice_id", "grain", "passage"]
-    vectors = _unit_vectors(_term_frequencies(_passages(notices), keys), idf, keys)
+    vectors = _unit_vectors(_term_frequencies(passages, keys), idf, keys)
     products = vectors.join(F.broadcast(templates.withColumnRenamed("weight", "other")), "term")
     # Rounded, so that the order of summing cannot break a tie.
     cosine = F.round(F.sum(F.col("weight") * F.col("other")), 6).alias("cosine")
     cosines = products.groupBy(*keys, "template", "license").agg(cosine)
     order = F.struct(F.col("license") == RESERVED, "grain", -F.col("cosine"), "license", "cosine")
     best = cosines.where(F.col("cosine") >= min_cosine).groupBy("notice_id").agg(F.min(order))
-    return best.toDF("notice_id", "best").select("notice_id", "best.license", "best.cosine")
+    return best.toDF("notice_id", "best")
 
 
 def _nearest_grants(files: DataFrame, save: Save) -> DataFrame:

@@ -42,6 +42,26 @@ def test_notices_are_recognised_anywhere_in_a_text(tables):
     assert [row.license for row in sorted(scan_licenses(files).collect())] == list(cases.values())
 
 
+def test_notices_are_recognised_amid_other_words(tables):
+    cases = {
+        f"{prose(at, 300 + at)} {' '.join(text.split())} {prose(-1, 2_000)}": license_id
+        for at, (license_id, text) in enumerate(TEMPLATES)
+    }
+    minified = ";".join(f"var {name}=f({at})" for at, name in enumerate(prose(3, 400).split()))
+    cases |= {
+        f"{prose(4, 20)} {MIT}": "MIT",
+        f"{MIT} {prose(5, 40)}": "MIT",
+        f"{minified}/*{APACHE}*/{minified}": "Apache-2.0",
+        f"{minified}{' '.join(GPL_HEADER.split())}{minified}": "GPL-2.0",
+        f"{prose(6, 40)} Released under the MIT\nLicense. {prose(7, 40)}": "MIT",
+        f"All rights reserved.\n\n{prose(8, 40)} {MIT}": "MIT",
+        f"{prose(9, 40)} Released under the Frobnicator License. {prose(10, 40)}": None,
+        f"{prose(11, 40)} You need a licence to fish here, and permission from the owner.": None,
+    }
+    files = tables.files([(at, "r", f"{at}.js", text) for at, text in enumerate(cases)])
+    assert [row.license for row in sorted(scan_licenses(files).collect())] == list(cases.values())
+
+
 def test_files_inherit_from_the_nearest_licence_file(tables):
     cases = [
         (("r", "LICENSE", MIT), ("MIT", "license_file", None)),
