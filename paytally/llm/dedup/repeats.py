@@ -15,9 +15,11 @@ into many small ones, without losing a repeat:
 Fingerprints only decide which suffixes meet. Every removal rests on a merge.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from paytally.llm.dedup.anchors import CHUNK, Anchors
 from paytally.llm.support.spans import SPANS, Span, merged, outside, true_runs
 from paytally.llm.support.tables import Save, document_key, scratch, spare_name
 from paytally.llm.support.tasks import (
+    SLICE_BYTES,
     Columns,
     map_batches,
     map_groups,
@@ -45,6 +48,9 @@ from paytally.storage.shared import checkpointed
 # With each further cut, a window has so many times fewer anchors to choose from.
 _NARROWING = 8
 
+# Packing is by hash, so large routes could pile up. Above this share of a merge, they go alone.
+_PACKED_SHARE = 1 / 8
+
 _SHARD = """merge long, transform binary,
     pieces array<struct<piece: binary, size: int, copies: long>>"""
 
@@ -55,8 +61,8 @@ class Repeats:
 
     Attributes:
         window: the bytes that a string must have to be removed.
-        merge_bytes: the average text of one merge. No route has more than twice that, and a task
-            needs about 150 bytes of memory for each byte.
+        merge_bytes: the average text of a merge of small routes. A large route is merged alone and
+            has at most twice that. A task needs about 150 bytes of memory for each byte.
         shards: the transforms that one merge combines.
     """
 
@@ -213,20 +219,35 @@ def _cut_pieces(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
             }
 
 
+def _parts(anchors: Anchors, window: int, piece: dict) -> list[dict]:
+    """A piece as smaller ones, each with the fingerprint of its windows as its route."""
+    runs = anchors.runs([piece["text"]])
+    columns = [runs[name].tolist() for name in ("fingerprint", "start", "stop", "uses")]
+    parts = []
+    for route, start, stop, uses in zip(*columns):
+        origin, text = piece["origin"] + start, piece["text"][start : stop + window - 1]
+        parts.append(piece | {"origin": origin, "route": route, "uses": uses, "text": text})
+    return parts
+
+
 def _cut_again(window: int, choices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    anchors = Anchors(window, choices)
-    for batch in batches:
-        for rows in slices(batch["text"]):
-            texts = batch["text"][rows].to_pylist()
-            runs = anchors.runs(texts)
-            bounds = zip(runs["text"], runs["start"], runs["stop"] + window - 1)
-            yield {
-                "document": batch["document"][rows].take(runs["text"]),
-                "origin": batch["origin"][rows].to_numpy()[runs["text"]] + runs["start"],
-                "route": runs["fingerprint"],
-                "uses": runs["uses"],
-                "text": [texts[row][start:stop] for row, start, stop in bounds],
-            }
+    """The parts of all pieces.
+
+    Parts overlap, so they have up to ``window`` times the bytes of their piece. Batches are
+    therefore bounded by what they hold, not by what they were cut from.
+    """
+    anchors, held, size = Anchors(window, choices), defaultdict(list), 0
+    sliced = (batch[rows] for batch in batches for rows in slices(batch["text"]))
+    for piece in chain.from_iterable(map(pa.RecordBatch.to_pylist, sliced)):
+        for part in _parts(anchors, window, piece):
+            for name, value in part.items():
+                held[name].append(value)
+            size += len(part["text"])
+            if size >= SLICE_BYTES:
+                yield held
+                held, size = defaultdict(list), 0
+    if held:
+        yield held
 
 
 def _routed(pieces: DataFrame, repeats: Repeats, save: Save) -> tuple[DataFrame, DataFrame]:
@@ -263,14 +284,21 @@ def _route_sizes(pieces: DataFrame) -> DataFrame:
     return totals.where(F.col("uses") > 1).drop("uses")
 
 
+def _packed(routes: DataFrame, repeats: Repeats) -> DataFrame:
+    """The ``merge`` of each ``route``."""
+    is_small = F.col("size") <= _PACKED_SHARE * repeats.merge_bytes
+    total = routes.where(is_small).select(F.sum("size")).first()[0] or 0
+    shared = F.pmod("route", total // repeats.merge_bytes + 1)
+    return routes.select("route", F.when(is_small, shared).otherwise(F.col("route")).alias("merge"))
+
+
 def _merge_shards(pieces: DataFrame, routes: DataFrame, repeats: Repeats) -> DataFrame:
     """The repeated byte ranges ``start:stop`` of each distinct ``piece``."""
-    merges = (routes.select(F.sum("size")).first()[0] or 0) // repeats.merge_bytes + 1
-    wanted = join_lookup(pieces.select("route", "piece", "text"), routes.select("route"), ["route"])
+    merges = _packed(routes, repeats)
+    wanted = join_lookup(pieces.select("route", "piece", "text"), merges, ["route"])
     dealt = (
-        wanted.groupBy("route", "piece")
+        wanted.groupBy("route", "merge", "piece")
         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-        .withColumn("merge", F.pmod("route", merges))
         .withColumn("shard", F.pmod(F.xxhash64("piece"), repeats.shards))
     )
     # These bytes cost far more to process than to move, so their partitions must not be coalesced.

@@ -5,13 +5,16 @@ from itertools import compress
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from paytally.llm.dedup import bwt
+from paytally.llm.dedup import bwt, repeats
 from paytally.llm.dedup.anchors import Anchors
 from paytally.llm.dedup.repeats import Repeats, find_repeats, remove_repeats
 from paytally.llm.queries import repeated_passages
+from paytally.llm.support.tasks import SLICE_BYTES, map_groups
 from tests.llm.corpus import counted, prose, sha256, utf8
 
 STRINGS = st.lists(st.lists(st.sampled_from(b"aab\0\xff"), max_size=30).map(bytes), min_size=1)
@@ -96,6 +99,29 @@ def test_a_passage_in_every_document_is_split_without_loss(tables):
     assert found == list(brute_force([utf8(text) for text in texts], 40))
 
 
+def test_finely_cut_pieces_leave_a_task_in_small_batches():
+    texts = [utf8(prose(seed, 2_000)) for seed in range(3)]
+    batch = pa.record_batch({"document": [0, 1, 2], "origin": [0] * 3, "text": texts})
+    batches = [each["text"] for each in repeats._cut_again(400, 1, iter([batch]))]
+    assert sum(batches, []) == [window for text in texts for window in windows(text, 400)]
+    assert max(sum(map(len, each)) for each in batches) < SLICE_BYTES + 400
+
+
+def test_large_routes_do_not_pile_up_in_one_merge(tables, monkeypatch):
+    sizes = []
+
+    def measured(rows, *arguments):
+        if "text" in rows.columns:
+            sizes.extend(n for _, n in rows.groupBy("merge").agg(F.sum(F.length("text"))).collect())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(repeats, "map_groups", measured)
+    texts = [prose(seed, 200).replace("é", "e")[:900] for seed in range(100)]
+    documents = tables.documents(list(enumerate(texts * 2)))
+    assert counted(find_repeats(documents, Repeats(merge_bytes=500)), "kept") == {(b"",): 200}
+    assert max(sizes) <= 2 * 500
+
+
 def test_texts_stay_valid_and_emptied_rows_go(tables):
     # The two accented letters share their first byte, which so belongs to the repeat.
     passage = prose(32, 100)
