@@ -7,7 +7,7 @@ into many small ones, without losing a repeat:
 1. Each window gets a fingerprint (``anchors``). One whose fingerprint occurs once is not repeated.
 2. The other windows are cut out as pieces, each window in exactly one, and get a route that depends
    only on their bytes. A route with too much text is cut again by longer anchors until it fits.
-   Equal pieces are counted instead of being repeated.
+   Equal pieces are counted instead of being repeated, and those of periodic text share a row.
 3. Routes are packed into merges, whose pieces are dealt over shards. One stage of tasks transforms
    the shards. The next merges the transforms and reads off the repeated intervals (``bwt``).
 4. The repeated windows are joined back to where their pieces came from.
@@ -155,15 +155,25 @@ def _with_spans(documents: DataFrame, repeats: Repeats, name: str) -> DataFrame:
     with scratch(documents.sparkSession) as save:
         pieces, routes = _routed(_candidates(texts, repeats, save), repeats, save)
         found = save(_merge_shards(pieces, routes, repeats))
-        placed = join_lookup(pieces.select("document", "origin", "piece"), found, ["piece"])
-        span = F.struct(*[(F.col("origin") + F.col(end)).alias(end) for end in ("start", "stop")])
+        places = pieces.select("document", "origin", "reach", "piece")
+        placed = join_lookup(places, found, ["piece"])
+        span = F.struct(
+            (F.col("origin") + F.col("start")).alias("start"),
+            (F.col("origin") + F.col("reach") + F.col("stop")).alias("stop"),
+        )
         spans = checkpointed(placed.groupBy("document").agg(F.collect_set(span)).toDF(key, name))
     keyed = documents.withColumn(key, document_key())
     return keyed.join(spans.hint("merge"), key, "left").drop(key)
 
 
 def _piece_schema(rows: DataFrame) -> str:
-    return f"document {type_of(rows, 'document')}, origin long, route long, uses long, text binary"
+    """A row stands for equal pieces that begin from ``origin`` to ``origin + reach``.
+
+    Each begins at most a window after the one before. A repeat is at least that long, so its
+    occurrences in all of them form one span. A single piece has no reach.
+    """
+    key = type_of(rows, "document")
+    return f"document {key}, origin long, reach long, route long, uses long, text binary"
 
 
 def _candidates(texts: DataFrame, repeats: Repeats, save: Save) -> DataFrame:
@@ -212,6 +222,7 @@ def _cut_pieces(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
             yield {
                 "document": batch["document"][rows].take([row for row, _ in runs]),
                 "origin": [run["start"] for _, run in runs],
+                "reach": [0] * len(runs),
                 "route": [run["route"] for _, run in runs],
                 # Both uses of a fingerprint may now lie in one piece.
                 "uses": [2] * len(runs),
@@ -220,13 +231,22 @@ def _cut_pieces(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
 
 
 def _parts(anchors: Anchors, window: int, piece: dict) -> list[dict]:
-    """A piece as smaller ones, each with the fingerprint of its windows as its route."""
+    """A piece as smaller ones, each with the fingerprint of its windows as its route.
+
+    Periodic text gives the same few parts every few bytes, which only extend the ``reach``.
+    """
     runs = anchors.runs([piece["text"]])
     columns = [runs[name].tolist() for name in ("fingerprint", "start", "stop", "uses")]
-    parts = []
+    parts, latest = [], {}
     for route, start, stop, uses in zip(*columns):
         origin, text = piece["origin"] + start, piece["text"][start : stop + window - 1]
-        parts.append(piece | {"origin": origin, "route": route, "uses": uses, "text": text})
+        part, previous = latest.get(text, (None, 0))
+        if part is None or start - previous > window:
+            part = piece | {"origin": origin, "route": route, "text": text}
+            parts.append(part)
+        part["reach"] = piece["reach"] + origin - part["origin"]
+        part["uses"] = 2 if part["reach"] else uses
+        latest[text] = part, start
     return parts
 
 
@@ -264,7 +284,7 @@ def _routed(pieces: DataFrame, repeats: Repeats, save: Save) -> tuple[DataFrame,
             break
         all_routes.append(routes.where(~is_crowded))
         again = partial(_cut_again, repeats.window, choices)
-        pieces = pieces.select("document", "origin", "route", "text")
+        pieces = pieces.select("document", "origin", "reach", "route", "text")
         pieces = join_lookup(pieces, crowded, ["route"], "left_semi")
         pieces = map_batches(pieces, again, _piece_schema(pieces))
     return reduce(DataFrame.union, all_pieces), reduce(DataFrame.union, all_routes)
@@ -295,10 +315,12 @@ def _packed(routes: DataFrame, repeats: Repeats) -> DataFrame:
 def _merge_shards(pieces: DataFrame, routes: DataFrame, repeats: Repeats) -> DataFrame:
     """The repeated byte ranges ``start:stop`` of each distinct ``piece``."""
     merges = _packed(routes, repeats)
-    wanted = join_lookup(pieces.select("route", "piece", "text"), merges, ["route"])
+    wanted = join_lookup(pieces.select("route", "piece", "reach", "text"), merges, ["route"])
+    # A row with a reach stands for two occurrences or more, and two already make a repeat.
+    copies = F.sum(F.when(F.col("reach") > 0, 2).otherwise(1))
     dealt = (
         wanted.groupBy("route", "merge", "piece")
-        .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+        .agg(F.first("text").alias("text"), copies.alias("copies"))
         .withColumn("shard", F.pmod(F.xxhash64("piece"), repeats.shards))
     )
     # These bytes cost far more to process than to move, so their partitions must not be coalesced.

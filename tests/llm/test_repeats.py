@@ -15,6 +15,7 @@ from paytally.llm.dedup.anchors import Anchors
 from paytally.llm.dedup.repeats import Repeats, find_repeats, remove_repeats
 from paytally.llm.queries import repeated_passages
 from paytally.llm.support.tasks import SLICE_BYTES, map_groups
+from paytally.operators.joins import join_lookup
 from tests.llm.corpus import counted, prose, sha256, utf8
 
 STRINGS = st.lists(st.lists(st.sampled_from(b"aab\0\xff"), max_size=30).map(bytes), min_size=1)
@@ -101,7 +102,8 @@ def test_a_passage_in_every_document_is_split_without_loss(tables):
 
 def test_finely_cut_pieces_leave_a_task_in_small_batches():
     texts = [utf8(prose(seed, 2_000)) for seed in range(3)]
-    batch = pa.record_batch({"document": [0, 1, 2], "origin": [0] * 3, "text": texts})
+    places = {"document": [0, 1, 2], "origin": [0] * 3, "reach": [0] * 3}
+    batch = pa.record_batch(places | {"text": texts})
     batches = [each["text"] for each in repeats._cut_again(400, 1, iter([batch]))]
     assert sum(batches, []) == [window for text in texts for window in windows(text, 400)]
     assert max(sum(map(len, each)) for each in batches) < SLICE_BYTES + 400
@@ -122,6 +124,39 @@ def test_large_routes_do_not_pile_up_in_one_merge(tables, monkeypatch):
     assert max(sizes) <= 2 * 500
 
 
+def test_periodic_text_is_not_joined_period_by_period(tables, monkeypatch):
+    counts = []
+
+    def measured(*arguments):
+        joined = join_lookup(*arguments)
+        counts.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(repeats, "join_lookup", measured)
+    texts = [f"{at}<{'one two three four ' * (100 + at)}>{at}" for at in range(30)]
+    documents = tables.documents(list(enumerate(texts)))
+    rows = sorted(find_repeats(documents, Repeats(window=101, merge_bytes=10_000)).collect())
+    found = [([tuple(span) for span in row.spans], row.kept) for row in rows]
+    assert found == list(brute_force([utf8(text) for text in texts], 101))
+    assert max(counts) < 30 * len(texts)
+
+
+def test_periods_of_any_length_keep_the_bytes_between_repeats(tables):
+    random, unit = Random(1), prose(33, 20).replace("é", "e")
+
+    def stretch():
+        period = random.choice([1, 2, 5, 23, 24, 25, 26, 60])
+        noise = "".join(random.choices("XYZ0123456789", k=random.randrange(3)))
+        return (unit[:period] * 200)[: random.choice([23, 24, 25, 49, 200])] + noise
+
+    texts = ["".join(stretch() for _ in range(6)) for _ in range(60)]
+    texts.append("".join(f"{unit[:24]}{mark}" for mark in "!#$%&()*+"))
+    documents = tables.documents(list(enumerate(texts)))
+    rows = sorted(find_repeats(documents, Repeats(window=24, merge_bytes=40)).collect())
+    found = [([tuple(span) for span in row.spans], row.kept) for row in rows]
+    assert found == list(brute_force([utf8(text) for text in texts], 24))
+
+
 def test_texts_stay_valid_and_emptied_rows_go(tables):
     # The two accented letters share their first byte, which so belongs to the repeat.
     passage = prose(32, 100)
