@@ -13,6 +13,8 @@ import numpy as np
 CHUNK = 16_384
 
 _BASE = 0x9E3779B97F4A7C15
+_IN_WORD = bytes(not bytes([value]).isspace() for value in range(256))
+_NO_RUNS = np.empty((5, 0), np.int64)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -28,6 +30,41 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _range_minimum(values: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The least value from each position to its stop, which lies beyond it."""
+    if not len(stops):
+        return values[:0]
+    widths = stops - np.arange(len(stops))
+    seen, widest = int(widths.min()), int(widths.max())
+    values = _sliding_minimum(values, seen)
+    least = np.minimum(values[: len(stops)], values[stops - seen])
+    while 2 * seen < widest:
+        values, seen = np.minimum(values[:-seen], values[seen:]), 2 * seen
+        rows = np.flatnonzero(widths > seen)
+        least[rows] = np.minimum(values[rows], values[stops[rows] - seen])
+    return least
+
+
+class WordBounds:
+    """Where the words of some bytes lie. They are the runs between ASCII white space."""
+
+    def __init__(self, data: np.ndarray):
+        self._size = len(data)
+        in_word = np.frombuffer((b" %b " % data.tobytes()).translate(_IN_WORD), bool)
+        (edges,) = (in_word[1:] != in_word[:-1]).nonzero()
+        stops = np.concatenate([[0], edges[1::2], [len(data)]])
+        self._starts, self._strides = edges[::2], stops[1:] - stops[:-1]
+
+    def ends(self, size: int, words: int) -> np.ndarray:
+        """For each position, where the shortest string of ``size`` bytes or ``words`` words ends.
+
+        Part of a word counts as one. Where too little is left, the end lies beyond the bytes.
+        """
+        lasts = np.concatenate([self._starts[words - 1 :], np.full(words, self._size)])
+        by_words = (lasts[: len(self._strides)] + 1).repeat(self._strides)
+        return np.minimum(by_words, np.arange(size, size + self._size))
+
+
 class Anchors:
     """Fingerprints of windows of ``window`` bytes, each choosing among ``choices`` anchors.
 
@@ -35,7 +72,8 @@ class Anchors:
     """
 
     def __init__(self, window: int, choices: int):
-        self._window, self._choices = window, choices
+        self.window, self.choices, self.shortest = window, choices, window
+        self._length = window - choices + 1
         self._powers = _powers(_BASE, CHUNK + window)
         self._inverses = _powers(pow(_BASE, -1, 1 << 64), CHUNK + window) * np.uint64(_BASE)
 
@@ -45,19 +83,25 @@ class Anchors:
         Returns the number of each run's ``text``, its ``fingerprint``, the range ``start:stop`` in
         which its windows begin, and ``uses``: 2 if a window may repeat inside the run, else 1.
         """
-        found = [np.empty((5, 0), np.int64)]
+        found = [_NO_RUNS]
         for number, text in enumerate(texts):
-            for start in range(0, len(text) - self._window + 1, CHUNK):
-                chunk = text[start : start + CHUNK + self._window - 1]
+            for start in range(0, len(text) - self.shortest + 1, CHUNK):
+                chunk = text[start : start + CHUNK + self.window - 1]
                 found.append(self._runs_of_chunk(chunk, number, start))
         return dict(zip(("text", "fingerprint", "start", "stop", "uses"), np.hstack(found)))
 
-    def _runs_of_chunk(self, chunk: bytes, number: int, origin: int) -> np.ndarray:
-        length = self._window - self._choices + 1
-        sums = np.zeros(len(chunk) + 1, np.uint64)
-        np.cumsum(np.frombuffer(chunk, np.uint8) * self._powers[: len(chunk)], out=sums[1:])
+    def _hashes(self, data: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each anchor, and the least hash in each window."""
+        length = self._length
         hashes = (sums[length:] - sums[:-length]) * self._inverses[: len(sums) - length]
-        least = _sliding_minimum(hashes, self._choices)
+        return hashes, _sliding_minimum(hashes, self.choices)
+
+    def _runs_of_chunk(self, chunk: bytes, number: int, origin: int) -> np.ndarray:
+        data, sums = np.frombuffer(chunk, np.uint8), np.zeros(len(chunk) + 1, np.uint64)
+        np.cumsum(data * self._powers[: len(chunk)], out=sums[1:])
+        hashes, least = self._hashes(data, sums)
+        if not len(least):
+            return _NO_RUNS
 
         goes_on = np.append(least[1:] == least[:-1], False)
         stops = np.flatnonzero(~goes_on) + 1
@@ -66,3 +110,24 @@ class Anchors:
         recurs = np.logical_or.reduceat(goes_on & (hashes[: len(least)] == least), starts)
         numbers, fingerprints = np.full(len(starts), number), least[starts].view(np.int64)
         return np.array([numbers, fingerprints, origin + starts, origin + stops, 1 + recurs])
+
+
+class OpeningAnchors(Anchors):
+    """Fingerprints of openings: windows that end early, at the first byte of word ``words``.
+
+    Anchors end early in proportion, so an opening of short words still has many to choose from.
+    """
+
+    def __init__(self, window: int, choices: int, words: int):
+        super().__init__(window, choices)
+        self.words, self.shortest = words, min(window, 2 * words - 1)
+        self._anchor_words = max(2, words * self._length // window)
+
+    def _hashes(self, data: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        bounds = WordBounds(data)
+        anchors = bounds.ends(self._length, self._anchor_words)
+        openings = bounds.ends(self.window, self.words)[:CHUNK]
+        anchors, openings = (ends[: ends.searchsorted(len(sums))] for ends in (anchors, openings))
+        hashes = (sums[anchors] - sums[: len(anchors)]) * self._inverses[: len(anchors)]
+        ended = np.bincount(anchors, minlength=len(sums)).cumsum()
+        return hashes, _range_minimum(hashes, ended[openings])

@@ -8,6 +8,7 @@ doubles the depth, since repeats are hundreds of bytes long.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 
@@ -18,6 +19,9 @@ SYMBOL = np.dtype("<u2")
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 _SYMBOL_BITS = 9
 _SYMBOLS_PER_KEY = 7
+_ROW_BITS = 32
+_ROW_MASK = (1 << _ROW_BITS) - 1
+_WALKERS = 128
 
 
 def transform(strings: Sequence[bytes]) -> np.ndarray:
@@ -69,15 +73,32 @@ class Merge:
         self._successors = [np.argsort(each, kind="stable") for each in transforms]
         onward = np.concatenate([rows + base for rows, base in zip(self._successors, self._bases)])
         firsts = np.concatenate(transforms)[onward].astype(np.int32)
+        self._first_bytes = (firsts - _FIRST_BYTE).astype(np.uint8)
         # Rows in one block agree so far. Each separator has a block of its own.
         blocks = np.where(firsts < _FIRST_BYTE, np.arange(len(firsts)), len(firsts) + firsts)
 
-        steps = []
+        steps, tied = [], np.zeros(len(firsts) - 1, np.int8)
         for _ in range(depth.bit_length()):
-            steps.append((blocks.astype(np.int32), onward.astype(np.int32)))
-            self.interleave, blocks = _refine(blocks, onward)
-            onward = onward.take(onward)
-        self.common_prefixes = np.minimum(_common_prefixes(self.interleave, steps), depth)
+            # A row's block and its onward row share a word, so that one lookup fetches both.
+            blocks <<= _ROW_BITS
+            steps.append(blocks | onward)
+            ahead = steps[-1][onward]
+            np.bitwise_and(ahead, _ROW_MASK, out=onward)
+            ahead >>= _ROW_BITS
+            blocks |= ahead
+            self.interleave, parted = _refine(blocks)
+            tied += ~parted
+        self.common_prefixes = np.minimum(_common_prefixes(self.interleave, steps, tied), depth)
+
+    @cached_property
+    def _rows(self) -> np.ndarray:
+        """The row of each position of the shards' texts."""
+        shards = zip(self._successors, self._bases)
+        return np.concatenate([_in_text_order(each) + base for each, base in shards])
+
+    def text(self) -> np.ndarray:
+        """The bytes of the shards' texts, with arbitrary ones for separators and end marks."""
+        return self._first_bytes.take(self._rows)
 
     def repeated(self, copies: np.ndarray) -> np.ndarray:
         """For each position of the shards' texts, whether its ``depth`` bytes occur twice or more.
@@ -86,38 +107,63 @@ class Merge:
         """
         intervals = np.empty(len(copies), np.int64)
         intervals[self.interleave] = offsets_of(self.common_prefixes < self._depth)
-        rows = [_in_text_order(each) + base for each, base in zip(self._successors, self._bases)]
-        intervals = intervals.take(np.concatenate(rows))
+        intervals = intervals.take(self._rows)
         return np.bincount(intervals, copies).take(intervals) >= 2
 
+    def longest_matches(self, chosen: np.ndarray) -> np.ndarray:
+        """The most bytes, up to ``depth``, that each chosen position shares with another chosen.
 
-def _refine(blocks: np.ndarray, onward: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Split the blocks by what follows them. Returns the new interleave and the new blocks."""
-    keys = (blocks << 32) | blocks.take(onward)
+        ``chosen`` has a flag for each position of the shards' texts. The others get 0.
+        """
+        is_chosen, lengths = np.empty_like(chosen), np.zeros(len(chosen), np.int32)
+        is_chosen[self._rows] = chosen
+        places = np.flatnonzero(is_chosen.take(self.interleave))
+        if len(places) > 1:
+            shared = np.pad(np.minimum.reduceat(self.common_prefixes[: places[-1]], places[:-1]), 1)
+            lengths[self.interleave.take(places)] = np.maximum(shared[:-1], shared[1:])
+        return lengths.take(self._rows)
+
+
+def _refine(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace the keys by their new blocks. Returns the interleave, and where its blocks part."""
     # The keys ascend within each shard, so the stable sort only merges one run per shard.
     interleave = np.argsort(keys, kind="stable")
-    keys = keys.take(interleave)
-    refined = np.empty_like(blocks)
-    refined[interleave] = offsets_of(keys[1:] != keys[:-1])
-    return interleave, refined
+    ordered = keys[interleave]
+    parted = ordered[1:] != ordered[:-1]
+    ordered[0], ordered[1:] = 0, parted
+    keys[interleave] = ordered.cumsum(out=ordered)
+    return interleave, parted
 
 
 def _common_prefixes(
-    interleave: np.ndarray, steps: Sequence[tuple[np.ndarray, np.ndarray]]
+    interleave: np.ndarray, steps: Sequence[np.ndarray], tied: np.ndarray
 ) -> np.ndarray:
-    """Walk neighbours forward by the longest steps at which they still shared a block."""
-    upper, lower = interleave[:-1].copy(), interleave[1:].copy()
-    lengths = np.zeros(len(upper), np.int32)
-    for power, (blocks, onward) in reversed(list(enumerate(steps))):
-        agree = np.flatnonzero(blocks.take(upper) == blocks.take(lower))
-        lengths[agree] += 1 << power
-        upper[agree], lower[agree] = onward.take(upper[agree]), onward.take(lower[agree])
+    """Walk neighbours forward by the longest steps at which they still shared a block.
+
+    ``tied`` counts the steps that left two neighbours in one block. No longer one need be tried.
+    """
+    lengths = np.full(len(tied), 1 << len(steps), np.int32)
+    for longest in range(len(steps)):
+        places = np.flatnonzero(tied == longest)
+        upper, lower = interleave[places], interleave[places + 1]
+        shared = np.zeros(len(places), np.int32)
+        for power in range(longest, -1, -1):
+            above, below = steps[power][upper], steps[power][lower]
+            agree = (above ^ below) <= _ROW_MASK
+            shared += shared + agree
+            if power:
+                upper += ((above & _ROW_MASK) - upper) * agree
+                lower += ((below & _ROW_MASK) - lower) * agree
+        lengths[places] = shared
     return lengths
 
 
 def _in_text_order(successors: np.ndarray) -> np.ndarray:
     """The row of each position of a shard. The end mark is row 0, and the text begins after it."""
     rows, onward = successors[:1], successors
-    while len(rows) < len(successors):
-        rows, onward = np.concatenate([rows, onward.take(rows)]), onward.take(onward)
-    return rows[: len(successors)]
+    while len(rows) < _WALKERS:
+        rows, onward = np.concatenate([rows, onward[rows]]), onward[onward]
+    stretches = [rows]
+    for _ in range(len(successors) // _WALKERS):
+        stretches.append(onward[stretches[-1]])
+    return np.concatenate(stretches)[: len(successors)]

@@ -13,6 +13,10 @@ into many small ones, without losing a repeat:
 4. The repeated windows are joined back to where their pieces came from.
 
 Fingerprints only decide which suffixes meet. Every removal rests on a merge.
+
+The same merges can find repeats that are shorter than a window but have many words. Positions are
+then routed by their opening: the window, cut short once it has that many words. Equal windows have
+equal openings, so both kinds share their pieces until a route has to be cut again.
 """
 
 from collections import defaultdict
@@ -20,15 +24,17 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.llm.dedup import bwt
-from paytally.llm.dedup.anchors import CHUNK, Anchors
+from paytally.llm.dedup.anchors import CHUNK, Anchors, OpeningAnchors, WordBounds
 from paytally.llm.support.spans import SPANS, Span, merged, outside, true_runs
 from paytally.llm.support.tables import Save, document_key, scratch, spare_name
 from paytally.llm.support.tasks import (
@@ -52,23 +58,30 @@ _NARROWING = 8
 _PACKED_SHARE = 1 / 8
 
 _SHARD = """merge long, transform binary,
-    pieces array<struct<piece: binary, size: int, copies: long>>"""
+    pieces array<struct<piece: binary, size: int, windows: int, openings: int, copies: long>>"""
 
 
 @dataclass(frozen=True)
 class Repeats:
-    """What counts as a repeat. Only ``window`` affects results.
+    """What counts as a repeat. Only ``window`` and ``words`` affect results.
 
     Attributes:
         window: the bytes that a string must have to be removed.
         merge_bytes: the average text of a merge of small routes. A large route is merged alone and
             has at most twice that. A task needs about 150 bytes of memory for each byte.
         shards: the transforms that one merge combines.
+        words: if given, shorter strings with so many words are sought too. Words are the runs
+            between ASCII white space, and part of one at either end of a string counts.
     """
 
     window: int = 400
     merge_bytes: int = 400_000
     shards: int = 4
+    words: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.words is not None and self.words < 2:
+            raise ValueError(f"a passage has at least 2 words, not {self.words}")
 
     def anchor_choices(self) -> list[int]:
         """How many anchors a window chooses among, cut after cut. At last the anchor is itself."""
@@ -86,8 +99,12 @@ def find_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFram
     occurrences go. Spans are maximal and in order. Each row is a document, whether its id is null
     or repeated, so two equal rows remove each other. Texts may have any length, an empty table
     gives no rows, and other columns are ignored.
+
+    The last column, ``passages``, has the maximal runs covered by repeated strings of ``window``
+    bytes or ``words`` words. It alone depends on ``words``, and equals ``spans`` without them.
     """
-    cut = text_udf(documents.sparkSession, _cut_bytes, f"spans {SPANS}, kept binary")
+    result = f"spans {SPANS}, kept binary, passages {SPANS}"
+    cut = text_udf(documents.sparkSession, _cut_bytes, result)
     rows = _with_spans(documents.select("doc_id", "text"), repeats, "spans")
     size = F.length(utf8()).cast("long").alias("n_bytes")
     return rows.select("doc_id", size, cut(utf8(), "spans").alias("cut")).select(
@@ -96,7 +113,7 @@ def find_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFram
 
 
 def remove_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
-    """The rows with all their columns, and the spans of ``find_repeats`` cut from ``text``.
+    """The rows with all their columns, and the passages of ``find_repeats`` cut from ``text``.
 
     A character that loses a byte goes whole. A row goes if the cut leaves only white space; rows
     without a repeat stay as they are, null texts included.
@@ -134,9 +151,12 @@ def _without_spans(
     )
 
 
-def _cut_bytes(texts: Sequence[bytes], spans: Sequence) -> Iterator[tuple[list[Span], bytes]]:
-    for text, runs in zip(texts, map(merged, spans)):
-        yield runs, b"".join(outside(text, runs))
+def _cut_bytes(
+    texts: Sequence[bytes], spans: Sequence
+) -> Iterator[tuple[list[Span], bytes, list[Span]]]:
+    for text, found in zip(texts, spans):
+        runs = merged(span for span in found or () if not span["by_words"])
+        yield runs, b"".join(outside(text, runs)), merged(found)
 
 
 def _cut_text(
@@ -160,6 +180,7 @@ def _with_spans(documents: DataFrame, repeats: Repeats, name: str) -> DataFrame:
         span = F.struct(
             (F.col("origin") + F.col("start")).alias("start"),
             (F.col("origin") + F.col("reach") + F.col("stop")).alias("stop"),
+            "by_words",
         )
         spans = checkpointed(placed.groupBy("document").agg(F.collect_set(span)).toDF(key, name))
     keyed = documents.withColumn(key, document_key())
@@ -169,11 +190,12 @@ def _with_spans(documents: DataFrame, repeats: Repeats, name: str) -> DataFrame:
 def _piece_schema(rows: DataFrame) -> str:
     """A row stands for equal pieces that begin from ``origin`` to ``origin + reach``.
 
-    Each begins at most a window after the one before. A repeat is at least that long, so its
-    occurrences in all of them form one span. A single piece has no reach.
+    Each follows the one before by no more than the shortest repeat, so the occurrences of a repeat
+    in all of them form one span. A single piece has no reach. Pieces overlap, and each answers only
+    for its first ``windows`` windows and its first ``openings`` openings.
     """
-    key = type_of(rows, "document")
-    return f"document {key}, origin long, reach long, route long, uses long, text binary"
+    place = f"document {type_of(rows, 'document')}, origin long, reach long"
+    return f"{place}, route long, uses long, windows int, openings int, text binary"
 
 
 def _candidates(texts: DataFrame, repeats: Repeats, save: Save) -> DataFrame:
@@ -190,11 +212,12 @@ def _candidates(texts: DataFrame, repeats: Repeats, save: Save) -> DataFrame:
     shared = join_lookup(runs, save(totals.where(F.col("n") > 1).drop("n")), ["fingerprint"])
     in_order = F.sort_array(F.collect_set(F.struct("start", "stop", "route")))
     wanted = texts.join(shared.groupBy("document").agg(in_order.alias("runs")), "document")
-    return map_batches(wanted, partial(_cut_pieces, repeats.window), _piece_schema(texts))
+    return map_batches(wanted, partial(_cut_pieces, repeats), _piece_schema(texts))
 
 
 def _fingerprint(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    anchors = Anchors(repeats.window, repeats.anchor_choices()[0])
+    sizes = repeats.window, repeats.anchor_choices()[0]
+    anchors = OpeningAnchors(*sizes, repeats.words) if repeats.words else Anchors(*sizes)
     for batch in batches:
         for rows in slices(batch["text"]):
             runs = anchors.runs(batch["text"][rows].to_pylist())
@@ -213,12 +236,13 @@ def _adjoined(runs: Sequence[dict]) -> list[dict]:
     return joined
 
 
-def _cut_pieces(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _cut_pieces(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for rows in slices(batch["text"]):
             texts = batch["text"][rows].to_pylist()
             lists = map(_adjoined, batch["runs"][rows].to_pylist())
             runs = [(row, run) for row, each in enumerate(lists) for run in each]
+            cut = [texts[row][run["start"] : run["stop"] + repeats.window - 1] for row, run in runs]
             yield {
                 "document": batch["document"][rows].take([row for row, _ in runs]),
                 "origin": [run["start"] for _, run in runs],
@@ -226,40 +250,92 @@ def _cut_pieces(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
                 "route": [run["route"] for _, run in runs],
                 # Both uses of a fingerprint may now lie in one piece.
                 "uses": [2] * len(runs),
-                "text": [texts[row][run["start"] : run["stop"] + window - 1] for row, run in runs],
+                "windows": [max(0, len(text) - repeats.window + 1) for text in cut],
+                "openings": [run["stop"] - run["start"] if repeats.words else 0 for _, run in runs],
+                "text": cut,
             }
 
 
-def _parts(anchors: Anchors, window: int, piece: dict) -> list[dict]:
+class _Part(NamedTuple):
+    route: int
+    text: bytes
+    windows: int = 0
+    openings: int = 0
+
+
+# Parts in the order of the text, each with its start in its piece and its uses.
+_Cuts = Iterator[tuple[_Part, int, int]]
+
+
+def _runs(anchors: Anchors, text: bytes) -> Iterator[tuple[int, int, int, int]]:
+    runs = anchors.runs([text])
+    return zip(*[runs[name].tolist() for name in ("fingerprint", "start", "stop", "uses")])
+
+
+def _window_cuts(anchors: Anchors, text: bytes) -> _Cuts:
+    for route, start, stop, uses in _runs(anchors, text):
+        yield _Part(route, text[start : stop + anchors.window - 1], stop - start), start, uses
+
+
+def _opening_cuts(anchors: OpeningAnchors, text: bytes, count: int) -> _Cuts:
+    """Parts for the first openings. Each goes on to the next word, since a repeat may end there."""
+    bounds = WordBounds(np.frombuffer(text, np.uint8))
+    limits = np.minimum(bounds.ends(anchors.window, anchors.words + 1), len(text))
+    if anchors.choices > 1:
+        for route, start, stop, uses in _runs(anchors, text):
+            if start < (stop := min(stop, count)):
+                part = _Part(route, text[start : limits[stop - 1]], openings=stop - start)
+                yield part, start, uses
+        return
+    # One opening can go on in countless ways. So at last each string is a part with a route of its
+    # own, repeated only if it has copies. Those from the last byte of a word try every end.
+    for start, end in enumerate(bounds.ends(anchors.window, anchors.words)[:count].tolist()):
+        ends_word = text[start + 1 : start + 2].isspace() and not text[start : start + 1].isspace()
+        for stop in range(end, limits[start] + 1) if ends_word else [end]:
+            string = text[start:stop]
+            yield _Part(xxhash.xxh3_64_intdigest(string) >> 1, string), start, 1
+
+
+def _parts(piece: dict, cuts: _Cuts, shortest: int) -> list[dict]:
     """A piece as smaller ones, each with the fingerprint of its windows as its route.
 
     Periodic text gives the same few parts every few bytes, which only extend the ``reach``.
     """
-    runs = anchors.runs([piece["text"]])
-    columns = [runs[name].tolist() for name in ("fingerprint", "start", "stop", "uses")]
     parts, latest = [], {}
-    for route, start, stop, uses in zip(*columns):
-        origin, text = piece["origin"] + start, piece["text"][start : stop + window - 1]
-        part, previous = latest.get(text, (None, 0))
-        if part is None or start - previous > window:
-            part = piece | {"origin": origin, "route": route, "text": text}
+    for cut, start, uses in cuts:
+        origin = piece["origin"] + start
+        part, previous = latest.get(cut, (None, 0))
+        if part is None or start - previous > shortest:
+            part = piece | cut._asdict() | {"origin": origin}
             parts.append(part)
         part["reach"] = piece["reach"] + origin - part["origin"]
         part["uses"] = 2 if part["reach"] else uses
-        latest[text] = part, start
+        latest[cut] = part, start
     return parts
 
 
-def _cut_again(window: int, choices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _cut_again(
+    window: int, choices: int, batches: Iterator[pa.RecordBatch], words: int | None = None
+) -> Iterator[Columns]:
     """The parts of all pieces.
 
     Parts overlap, so they have up to ``window`` times the bytes of their piece. Batches are
     therefore bounded by what they hold, not by what they were cut from.
     """
-    anchors, held, size = Anchors(window, choices), defaultdict(list), 0
+    by_bytes = Anchors(window, choices)
+    by_words = OpeningAnchors(window, choices, words) if words else None
+
+    def parts(piece: dict) -> Iterator[dict]:
+        if not words or piece["windows"]:
+            yield from _parts(piece, _window_cuts(by_bytes, piece["text"]), window)
+        if words and piece["openings"]:
+            cuts = _opening_cuts(by_words, piece["text"], piece["openings"])
+            yield from _parts(piece, cuts, by_words.shortest)
+
+    held, size = defaultdict(list), 0
     sliced = (batch[rows] for batch in batches for rows in slices(batch["text"]))
     for piece in chain.from_iterable(map(pa.RecordBatch.to_pylist, sliced)):
-        for part in _parts(anchors, window, piece):
+        for part in parts(piece):
             for name, value in part.items():
                 held[name].append(value)
             size += len(part["text"])
@@ -283,18 +359,18 @@ def _routed(pieces: DataFrame, repeats: Repeats, save: Save) -> tuple[DataFrame,
             all_routes.append(routes)
             break
         all_routes.append(routes.where(~is_crowded))
-        again = partial(_cut_again, repeats.window, choices)
-        pieces = pieces.select("document", "origin", "reach", "route", "text")
+        again = partial(_cut_again, repeats.window, choices, words=repeats.words)
+        pieces = pieces.drop("uses", "piece", "size")
         pieces = join_lookup(pieces, crowded, ["route"], "left_semi")
         pieces = map_batches(pieces, again, _piece_schema(pieces))
     return reduce(DataFrame.union, all_pieces), reduce(DataFrame.union, all_routes)
 
 
 def _named(pieces: DataFrame, cut: int) -> DataFrame:
-    """Keep the routes of different cuts apart, and name each ``piece`` by its route and text."""
-    route = F.concat(F.col("route").cast("string"), F.lit(":")).cast("binary")
+    """Keep the routes of different cuts apart, and name each ``piece`` by route and contents."""
+    head = F.concat_ws(":", "route", "windows", "openings", F.lit("")).cast("binary")
     return pieces.withColumn("route", F.xxhash64(F.lit(cut), "route")).withColumns(
-        {"piece": F.unhex(F.sha2(F.concat(route, "text"), 256)), "size": F.length("text")}
+        {"piece": F.unhex(F.sha2(F.concat(head, "text"), 256)), "size": F.length("text")}
     )
 
 
@@ -313,14 +389,14 @@ def _packed(routes: DataFrame, repeats: Repeats) -> DataFrame:
 
 
 def _merge_shards(pieces: DataFrame, routes: DataFrame, repeats: Repeats) -> DataFrame:
-    """The repeated byte ranges ``start:stop`` of each distinct ``piece``."""
-    merges = _packed(routes, repeats)
-    wanted = join_lookup(pieces.select("route", "piece", "reach", "text"), merges, ["route"])
+    """The repeated byte ranges ``start:stop`` of each distinct ``piece``, some ``by_words``."""
+    merges, contents = _packed(routes, repeats), ["text", "windows", "openings"]
+    wanted = join_lookup(pieces.select("route", "piece", "reach", *contents), merges, ["route"])
     # A row with a reach stands for two occurrences or more, and two already make a repeat.
     copies = F.sum(F.when(F.col("reach") > 0, 2).otherwise(1))
     dealt = (
         wanted.groupBy("route", "merge", "piece")
-        .agg(F.first("text").alias("text"), copies.alias("copies"))
+        .agg(*[F.first(name).alias(name) for name in contents], copies.alias("copies"))
         .withColumn("shard", F.pmod(F.xxhash64("piece"), repeats.shards))
     )
     # These bytes cost far more to process than to move, so their partitions must not be coalesced.
@@ -331,14 +407,15 @@ def _merge_shards(pieces: DataFrame, routes: DataFrame, repeats: Repeats) -> Dat
         _transform_shard,
         _SHARD,
     )
-    merge = partial(_merge_transforms, repeats.window)
-    schema = "piece binary, start long, stop long"
+    merge = partial(_merge_transforms, repeats)
+    schema = "piece binary, start long, stop long, by_words boolean"
     return map_groups(shards.repartition(tasks, "merge"), ["merge"], merge, schema)
 
 
 def _transform_shard(shard: pa.Table) -> Columns:
     texts = shard["text"].to_pylist()
-    pieces = zip(shard["piece"].to_pylist(), map(len, texts), shard["copies"].to_pylist())
+    counts = [shard[name].to_pylist() for name in ("windows", "openings", "copies")]
+    pieces = zip(shard["piece"].to_pylist(), map(len, texts), *counts)
     return {
         "merge": shard["merge"][:1],
         "transform": [bwt.transform(texts).tobytes()],
@@ -346,20 +423,38 @@ def _transform_shard(shard: pa.Table) -> Columns:
     }
 
 
-def _merge_transforms(window: int, shards: pa.Table) -> Columns:
+def _merge_transforms(repeats: Repeats, shards: pa.Table) -> Columns:
     transforms = [np.frombuffer(each, bwt.SYMBOL) for each in shards["transform"].to_pylist()]
     lists = shards["pieces"].combine_chunks()
-    names, sizes, counts = lists.flatten().flatten()
+    names, sizes, *counts = lists.flatten().flatten()
     # Each piece is followed by a separator, and each shard by an end mark.
     origins = offsets_of(sizes.to_numpy() + 1)[:-1] + pc.list_parent_indices(lists).to_numpy()
     copies = np.zeros(sum(map(len, transforms)))
-    for origin, size, count in zip(origins.tolist(), sizes.to_pylist(), counts.to_pylist()):
-        copies[origin : origin + size - window + 1] = count
-
-    starts, stops = true_runs(bwt.Merge(transforms, window).repeated(copies))
+    opens, copied = np.zeros((2, len(copies)), bool)
+    pieces = zip(origins.tolist(), *[each.to_pylist() for each in (sizes, *counts)])
+    for origin, size, windows, openings, count in pieces:
+        copies[origin : origin + windows] = count
+        opens[origin : origin + openings] = True
+        copied[origin : origin + size] = count > 1
+
+    merge = bwt.Merge(transforms, repeats.window)
+    starts, stops = true_runs(merge.repeated(copies))
+    found, by_bytes = [(starts, stops + repeats.window - 1)], len(starts)
+    if repeats.words:
+        found.append(true_runs(copied | _in_passages(merge, opens, repeats)))
+    starts, stops = np.hstack(found)
     owners = np.searchsorted(origins, starts, side="right") - 1
     return {
         "piece": names.take(owners),
         "start": starts - origins[owners],
-        "stop": stops - origins[owners] + window - 1,
+        "stop": stops - origins[owners],
+        "by_words": np.arange(len(starts)) >= by_bytes,
     }
+
+
+def _in_passages(merge: bwt.Merge, opens: np.ndarray, repeats: Repeats) -> np.ndarray:
+    """For each position of a merge, whether it lies in a match that has a whole opening."""
+    positions = np.arange(len(opens))
+    ends = positions + merge.longest_matches(opens)
+    is_long = ends >= WordBounds(merge.text()).ends(repeats.window, repeats.words)
+    return np.maximum.accumulate(ends * is_long) > positions

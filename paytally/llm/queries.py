@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.llm.dedup.near import near_duplicate_groups
-from paytally.llm.dedup.repeats import find_repeats
+from paytally.llm.dedup.repeats import Repeats, find_repeats
 from paytally.llm.filters.decontamination import Benchmark, find_contamination
 from paytally.llm.filters.language import identify_languages, train_language_model
 from paytally.llm.filters.quality import judge_quality
@@ -20,6 +20,7 @@ from paytally.llm.web.warc import read_warc, write_warc
 from paytally.storage.shared import new_folder
 
 END_OF_DOCUMENT = 2
+PASSAGE_WORDS = 51
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,13 +78,23 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in long strings that occur more than once."""
-    return find_repeats(read_table(spark, folder, "documents")).select(
+    """How much of each document lies in long strings that occur more than once.
+
+    Strings of 400 bytes are removed. ``n_passage_bytes`` and ``n_passages`` measure them together
+    with the shorter repeats of over 50 words.
+    """
+    repeats = find_repeats(read_table(spark, folder, "documents"), Repeats(words=PASSAGE_WORDS))
+    in_passages = F.aggregate(
+        "passages", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"]
+    )
+    return repeats.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         _count("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_passages.alias("n_passage_bytes"),
+        _count("passages").alias("n_passages"),
     )
 
 

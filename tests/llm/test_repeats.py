@@ -1,11 +1,13 @@
 import os
 import re
 from collections import Counter
-from itertools import compress
+from itertools import compress, pairwise
 from random import Random
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -36,6 +38,25 @@ def brute_force(texts, width):
         yield [run.span() for run in re.finditer(b"\0+", stays)], bytes(compress(text, stays))
 
 
+def passages_by_sorting(texts, width, words):
+    """For each text, the runs covered by repeated strings of so many bytes or words."""
+    least = min(width, 2 * words - 1)
+    counts = Counter(hash(head) for text in texts for head in windows(text, least))
+    suffixes = sorted(
+        (text[at : at + width], number, at)
+        for number, text in enumerate(texts)
+        for at, head in enumerate(windows(text, least))
+        if counts[hash(head)] > 1
+    )
+    stays = [bytearray(b"\1" * len(text)) for text in texts]
+    for pair in pairwise(suffixes):
+        shared = os.path.commonprefix([suffix for suffix, _, _ in pair])
+        if len(shared) == width or len(shared.split()) >= words:
+            for _, number, at in pair:
+                stays[number][at : at + len(shared)] = bytes(len(shared))
+    return [[run.span() for run in re.finditer(b"\0+", each)] for each in stays]
+
+
 @settings(deadline=None, database=None)
 @given(shards=st.lists(STRINGS, min_size=1, max_size=3), depth=st.integers(1, 9))
 def test_merging_transforms_equals_sorting_all_suffixes(shards, depth):
@@ -79,14 +100,49 @@ def test_removal_equals_brute_force(spark, tables, mixed_rows):
     rows = mixed_rows + edges
     tables.documents(rows)
     texts = [utf8(text) for _, text in rows]
+    passages = [
+        (sum(stop - start for start, stop in runs), len(runs))
+        for runs in passages_by_sorting(texts, 400, 51)
+    ]
+    found = zip(rows, texts, brute_force(texts, 400), passages)
     expected = Counter(
-        (doc_id, len(text), len(text) - len(kept), len(spans), sha256(kept))
-        for (doc_id, _), text, (spans, kept) in zip(rows, texts, brute_force(texts, 400))
+        (doc_id, len(text), len(text) - len(kept), len(spans), sha256(kept), *totals)
+        for (doc_id, _), text, (spans, kept), totals in found
     )
     assert counted(repeated_passages(spark, tables.folder)) == expected
     assert [row[2] for row in list(expected)[-4:]] == [400, 400, 0, 401]
 
 
+def test_repeats_of_over_50_words_are_reported_however_short(spark, tables):
+    words_51, words_50 = " ".join(ascii_letters[:51]), " ".join(ascii_letters[::-1][:50])
+    texts = [f"<{words_51}<", words_51, f"<{words_50}<", f">{words_50}>", prose(34, 80), None]
+    documents = tables.documents(list(enumerate(texts)))
+    rows = sorted(repeated_passages(spark, tables.folder).collect())
+    found = [(row.n_removed, row.n_passage_bytes, row.n_passages) for row in rows]
+    assert found == [(0, 101, 1)] * 2 + [(0, 0, 0)] * 4
+    rest = remove_repeats(documents, Repeats(words=51)).select("doc_id", "text")
+    assert dict(rest.collect()) == {0: "<<", **dict(enumerate(texts[2:], 2))}
+
+
+@pytest.mark.parametrize("merge_bytes", [60, 400_000])
+def test_passages_end_at_the_last_repeated_byte_in_crowded_routes_too(tables, merge_bytes):
+    random, passage = Random(2), prose(35, 14)
+
+    def stretch():
+        common = random.choice([passage, "a bc " * 12, "q" * 50, "no  \t\n to " * 5])
+        noise = "".join(random.choices("xy ", k=random.randrange(12)))
+        return common[random.randrange(9) : random.choice([22, 36, 99])] + noise
+
+    texts = ["".join(stretch() for _ in range(random.randrange(4))) for _ in range(80)]
+    documents = tables.documents(list(enumerate(texts)))
+    settings = Repeats(window=40, merge_bytes=merge_bytes, words=6)
+    rows = sorted(find_repeats(documents, settings).collect())
+    texts = [utf8(text) for text in texts]
+    assert [(list(map(tuple, row.spans)), row.kept) for row in rows] == list(brute_force(texts, 40))
+    assert [list(map(tuple, row.passages)) for row in rows] == passages_by_sorting(texts, 40, 6)
+    assert any(row.passages and not row.spans for row in rows)
+
+
 def test_a_passage_in_every_document_is_split_without_loss(tables):
     random, passage = Random(0), prose(31, 30)
 
