@@ -92,9 +92,15 @@ def _join(
     return joined.drop(*aliases.values())
 
 
-def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null equals null. The keys of the left side are kept."""
-    return _join(rows, other, keys, how, equal=F.equal_null)
+def join_null_safe(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, never_null: bool = False
+) -> DataFrame:
+    """An equi-join in which null equals null. The keys of the left side are kept.
+
+    To match nulls, Spark shuffles even a side that is already grouped by the keys. If the keys of
+    either side are ``never_null``, the same rows are found without that shuffle.
+    """
+    return _join(rows, other, keys, how, equal=operator.eq if never_null else F.equal_null)
 
 
 class _Salting:
@@ -157,16 +163,21 @@ def repeated_join(
         yield lambda lookup: salting.join(prepared, lookup, "inner")
 
 
-def among(stored: DataFrame, keys: DataFrame) -> DataFrame:
+def among(stored: DataFrame, keys: DataFrame, never_null: bool = False) -> DataFrame:
     """The stored rows that have one of the given keys. Null equals null.
 
     If the keys may be broadcast, the stored rows are filtered in their scan and not shuffled.
     """
     sought = F.broadcast(keys) if fits_broadcast(keys) else keys
-    return join_null_safe(stored, sought, keys.columns, "left_semi")
+    return join_null_safe(stored, sought, keys.columns, "left_semi", never_null)
 
 
-def not_among(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows, one per key, whose key the stored rows lack. Filters these as ``among`` does."""
-    present = among(stored.select(*keys), rows.select(*keys))
-    return join_null_safe(rows, present.distinct(), keys, "left_anti")
+def not_among(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], never_null: bool = False
+) -> DataFrame:
+    """The rows, one per key, whose key the stored rows lack. Filters these as ``among`` does.
+
+    Rows whose keys are ``never_null`` keep their partitions if they are grouped by those keys.
+    """
+    present = among(stored.select(*keys), rows.select(*keys), never_null)
+    return join_null_safe(rows, present.distinct(), keys, "left_anti", never_null)

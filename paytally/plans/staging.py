@@ -92,6 +92,13 @@ def _set_aside_once(checked: DataFrame, aside: Table, key: Sequence[str], batch:
     aside.append(join_lookup(refused(checked), known, key, "left_anti"), batch)
 
 
+def _insert_new_keys(candidates: DataFrame, staged: DataFrame, table: Table, batch: str) -> None:
+    # Grouping the staged keys folds a hot key before the shuffle and puts each beside its
+    # candidate. Both feeds refuse a row without a key, so the candidates need not move again.
+    present = with_lowered_id(staged).select(*TRANSACTION_KEY).distinct()
+    table.append(not_among(candidates, present, TRANSACTION_KEY, never_null=True), batch)
+
+
 def merge_feeds(lines: DataFrame, messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Insert the transaction keys that staging lacks from both feeds, and return the new rows.
 
@@ -102,10 +109,10 @@ def merge_feeds(lines: DataFrame, messages: DataFrame, warehouse: Warehouse) ->
     files, topic = check_lines(lines, TRANSACTIONS), check_messages(messages)
     candidates = best_of_feeds(accepted(files), valid_transactions(topic))
     with cached(files, eager=False), cached(topic, eager=False), cached(candidates, eager=False):
-        present = with_lowered_id(table.read(days_in(candidates, "transaction_dt")))
+        staged = table.read(days_in(candidates, "transaction_dt"))
         in_parallel(
             warehouse.spark,
-            lambda: table.append(not_among(candidates, present, TRANSACTION_KEY), batch),
+            lambda: _insert_new_keys(candidates, staged, table, batch),
             lambda: _set_aside_once(files, warehouse.rejected_lines, LINE.names, batch),
             lambda: _set_aside_once(topic, warehouse.rejected_messages, MESSAGE_KEY, batch),
         )

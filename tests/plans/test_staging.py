@@ -1,10 +1,17 @@
 """Jobs on the staging tables. The damaged lines and messages are made up for the tests."""
 
+from unittest.mock import patch
+
+import pytest
+
 from paytally.plans import staging
 from paytally.plans.rates import merge_rate_lines
 from paytally.plans.statuses import status_table, upsert_statuses
+from paytally.storage.tables import Table
 from tests.support.records import payment, payment_line, payment_message, rate, rate_line, uuid
-from tests.support.results import values
+from tests.support.results import steps_of, values
+
+THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def test_filling_staging_cuts_times_refuses_misfits_and_happens_once(make, warehouse):
@@ -33,6 +40,50 @@ def test_feeds_fill_only_the_gaps_and_files_win(make, warehouse):
     assert values(warehouse.rejected_messages.read(), "msg_value") == [b"cut"]
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_feeds_merge_beside_null_and_repeated_keys(make, warehouse, configure, threshold):
+    configure(THRESHOLD, threshold)
+    keyless = [payment(operation_id=None), payment(operation_id=uuid(2), transaction_dt=None)]
+    repeats = [payment(), payment(), payment(operation_id=uuid().upper())]
+    warehouse.transactions.append(make.transactions(*keyless, *repeats), "old")
+    in_files = [payment_line(operation_id=name) for name in ("", uuid(1), uuid(2), uuid(2))]
+    on_topic = [payment_message(operation_id=name) for name in (None, "", uuid(1), uuid(2))]
+    timeless = payment_message(operation_id=uuid(2), transaction_dt=None)
+    feeds = make.lines("batch.csv", *in_files, "", None), make.messages(*on_topic, timeless, None)
+
+    inserted = values(staging.merge_feeds(*feeds, warehouse), "operation_id", "feed")
+    assert inserted == [("", "topic"), (uuid(2), "files")]
+    assert warehouse.transactions.read().count() == 7
+    assert warehouse.rejected_lines.read().count() == 3
+    assert values(warehouse.rejected_messages.read(), "msg_offset") == [0, 4, 5]
+
+
+def _steps_of_merge(make, warehouse):
+    warehouse.transactions.append(make.transactions(payment()), "old")
+    feeds = make.lines("batch.csv", payment_line()), make.messages(payment_message())
+    steps, append = {}, Table.append
+
+    def note_and_append(table, rows, batch):
+        steps[table.path] = steps_of(rows)
+        append(table, rows, batch)
+
+    with patch.object(Table, "append", note_and_append):
+        staging.merge_feeds(*feeds, warehouse)
+    return steps[warehouse.transactions.path]
+
+
+def test_large_feeds_meet_the_staged_keys_in_one_shuffle(make, warehouse, configure):
+    configure(THRESHOLD, "-1")
+    steps = _steps_of_merge(make, warehouse)
+    assert steps.count("Exchange") == 1
+    assert steps[steps.index("Exchange") - 1] == "HashAggregate"
+
+
+def test_small_feeds_filter_the_staged_keys_before_any_shuffle(make, warehouse):
+    steps = _steps_of_merge(make, warehouse)
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+
+
 def test_deduplication_accounts_for_every_row(make, warehouse):
     corrected = payment(amount="11.00", loaded_at="2022-10-02")
     keyless, single = payment(operation_id=None, amount="1.00"), payment(operation_id=uuid(2))

@@ -40,6 +40,19 @@ def plan_of(frame):
     return text.getvalue()
 
 
+def steps_of(frame):
+    """The names of the physical operators, inputs first, without those behind cached rows."""
+
+    def steps(node):
+        children = node.children()
+        for at in range(children.size()):
+            yield from steps(children.apply(at))
+        yield node.nodeName().strip()
+
+    plan = frame._jdf.queryExecution().executedPlan()
+    return list(steps(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
+
+
 def run_sql(sql, folder):
     """The result of SQL over the Parquet tables in a folder, as an Arrow table."""
     with duckdb.connect() as connection:
