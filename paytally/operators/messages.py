stream_topic_rate_join: parse only messages that can join

Symptom: Each batch parsed and cached all its messages and scanned them three times, although only completed payments and rates are used.
Evidence: Of 830,000 messages, 319,780 are completed payments; the three parsing stages took 29 of the 39 JVM CPU seconds.
Fix: Before parsing, pass over messages that hold neither "done", "CURRENCY" nor an ASCII escape that could spell one of them; the rest are validated as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 700 -> 567 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.25 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2975 -> 1781 s, shuffle 3.64 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 25.34 -> 19.48 GB, longest task 55 -> 29 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 742 -> 579 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.25 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -212,6 +212,14 @@ def valid_rates(checked: DataFrame) -> DataFrame:
     return checked.where(is_valid(RATE_MESSAGE)).select(*DELIVERY_ORDER, *RATE.names)
 
 
+def may_mention(*words: str) -> Column:
+    """Whether an unchecked message may hold one of some words of ASCII letters, without parsing it.
+
+    JSON either spells such a word out or uses an ASCII escape, in a quoted payload as well.
+    """
+    return any_of(_text().contains(sign) for sign in (*words, r"\u00"))
+
+
 def rate_deliveries(messages: DataFrame) -> DataFrame:
     """The ``valid_rates`` of unchecked messages, for a job that needs nothing else.
 

@@ -10,11 +10,18 @@ from pyspark.sql.types import StringType, StructField
 from paytally.operators.days import days_in
 from paytally.operators.dollars import completed, dollar_rows, usable_rates
 from paytally.operators.joins import join_lookup
-from paytally.operators.messages import check_messages, valid_rates, valid_transactions
+from paytally.operators.messages import (
+    RATE_MESSAGE,
+    check_messages,
+    may_mention,
+    valid_rates,
+    valid_transactions,
+)
 from paytally.operators.rows import first_per_key
 from paytally.schemas import (
     CONVERTED,
     DELIVERY_ORDER,
+    DONE,
     MESSAGE,
     MESSAGE_KEY,
     RATE,
@@ -84,8 +91,8 @@ class TopicRateJoin:
         )
 
     def run(self, messages: DataFrame, runner: StreamRunner) -> None:
-        """Follow a stream of messages."""
-        runner.run(check_messages(messages), self._store)
+        """Follow a stream of messages, parsing those that may be completed payments or rates."""
+        runner.run(check_messages(messages.where(may_mention(DONE, RATE_MESSAGE))), self._store)
 
     def read(self) -> DataFrame:
         """One row per completed payment and first-delivered usable rate of its currency and day."""

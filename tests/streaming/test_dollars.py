@@ -1,10 +1,21 @@
+"""Streams of dollar rows. The damaged and oddly spelled messages are made up for the tests."""
+
+from unittest.mock import patch
+
 from paytally.streaming.dollars import (
     TopicRateJoin,
     convert_with_stored_rates,
     converted_payments,
 )
 from tests.support.failures import failing_between_days
-from tests.support.records import payment_message, rate, rate_message, record
+from tests.support.records import (
+    envelope,
+    payment_json,
+    payment_message,
+    rate,
+    rate_message,
+    record,
+)
 from tests.support.results import values
 
 
@@ -37,3 +48,50 @@ def test_payments_wait_for_their_rate_and_follow_its_first_delivery(messages, wa
 
     earlier = record(0, rate_message("4.00"), partition=1, time="2022-10-20")
     assert converted_after(earlier) == [(0, "4.00"), (2, "4.00")]
+
+
+def test_only_possible_payments_and_rates_are_parsed_for_the_join(messages, warehouse, runner):
+    sent = [payment_message(), payment_message(status="queued"), rate_message(), b"cut", None]
+    messages.add(*[record(offset, value) for offset, value in enumerate(sent)])
+    parsed = []
+
+    def note(join, checked, batch):
+        parsed.extend(values(checked, "msg_offset"))
+
+    with patch.object(TopicRateJoin, "_store", note):
+        TopicRateJoin(warehouse).run(messages.stream(), runner)
+    assert parsed == [0, 2]
+
+
+def _with_escape(word):
+    return rf"\u{ord(word[0]):04x}{word[1:]}"
+
+
+def test_the_join_counts_escaped_and_repeated_payments_but_no_odd_ones(messages, warehouse, runner):
+    join, escaped = TopicRateJoin(warehouse), payment_json(status=f'"{_with_escape("done")}"')
+    messages.add(record(0, None, partition=1), record(1, b"", partition=1))
+    join.run(messages.stream(), runner)
+    assert values(join.read()) == []
+
+    counted = [
+        payment_message(),
+        payment_message(),
+        envelope("TRANSACTION", escaped, nested=True),
+        envelope("TRANSACTION", escaped),
+        envelope("TRANSACTION", escaped).replace(rb"\\u", rb"\u"),
+        payment_message().replace(b"done", _with_escape("done").encode()),
+        payment_message("null"),
+    ]
+    others = [
+        payment_message(status="queued", country="done"),
+        *[payment_message(status=status) for status in ("undone", "DONE", None)],
+        *[payment_message(**{name: None}) for name in ("operation_id", "currency_code")],
+        *[payment_message(account_number_from=sender) for sender in (-1, None)],
+        payment_message().replace(b"fee", b"\xff"),
+        rate_message(currency_code=None),
+        rate_message().replace(b"CURRENCY", _with_escape("CURRENCY").encode()),
+    ]
+    messages.add(*[record(offset, value) for offset, value in enumerate(counted + others)])
+    join.run(messages.stream(), runner)
+    converted = values(join.read(), "msg_offset", "amount_dollars")
+    assert converted == [*[(offset, "5.00000000") for offset in range(6)], (6, None)]
