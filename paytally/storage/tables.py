stream_topic_rate_join: don't read new payments back

Symptom: Every batch wrote its completed payments and at once read the same files again to convert them.
Evidence: The conversion stages read about 317,000 stored payments, of which only about 3,000 had been waiting since an earlier batch.
Fix: Table.read_batches takes the rows that the caller still has at hand, so the join uses the batch that is already cached; payments are stored as before, and only waiting ones come from files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 700 -> 567 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.25 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2975 -> 1781 s, shuffle 3.64 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 25.34 -> 19.48 GB, longest task 55 -> 29 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 742 -> 579 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.25 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -327,9 +327,24 @@ class Table(_ParquetTable):
         """The rows of some days or of all, with their ``day`` and ``batch``."""
         return self.read_folders(self.folders(days))
 
-    def read_batches(self, batches: Iterable[str]) -> DataFrame:
-        """The rows of some stored batches."""
-        return self.read_folders(self._written_by(batches))
+    def read_batches(
+        self, batches: Iterable[str], at_hand: Mapping[str, DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows of some stored batches.
+
+        Those whose rows the caller still has ``at_hand``, with all columns, are not read back.
+        """
+        batches, at_hand = list(batches), at_hand or {}
+        rows = self.read_folders(self._written_by(name for name in batches if name not in at_hand))
+        for name in batches:
+            if name in at_hand:
+                rows = rows.unionByName(self._as_stored(at_hand[name], name))
+        return rows
+
+    def _as_stored(self, rows: DataFrame, batch: str) -> DataFrame:
+        # No column is left to its default, which may by now give another value than was stored.
+        rows = self._conform(rows.select(*self.schema.names)).withColumn("batch", F.lit(batch))
+        return with_day(rows, self.day_of) if self.day_of else rows
 
     def read_without(self, batch: str, days: Container[date]) -> DataFrame:
         """The rows of some days, without those of one batch.

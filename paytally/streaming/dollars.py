@@ -102,16 +102,17 @@ class TopicRateJoin:
         return rows.select(*CONVERTED_PAYMENT.names)
 
     def _store(self, checked: DataFrame, batch: str) -> None:
+        arrived = completed(valid_transactions(checked))
         in_parallel(
             checked.sparkSession,
-            lambda: self._payments.append(completed(valid_transactions(checked)), batch),
+            lambda: self._payments.append(arrived, batch),
             lambda: self._merge_rates(usable_rates(valid_rates(checked)), batch),
         )
         rates, is_new_rate = self._rates.read(), F.col(_RATE_BATCH.name) == batch
         newly_rated = days_in(rates.where(is_new_rate), "date_update")
         waiting = self._payments.read_without(batch, newly_rated)
-        payments = self._payments.read_batches([batch]).unionByName(waiting)
-        pairs = dollar_rows(payments, rates, _RATE_BATCH.name)
+        new = self._payments.read_batches([batch], at_hand={batch: arrived})
+        pairs = dollar_rows(new.unionByName(waiting), rates, _RATE_BATCH.name)
         self._converted.append(pairs.where((F.col("batch") == batch) | is_new_rate), batch)
 
     def _merge_rates(self, deliveries: DataFrame, batch: str) -> None:

@@ -48,6 +48,15 @@ def test_rows_lie_sorted_in_day_folders_that_any_reader_understands(table, folde
     assert len(table.read({SECOND}).inputFiles()) == 1
 
 
+def test_a_batch_at_hand_reads_as_it_was_stored_without_its_files(table, rows):
+    new = rows((1, FIRST), (1, FIRST), (None, date(1582, 10, 10)), (2, None))
+    table.append(rows((3, SECOND)), "old")
+    table.append(new, "new")
+    both = table.read_batches(["old", "new"], at_hand={"new": new, "unasked": new})
+    assert values(both) == values(table.read())
+    assert len(both.inputFiles()) == 1
+
+
 def test_a_batch_is_stored_once_even_if_it_is_empty(table, rows):
     assert values(table.read()) == []
     table.append(rows((1, FIRST), (1, FIRST)), "full")

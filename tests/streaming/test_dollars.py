@@ -2,12 +2,13 @@
 
 from unittest.mock import patch
 
+from paytally.storage.tables import Table
 from paytally.streaming.dollars import (
     TopicRateJoin,
     convert_with_stored_rates,
     converted_payments,
 )
-from tests.support.failures import failing_between_days
+from tests.support.failures import failing_between_days, failing_write
 from tests.support.records import (
     envelope,
     payment_json,
@@ -16,7 +17,7 @@ from tests.support.records import (
     rate_message,
     record,
 )
-from tests.support.results import values
+from tests.support.results import steps_of, values
 
 
 def test_payments_are_converted_at_the_rates_stored_when_they_arrive(
@@ -50,6 +51,30 @@ def test_payments_wait_for_their_rate_and_follow_its_first_delivery(messages, wa
     assert converted_after(earlier) == [(0, "4.00"), (2, "4.00")]
 
 
+def test_a_batch_is_converted_without_reading_its_payments_back(messages, warehouse, runner):
+    messages.add(record(0, payment_message()), record(1, rate_message()))
+    join, steps, append = TopicRateJoin(warehouse), {}, Table.append
+
+    def note_and_append(table, rows, batch):
+        steps[table.path] = steps_of(rows)
+        append(table, rows, batch)
+
+    with patch.object(Table, "append", note_and_append):
+        join.run(messages.stream(), runner)
+    assert values(join.read(), "amount_dollars") == ["5.00000000"]
+    # Only the rates and the payments of earlier batches come from files.
+    assert steps[join._converted.path].count("Scan parquet") == 2
+
+
+def test_a_replay_converts_the_payments_that_it_had_stored_once(messages, warehouse, runner):
+    messages.add(record(0, payment_message()), record(1, rate_message()))
+    join = TopicRateJoin(warehouse)
+    with failing_write(join._converted):
+        join.run(messages.stream(), runner)
+    join.run(messages.stream(), runner)
+    assert values(join.read(), "amount_dollars") == ["5.00000000"]
+
+
 def test_only_possible_payments_and_rates_are_parsed_for_the_join(messages, warehouse, runner):
     sent = [payment_message(), payment_message(status="queued"), rate_message(), b"cut", None]
     messages.add(*[record(offset, value) for offset, value in enumerate(sent)])
